@@ -12,6 +12,7 @@ class Folder:
     """A folder of small JSON records."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark._jvm
         self._path = hadoop_path(spark, path)
         self._files = file_system(spark, path)
