@@ -1,16 +1,43 @@
-"""Holding a job's result against its plain SQL."""
+"""Running jobs and holding their results against their plain SQL."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from concurrent.futures import Executor, Future, wait
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockscore import plain_sql
+from dockscore.jobs import JOBS
+
+
+class Results:
+    """The results of jobs under their default settings, each computed once for all tests that look at it."""
+
+    def __init__(self, spark: SparkSession, pool: Executor):
+        self._spark, self._pool = spark, pool
+        self._runs: dict[tuple[str, str], Future] = {}
+
+    def compute(self, runs: Iterable[tuple[str, str]]) -> None:
+        """Run jobs side by side; on small tables a single one leaves most cores idle."""
+        for run in runs:
+            if run not in self._runs:
+                self._runs[run] = self._pool.submit(self._run, *run)
+        wait(self._runs.values())
+
+    def __call__(self, job: str, folder: str) -> pa.Table:
+        self.compute([(job, folder)])
+        return self._runs[job, folder].result()
+
+    def _run(self, job: str, folder: str) -> pa.Table:
+        return JOBS[job](self._spark, folder).toArrow()
 
 
 def run_sql(name: str, folder: str) -> pa.Table:
@@ -59,3 +86,11 @@ def assert_matches_sql(result: pa.Table | DataFrame, name: str, folder: str) ->
     found, expected = result if isinstance(result, pa.Table) else result.toArrow(), run_sql(name, folder)
     assert _columns(found) == _columns(expected), set(_columns(found)) ^ set(_columns(expected))
     assert_same_rows(found, expected)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as plan:
+        result.explain()
+    return plan.getvalue().rpartition("== Initial Plan ==")[0]
