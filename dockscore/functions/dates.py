@@ -7,17 +7,27 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EARLIEST_DATE_TEXT = "17530101"
+EARLIEST_DATE = 17530101
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def business_date(text: Column) -> Column:
-    """The day that eight ASCII digits name as yyyyMMdd; null unless it is a real day from 1753 on."""
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A[0-9]{8}\z") & (text >= EARLIEST_DATE_TEXT), iso.try_cast("date"))
+def business_date(column: str) -> Column:
+    """The day that a column names in eight ASCII digits, yyyyMMdd; null unless it is a real day from 1753 on.
+
+    This runs on every row of the log, and integer arithmetic is several times faster than a date parser.
+    Eight bytes that make an eight-digit number leave no room for a sign or a blank.
+    """
+    number = f"try_cast({column} AS INT)"
+    month, day = f"CAST({number} div 100 % 100 AS INT)", f"{number} % 100"
+    first = f"make_date(CAST({number} div 10000 AS INT), {month}, 1)"
+    return F.expr(
+        f"""CASE WHEN octet_length({column}) = 8 AND {number} >= {EARLIEST_DATE} AND {month} >= 1 AND {month} <= 12
+                  AND {day} >= 1 AND ({day} <= 28 OR {day} <= day(last_day({first})))
+                 THEN date_add({first}, {day} - 1) END"""
+    )
 
 
 def date_text(day: date) -> str:

@@ -84,7 +84,7 @@ def _findings(scores: DataFrame, *findings: Column) -> DataFrame:
 
 def unscored_receipts(log: DataFrame, headers: DataFrame, order_lines: DataFrame, settings: Settings) -> DataFrame:
     """The recent or undated receipts that reach none of ``order_lines``, each with the first test that it fails."""
-    day = business_date(F.col("tran_date"))
+    day = business_date("tran_date")
     receipts = log.where(is_receipt(settings) & F.coalesce(day >= settings.first_day, F.lit(True))).select(
         "entry_id", F.col("xvar_po_id").alias("poh_id"), "item_id", "qty", day.isNull().alias("undated")
     )
@@ -94,7 +94,7 @@ def unscored_receipts(log: DataFrame, headers: DataFrame, order_lines: DataFrame
     placed = is_placed(settings)
     orders = headers.groupBy("poh_id").agg(
         F.count_if(placed).alias("placed"),
-        F.count_if(placed & (business_date(F.col("ord_date")) >= settings.first_day)).alias("recent"),
+        F.count_if(placed & (business_date("ord_date") >= settings.first_day)).alias("recent"),
     )
     reason = (
         F.when(F.col("undated"), "bad_date")

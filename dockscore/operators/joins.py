@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Put the columns of ``per_key``, which has one row per key, beside each of ``rows``."""
+    """Put the columns of ``per_key``, which has one row per key or a bounded few, beside each of ``rows``."""
     other = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in other.items()]
     return rows.join(per_key.withColumnsRenamed(other), same_key, how).drop(*other.values())

@@ -60,14 +60,13 @@ def _with_lead_days(rows: DataFrame) -> DataFrame:
     return rows.withColumn("lead_days", F.datediff("received_date", "ord_date"))
 
 
-def daily_deliveries(totals: DataFrame, receipts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The track with the receipts of one day added up before the join.
+def daily_deliveries(totals: DataFrame, receipts: DataFrame, keep_apart: Sequence[str] = ()) -> DataFrame:
+    """The track with the receipts of one day added up before the join, unless they differ in ``keep_apart``.
 
     A score is linear in the quantity, so nothing is lost, and an order-item has at most one row per day
     however many receipts it has.
     """
-    keys = [*by, *ORDER_ITEM]
-    return _with_lead_days(_per_day(receipts, keys).join(totals, keys))
+    return _with_lead_days(_per_day(receipts, [*keep_apart, *ORDER_ITEM]).join(totals, ORDER_ITEM))
 
 
 def tracked_deliveries(track: DataFrame) -> DataFrame:

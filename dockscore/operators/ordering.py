@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockscore.functions.numbers import or_zero
-from dockscore.operators.joins import attach, matching
+from dockscore.operators.joins import attach, matching, without
 from dockscore.sources.scratch import materialize
 
+# The session option for the number of rows up to which a group may be handled by one task.
+GROUP_LIMIT_OPTION = "spark.dockscore.maxGroupRows"
+_DEFAULT_GROUP_LIMIT = 50_000
+_SAMPLED_AT_LIMIT = 50
 _SLICE = "_slice"
 
 
@@ -27,6 +31,26 @@ def greatest_by(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_row")).select(*keys, "_row.*")
 
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    for_small: Callable[[DataFrame], DataFrame],
+    for_large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Send each group through one of two equivalent steps: a cheap one, or one that can spread it over tasks.
+
+    Group sizes are estimated from a sample. It only chooses the route; every row is processed.
+    """
+    rows = materialize(rows)
+    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_OPTION, str(_DEFAULT_GROUP_LIMIT)))
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    large = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count().where(F.col("count") > limit * fraction)
+    if large.isEmpty():
+        return for_small(rows)
+    large = materialize(large.select(*keys))
+    return for_small(without(rows, large)).unionByName(for_large(matching(rows, large)))
+
+
 class Running(NamedTuple):
     """An aggregate of ``value``, and how to merge its results over two stretches of rows."""
 
@@ -50,17 +74,24 @@ def with_preceding(
 ) -> DataFrame:
     """Add aggregates over the rows that precede each row in its group; ``order`` must not have ties.
 
-    The rows are cut into evenly sized slices by range, so a large group spans many slices. Each slice is
-    scanned on its own, starting from what the slices before it carry over.
+    Large groups are cut into evenly sized slices by range. Each slice is scanned on its own, starting from what
+    the slices before it carry over.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    earlier = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = [
-        running.merge(F.col(f"_carried_{name}"), running.aggregate(running.value).over(earlier)).alias(name)
-        for name, running in columns.items()
-    ]
-    carried = F.broadcast(_carried_over(sliced, keys, columns))
-    return attach(sliced, carried, [_SLICE, *keys], "left").select(*rows.columns, *totals)
+
+    def scan(part: DataFrame, group: Sequence[str], start: Callable[[str], Column]) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        totals = [it.merge(start(name), it.aggregate(it.value).over(earlier)) for name, it in columns.items()]
+        return part.select(*rows.columns, *totals).toDF(*rows.columns, *columns)
+
+    def scan_whole(small: DataFrame) -> DataFrame:
+        return scan(small, keys, lambda _: F.lit(None))
+
+    def scan_in_slices(large: DataFrame) -> DataFrame:
+        sliced = materialize(large.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        started = attach(sliced, F.broadcast(_carried_over(sliced, keys, columns)), [_SLICE, *keys], "left")
+        return scan(started, [_SLICE, *keys], lambda name: F.col(f"_carried_{name}"))
+
+    return by_group_size(rows, keys, scan_whole, scan_in_slices) if keys else scan_in_slices(rows)
 
 
 def _carried_over(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockscore.functions.dates import month_start
 from dockscore.functions.numbers import or_zero, sum_where
 from dockscore.operators.joins import attach, matching, stack
-from dockscore.operators.ordering import greatest_by, previous_month
+from dockscore.operators.ordering import by_group_size, greatest_by, previous_month
 from dockscore.operators.quantiles import medians, middle_places, order_statistics
 from dockscore.operators.selection import PAIR
 from dockscore.sources.scratch import materialize
@@ -99,9 +99,17 @@ def price_outliers(purchases: DataFrame, min_purchases: int, deviations: int) ->
 def price_index(purchases: DataFrame) -> DataFrame:
     """A chained Laspeyres index per supplier: each month's median prices, weighted by the month before."""
     keys = [*PAIR, "order_month"]
-    lines = materialize(purchases.select(*PAIR, month_start("ord_date").alias("order_month"), "ordered", "price"))
-    quantities = lines.groupBy(*keys).agg(F.sum("ordered").cast("double").alias("quantity"))
-    baskets = medians(lines, keys, "price").join(quantities, keys)
+    lines = purchases.select(*PAIR, month_start("ord_date").alias("order_month"), "ordered", "price")
+    quantity = F.sum("ordered").cast("double").alias("quantity")
+
+    def in_one_aggregate(few: DataFrame) -> DataFrame:
+        return few.groupBy(*keys).agg(F.median("price").alias("median"), quantity)
+
+    def by_bands(many: DataFrame) -> DataFrame:
+        middles = medians(many, keys, "price").select(*keys, F.col("median").cast("double"))
+        return middles.join(many.groupBy(*keys).agg(quantity), keys)
+
+    baskets = by_group_size(lines, keys, in_one_aggregate, by_bands)
     weight = previous_month("quantity", PAIR, "order_month")
     costs = baskets.withColumns(
         {"cost_now": weight * F.col("median"), "cost_before": weight * previous_month("median", PAIR, "order_month")}

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockscore.functions.numbers import rounded_ratio
@@ -25,10 +25,13 @@ from dockscore.operators.selection import (
     names_a_lot,
 )
 from dockscore.operators.standards import with_standard
+from dockscore.operators.windows import RUNS
 from dockscore.settings import Settings
 
 # The columns of the log that the score reads.
 LOG_COLUMNS = ["tran_date", "tran_type", "item_id", "qty", "loc_id", "xvar_to_loc", "lot_comment", "xvar_supl_id"]
+MOVE_COUNTS = ["inspection_moves", "pass_moves"]
+MOVE_SUMS = ["inspected_qty", "passed_qty"]
 
 
 def lot_receipts(log: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
@@ -54,13 +57,26 @@ def lot_moves(log: DataFrame, settings: Settings, by: Sequence[str] = ()) -> Dat
 def inspected_lots(receipts: DataFrame, moves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The received lots with both kinds of move. A lot from two suppliers shows its full sums under both."""
     judged = moves.where((F.col("inspection_moves") > 0) & (F.col("pass_moves") > 0))
-    return attach(receipts, judged.drop("inspection_moves", "pass_moves"), [*by, *LOT])
+    return attach(receipts, judged.drop(*MOVE_COUNTS), [*by, *LOT])
+
+
+def lots_across_runs(receipts: DataFrame, moves: DataFrame) -> DataFrame:
+    """The inspected lots of many runs at once, from receipts and moves that are grouped by their mask of ``runs``.
+
+    A lot's sums come in one part per mask, each valid in the runs that hold the receipt, that part and both kinds
+    of move. The windows alone determine how many masks there are.
+    """
+    lot = Window.partitionBy(*LOT)
+    inspected, passed = (F.bit_or(F.when(F.col(kind) > 0, F.col(RUNS))).over(lot) for kind in MOVE_COUNTS)
+    judged = moves.withColumn("judged_runs", F.col(RUNS).bitwiseAND(inspected).bitwiseAND(passed))
+    parts = attach(receipts, judged.where(F.col("judged_runs") != 0).drop(RUNS, *MOVE_COUNTS), LOT)
+    return parts.withColumn(RUNS, F.col(RUNS).bitwiseAND(F.col("judged_runs"))).drop("judged_runs")
 
 
 def pass_rates(lots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Passed over inspected quantity per item and supplier, at five decimals; null where that is undefined."""
     totals = lots.groupBy(*by, *PAIR).agg(
-        *[F.sum(F.col(name) * F.col("receipt_rows")).alias(name) for name in ("inspected_qty", "passed_qty")]
+        *[F.sum(F.col(name) * F.col("receipt_rows")).alias(name) for name in MOVE_SUMS]
     )
     return totals.withColumn("pass_rate", rounded_ratio(F.col("passed_qty"), F.col("inspected_qty"), PASS_RATE))
 

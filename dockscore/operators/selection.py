@@ -24,7 +24,7 @@ LOT = ["item_id", "lot_label"]
 
 def dated(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is a valid business date, with that column turned into a date."""
-    return rows.withColumn(column, business_date(F.col(column))).where(F.col(column).isNotNull())
+    return rows.withColumn(column, business_date(column)).where(F.col(column).isNotNull())
 
 
 def is_regular_order(settings: Settings) -> Column:
@@ -139,3 +139,9 @@ def order_receipts(log: DataFrame, settings: Settings) -> DataFrame:
 def each_entry_once(log: DataFrame, *columns: Column | str) -> DataFrame:
     """``entry_id`` and the given columns, without re-sent rows. Copies collapse before the shuffle."""
     return log.select("entry_id", *columns).distinct()
+
+
+def entry_ids_near(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The stored entry ids within the range of the arriving ones; the range lets the scan skip older files."""
+    lowest, highest = arriving.agg(F.min("entry_id"), F.max("entry_id")).first()
+    return stored.where(F.col("entry_id").between(lowest, highest)).select("entry_id")

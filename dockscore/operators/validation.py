@@ -37,7 +37,7 @@ def check_headers(headers: DataFrame) -> Checked:
     return _check(
         headers,
         headers.columns,
-        bad_date=business_date(F.col("ord_date")).isNull(),
+        bad_date=business_date("ord_date").isNull(),
         no_supplier=F.col("supl_id").isNull(),
         long_id=(F.length("poh_id") > MAX_ORDER_ID_LENGTH) | (F.length("supl_id") > MAX_SUPPLIER_ID_LENGTH),
     )
@@ -60,7 +60,7 @@ def check_log(log: DataFrame, items: DataFrame) -> Checked:
     return _check(
         attach(_mark_repeats(log), _dangling(log, items.select("item_id"), "unknown_item"), ["item_id"], "left"),
         log.columns,
-        bad_date=business_date(F.col("tran_date")).isNull(),
+        bad_date=business_date("tran_date").isNull(),
         unknown_item=F.col("unknown_item"),
         no_quantity=F.col("qty").isNull(),
         repeated=F.col("repeated"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import reduce
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from dockscore.functions.dates import date_text
 from dockscore.settings import Settings
 
-RUN = "run"
+RUN, RUNS = "run", "runs"
+MAX_RUNS = 63
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,16 @@ class ScoreWindow:
         return begun & (F.col(column) < date_text(end)) if end else begun
 
 
-def per_run(rows: DataFrame, conditions: Mapping[int, Column]) -> DataFrame:
-    """Repeat each row, numbered in ``run``, for every condition that it meets, so one scan serves all runs."""
-    runs = F.array(*[F.when(condition, run) for run, condition in conditions.items()])
-    return rows.where(reduce(or_, conditions.values())).withColumn(RUN, F.explode(runs)).where(F.col(RUN).isNotNull())
+def tag_runs(rows: DataFrame, conditions: Sequence[Column]) -> DataFrame:
+    """Keep the rows that meet any condition, with ``runs``: a mask in which bit n is set if they meet the n-th."""
+    if len(conditions) > MAX_RUNS:
+        raise ValueError(f"at most {MAX_RUNS} windows can be scored in one pass")
+    runs = sum(F.when(condition, 1 << run).otherwise(0).cast("long") for run, condition in enumerate(conditions))
+    return rows.where(reduce(or_, conditions)).withColumn(RUNS, runs)
+
+
+def per_run(rows: DataFrame, run_count: int, *masks: str) -> DataFrame:
+    """Repeat each row, numbered in ``run``, for every run that is set in all of its ``masks``."""
+    runs = reduce(lambda a, b: a.bitwiseAND(b), map(F.col, masks))
+    repeated = rows.withColumn(RUN, F.explode(F.sequence(F.lit(0), F.lit(run_count - 1))))
+    return repeated.where(F.bit_get(runs, RUN) == 1).drop(*masks)

@@ -40,7 +40,7 @@ def strict_pass_rates(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, history: str | None = None
 ) -> DataFrame:
     """Each reported pass rate beside a strict one that counts every lot once, wholly failed ones included."""
-    scoring = Scoring.open(spark, source, settings).of_all_families()
+    scoring = Scoring.open(spark, source, settings.for_all_families)
     rates = lots.strict_rates(load_lots(spark, source, settings, history), scoring.pass_rates, settings.first_day)
     return of_items(rates, scoring.items)
 

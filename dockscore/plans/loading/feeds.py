@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscore.operators.line_changes import live_lines, newer_versions, versioned
-from dockscore.operators.selection import LINE
+from dockscore.operators.selection import LINE, entry_ids_near
 from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.sources import exports
@@ -34,7 +34,7 @@ def log_export_load(
     """
     tables = open_tables(spark, source)
     records, _ = _load_exports(spark, tables, output_folder(spark, output), export_folder)
-    known = _known_entries(tables.log, records).withColumn("is_new", F.lit(False))
+    known = entry_ids_near(tables.log, records).distinct().withColumn("is_new", F.lit(False))
     return records.join(known, "entry_id", "left").fillna({"is_new": True})
 
 
@@ -83,7 +83,7 @@ def _load_exports(
     rejected = exports.rejected_lines(parsed)
     quarantine.append(rejected.join(quarantine.read(), "raw_line", "left_anti") if quarantine.exists else rejected)
     records = materialize(exports.accepted_records(parsed))
-    log.append(records.join(_known_entries(log.read(), records), "entry_id", "left_anti"))
+    log.append(records.join(entry_ids_near(log.read(), records), "entry_id", "left_anti"))
     return records, log.read()
 
 
@@ -94,9 +94,3 @@ def _as_files(lines: DataFrame) -> DataFrame:
     line_end = "\n" if lines.where(F.col("raw_line").contains("\n")).isEmpty() else f"<{uuid4().hex}>\n"
     exports.write_export_files(lines, folder, line_end)
     return exports.read_export_files(lines.sparkSession, folder, line_end)
-
-
-def _known_entries(log: DataFrame, records: DataFrame) -> DataFrame:
-    """The log's entry ids within the range of the records'; the range lets the scan skip the older files."""
-    lowest, highest = records.agg(F.min("entry_id"), F.max("entry_id")).first()
-    return log.where(F.col("entry_id").between(lowest, highest)).select("entry_id").distinct()

@@ -27,8 +27,8 @@ def latest_item_prices(spark: SparkSession, source: Source, settings: Settings =
 def item_standards(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The family's standard prices and all standard pass rates, with their minimum, maximum and median."""
     scoring = Scoring.open(spark, source, settings)
-    prices = describe_standards(scoring.latest_prices, "price")
-    return prices.unionByName(describe_standards(scoring.of_all_families().pass_rates, "pass_rate"))
+    rates = Scoring(scoring.tables, settings.for_all_families).pass_rates
+    return describe_standards(scoring.latest_prices, "price").unionByName(describe_standards(rates, "pass_rate"))
 
 
 def po_item_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -65,10 +65,10 @@ def lot_move_totals(spark: SparkSession, source: Source, settings: Settings = DE
 
 def inspected_lots(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The lots behind the pass rates of all families, and how often each is counted."""
-    scoring = Scoring.open(spark, source, settings).of_all_families()
+    scoring = Scoring.open(spark, source, settings.for_all_families)
     return of_items(scoring.lots, scoring.items)
 
 
 def supplier_pass_rates(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The inspection pass rate of each supplier and item, for all families."""
-    return Scoring.open(spark, source, settings).of_all_families().pass_rates
+    return Scoring.open(spark, source, settings.for_all_families).pass_rates

@@ -19,7 +19,7 @@ from dockscore.operators.ordering import previous_month
 from dockscore.operators.scorecard import CARD_VALUES
 from dockscore.operators.selection import PAIR, of_items
 from dockscore.operators.windows import RUN, ScoreWindow
-from dockscore.plans.scoring import Scoring
+from dockscore.plans.scoring import ScoringSeries
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.sources.scratch import materialize, output_folder
 from dockscore.sources.stored import StoredTable
@@ -33,7 +33,7 @@ def month_starts(settings: Settings, months: int) -> list[date]:
 
 def monthly_cards(tables: ErpTables, settings: Settings, days: Sequence[date]) -> DataFrame:
     """The cards of the look-backs that end before each of ``days``, told apart by ``as_of``."""
-    cards = Scoring(tables, settings, [ScoreWindow.ending(day, settings) for day in days]).card
+    cards = ScoringSeries(tables, settings, [ScoreWindow.ending(day, settings) for day in days]).card
     return cards.select(F.get(F.lit(list(days)), RUN).alias("as_of"), *PAIR, *CARD_VALUES)
 
 
@@ -85,7 +85,7 @@ def score_restatements(
     missed = [now.holds_entry() & (F.col("posted_at") >= then.posted_before) for now, then in zip(restated, published)]
     affected = tables.log.where(reduce(or_, missed)).select("item_id").distinct()
     items = materialize(of_items(tables.items, affected))
-    cards = Scoring(tables.replace(item_master=items), settings, published + restated).card
+    cards = ScoringSeries(tables.replace(item_master=items), settings, published + restated).card
 
     was_published, total = F.col(RUN) < months, F.col("total_score")
     pairs = cards.groupBy(F.get(F.lit(days), F.col(RUN) % months).alias("as_of"), *PAIR).agg(
@@ -106,5 +106,5 @@ def score_change_explanation(
     """Split each pair's score change since the run ``days_before`` days ago into its causes."""
     earlier = settings.but(as_of=settings.as_of - timedelta(days=days_before))
     windows = [ScoreWindow.as_known(earlier), ScoreWindow.recent(earlier), ScoreWindow.recent(settings)]
-    scoring = Scoring(open_tables(spark, source, settings), settings, windows)
+    scoring = ScoringSeries(open_tables(spark, source, settings), settings, windows)
     return explain_changes(scoring.latest_prices, scoring.deliveries, scoring.pass_rates, settings.lead_standard_days)

@@ -15,7 +15,7 @@ from dockscore.operators.joins import stack
 from dockscore.operators.price import price_scores
 from dockscore.operators.quality import quality_scores
 from dockscore.operators.selection import PAIR, of_items, with_family
-from dockscore.operators.windows import RUN, ScoreWindow
+from dockscore.operators.windows import ScoreWindow
 from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.sources.scratch import output_folder
@@ -55,7 +55,7 @@ def scorecard_batch_run(
     price = write("price_report", lambda: scorecard.price_part(price_scores(prices)))
     track = write("po_receipt_track", lambda: lead_time.receipt_track(scoring.order_totals, scoring.receipts))
     lead = write("lead_time_report", lambda: _lead_part(track, scoring))
-    rates = write("supplier_pass_rates", lambda: scoring.of_all_families().pass_rates)
+    rates = write("supplier_pass_rates", lambda: Scoring(scoring.tables, settings.for_all_families).pass_rates)
     quality = write("quality_report", lambda: scorecard.quality_part(quality_scores(of_items(rates, scoring.items))))
     write("scorecard_full", lambda: scorecard.full_card(price, lead, quality))
     write("scorecard_price_lead", lambda: scorecard.price_lead_card(price, lead))
@@ -94,7 +94,7 @@ def scorecard_refresh_merge(
     card, journal = StoredTable(spark, f"{folder}/current_scorecard"), StoredTable(spark, f"{folder}/last_refresh")
     if not card.exists:
         earlier = settings.but(as_of=settings.as_of - timedelta(days=days_before))
-        card.replace(Scoring(tables, earlier, [ScoreWindow.as_known(earlier)]).card.drop(RUN), earlier.describe())
+        card.replace(Scoring(tables, earlier, ScoreWindow.as_known(earlier)).card, earlier.describe())
     if card.note != settings.describe() or not journal.exists:
         compared = journal.ensure(
             lambda: scorecard.compare_cards(card.read(), Scoring(tables, settings).card),
@@ -112,7 +112,7 @@ def scorecard_all_families(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Score every product family in one run and publish the cards by family, in place of the earlier ones."""
-    scoring = Scoring.open(spark, source, settings).of_all_families()
+    scoring = Scoring.open(spark, source, settings.for_all_families)
     cards = with_family(scoring.card, scoring.items).select("family", *scoring.card.columns)
     # A family is free text, so its folder is named by an encoded copy.
     filed = cards.withColumn("family_folder", F.url_encode("family")).hint("rebalance", "family_folder")

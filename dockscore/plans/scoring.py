@@ -8,42 +8,34 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dockscore.operators import lead_time, price, quality, scorecard, selection
-from dockscore.operators.windows import RUN, ScoreWindow, per_run
+from dockscore.operators.windows import RUN, RUNS, ScoreWindow, per_run, tag_runs
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.sources.tables import ErpTables, Source, open_tables
 
 
 class Scoring:
-    """The stages of a scorecard as lazy DataFrames, all under one set of settings.
+    """The stages of a scorecard as lazy DataFrames, for one window: by default the look-back of the settings."""
 
-    Without ``windows`` the look-back of the settings applies. With them, all windows are scored side by side
-    from the same scans, and every stage has a column ``run`` with the position of its window.
-    """
+    # Further keys of the stages before and after orders meet their receipts and lots their moves.
+    _source_keys: Sequence[str] = ()
+    _by: Sequence[str] = ()
 
-    def __init__(self, tables: ErpTables, settings: Settings = DEFAULTS, windows: Sequence[ScoreWindow] = ()):
+    def __init__(self, tables: ErpTables, settings: Settings = DEFAULTS, window: ScoreWindow | None = None):
         self.tables = tables
         self.settings = settings
-        self._windows = dict(enumerate(windows))
-        self._by = [RUN] if windows else []
-
-    @classmethod
-    def open(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Scoring:
-        return cls(open_tables(spark, source, settings), settings)
+        self._window = window or ScoreWindow.recent(settings)
 
-    def of_all_families(self) -> Scoring:
-        return Scoring(self.tables, self.settings.but(family=None), list(self._windows.values()))
+    @staticmethod
+    def open(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Scoring:
+        return Scoring(open_tables(spark, source, settings), settings)
 
     @cached_property
     def headers(self) -> DataFrame:
-        if not self._windows:
-            return self.tables.headers.where(ScoreWindow.recent(self.settings).holds_order())
-        return per_run(self.tables.headers, {run: window.holds_order() for run, window in self._windows.items()})
+        return self.tables.headers.where(self._window.holds_order())
 
     @cached_property
     def log(self) -> DataFrame:
-        if not self._windows:
-            return self.tables.log.where(ScoreWindow.recent(self.settings).holds_entry())
-        return per_run(self.tables.log, {run: window.holds_entry() for run, window in self._windows.items()})
+        return self.tables.log.where(self._window.holds_entry())
 
     @cached_property
     def items(self) -> DataFrame:
@@ -63,15 +55,15 @@ class Scoring:
 
     @cached_property
     def order_totals(self) -> DataFrame:
-        return lead_time.order_totals(self.order_lines, self._by)
+        return lead_time.order_totals(self.order_lines, self._source_keys)
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return lead_time.whole_unit_receipts(self.log, self.settings, self._by)
+        return lead_time.whole_unit_receipts(self.log, self.settings, self._source_keys)
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return lead_time.daily_deliveries(self.order_totals, self.receipts, self._by)
+        return lead_time.daily_deliveries(self.order_totals, self.receipts)
 
     @cached_property
     def order_tallies(self) -> DataFrame:
@@ -87,15 +79,15 @@ class Scoring:
 
     @cached_property
     def lot_receipts(self) -> DataFrame:
-        return quality.lot_receipts(self.log, self.settings, self._by)
+        return quality.lot_receipts(self.log, self.settings, self._source_keys)
 
     @cached_property
     def lot_moves(self) -> DataFrame:
-        return quality.lot_moves(self.log, self.settings, self._by)
+        return quality.lot_moves(self.log, self.settings, self._source_keys)
 
     @cached_property
     def lots(self) -> DataFrame:
-        return quality.inspected_lots(self.lot_receipts, self.lot_moves, self._by)
+        return quality.inspected_lots(self.lot_receipts, self.lot_moves)
 
     @cached_property
     def pass_rates(self) -> DataFrame:
@@ -116,3 +108,41 @@ class Scoring:
 
     def _price_and_lead(self) -> tuple[DataFrame, DataFrame]:
         return scorecard.price_part(self.price_scores, self._by), scorecard.lead_part(self.lead_scores, self._by)
+
+
+class ScoringSeries(Scoring):
+    """Several windows scored side by side; the scores and cards have the window's position in ``run``.
+
+    Windows overlap, so a source row is not copied for each. It carries a mask of its runs through the large
+    shuffles, and is repeated only afterwards, on its way into the totals per item and supplier.
+    """
+
+    _source_keys = (RUNS,)
+    _by = (RUN,)
+
+    def __init__(self, tables: ErpTables, settings: Settings, windows: Sequence[ScoreWindow]):
+        super().__init__(tables, settings)
+        self._windows = windows
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return tag_runs(self.tables.headers, [window.holds_order() for window in self._windows])
+
+    @cached_property
+    def log(self) -> DataFrame:
+        return tag_runs(self.tables.log, [window.holds_entry() for window in self._windows])
+
+    @cached_property
+    def latest_prices(self) -> DataFrame:
+        lines = per_run(selection.of_items(self.order_lines, self.items), len(self._windows), RUNS)
+        return price.latest_prices(lines, self._by)
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        totals = self.order_totals.withColumnRenamed(RUNS, "order_runs")
+        deliveries = lead_time.daily_deliveries(totals, self.receipts, self._source_keys)
+        return per_run(deliveries, len(self._windows), RUNS, "order_runs")
+
+    @cached_property
+    def lots(self) -> DataFrame:
+        return per_run(quality.lots_across_runs(self.lot_receipts, self.lot_moves), len(self._windows), RUNS)

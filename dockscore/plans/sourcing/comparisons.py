@@ -19,7 +19,7 @@ from dockscore.sources.tables import ErpTables, Source, open_tables
 
 def rated_cards(tables: ErpTables, settings: Settings) -> DataFrame:
     """The cards of all families that have a total score, computed once."""
-    return materialize(Scoring(tables, settings).of_all_families().card).where(F.col("total_score").isNotNull())
+    return materialize(Scoring(tables, settings.for_all_families).card).where(F.col("total_score").isNotNull())
 
 
 def _supplier_cards(tables: ErpTables, settings: Settings) -> DataFrame:

@@ -61,6 +61,10 @@ class Settings:
         """The same settings with some values changed."""
         return replace(self, **changes)
 
+    @property
+    def for_all_families(self) -> Settings:
+        return self.but(family=None)
+
     def describe(self) -> dict:
         """The settings as plain JSON values, to be recorded beside what a run writes."""
         plain = {name: list(value) if isinstance(value, tuple) else value for name, value in asdict(self).items()}

@@ -21,13 +21,13 @@ def stream_log_landing(
     """
     job = StreamJob(spark, "stream_log_landing", settings, output, feed)
     landed, quarantine = job.table("landed", partition_by="tran_month"), job.table("quarantine")
-    day = business_date(F.col("tran_date"))
+    day = business_date("tran_date")
 
     def apply(batch: Batch) -> None:
-        batch.append(landed, batch.rows.where(day.isNotNull()).withColumn("tran_month", month_start(day)))
-        batch.append(quarantine, batch.rows.where(day.isNull()))
+        batch.append_new_entries(landed, batch.rows.where(day.isNotNull()).withColumn("tran_month", month_start(day)))
+        batch.append_new_entries(quarantine, batch.rows.where(day.isNull()))
 
-    job.run(job.follow(source, "inventory_log").dropDuplicates(["entry_id"]), apply)
+    job.run(job.follow(source, "inventory_log"), apply)
     return (
         stack(landed.read(), quarantine.read())
         .groupBy("tran_month", "tran_type")

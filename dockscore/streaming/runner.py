@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockscore.operators.selection import entry_ids_near
 from dockscore.settings import Settings
 from dockscore.sources.files import Folder
 from dockscore.sources.schemas import SCHEMAS, conform
@@ -61,6 +62,13 @@ class Batch:
         if self._is_due(table):
             table.append(rows, {"batch": self.number})
 
+    def append_new_entries(self, table: StoredTable, rows: DataFrame) -> None:
+        """Append each log entry once. The table itself remembers which it has, however long ago they came."""
+        entries = rows.dropDuplicates(["entry_id"])
+        if table.exists:
+            entries = entries.join(entry_ids_near(table.read(), rows), "entry_id", "left_anti")
+        self.append(table, entries.select(*rows.columns))
+
     def upsert(self, table: StoredTable, rows: DataFrame, stale: DataFrame, **note: object) -> None:
         if self._is_due(table):
             table.upsert(rows, stale, {"batch": self.number, **note})

@@ -50,7 +50,7 @@ def stream_quality_report(
     job = StreamJob(spark, "stream_quality_report", settings, output, feed)
     items = job.table("items").ensure(lambda: Scoring.open(spark, source, settings).items.select("item_id"), {})
     tallies, scores = job.table("lot_tallies"), job.table("scores")
-    kept = [*PAIR, "inspected_qty", "passed_qty", "pass_rate", "pass_rate_score"]
+    kept = [*PAIR, *quality.MOVE_SUMS, "pass_rate", "pass_rate_score"]
 
     def apply(batch: Batch) -> None:
         arrived = stack(quality.lot_receipts(batch.rows, settings), quality.lot_moves(batch.rows, settings))
@@ -76,8 +76,7 @@ def _lot_corrections(tallies: DataFrame, batch_number: int) -> DataFrame:
     signed = touched.withColumn("sign", F.explode(F.when(is_new, F.lit([1])).otherwise(F.lit([1, -1]))))
     is_receipt = F.col("receipt_rows").isNotNull()
     receipts = _added_up(signed.where(is_receipt), [*by, *LOT, "supl_id"], ["receipt_rows"])
-    move_amounts = ["inspection_moves", "inspected_qty", "pass_moves", "passed_qty"]
-    moves = _added_up(signed.where(~is_receipt), [*by, *LOT], move_amounts)
+    moves = _added_up(signed.where(~is_receipt), [*by, *LOT], quality.MOVE_COUNTS + quality.MOVE_SUMS)
     return quality.inspected_lots(receipts, moves, by).withColumn("receipt_rows", F.col("receipt_rows") * F.col("sign"))
 
 

@@ -34,7 +34,7 @@ def stream_delivery_sessions(
     gap, micros = gap_minutes * MICROS_PER_MINUTE, F.col("micros")
 
     def apply(batch: Batch) -> None:
-        batch.append(arrivals, batch.rows)
+        batch.append_new_entries(arrivals, batch.rows)
         spans = _spans(batch.rows.select("supl_id", micros.alias("first"), micros.alias("last")))
         stored = deliveries.read() if deliveries.exists else group_deliveries(batch.rows.limit(0), gap)
         reopened = _within_reach(stored, spans, gap)
@@ -48,7 +48,6 @@ def stream_delivery_sessions(
         job.follow(source, "inventory_log")
         .where(is_receipt(settings) & (F.col("qty") > 0) & F.col("xvar_supl_id").isNotNull())
         .select("entry_id", "xvar_supl_id", "xvar_po_id", "qty", F.unix_micros("posted_at").alias("micros"))
-        .dropDuplicates(["entry_id"])
         .withColumnRenamed("xvar_supl_id", "supl_id")
     )
     job.run(receipts, apply)

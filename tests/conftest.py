@@ -48,8 +48,14 @@ def set_options(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def many_tasks(set_options) -> None:
-    """Treat small inputs like large ones: no merging of shuffle partitions and no automatic broadcasts."""
-    set_options({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    """Treat small inputs like large ones: no merged partitions, no automatic broadcasts, and hot groups."""
+    set_options(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.dockscore.maxGroupRows": "3",
+        }
+    )
 
 
 @pytest.fixture(scope="session")

@@ -129,7 +129,8 @@ def test_line_value_keeps_every_decimal(spark):
 def test_only_real_days_in_eight_ascii_digits_are_dates(spark):
     good = {"20240229": date(2024, 2, 29), "17530101": date(1753, 1, 1), "99991231": date(9999, 12, 31)}
     bad = [None, "", "20230229", "2024-2-3", "240203", "20240203\n", "２０２４０２０３", "17521231", "2024020 ", "20241301"]
-    assert evaluate(spark, business_date, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+    bad += ["20240001", "20240100", "20240431", "19000229", "+2024020", "020240203", "2024020.", "2.024e07"]
+    assert evaluate(spark, lambda _: business_date("value"), [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
 
 @pytest.mark.parametrize(

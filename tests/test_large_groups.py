@@ -27,7 +27,8 @@ KEYS = ["hot"] * 12 + [None, None, "a", "b", "x", "y"]
 @pytest.mark.parametrize("size", [3, 2000])
 def test_running_totals_equal_a_window(spark, keys, size):
     random = Random(size)
-    data = [(random.choice(KEYS), turn, random.choice([None, random.randint(-9, turn)])) for turn in range(size)]
+    values = [random.choice([None, random.randint(-9, turn)]) for turn in range(size)]
+    data = [(random.choice([*KEYS, str(turn // 30)]), turn, value) for turn, value in enumerate(values)]
     rows, value = spark.createDataFrame(data, "key string, turn int, value long"), F.col("value")
     earlier = Window.partitionBy(*keys).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     assert_same_rows(
@@ -106,6 +107,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, set_option
         "faulty_lot_streaks",
         "item_spend_classes",
         "item_supplier_ranking",
+        "supplier_price_index",
     ],
 )
 def test_jobs_agree_when_groups_span_tasks(spark, tmp_path, job):
