@@ -1,8 +1,11 @@
 """Joins in which null is a key like any other, and a hot key does not end up in one task.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later step
-counts on the join's partitioning. That is not so when rows are joined with plain equality to their own
-per-key aggregate. Null-safe keys get a shuffle of their own on both sides, which meets both conditions.
+counts on the join's partitioning. Neither holds when rows are joined to their own per-key aggregate, or grouped
+or joined again by the same key. The joins here also compare a hash of the keys that is seeded per join. That
+gives each of them a partitioning of its own, which meets both conditions, and a sort key that is quicker to
+compare than ids with a long common prefix.
+
 Whether a side is small enough to be broadcast instead is left to Spark, which knows its size.
 """
 
@@ -10,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +21,13 @@ from pyspark.sql import functions as F
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Put the columns of ``per_key``, which has one row per key or a bounded few, beside each of ``rows``."""
+    if mistyped := [key for key in keys if rows.schema[key].dataType != per_key.schema[key].dataType]:
+        raise TypeError(f"the two sides differ in the type of {', '.join(mistyped)}")
     other = {key: f"_other_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in other.items()]
-    return rows.join(per_key.withColumnsRenamed(other), same_key, how).drop(*other.values())
+    seed = crc32(" ".join([how, *per_key.columns]).encode())
+    same_hash = " = ".join(f"xxhash64({seed}, {', '.join(side)})" for side in (other.keys(), other.values()))
+    same_key = " AND ".join(f"{key} <=> {name}" for key, name in other.items())
+    return rows.join(per_key.withColumnsRenamed(other), F.expr(f"{same_hash} AND {same_key}"), how).drop(*other.values())
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

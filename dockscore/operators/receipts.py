@@ -8,20 +8,21 @@ from pyspark.sql.types import DecimalType
 
 from dockscore.functions.dates import MICROS_PER_SECOND, time_slot
 from dockscore.functions.numbers import QUANTITY, QUANTITY_SUM, or_zero
-from dockscore.operators.joins import matching, stack
+from dockscore.operators.joins import attach, matching, stack
 from dockscore.operators.ordering import running_max, running_sum, with_preceding
 from dockscore.operators.selection import (
     ORDER_ITEM,
+    REVISION,
     dated,
     each_entry_once,
     eligible_headers,
     eligible_lines,
     is_inventory_line,
     is_receipt,
-    order_lines,
     order_receipts,
 )
 from dockscore.settings import Settings
+from dockscore.sources.scratch import materialize
 
 
 def _of_current_revisions(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -47,9 +48,10 @@ def reconcile(headers: DataFrame, lines: DataFrame, log: DataFrame, settings: Se
 
 def revision_overlaps(headers: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
     """The order-items that stand on several placed revisions, with how much that inflates the reports."""
-    revised = eligible_headers(headers, settings).groupBy("poh_id").count().where(F.col("count") > 1)
+    placed = eligible_headers(headers, settings)
+    revised = matching(placed, placed.groupBy("poh_id").count().where(F.col("count") > 1).select("poh_id"))
     revisions = (
-        order_lines(matching(headers, revised.select("poh_id")), lines, settings)
+        attach(eligible_lines(lines, settings), materialize(revised.select(*REVISION, "ord_date", "supl_id")), REVISION)
         .groupBy(*ORDER_ITEM, "poh_rev", "ord_date", "supl_id")
         .agg(F.sum(or_zero("ordered")).alias("qty"), F.max("price").alias("price"))
     )

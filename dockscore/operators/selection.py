@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dockscore.functions.dates import business_date
 from dockscore.functions.numbers import line_value
 from dockscore.functions.text import lot_label, product_family
-from dockscore.operators.joins import attach
+from dockscore.operators.joins import attach, matching
 from dockscore.operators.ordering import greatest_by
 from dockscore.settings import Settings
 
@@ -87,7 +87,7 @@ def of_items(rows: DataFrame, items: DataFrame) -> DataFrame:
     Apply this after aggregating. Spark moves it down to the scan if the items are few enough to broadcast;
     otherwise only the aggregated rows are shuffled by item.
     """
-    return rows.join(items.select("item_id"), "item_id", "left_semi").select(*rows.columns)
+    return matching(rows, items.select("item_id"))
 
 
 def with_family(rows: DataFrame, items: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockscore.operators.joins import attach, without
 from dockscore.operators.line_changes import live_lines, newer_versions, versioned
 from dockscore.operators.selection import LINE, entry_ids_near
 from dockscore.plans.scoring import Scoring
@@ -35,7 +36,7 @@ def log_export_load(
     tables = open_tables(spark, source)
     records, _ = _load_exports(spark, tables, output_folder(spark, output), export_folder)
     known = entry_ids_near(tables.log, records).distinct().withColumn("is_new", F.lit(False))
-    return records.join(known, "entry_id", "left").fillna({"is_new": True})
+    return attach(records, known, ["entry_id"], "left").fillna({"is_new": True})
 
 
 def po_lines_merge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -83,7 +84,7 @@ def _load_exports(
     rejected = exports.rejected_lines(parsed)
     quarantine.append(rejected.join(quarantine.read(), "raw_line", "left_anti") if quarantine.exists else rejected)
     records = materialize(exports.accepted_records(parsed))
-    log.append(records.join(entry_ids_near(log.read(), records), "entry_id", "left_anti"))
+    log.append(without(records, entry_ids_near(log.read(), records).distinct()))
     return records, log.read()
 
 

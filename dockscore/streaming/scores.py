@@ -90,13 +90,14 @@ def stream_price_report(
     headers = job.table("headers").ensure(
         lambda: eligible_headers(scoring.headers, settings).select(*REVISION, "supl_id", "ord_date"), {}
     )
+    revisions = headers.select(*REVISION)
     lines, scores = job.table("lines"), job.table("scores")
     if not lines.exists:
-        lines.replace(versioned(scoring.tables.lines).join(headers, REVISION, "left_semi"))
+        lines.replace(matching(versioned(scoring.tables.lines), revisions))
 
     def apply(batch: Batch) -> None:
         stored = lines.read()
-        versions = batch.keep(newer_versions(batch.rows.join(headers, REVISION, "left_semi"), stored))
+        versions = batch.keep(newer_versions(matching(batch.rows, revisions), stored))
         changed = versions.select(*LINE)
         # A change can move a line to another item. The first batch scores all items.
         affected = stack(versions, matching(stored, changed)).select("item_id").distinct()

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from dockscore.jobs import JOBS
 from dockscore.operators.graph import with_component
-from dockscore.operators.joins import attach
 from dockscore.operators.ordering import running_max, running_sum, with_preceding
+from dockscore.operators.price import price_scores
 from dockscore.operators.quantiles import order_statistics
 from dockscore.operators.ranking import dominance
+from dockscore.operators.selection import of_items
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.hostile import hostile_tables
@@ -85,7 +86,7 @@ def test_components_follow_long_chains(spark):
     assert dict(labelled.collect()) == expected
 
 
-def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, set_options):
+def test_an_item_with_very_many_suppliers_is_split_in_each_join(spark, set_options):
     set_options(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -93,9 +94,17 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, set_option
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 == 0, F.col("id") % 1000).alias("key"), "id")
-    totals = attach(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
-    assert "skew=true" in final_plan(totals)
+    number = F.col("id")
+    prices = spark.range(0, 60_000, 1, 8).select(
+        F.when(number % 3 == 0, number % 1000).otherwise(0).alias("item_id"),
+        number.alias("supl_id"),
+        # Skew is measured in compressed bytes, so the prices must not follow a pattern.
+        (F.xxhash64(number) % 1000).cast("decimal(12,3)").alias("price"),
+    )
+    scores = price_scores(of_items(prices, spark.range(900).toDF("item_id")))
+    plan = final_plan(scores.groupBy("item_id").agg(F.max_by("supl_id", "price_score")))
+    joins_by_item = [line for line in plan.splitlines() if "SortMergeJoin" in line and "_band" not in line]
+    assert len(joins_by_item) >= 2 and all("skew=true" in line for line in joins_by_item)
 
 
 @pytest.mark.parametrize(
