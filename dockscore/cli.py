@@ -27,7 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(problem))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("dockscore").setLevel(logging.INFO)
+    log = logging.getLogger("dockscore")
+    log.setLevel(logging.INFO)
+    if "settings" in options:
+        log.info("running %s with as_of=%s", args.job, options["settings"].as_of.isoformat())
     result = JOBS[args.job](build_session(args.master), args.source, **options)
     if args.result:
         result.write.format(args.format).option("header", True).option("escape", '"').save(args.result)

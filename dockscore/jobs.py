@@ -32,6 +32,7 @@ AREAS = {
         audit.scorecard_coverage_gaps,
         audit.unreasonable_scores,
         audit.unscored_receipts,
+        audit.double_counting_impact,
         publishing.scorecard_batch_run,
         publishing.scorecard_refresh_merge,
         publishing.scorecard_all_families,
@@ -63,6 +64,7 @@ AREAS = {
         fulfilment.overdue_order_aging,
         fulfilment.on_time_in_full,
         fulfilment.item_lead_time_percentiles,
+        fulfilment.lead_time_by_item_standard,
         fulfilment.approx_lead_time_quantiles,
         fulfilment.delivery_survival_curve,
         receiving.receipt_reconciliation,

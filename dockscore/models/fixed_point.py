@@ -44,13 +44,13 @@ def solve(
         "changes": F.slice(F.array_prepend("changes", F.col("change")), 1, _MEMORY),
     }
     cells = list(combinations_with_replacement(range(_MEMORY), 2))
-    measures = [F.max("error"), F.min("magnitude"), *[F.sum(F.get("changes", i) * F.get("changes", j)) for i, j in cells]]
+    inner_products = [F.sum(F.get("changes", i) * F.get("changes", j)) for i, j in cells]
 
     depth, least_change = 0, np.inf
     for iteration in range(1, MAX_ITERATIONS + 1):
         state = scratch.keep(step(trial).withColumns(remembered))
         scratch.release(keep_last=1)
-        error, magnitude, *sums = state.agg(*measures).first()
+        error, magnitude, *sums = state.agg(F.max("error"), F.min("magnitude"), *inner_products).first()
         log.info("iteration %d: error at most %s", iteration, error)
         if error is None or error <= tolerance(magnitude):
             return state.select(*suppliers.columns, F.get("stepped", 0).alias("value"))

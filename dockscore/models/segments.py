@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -31,10 +33,10 @@ def segment_suppliers(cards: DataFrame, segments: int, seed: int) -> DataFrame:
     centres = _fit_centres(suppliers, point, size, segments, seed)
     ranked = [F.struct(_distance(point, centre), F.lit(at).alias("cluster")) for at, centre in enumerate(centres)]
     assigned = suppliers.withColumn("cluster", F.array_min(F.array(*ranked))["cluster"])
-    summary = assigned.groupBy("cluster").agg(F.min("supl_id").alias("first"), F.array(*map(F.avg, point)).alias("mean"))
+    clusters = assigned.groupBy("cluster").agg(F.min("supl_id"), F.array(*map(F.avg, point))).collect()
     labels = [
-        F.when(F.col("cluster") == found.cluster, F.struct(F.lit(number).alias("segment"), _distance(point, found.mean)))
-        for number, found in enumerate(sorted(summary.collect(), key=lambda found: found.first))
+        F.when(F.col("cluster") == cluster, F.struct(F.lit(number).alias("segment"), _distance(point, mean)))
+        for number, (cluster, _, mean) in enumerate(sorted(clusters, key=itemgetter(1)))
     ]
     return assigned.withColumn("label", F.coalesce(*labels)).select(*suppliers.columns, "label.*")
 

@@ -76,8 +76,9 @@ def _expected_wins(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     met = points.withColumn("field", field).select(
         "item_id", "point", F.aggregate("field", F.lit([-_OWN_WINS, -_OWN_SLOPE]), meet).alias("totals")
     )
-    weighted = [F.sum(F.col("weight") * F.col("totals")[place]) for place in range(2)]
-    return attach(spread, met, ["item_id", "point"]).groupBy("supl_id").agg(*weighted).toDF("supl_id", "expected", "slope")
+    expected, slope = (F.sum(F.col("weight") * F.col("totals")[place]) for place in range(2))
+    suppliers = attach(spread, met, ["item_id", "point"]).groupBy("supl_id")
+    return suppliers.agg(expected.alias("expected"), slope.alias("slope"))
 
 
 def _grid_points(value: str) -> Column:

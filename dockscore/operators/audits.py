@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockscore.functions.dates import business_date
 from dockscore.functions.scores import TOP_SCORE, settled
 from dockscore.operators.joins import attach, stack
+from dockscore.operators.scorecard import SCORES, compare_cards
 from dockscore.operators.selection import (
     LOT,
     ORDER_ITEM,
@@ -19,14 +20,25 @@ from dockscore.operators.selection import (
 )
 from dockscore.settings import Settings
 
+FINDINGS = (
+    "price_missing",
+    "price_standard_unusable",
+    "lead_undefined",
+    "lead_out_of_range",
+    "rate_undefined",
+    "rate_out_of_range",
+    "rate_standard_above_one",
+    "rate_zero_divide",
+)
+
 
 def coverage_gaps(
-    order_lines: DataFrame, order_tallies: DataFrame, lot_receipts: DataFrame, lot_moves: DataFrame
+    order_totals: DataFrame, order_tallies: DataFrame, lot_receipts: DataFrame, lot_moves: DataFrame
 ) -> DataFrame:
     """The pairs with one or two of the three scores, and for each missing score the stage at which it was lost."""
     inspected = F.col("inspection_moves") > 0
     evidence = stack(
-        order_lines.select(*PAIR, F.lit(True).alias("priced")),
+        order_totals.select(*PAIR, F.lit(True).alias("priced")),
         order_tallies.select(*PAIR, F.lit(True).alias("delivered"), (F.col("return_rows") == 0).alias("timed")),
         attach(lot_receipts, lot_moves, LOT, "left").select(
             *PAIR,
@@ -106,3 +118,11 @@ def unscored_receipts(log: DataFrame, headers: DataFrame, order_lines: DataFrame
         .otherwise("no_line")
     )
     return each_entry_once(attach(strays, orders, ["poh_id"], "left"), *ORDER_ITEM, "qty", reason.alias("reason"))
+
+
+def card_corrections(reported: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The pairs on which two cards disagree, with both totals and how far each reported score is too high."""
+    excess = [(F.col(f"old.{score}") - F.col(f"new.{score}")).alias(f"{score}_excess") for score in SCORES]
+    totals = F.col("old.total_score").alias("reported_total"), F.col("new.total_score").alias("corrected_total")
+    differing = compare_cards(reported, corrected).where(F.col("merge_action") != "unchanged")
+    return differing.select(*PAIR, *totals, *excess)

@@ -46,10 +46,7 @@ def explain_changes(prices: DataFrame, deliveries: DataFrame, rates: DataFrame,
     price, lead, quality = (path.select(*PAIR, F.struct("path", "runs").alias(name)) for name, path in paths.items())
     pairs = price.join(lead, PAIR).join(quality, PAIR).where(_on_card(OLD) | _on_card(NEW))
 
-    totals = {
-        name: F.when(_on_card(run), mean_score([F.element_at(f"{score}.path", end) for score in CAUSES], TOTAL_OF_THREE))
-        for name, run, end in (("old_total", OLD, 1), ("new_total", NEW, -1))
-    }
+    totals = {"old_total": _total(OLD), "new_total": _total(NEW)}
     change = F.col("new_total") - F.col("old_total")
     parts = {
         cause: F.when(change.isNotNull(), (after - before).cast("double") / len(CAUSES))
@@ -63,7 +60,8 @@ def explain_changes(prices: DataFrame, deliveries: DataFrame, rates: DataFrame,
         .otherwise("changed")
     )
     explained = pairs.withColumns(totals).withColumns({"status": status, "total_change": change, **parts})
-    return explained.select(*PAIR, "status", *totals, "total_change", *parts, _main_cause(list(parts)).alias("main_cause"))
+    main_cause = _main_cause(list(parts)).alias("main_cause")
+    return explained.select(*PAIR, "status", *totals, "total_change", *parts, main_cause)
 
 
 def _in_run(run: int, value: Column | str) -> Column:
@@ -79,6 +77,12 @@ def _on_card(run: int) -> Column:
     return _has("price", run) & _has("lead", run) & _has("quality", run)
 
 
+def _total(run: int) -> Column:
+    """The total on the old or the new card: the mean of the scores at that end of their paths."""
+    ends = [F.element_at(f"{score}.path", 1 if run == OLD else -1) for score in CAUSES]
+    return F.when(_on_card(run), mean_score(ends, TOTAL_OF_THREE))
+
+
 def _stations(score: str) -> list[Column]:
     """The score before and after each step. Where a step leaves it undefined, its change falls to the next."""
     path = [F.col(f"{score}.path")[step] for step in range(len(CAUSES[score]) + 1)]
@@ -88,12 +92,12 @@ def _stations(score: str) -> list[Column]:
 def _main_cause(causes: list[str]) -> Column:
     """The largest part, or for a pair on only one card, what gave or took a score."""
     largest = F.greatest(*[F.struct(F.abs(cause).alias("size"), F.lit(cause).alias("cause")) for cause in causes])
-    gained = F.when(~_has("price", OLD), "own_price").when(~_has("lead", OLD), "new_receipts").otherwise("new_lots")
-    lost = F.when(~_has("lead", GROWN), "returns").when(~_has("lead", NEW), "orders_aged_out").otherwise("lots_aged_out")
+    gained = F.when(~_has("price", OLD), "own_price").when(~_has("lead", OLD), "new_receipts")
+    lost = F.when(~_has("lead", GROWN), "returns").when(~_has("lead", NEW), "orders_aged_out")
     status = F.col("status")
     return (
-        F.when(status == "entered", gained)
-        .when(status == "left", lost)
+        F.when(status == "entered", gained.otherwise("new_lots"))
+        .when(status == "left", lost.otherwise("lots_aged_out"))
         .when(largest["size"] > 0, largest["cause"])
         .when(status == "changed", "undefined_score")
     )

@@ -109,13 +109,20 @@ def item_percentiles(history: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def item_standard_days(history: DataFrame, settings: Settings, min_orders: int) -> DataFrame:
+    """A lead-time standard per item: its median, at least a day, over the orders placed before the look-back."""
+    earlier = item_percentiles(history.where(F.col("ord_date") < settings.first_day), settings)
+    standard = F.greatest("p50_days", F.lit(1)).alias("standard_days")
+    return earlier.where(F.col("order_items") >= min_orders).select("item_id", standard)
+
+
 def lead_time_quantiles(history: DataFrame) -> DataFrame:
     """Lead-day quantiles per supplier, per order month and overall.
 
     Lead times are whole days, so a count per day is as small and mergeable as a sketch, and has no rank error.
     """
     groups = {"supplier": F.col("supl_id"), "month": F.date_format("ord_date", "yyyyMM"), "all": F.lit(None)}
-    scopes = [F.struct(F.lit(name).alias("scope"), key.cast("string").alias("group_key")) for name, key in groups.items()]
+    scopes = [F.struct(F.lit(name).alias("scope"), key.alias("group_key")) for name, key in groups.items()]
     histogram = (
         history.where(F.col("lead_days").isNotNull())
         .select(F.inline(F.array(*scopes)), "lead_days")

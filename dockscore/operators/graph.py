@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockscore.operators.joins import attach
-from dockscore.sources.scratch import materialize
+from dockscore.sources.scratch import Scratch, materialize
 
 
 def star_links(members: DataFrame, groups: Sequence[str], member: str) -> DataFrame:
@@ -23,9 +23,11 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, component: str
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). The links never grow in number, and long chains shrink geometrically.
     """
-    edges = materialize(_downward(links))
+    scratch = Scratch(nodes.sparkSession)
+    edges = scratch.keep(_downward(links))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = scratch.keep(_small_star(_large_star(edges)))
+        scratch.release(keep_last=1)
     labelled = nodes.join(edges.toDF(node, component), node, "left")
     return labelled.withColumn(component, F.coalesce(component, node))
 
@@ -57,7 +59,8 @@ def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours on to its lowest one."""
-    return _with_lowest_neighbour(edges, "other").select("node", F.coalesce("lowest", "other").alias("other")).distinct()
+    handed_to = F.coalesce("lowest", "other").alias("other")
+    return _with_lowest_neighbour(edges, "other").select("node", handed_to).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

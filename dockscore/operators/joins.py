@@ -26,8 +26,8 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     other = {key: f"_other_{key}" for key in keys}
     seed = crc32(" ".join([how, *per_key.columns]).encode())
     same_hash = " = ".join(f"xxhash64({seed}, {', '.join(side)})" for side in (other.keys(), other.values()))
-    same_key = " AND ".join(f"{key} <=> {name}" for key, name in other.items())
-    return rows.join(per_key.withColumnsRenamed(other), F.expr(f"{same_hash} AND {same_key}"), how).drop(*other.values())
+    same_key = F.expr(" AND ".join([same_hash, *[f"{key} <=> {name}" for key, name in other.items()]]))
+    return rows.join(per_key.withColumnsRenamed(other), same_key, how).drop(*other.values())
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

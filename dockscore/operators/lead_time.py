@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockscore.functions.numbers import rounded_ratio, sum_where
 from dockscore.functions.scores import receipt_score, settled
-from dockscore.operators.joins import without
+from dockscore.operators.joins import attach, without
 from dockscore.operators.selection import ORDER_ITEM, PAIR, dated, order_receipts
 from dockscore.settings import Settings
 from dockscore.sources.schemas import UNIT_PRICE
@@ -138,3 +138,22 @@ def standard_sweep(deliveries: DataFrame, standards: Sequence[int]) -> DataFrame
     best_first = Window.partitionBy(*PAIR).orderBy(settled(score).desc(), "standard_days")
     is_best = score.isNotNull() & (F.row_number().over(best_first) == 1)
     return scores.select("standard_days", "supl_id", "item_id", score, is_best.alias("is_best"))
+
+
+def scores_by_item_standard(deliveries: DataFrame, standards: DataFrame, flat_days: int) -> DataFrame:
+    """Each pair's score against its item's ``standard_days`` beside that against the flat standard.
+
+    Items that ``standards`` does not list keep the flat one.
+    """
+    standard = F.coalesce("standard_days", F.lit(flat_days))
+    orders = (
+        attach(deliveries, standards, ["item_id"], "left")
+        .groupBy(*SCORED_ORDER, standard.alias("standard_days"))
+        .agg(
+            F.sum(_score(standard)).alias("own"),
+            F.sum(_score(flat_days)).alias("flat"),
+            F.sum("return_rows").alias("return_rows"),
+        )
+    )
+    pairs = exclude_returned(orders).groupBy("supl_id", "item_id", "standard_days")
+    return pairs.agg(F.avg("own").alias("lead_time_score"), F.avg("flat").alias("flat_score"))

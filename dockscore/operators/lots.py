@@ -172,4 +172,5 @@ def audit_sample(history: DataFrame, lots_per_supplier: int, seed: int) -> DataF
     drawn = population.withColumn("draw", F.row_number().over(shuffled)).where(F.col("draw") <= lots_per_supplier)
     sizes = population.groupBy("supl_id").agg(F.count("*").alias("supplier_lots"))
     weight = F.col("supplier_lots") / F.least("supplier_lots", F.lit(lots_per_supplier))
-    return drawn.join(sizes, "supl_id").select(*LOT, "supl_id", "received_date", "supplier_lots", weight.alias("weight"))
+    sample = drawn.join(sizes, "supl_id").select(*LOT, "supl_id", "received_date", "supplier_lots")
+    return sample.withColumn("weight", weight)

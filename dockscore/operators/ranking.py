@@ -100,8 +100,8 @@ def league_table(suppliers: DataFrame) -> DataFrame:
 def savings(prices: DataFrame, lead_scores: DataFrame, quality_scores: DataFrame, order_lines: DataFrame) -> DataFrame:
     """What each dearer supplier's orders cost above the item's cheapest source with par delivery and quality."""
     at_par = F.coalesce("lead_time_score", "pass_rate_score") >= PAR_SCORE
-    marks = stack(lead_part(lead_scores), quality_part(quality_scores)).groupBy(*PAIR).agg(F.count_if(at_par).alias("n"))
-    reliable = materialize(marks.where(F.col("n") == 2))
+    scores = stack(lead_part(lead_scores), quality_part(quality_scores))
+    reliable = materialize(scores.groupBy(*PAIR).agg(F.count_if(at_par).alias("at_par")).where(F.col("at_par") == 2))
     offers = prices.where(F.col("supl_id").isNotNull() & (F.col("price") > 0))
     offer = F.struct(F.col("price").alias("best_price"), F.col("supl_id").alias("best_supl_id"))
     best = offers.join(reliable, PAIR, "left_semi").groupBy("item_id").agg(F.min(offer).alias("best"))

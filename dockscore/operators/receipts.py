@@ -19,19 +19,19 @@ from dockscore.operators.selection import (
     eligible_lines,
     is_inventory_line,
     is_receipt,
+    of_current_revisions,
     order_receipts,
 )
 from dockscore.settings import Settings
 from dockscore.sources.scratch import materialize
 
-
-def _of_current_revisions(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    return matching(lines, headers.groupBy("poh_id").agg(F.max("poh_rev").alias("poh_rev")))
+# How soon a like receipt must follow to be taken for the same one, keyed again.
+DOUBLE_POSTING_SECONDS = 600
 
 
 def reconcile(headers: DataFrame, lines: DataFrame, log: DataFrame, settings: Settings) -> DataFrame:
     """The order-items whose booked received quantity differs from the sum of their receipts in the log."""
-    booked = _of_current_revisions(lines.where(is_inventory_line(settings) & F.col("item_id").isNotNull()), headers)
+    booked = of_current_revisions(lines.where(is_inventory_line(settings) & F.col("item_id").isNotNull()), headers)
     sides = stack(
         booked.select(*ORDER_ITEM, or_zero("received").alias("booked")),
         each_entry_once(order_receipts(log, settings), *ORDER_ITEM, or_zero("qty").alias("logged")),
@@ -80,7 +80,7 @@ def allocate_to_lines(headers: DataFrame, lines: DataFrame, log: DataFrame, sett
     receipt ends, so walking down the ends and looking at the nearest span of the other kind finds each overlap
     once, without pairing lines with receipts.
     """
-    open_lines = _of_current_revisions(eligible_lines(lines, settings).where(F.col("ordered") > 0), headers)
+    open_lines = of_current_revisions(eligible_lines(lines, settings).where(F.col("ordered") > 0), headers)
     receipts = dated(order_receipts(log, settings).where(F.col("qty") > 0), "tran_date")
     spans = _lay_end_to_end(
         open_lines.select(*ORDER_ITEM, "pod_id", F.col("ordered").alias("qty")),

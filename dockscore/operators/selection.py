@@ -51,6 +51,11 @@ def current_headers(headers: DataFrame) -> DataFrame:
     return greatest_by(headers, ["poh_id"], ["poh_rev", "po_status", "supl_id", "ord_date"])
 
 
+def of_current_revisions(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines or headers that belong to their order's greatest revision."""
+    return matching(rows, headers.groupBy("poh_id").agg(F.max("poh_rev").alias("poh_rev")))
+
+
 def eligible_lines(lines: DataFrame, settings: Settings) -> DataFrame:
     """The open and closed inventory lines that name an item."""
     counts = is_inventory_line(settings) & F.col("d_status").isin(*settings.line_statuses)

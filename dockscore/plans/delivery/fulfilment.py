@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockscore.operators import fulfilment
+from dockscore.operators.lead_time import scores_by_item_standard
+from dockscore.operators.selection import of_items
+from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.sources.scratch import output_folder
 from dockscore.sources.stored import StoredTable
@@ -55,6 +58,15 @@ def item_lead_time_percentiles(
     return fulfilment.item_percentiles(load_deliveries(spark, source, settings, history), settings)
 
 
+def lead_time_by_item_standard(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, history: str | None = None, min_orders: int = 5
+) -> DataFrame:
+    """Lead-time scores against each item's own earlier median, so that slow goods do not count against a supplier."""
+    standards = fulfilment.item_standard_days(load_deliveries(spark, source, settings, history), settings, min_orders)
+    scoring = Scoring.open(spark, source, settings)
+    return of_items(scores_by_item_standard(scoring.deliveries, standards, settings.lead_standard_days), scoring.items)
+
+
 def approx_lead_time_quantiles(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, history: str | None = None
 ) -> DataFrame:

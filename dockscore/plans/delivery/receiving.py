@@ -28,7 +28,10 @@ def receipt_line_allocation(spark: SparkSession, source: Source, settings: Setti
 
 
 def double_posted_receipts(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, within_seconds: int = 600
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    within_seconds: int = receipts.DOUBLE_POSTING_SECONDS,
 ) -> DataFrame:
     """The receipts that were probably keyed twice; each copy raises a lead-time score."""
     return receipts.double_postings(open_tables(spark, source, settings).log, settings, within_seconds)

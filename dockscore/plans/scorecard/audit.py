@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockscore.operators import audits
-from dockscore.operators.selection import of_items
+from dockscore.operators.joins import without
+from dockscore.operators.receipts import DOUBLE_POSTING_SECONDS, double_postings
+from dockscore.operators.selection import of_current_revisions, of_items
 from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings
+from dockscore.sources.scratch import materialize
 from dockscore.sources.tables import Source
 
 
@@ -28,3 +31,15 @@ def unscored_receipts(spark: SparkSession, source: Source, settings: Settings =
     """The recent receipts that reach no order in the lead-time report, each with the reason."""
     scoring = Scoring.open(spark, source, settings)
     return audits.unscored_receipts(scoring.tables.log, scoring.tables.headers, scoring.order_lines, settings)
+
+
+def double_counting_impact(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The pairs whose card changes once replaced revisions, re-sent rows and double postings are left out."""
+    reported = Scoring.open(spark, source, settings)
+    tables = reported.tables
+    keyed_again = materialize(double_postings(tables.log, settings, DOUBLE_POSTING_SECONDS).select("entry_id"))
+    counted_once = tables.replace(
+        po_headers=of_current_revisions(tables.headers, tables.headers),
+        inventory_log=materialize(without(reported.log, keyed_again).distinct()),
+    )
+    return audits.card_corrections(reported.card, Scoring(counted_once, settings).card)

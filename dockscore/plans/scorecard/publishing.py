@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from dockscore.functions.numbers import or_zero
-from dockscore.operators import lead_time, scorecard
+from dockscore.operators import audits, lead_time, scorecard
 from dockscore.operators.joins import stack
 from dockscore.operators.price import price_scores
 from dockscore.operators.quality import quality_scores
@@ -18,7 +18,7 @@ from dockscore.operators.selection import PAIR, of_items, with_family
 from dockscore.operators.windows import ScoreWindow
 from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings
-from dockscore.sources.scratch import output_folder
+from dockscore.sources.scratch import materialize, output_folder
 from dockscore.sources.stored import StoredTable
 from dockscore.sources.tables import SNAPSHOT_TABLES, Source, open_tables
 
@@ -35,20 +35,34 @@ CONTROL_COLUMNS = {
 }
 
 
+class UnreasonableScores(ValueError):
+    """A run found scores of a kind that it was told not to publish."""
+
+
 def scorecard_batch_run(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    fail_on: tuple[str, ...] = (),
 ) -> DataFrame:
     """Write the six intermediate tables and both cards, and return control totals of what was written.
 
-    Each table is built from the stored ones before it and records the run's settings. A run with the same
-    settings keeps the tables that are finished; one with other settings writes them all anew.
+    Each table is built from the stored ones before it and records the run's source and settings. The same run
+    started again keeps the tables that are finished; any other run writes them all anew.
+
+    A division by zero or an undefined rate gives a null score. To stop the run instead, name such findings of
+    ``unreasonable_scores`` in ``fail_on``.
     """
     scoring = Scoring(open_tables(spark, source, settings).require(*SNAPSHOT_TABLES), settings)
+    if fail_on:
+        _refuse_findings(scoring, fail_on)
     folder = output_folder(spark, output)
+    run = settings.describe() | {"source": source if isinstance(source, str) else None}
     written: dict[str, DataFrame] = {}
 
     def write(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        written[name] = StoredTable(spark, f"{folder}/{name}").ensure(build, settings.describe())
+        written[name] = StoredTable(spark, f"{folder}/{name}").ensure(build, run)
         return written[name]
 
     prices = write("latest_item_prices", lambda: scoring.latest_prices)
@@ -62,6 +76,14 @@ def scorecard_batch_run(
     return stack(*[_control_totals(name, table) for name, table in written.items()])
 
 
+def _refuse_findings(scoring: Scoring, refused: tuple[str, ...]) -> None:
+    if unknown := set(refused) - set(audits.FINDINGS):
+        raise ValueError(f"unknown findings {sorted(unknown)}; there are {', '.join(audits.FINDINGS)}")
+    findings = audits.score_findings(scoring.price_scores, scoring.lead_scores, scoring.quality_scores)
+    if counts := findings.where(F.col("finding").isin(*refused)).groupBy("finding").count().collect():
+        raise UnreasonableScores(", ".join(f"{finding}: {pairs} pairs" for finding, pairs in sorted(counts)))
+
+
 def _lead_part(track: DataFrame, scoring: Scoring) -> DataFrame:
     tallies = lead_time.order_tallies(lead_time.tracked_deliveries(track), scoring.settings.lead_standard_days)
     return scorecard.lead_part(of_items(lead_time.lead_scores(lead_time.exclude_returned(tallies)), scoring.items))
@@ -86,8 +108,8 @@ def scorecard_refresh_merge(
 ) -> DataFrame:
     """Merge the new card into the stored one, and report which pairs came, went or changed.
 
-    Without a stored card, the card of ``days_before`` days ago is stored first. The differences are written
-    before they are applied, so repeating a refresh changes nothing and reports the same.
+    Without a stored card, the card of ``days_before`` days ago is stored first. The differences are recorded
+    before they are applied, and a refresh that is repeated changes nothing and reports them again.
     """
     tables = open_tables(spark, source, settings).require(*SNAPSHOT_TABLES)
     folder = output_folder(spark, output)
@@ -95,12 +117,10 @@ def scorecard_refresh_merge(
     if not card.exists:
         earlier = settings.but(as_of=settings.as_of - timedelta(days=days_before))
         card.replace(Scoring(tables, earlier, ScoreWindow.as_known(earlier)).card, earlier.describe())
-    if card.note != settings.describe() or not journal.exists:
-        compared = journal.ensure(
-            lambda: scorecard.compare_cards(card.read(), Scoring(tables, settings).card),
-            settings.describe() | {"card_version": card.version},
-        )
-        changed = compared.where(F.col("merge_action") != "unchanged")
+    compared = materialize(scorecard.compare_cards(card.read(), Scoring(tables, settings).card))
+    changed = compared.where(F.col("merge_action") != "unchanged")
+    if journal.note != settings.describe() or not changed.isEmpty():
+        journal.replace(compared, settings.describe())
         fresh = changed.where(F.col("merge_action") != "delete").select(*PAIR, "new.*")
         card.upsert(fresh, changed.select(*PAIR), settings.describe())
     return journal.read().select(

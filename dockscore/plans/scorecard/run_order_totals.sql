@@ -5,5 +5,6 @@ WITH totals AS (
     FROM run_order_lines GROUP BY ALL
 )
 SELECT * EXCLUDE (micro, n),
-       ((sign(micro) * ((2 * abs(micro) + n) // (2 * nullif(n, 0))))::DECIMAL(20) * 0.000001)::DECIMAL(20, 6) AS avg_price
+       ((sign(micro) * ((2 * abs(micro) + n) // (2 * nullif(n, 0))))::DECIMAL(20)
+        * 0.000001)::DECIMAL(20, 6) AS avg_price
 FROM totals

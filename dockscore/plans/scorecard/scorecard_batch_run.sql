@@ -1,4 +1,5 @@
--- uses: run_price_scores, run_track, run_lead_scores, run_pass_rates, run_quality_scores, run_cards, scorecard_price_lead
+-- uses: run_cards, scorecard_price_lead
+-- The other relations are the stages that run_cards is built from.
 WITH controls(table_name, control) AS (
     SELECT 'latest_item_prices', list(price::DECIMAL(38, 7)) FROM run_price_scores
     UNION ALL SELECT 'price_report', list(price_score) FROM run_price_scores

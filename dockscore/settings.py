@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -46,6 +47,9 @@ class Settings:
             raise ValueError("order_prefixes and lot_delimiter must not be empty")
         as_of = self.as_of.astimezone(UTC) if self.as_of.tzinfo else self.as_of.replace(tzinfo=UTC)
         object.__setattr__(self, "as_of", as_of)
+        codes = [value for value in (*vars(self).values(), *self.order_prefixes) if isinstance(value, str)]
+        if self.ignore_case and re.search("[a-z]", "".join(codes)):
+            raise ValueError("ignore_case turns the tables to upper case, so family and codes must be given that way")
 
     @property
     def as_of_day(self) -> date:

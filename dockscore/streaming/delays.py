@@ -45,7 +45,7 @@ def stream_inspection_delays(
         ).first()
         in_reach = slot >= earliest_slot
         receipts = batch.rows.where("is_receipt").select(*ALERT_COLUMNS, slot)
-        reopened = alerts.read().where(in_reach).drop("is_raised") if alerts.exists else receipts.limit(0)
+        reopened = alerts.read().where(in_reach).drop("is_raised") if alerts.exists else receipts.where(F.lit(False))
         unserved = _unserved(stack(receipts, reopened).distinct(), moves.read().where(in_reach), deadline)
         judged = unserved.withColumn("is_raised", micros + deadline < clock)
         batch.upsert(alerts, judged, reopened.select("entry_id"), clock=clock)

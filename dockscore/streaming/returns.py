@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,15 @@ from dockscore.operators.selection import is_receipt
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.streaming.runner import REPLAY, Batch, Feed, StreamJob
 
+# Without a watermark the state grows with the log, so it is kept on disk, unless the session says otherwise.
+STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Windows are counted from the epoch, a Thursday.
 _EPOCH_TO_MONDAY = "4 days"
 
@@ -52,5 +64,18 @@ def stream_return_rates(
     def apply(batch: Batch) -> None:
         batch.upsert(windows, batch.rows, batch.rows.select("supl_id", "window_start"))
 
-    job.run(judged, apply, output_mode="update")
+    with _state_on_disk(spark):
+        job.run(judged, apply, output_mode="update")
     return windows.read()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    unset = [option for option in STATE_OPTIONS if spark.conf.get(option, None) is None]
+    for option in unset:
+        spark.conf.set(option, STATE_OPTIONS[option])
+    try:
+        yield
+    finally:
+        for option in unset:
+            spark.conf.unset(option)

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from dockscore.operators import lead_time, price, quality
 from dockscore.operators.joins import matching, stack, without
 from dockscore.operators.line_changes import live_lines, newer_versions, versioned
-from dockscore.operators.selection import LINE, LOT, PAIR, REVISION, eligible_headers, eligible_lines, names_a_lot, of_items
+from dockscore.operators.selection import (
+    LINE,
+    LOT,
+    PAIR,
+    REVISION,
+    eligible_headers,
+    eligible_lines,
+    names_a_lot,
+    of_items,
+)
 from dockscore.operators.windows import ScoreWindow
 from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings

@@ -36,7 +36,7 @@ def stream_delivery_sessions(
     def apply(batch: Batch) -> None:
         batch.append_new_entries(arrivals, batch.rows)
         spans = _spans(batch.rows.select("supl_id", micros.alias("first"), micros.alias("last")))
-        stored = deliveries.read() if deliveries.exists else group_deliveries(batch.rows.limit(0), gap)
+        stored = deliveries.read() if deliveries.exists else group_deliveries(batch.rows.where(F.lit(False)), gap)
         reopened = _within_reach(stored, spans, gap)
         reach = batch.keep(_spans(stack(spans, reopened)))
         recent = arrivals.read().where(micros >= reach.agg(F.min("first")).first()[0])

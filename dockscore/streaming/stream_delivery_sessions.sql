@@ -5,5 +5,6 @@ WITH gaps AS (
 )
 SELECT xvar_supl_id AS supl_id, make_timestamp(min(micros)) AS started_at, make_timestamp(max(micros)) AS ended_at,
        count(*) AS receipts, sum(qty)::DECIMAL(28, 5) AS received_qty, count(DISTINCT xvar_po_id) AS order_count
-FROM (SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY xvar_supl_id ORDER BY micros) AS delivery FROM gaps)
+FROM (SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY xvar_supl_id ORDER BY micros) AS delivery
+      FROM gaps)
 GROUP BY xvar_supl_id, delivery

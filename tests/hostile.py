@@ -39,7 +39,8 @@ ODD = {
     "d_status": [None, 0, 2, 3],
 }
 MICROSECOND = timedelta(microseconds=1)
-GAPS = [timedelta(minutes=minutes) + extra for minutes in (0, 10, 30, 72 * 60) for extra in (0 * MICROSECOND, MICROSECOND)]
+# The time between entries lies right on, or just beyond, the limits that the jobs apply.
+GAPS = [timedelta(minutes=minutes, microseconds=extra) for minutes in (0, 10, 30, 72 * 60) for extra in (0, 1)]
 
 
 def hostile_tables(seed: int, orders: int = 420) -> dict[str, list[dict]]:
@@ -120,8 +121,8 @@ def _export_lines(random: Random, log: list[dict]) -> list[dict]:
     for row in random.sample(log, len(log) // 8):
         keyed = {"entry_id": row["entry_id"] + random.choice([0, 10**6]), "posted_at": f"{row['posted_at']:%F %T}"}
         text = ",".join(field((row | keyed).get(name)) for name in INVENTORY_LOG.names)
-        at = random.randrange(len(text))
-        damaged = text[:at] + random.choice(['"', ",", " ", "9", "-", ".", "\r", ""]) + text[at + random.randint(0, 1) :]
+        at, stray = random.randrange(len(text)), random.choice(['"', ",", " ", "9", "-", ".", "\r", ""])
+        damaged = text[:at] + stray + text[at + random.randint(0, 1) :]
         texts += random.choice([[text], [text], [text, text], [damaged], [text, damaged]])
     names = ["log_1.csv", "log 2/ü.csv", "_hidden.csv"]
     return [{"line_id": at, "file_name": random.choice(names), "raw_line": text} for at, text in enumerate(texts)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -10,15 +10,22 @@ import pytest
 
 from dockscore.sources.files import Folder
 
+STOP_MESSAGE = "stopped by the test"
 
-@contextmanager
-def stopped_before_publishing(table: str, version: int = 1) -> Iterator[None]:
+
+def refusing_to_publish(versions: Mapping[str, int]):
+    """A context in which the given version of each table fails; a table is named by the end of its path."""
     create = Folder.create
 
     def create_or_stop(folder: Folder, name: str, record: dict) -> None:
-        if folder.path.endswith(f"/{table}/commits") and record["version"] == version:
-            raise InterruptedError("stopped by the test")
+        if any(folder.path.endswith(f"/{table}/commits") and record["version"] == at for table, at in versions.items()):
+            raise InterruptedError(STOP_MESSAGE)
         create(folder, name, record)
 
-    with patch.object(Folder, "create", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    return patch.object(Folder, "create", create_or_stop)
+
+
+@contextmanager
+def stopped_before_publishing(table: str, version: int = 1) -> Iterator[None]:
+    with refusing_to_publish({table: version}), pytest.raises(InterruptedError, match=STOP_MESSAGE):
         yield

@@ -1,13 +1,16 @@
-"""Every job on realistic, hostile and empty tables; where plain SQL states its result, the two must agree."""
+"""Every job on hostile and on empty tables; where plain SQL states its result, the two must agree."""
 
 import pytest
 
 from dockscore import plain_sql
-from dockscore.jobs import JOBS
+from dockscore.jobs import AREAS, JOBS
 from tests.compare import assert_matches_sql
 
 WITH_SQL = [job for job in JOBS if plain_sql.exists(job)]
 WITHOUT_SQL = [job for job in JOBS if not plain_sql.exists(job)]
+# The hostile tables reach more branches than realistic ones; the scorecard jobs are run on both.
+CASES = [(tables, job) for tables in ("hostile", "empty") for job in WITH_SQL]
+CASES += [("sample", job) for job in WITH_SQL if JOBS[job] in AREAS["scorecard"]]
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -16,8 +19,7 @@ def run_selected_jobs(request, results):
     results.compute([(case["job"], request.getfixturevalue(case.get("tables", "empty"))) for case in cases])
 
 
-@pytest.mark.parametrize("job", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample", "hostile", "empty"])
+@pytest.mark.parametrize(("tables", "job"), CASES)
 def test_result_equals_plain_sql(request, results, job, tables):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(results(job, folder), job, folder)

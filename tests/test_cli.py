@@ -11,8 +11,8 @@ from tests.compare import assert_matches_sql
 
 
 def test_options_reach_the_job_its_settings_and_its_feed():
-    assignments = ["as_of=2024-03-01T10:00", "family=", "order_prefixes=PMS,EXC", "ignore_case=true", "rerun=2024-02-01"]
-    assert cli.job_options(JOBS["scorecard_monthly_backfill"], assignments) == {
+    assignments = ["as_of=2024-03-01T10:00", "family=", "order_prefixes=PMS,EXC", "ignore_case=true"]
+    assert cli.job_options(JOBS["scorecard_monthly_backfill"], [*assignments, "rerun=2024-02-01"]) == {
         "settings": Settings(datetime(2024, 3, 1, 10), family=None, order_prefixes=("PMS", "EXC"), ignore_case=True),
         "rerun": (date(2024, 2, 1),),
     }

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 import pytest
@@ -43,7 +44,7 @@ def test_each_cause_is_told_from_the_others(spark, tmp_path):
         return poh_id
 
     items = ["repriced", "late", "returned", "aged", "rejected", "old lot", "dropped", "steady"]
-    first = {(item_id, name): lot(item_id, name, order(item_id, name)) for item_id in items for name in ("own", "rival")}
+    first = {pair: lot(*pair, order(*pair)) for pair in product(items, ("own", "rival"))}
     order("repriced", "own", "20240327", price=12)
     lot("late", "own", order("late", "own"), "20240327", **THIS_WEEK)
     slow = lot("returned", "own", order("returned", "own"), "20240229")
@@ -54,7 +55,8 @@ def test_each_cause_is_told_from_the_others(spark, tmp_path):
     log.append(receipt("20240327", "dropped", -1, None, "own", first["dropped", "own"], **THIS_WEEK))
     lot("steady", "new", order("steady", "new"), "20240327", **THIS_WEEK)
 
-    source = write_tables(tmp_path, item_master=[*map(item, items)], po_headers=headers, po_lines=lines, inventory_log=log)
+    master = [item(item_id) for item_id in items]
+    source = write_tables(tmp_path, item_master=master, po_headers=headers, po_lines=lines, inventory_log=log)
     found = {
         (row["item_id"], row["supl_id"]): (row["status"], row["main_cause"], sum(bool(row[it]) for it in ALL_CAUSES))
         for row in records(score_change_explanation(spark, source))
@@ -78,7 +80,7 @@ def test_each_cause_is_told_from_the_others(spark, tmp_path):
 def test_own_part_equals_rescoring_the_item_with_only_the_own_value_changed(spark):
     random = Random(6)
     choices = [None, *[Decimal(tenths) / 10 for tenths in range(5, 11)] * 3]
-    items = [[(random.choice(choices), random.choice(choices)) for _ in range(random.randint(1, 7))] for _ in range(150)]
+    items = [[random.choices(choices, k=2) for _ in range(random.randint(1, 7))] for _ in range(150)]
     rows = [
         (run, number, supplier, values[run != OLD])
         for number, suppliers in enumerate(items)
@@ -86,7 +88,8 @@ def test_own_part_equals_rescoring_the_item_with_only_the_own_value_changed(spar
         for run in (OLD, GROWN, NEW)
     ]
     keys = "run int, item_id int, supl_id int"
-    prices, rates = (spark.createDataFrame(rows, f"{keys}, {it}") for it in ("price decimal(12,3)", "pass_rate decimal(10,5)"))
+    prices = spark.createDataFrame(rows, f"{keys}, price decimal(12,3)")
+    rates = spark.createDataFrame(rows, f"{keys}, pass_rate decimal(10,5)")
     on_time = "1 poh_id, 1 receipts, 18 lead_days, 1 received_qty, 1 total_ordered, 0 returned_qty, 0 return_rows"
     explained = explain_changes(prices, prices.selectExpr("*", *on_time.split(", ")), rates, 18)
 

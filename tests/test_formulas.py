@@ -17,6 +17,7 @@ from dockscore.operators.price import price_scores
 from dockscore.operators.quality import quality_scores
 from tests.by_hand import half_up, price_score, quality_score
 
+RECEIPT = "lead_days int, received long, ordered long, standard_days int"
 PRICE_CASES = [
     ("10", "5"),
     ("8 12", "7 3"),
@@ -99,12 +100,12 @@ def test_scores_are_exact_over_the_whole_range_of_their_types(spark, set_options
 def test_lead_points_by_day(spark):
     points = {-3: 5, 0: 5, 8: 5, 9: 5.5, 10: 6, 17: 9.5, 18: 10, 19: 9.5, 20: 9, 28: 5, 37: 0.5, 38: 0, 39: 0, 60: 0}
     rows = [(days, 10, 10, 18) for days in points]
-    assert evaluate(spark, receipt_score, rows, "d int, got long, due long, standard int") == list(points.values())
+    assert evaluate(spark, receipt_score, rows, RECEIPT) == list(points.values())
 
 
 def test_lead_score_follows_the_share_and_the_standard(spark):
     cases = {(18, 120, 100, 18): 12, (38, 5, 0, 18): None, (39, 5, 0, 18): 0, (39, None, 9, 18): 0, (24, 1, 1, 21): 9}
-    assert evaluate(spark, receipt_score, list(cases), "d int, got long, due long, standard int") == list(cases.values())
+    assert evaluate(spark, receipt_score, list(cases), RECEIPT) == list(cases.values())
 
 
 def test_stored_lead_score_ignores_summation_noise_and_overflow(spark):

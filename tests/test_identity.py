@@ -21,7 +21,7 @@ def test_ids_are_merged_only_on_good_evidence(spark, tmp_path):
     orders = [(supplier, name, item_id) for supplier, name, items in suppliers for item_id in items]
     source = write_tables(
         tmp_path,
-        po_headers=[header(f"PMS{n}", supplier, "20240101", supl_name=name) for n, (supplier, name, _) in enumerate(orders)],
+        po_headers=[header(f"PMS{n}", who, "20240101", supl_name=name) for n, (who, name, _) in enumerate(orders)],
         po_lines=[line(f"PMS{n}", item_id) for n, (_, _, item_id) in enumerate(orders)],
         inventory_log=[receipt("20240102", "p", 1, "RCV1", "cc3", "PMS0")],
     )

@@ -1,7 +1,7 @@
 """The steps that spread a large group over many tasks, against brute force on data with one dominant key."""
 
 from collections import defaultdict
-from decimal import Decimal
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -49,9 +49,9 @@ def test_order_statistics_equal_sorting(spark):
     expected = {}
     for key, values in groups.items():
         known = sorted(value for value in values if value is not None)
-        nulls = len(values) - len(known)
+        size, nulls = len(values), len(values) - len(known)
         at = dict(enumerate(known, nulls + 1)).get
-        expected[key] = (len(values), nulls, at(nulls + 1), at(len(values)), at(3), at(len(values) // 2 + 1), at(nulls + 1))
+        expected[key] = (size, nulls, at(nulls + 1), at(size), at(3), at(size // 2 + 1), at(nulls + 1))
     assert {row.key: tuple(row[1:]) for row in order_statistics(rows, ["key"], "v", places).collect()} == expected
 
 
@@ -63,7 +63,8 @@ def test_dominance_equals_comparing_all_pairs(spark):
         profiles.add(("hot", price, lead, random.randrange(5) - price - lead))
     profiles.add(("sole", 1, 1, 1))
     schema = "item_id string, price_score int, lead_time_score int, pass_rate_score int"
-    found = {tuple(row[:4]): row.is_dominated for row in dominance(spark.createDataFrame(2 * [*profiles], schema)).collect()}
+    cards = spark.createDataFrame(2 * [*profiles], schema)
+    found = {tuple(row[:4]): row.is_dominated for row in dominance(cards).collect()}
 
     def beats(rival, own):
         return rival != own and rival[0] == own[0] and all(a >= b for a, b in zip(rival, own, strict=True))
@@ -75,7 +76,7 @@ def test_components_follow_long_chains(spark):
     random = Random(3)
     nodes = random.sample(range(10_000), 900)
     chain, star, ring, alone = nodes[:500], nodes[500:800], nodes[800:890], nodes[890:]
-    links = [*zip(chain, chain[1:], strict=False), *[(star[0], node) for node in star], *zip(ring, ring[1:] + ring, strict=False)]
+    links = [*pairwise(chain), *[(star[0], node) for node in star], *pairwise(ring + ring)]
     labelled = with_component(
         spark.createDataFrame([(node,) for node in nodes], "id int"),
         "id",

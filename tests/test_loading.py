@@ -40,12 +40,12 @@ REJECTED = {
 
 
 def test_exports_are_parsed_strictly_and_loaded_once(spark, tmp_path):
-    long_comment = '"' + 'a,""' * 20_000 + '"'
+    long_comment, least = '"' + 'a,""' * 20_000 + '"', "-9999999999999.99999"
     accepted = [
         export_line(qty="5", item_id=" A "),
         export_line(entry_id='"001"', qty="5.00000", item_id='" A "', job_id='""'),
         export_line(entry_id="-2", tran_type="-0", lot_comment=long_comment, xvar_po_rev="1\r"),
-        export_line(entry_id="-2", tran_date="TBD", qty="-9999999999999.99999", lot_comment='""""'),
+        export_line(entry_id="-2", tran_date="TBD", qty=least, lot_comment='""""'),
     ]
     exports, output = tmp_path / "exports", str(tmp_path / "output")
     exports.mkdir()
@@ -58,7 +58,7 @@ def test_exports_are_parsed_strictly_and_loaded_once(spark, tmp_path):
         assert {row.pop("posted_at") for row in loaded} == {datetime(2024, 4, 7, 2, 30)}
         assert [{name: value for name, value in row.items() if value is not None} for row in loaded] == [
             {"entry_id": -2, "tran_type": 0, "lot_comment": 'a,"' * 20_000, "xvar_po_rev": "1\r", "is_new": True},
-            {"entry_id": -2, "tran_date": "TBD", "qty": Decimal("-9999999999999.99999"), "lot_comment": '"', "is_new": True},
+            {"entry_id": -2, "tran_date": "TBD", "qty": Decimal(least), "lot_comment": '"', "is_new": True},
             {"entry_id": 1, "item_id": " A ", "qty": 5, "is_new": False},
         ]
         quarantined = StoredTable(spark, f"{output}/rejected_lines").read().select("raw_line", "reason").collect()
@@ -85,7 +85,8 @@ def test_clean_and_quarantined_rows_add_up_to_the_input(spark, hostile, tmp_path
 
 def test_one_of_very_many_copies_stays_clean(spark, tmp_path):
     log = [entry(12, "20240101", "A", 1)] * 25_001 + [entry(12, "TBD", None, None)] * 2
-    source, output = write_tables(tmp_path / "source", inventory_log=log, item_master=[item("A")]), str(tmp_path / "out")
+    source = write_tables(tmp_path / "source", inventory_log=log, item_master=[item("A")])
+    output = str(tmp_path / "output")
     assert_matches_sql(source_validation(spark, source, output=output), "source_validation", source)
     assert read_clean_tables(spark, output).log.count() == 1
     rules = read_quarantine(spark, output, "inventory_log").groupBy(F.concat_ws(" ", "broken_rules")).count()

@@ -73,8 +73,9 @@ def test_lot_failure_risk(spark, sample, tmp_path):
 def test_score_forecast(spark, sample, tmp_path):
     rows, reported = run(spark, next_quarter_score_forecast, sample, tmp_path)
     cards = [card for card in records(run_sql("scorecard_monthly_backfill", sample)) if card["total_score"] is not None]
+    limited = [card | {"total_score": min(max(card["total_score"], 0), 10)} for card in cards]
     last, actual = (
-        {(card["item_id"], card["supl_id"]): min(max(card["total_score"], 0), 10) for card in cards if card["as_of"] == day}
+        keyed([card for card in limited if card["as_of"] == day], "item_id", "supl_id", "total_score")
         for day in (date(2024, 1, 1), date(2024, 4, 1))
     )
     assert keyed(rows, "item_id", "supl_id", "last_total") == last
@@ -88,7 +89,8 @@ def test_score_forecast(spark, sample, tmp_path):
 
     tables = ErpTables.from_folder(spark, sample)
     at_new_year = tables.replace(
-        inventory_log=tables.log.where("tran_date < '20240101'"), po_headers=tables.headers.where("ord_date < '20240101'")
+        inventory_log=tables.log.where("tran_date < '20240101'"),
+        po_headers=tables.headers.where("ord_date < '20240101'"),
     )
     again = records(next_quarter_score_forecast(spark, at_new_year))
     assert keyed(again, "item_id", "supl_id", "forecast_total") == keyed(rows, "item_id", "supl_id", "forecast_total")

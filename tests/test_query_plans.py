@@ -29,7 +29,7 @@ def scans(plan):
         ("item_supply_concentration", 0, 1),
     ],
 )
-def test_scores_and_standards_share_their_scans(spark, sample, set_options, broadcast_limit, job, log_scans, line_scans):
+def test_scores_and_standards_share_scans(spark, sample, set_options, broadcast_limit, job, log_scans, line_scans):
     set_options({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     plan = final_plan(JOBS[job](spark, sample))
     read = Counter(table for table, _, _ in scans(plan))

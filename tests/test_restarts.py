@@ -48,6 +48,14 @@ def test_batch_run_fails_before_writing_on_a_mistyped_input(spark, hostile, tmp_
     assert not any(tmp_path.iterdir())
 
 
+def test_batch_run_can_refuse_undefined_scores(spark, hostile, tmp_path, output):
+    with pytest.raises(publishing.UnreasonableScores, match=r"^price_missing: \d+ pairs$"):
+        publishing.scorecard_batch_run(spark, hostile, output=output, fail_on=("price_missing",))
+    with pytest.raises(ValueError, match="unknown findings"):
+        publishing.scorecard_batch_run(spark, hostile, output=output, fail_on=("price_mising",))
+    assert not any(tmp_path.iterdir())
+
+
 def test_refresh_leaves_the_old_or_the_new_card(spark, hostile, output):
     def card():
         return StoredTable(spark, f"{output}/current_scorecard")
@@ -55,7 +63,7 @@ def test_refresh_leaves_the_old_or_the_new_card(spark, hostile, output):
     expected = run_sql("scorecard_refresh_merge", hostile)
     with stopped_before_publishing("current_scorecard", version=2):
         publishing.scorecard_refresh_merge(spark, hostile, output=output)
-    old_card = spark.createDataFrame(expected).where("merge_action != 'insert'").select("item_id", "supl_id", "old_total")
+    old_card = spark.createDataFrame(expected).where("merge_action != 'insert'").drop("merge_action", "new_total")
     assert_same_rows(card().read().select("item_id", "supl_id", "total_score"), old_card)
 
     for _ in range(2):

@@ -40,7 +40,8 @@ def assert_bradley_terry(ratings, cards):
         curvature = np.diag(coupling.sum(1) + 10 * prior * (1 - prior)) - coupling
         level += np.linalg.solve(curvature, wins + 5 - (contests * chance).sum(1) - 10 * prior)
     assert {row["supl_id"]: (row["contests"], row["wins"], row["strength"]) for row in ratings} == {
-        name: (contests[at].sum(), wins[at], pytest.approx(np.exp(level[at]), rel=0.01)) for at, name in enumerate(names)
+        name: (contests[at].sum(), wins[at], pytest.approx(np.exp(level[at]), rel=0.01))
+        for at, name in enumerate(names)
     }
 
 
@@ -51,7 +52,7 @@ def test_strengths_solve_the_full_tournament(results, folder):
 def test_strengths_with_a_crowded_item_and_a_lopsided_rivalry(spark):
     crowded = [("hot", f"S{number}", number // 2) for number in range(200)]
     rivalry = [(f"I{n}", name, int(name == "A" and n > 3)) for n in range(400) for name in "AB"]
-    cards = spark.createDataFrame([*crowded, *rivalry, ("sole", "C", 1)], "item_id string, supl_id string, total_score int")
+    cards = spark.createDataFrame([*crowded, *rivalry, ("sole", "C", 1)], ["item_id", "supl_id", "total_score"])
     assert_bradley_terry(records(strength_ratings(cards, 10)), records(cards))
 
 
@@ -111,7 +112,8 @@ def test_award_plan_is_feasible_and_near_the_optimum(results, folder):
     for row in records(run_sql("order_fulfilment", folder)):
         if row["ord_date"].isoformat() >= "2024-01-02":
             past[row["item_id"], row["supl_id"]] += row["ordered_qty"]
-    totals = {(card["item_id"], card["supl_id"]): card["total_score"] for card in records(run_sql("rated_cards", folder))}
+    cards = records(run_sql("rated_cards", folder))
+    totals = {(card["item_id"], card["supl_id"]): card["total_score"] for card in cards}
     assert {(row["item_id"], row["supl_id"]): (row["score"], row["past_qty"]) for row in plan} == {
         pair: (min(max(total, 0), 10), past[pair]) for pair, total in totals.items() if pair in past
     }
@@ -148,6 +150,7 @@ def test_segments_do_not_depend_on_the_layout_of_the_input(spark, sample):
 
 
 def test_fewer_distinct_profiles_give_fewer_segments(spark):
-    cards = spark.createDataFrame([("c", 5.0, 1.0, 0.1), ("a", 5.0, 2.0, 0.1), ("b", 5.0, 1.0, 0.1)], ["supl_id", *SCORES])
+    profiles = [("c", 5.0, 1.0, 0.1), ("a", 5.0, 2.0, 0.1), ("b", 5.0, 1.0, 0.1)]
+    cards = spark.createDataFrame(profiles, ["supl_id", *SCORES])
     found = {row.supl_id: (row.segment, row.distance) for row in segment_suppliers(cards, 5, 0).collect()}
     assert found == {"a": (0, 0), "b": (1, 0), "c": (1, 0)}

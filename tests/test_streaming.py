@@ -1,14 +1,19 @@
 """The streams, fed in shuffled instalments and stopped in the middle of a batch."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dockscore import Settings
 from dockscore.jobs import JOBS
-from dockscore.streaming.runner import STATE_OPTIONS, Feed
+from dockscore.streaming.returns import STATE_OPTIONS
+from dockscore.streaming.runner import Feed
 from tests.builders import write_table, write_tables
 from tests.compare import assert_matches_sql
 from tests.hostile import hostile_tables
-from tests.interruptions import stopped_before_publishing
+from tests.interruptions import STOP_MESSAGE, refusing_to_publish
+
+FOLLOWED = ("inventory_log", "po_line_changes")
 
 # Per stream: the table that it follows, and the last table and version that its second batch publishes.
 STREAMS = {
@@ -22,22 +27,43 @@ STREAMS = {
 }
 
 
+@pytest.fixture(scope="module")
+def starts(spark, hostile, tmp_path_factory):
+    """Three starts of each stream: on a third of the rows, on the rest but stopped midway, and once more."""
+    folder, tables = tmp_path_factory.mktemp("streams"), hostile_tables(seed=1)
+
+    def deliver(instalment):
+        for followed in FOLLOWED:
+            write_table(folder / followed / f"{instalment}.parquet", followed, tables[followed][instalment::3])
+
+    def start(name):
+        feed = Feed(inbox=str(folder / STREAMS[name][0]), files_per_batch=1)
+        return JOBS[name](spark, hostile, output=str(folder / "output"), feed=feed).toArrow()
+
+    def start_all():
+        with ThreadPoolExecutor() as pool:
+            return {name: pool.submit(start, name) for name in STREAMS}
+
+    deliver(0)
+    first = start_all()
+    deliver(1)
+    deliver(2)
+    with refusing_to_publish({f"{name}/{table}": version for name, (_, table, version) in STREAMS.items()}):
+        stopped = start_all()
+    return {"first": first, "stopped": stopped, "resumed": start_all()}
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_stored_table_always_equals_the_result_on_the_rows_seen(spark, hostile, tmp_path, name):
-    followed, last_table, version = STREAMS[name]
+def test_stored_table_equals_the_result_on_the_rows_seen_so_far(starts, tmp_path, name):
     tables = hostile_tables(seed=1)
-    rows, inbox = tables[followed], tmp_path / "inbox"
-    options = {"output": str(tmp_path / "output"), "feed": Feed(inbox=str(inbox), files_per_batch=1)}
-
-    write_table(inbox / "0.parquet", followed, rows[::3])
-    seen_so_far = write_tables(tmp_path / "seen", **(tables | {followed: rows[::3]}))
-    assert_matches_sql(JOBS[name](spark, hostile, **options), name, seen_so_far)
-
-    for instalment in (1, 2):
-        write_table(inbox / f"{instalment}.parquet", followed, rows[instalment::3])
-    with stopped_before_publishing(last_table, version):
-        JOBS[name](spark, hostile, **options)
-    assert_matches_sql(JOBS[name](spark, hostile, **options), name, hostile)
+    seen_so_far = write_tables(tmp_path, **(tables | {followed: tables[followed][::3] for followed in FOLLOWED}))
+    assert_matches_sql(starts["first"][name].result(), name, seen_so_far)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_half_applied_batch_is_neither_lost_nor_counted_twice(starts, hostile, name):
+    assert STOP_MESSAGE in str(starts["stopped"][name].exception())
+    assert_matches_sql(starts["resumed"][name].result(), name, hostile)
 
 
 def test_a_replay_takes_several_batches_and_is_not_counted_twice(spark, hostile, tmp_path):

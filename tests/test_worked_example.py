@@ -69,7 +69,10 @@ def rows(table):
         (reports.quality_report, [("A1", "S1", 4.4444444), ("A1", "S2", 10), ("A2", "S1", 5)]),
         (reports.scorecard_full, [("A1", "S1", 7, 5.2, 4.44444, 5.5481467), ("A1", "S2", 3, 10, 10, 7.6666667)]),
         (reports.scorecard_price_lead, [("A1", "S1", 7, 5.2, 6.1), ("A1", "S2", 3, 10, 6.5)]),
-        (drilldown.supplier_pass_rates, [("A1", "S1", 200, 160, 0.8), ("A1", "S2", 50, 50, 1), ("A2", "S1", 16, 16, 1)]),
+        (
+            drilldown.supplier_pass_rates,
+            [("A1", "S1", 200, 160, 0.8), ("A1", "S2", 50, 50, 1), ("A2", "S1", 16, 16, 1)],
+        ),
         (audit.scorecard_coverage_gaps, [("A2", "S1", None, "returned", None)]),
         (audit.unreasonable_scores, []),
     ],
