@@ -1,10 +1,10 @@
 """Splitting each item's demand among its suppliers for the best total score, within their capacities.
 
 This is a transportation problem, solved with sums per item and per supplier alone. Each supplier has a ``toll``
-that rises while it is wanted beyond its capacity. Each item wants to move towards the suppliers with the best
-score less toll, softly at first and ever more sharply as the temperature falls. Suppliers accept only what they
-have room for, so every plan on the way meets all limits. By duality, any tolls put a ceiling on the best
-possible total, and the search ends when the plan is proven to be close enough to it.
+that rises while it is wanted beyond its capacity, and each item wants to tilt its current awards towards the
+suppliers with the best score less toll. Suppliers accept only what they have room for, so every plan on the way
+meets all limits. By duality, any tolls put a ceiling on the best possible total, and the search ends when the
+plan is proven to be close enough to it.
 """
 
 from __future__ import annotations
@@ -23,19 +23,25 @@ from dockscore.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-# The temperature is in score points. Tolls aim to leave a share of each capacity free, in proportion to it,
-# because suppliers that are quite full cannot swap items.
-_START_TEMPERATURE = 1.5
-_COOLING = 0.7
-_RESERVE_PER_POINT = 0.12
-# The share of the remaining gap that must be due to the temperature before it is lowered.
-_COOLING_THRESHOLD = 0.6
-# A toll moves by a damped Newton step plus momentum, and by at most this many temperatures.
-_DAMPING, _MOMENTUM, _LONGEST_MOVE = 0.6, 0.9, 2
+# A lead of this many score points multiplies a supplier's share of an item by e in one step.
+_TILT_POINTS = 0.5
+# A supplier that has lost an item can win it back from this share of its past quantity.
+_FOOTHOLD = 1e-4
+# A toll moves by a damped Newton step, and by at most this many points.
+_DAMPING, _LONGEST_MOVE = 0.8, 1.0
+# Tolls aim to leave a share of each capacity free, because suppliers that are quite full cannot swap items.
+# That reserve shrinks whenever it accounts for much of the remaining gap.
+_START_RESERVE, _RESERVE_SHRINK, _RESERVE_SHARE_OF_GAP = 0.04, 0.6, 0.5
+
+
+def award_offers(cards: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """The pairs that have a ``score`` and recent order lines, with the ``past_qty`` ordered from them."""
+    past = order_lines.groupBy(*PAIR).agg(F.sum("ordered").cast(QUANTITY_TOTAL).alias("past_qty"))
+    return cards.select(*PAIR, on_scale("total_score").cast(TOTAL_OF_THREE).alias("score")).join(past, PAIR)
 
 
 def award_plan(offers: DataFrame, capacity_factor: float, max_gap: float) -> DataFrame:
-    """Add ``awarded_qty`` to one row per item and supplier with a ``score`` of 0 or more and a positive ``past_qty``.
+    """Add ``awarded_qty`` to one row per item and supplier with a ``score`` from 0 to 10 and a positive ``past_qty``.
 
     An item's demand is its past quantity, and a supplier's capacity ``capacity_factor`` times its own. The plan's
     total score falls short of the best possible by at most the share ``max_gap``.
@@ -43,73 +49,59 @@ def award_plan(offers: DataFrame, capacity_factor: float, max_gap: float) -> Dat
     if capacity_factor <= 1:
         raise ValueError("capacity_factor must exceed 1")
     scratch = Scratch(offers.sparkSession)
-    past = F.col("past_qty").cast("double")
-    start = {"past": past, "awarded": past, "wanted": past, "accepted": F.lit(0.0)}
-    start |= {"toll": F.lit(0.0), "toll_move": F.lit(0.0), "best_net": F.lit(0.0)}
-    plan, temperature, ceiling = scratch.keep(offers.withColumns(start)), _START_TEMPERATURE, float("inf")
-
-    net = F.col("score") - F.col("toll")
+    past, zero = F.col("past_qty").cast("double"), F.lit(0.0)
+    start = {"past": past, "awarded": past, "wanted": past, "accepted": zero, "toll": zero}
+    plan, ceiling = scratch.keep(offers.withColumns(start)), float("inf")
+    reserve = min(_START_RESERVE, (1 - 1 / capacity_factor) / 2)
     measures = [
-        F.sum(F.col("awarded") * F.col("score")),
-        F.sum(F.col("past") * F.col("best_net")),
-        F.sum(F.col("wanted") * net),
-        F.sum(F.col("past") * F.col("toll")) * capacity_factor,
+        or_zero(F.sum(F.col("awarded") * F.col("score"))),
+        or_zero(F.sum(F.col("past") * F.col("best_net"))),
+        or_zero(F.sum(F.col("past") * F.col("toll"))) * capacity_factor,
     ]
     for iteration in range(1, MAX_ITERATIONS + 1):
-        plan = scratch.keep(_items_move(plan, temperature))
+        plan = scratch.keep(_items_move(plan))
         scratch.release(keep_last=1)
-        total, best_net, wanted_net, tolls = plan.agg(*map(or_zero, measures)).first()
+        total, best_net, tolls = plan.agg(*measures).first()
         ceiling = min(ceiling, best_net + tolls)
         log.info("iteration %d: total %g, at most %g possible", iteration, total, ceiling)
         if total >= (1 - max_gap) * ceiling:
             return plan.select(*offers.columns, F.col("awarded").alias("awarded_qty"))
-
-        reserve = min(_RESERVE_PER_POINT * temperature, 0.9 * (1 - 1 / capacity_factor))
-        plan = _suppliers_respond(plan, temperature, capacity_factor, reserve)
-        if best_net - wanted_net + reserve * tolls > _COOLING_THRESHOLD * (best_net + tolls - total):
-            temperature *= _COOLING
+        plan = _suppliers_respond(plan, capacity_factor, reserve)
+        if reserve * tolls > _RESERVE_SHARE_OF_GAP * (best_net + tolls - total):
+            reserve *= _RESERVE_SHRINK
     raise NotConverged(f"the plan reaches {total} of at most {ceiling} after {MAX_ITERATIONS} iterations")
 
 
-def _items_move(plan: DataFrame, temperature: float) -> DataFrame:
+def _items_move(plan: DataFrame) -> DataFrame:
     """Shift what was accepted away from the suppliers that each item wants less, and say what it wants next."""
     awarded, wanted, net = F.col("awarded"), F.col("wanted"), F.col("score") - F.col("toll")
     gain = F.col("accepted") * F.greatest(wanted - awarded, F.lit(0.0))
     spare = F.greatest(awarded - wanted, F.lit(0.0))
-    # Measuring from the item's last best net score keeps the exponent in range.
-    appeal = F.col("past") * F.exp((net - F.col("best_net")) / temperature)
+    tilt, foothold = F.exp(net / _TILT_POINTS), _FOOTHOLD * F.col("past")
+    given_up = F.least(or_zero(F.try_divide(F.sum(gain), F.sum(spare))), F.lit(1.0))
     items = plan.groupBy("item_id").agg(
-        F.least(or_zero(F.try_divide(F.sum(gain), F.sum(spare))), F.lit(1.0)).alias("given_up"),
+        given_up.alias("given_up"),
+        (F.sum((awarded + gain + foothold) * tilt) - given_up * F.sum(spare * tilt)).alias("all_tilted"),
         F.sum("past").alias("demand"),
-        F.sum(appeal).alias("all_appeal"),
-        F.max(net).alias("new_best_net"),
+        F.max(net).alias("best_net"),
+    )
+    moved = awarded + gain - spare * F.col("given_up")
+    share = (moved + foothold) * tilt / F.col("all_tilted")
+    return (
+        attach(plan.drop("best_net"), items, ["item_id"])
+        .withColumns({"awarded": moved, "share": share, "wanted": share * F.col("demand")})
+        .drop("accepted", "given_up", "all_tilted", "demand")
     )
-    share = appeal / F.col("all_appeal")
-    moved = {
-        "awarded": awarded + gain - spare * F.col("given_up"),
-        "wanted": F.col("demand") * share,
-        "share": share,
-        "best_net": F.col("new_best_net"),
-    }
-    return attach(plan, items, ["item_id"]).withColumns(moved).drop("accepted", *items.columns[1:])
 
 
-def _suppliers_respond(plan: DataFrame, temperature: float, capacity_factor: float, reserve: float) -> DataFrame:
+def _suppliers_respond(plan: DataFrame, capacity_factor: float, reserve: float) -> DataFrame:
     """Set the share of the wanted increases that each supplier has room for, and adjust its toll."""
     awarded, wanted = F.col("awarded"), F.col("wanted")
-    capacity, toll, last_move = F.sum("past") * capacity_factor, F.max("toll"), F.max("toll_move")
+    capacity = F.sum("past") * capacity_factor
     room = F.try_divide(capacity - F.sum(awarded), F.sum(F.greatest(wanted - awarded, F.lit(0.0))))
-    sensitivity = F.greatest(F.sum(wanted * (1 - F.col("share"))), capacity * 1e-12) / temperature
-    newton = (F.sum(wanted) - capacity * (1 - reserve)) / sensitivity
-    move = _DAMPING * newton + F.when(newton * last_move > 0, _MOMENTUM * last_move).otherwise(0.0)
-    new_toll = F.greatest(toll + clamp(move, -_LONGEST_MOVE * temperature, _LONGEST_MOVE * temperature), F.lit(0.0))
+    sensitivity = F.greatest(F.sum(wanted * (1 - F.col("share"))), capacity * 1e-12) / _TILT_POINTS
+    move = clamp(_DAMPING * (F.sum(wanted) - capacity * (1 - reserve)) / sensitivity, -_LONGEST_MOVE, _LONGEST_MOVE)
     suppliers = plan.groupBy("supl_id").agg(
-        clamp(or_zero(room), 0, 1).alias("accepted"), new_toll.alias("toll"), (new_toll - toll).alias("toll_move")
+        clamp(or_zero(room), 0, 1).alias("accepted"), F.greatest(F.max("toll") + move, F.lit(0.0)).alias("toll")
     )
-    return attach(plan.drop("toll", "toll_move"), suppliers, ["supl_id"])
-
-
-def award_offers(cards: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """The pairs that have a ``score`` and recent order lines, with the ``past_qty`` ordered from them."""
-    past = order_lines.groupBy(*PAIR).agg(F.sum("ordered").cast(QUANTITY_TOTAL).alias("past_qty"))
-    return cards.select(*PAIR, on_scale("total_score").cast(TOTAL_OF_THREE).alias("score")).join(past, PAIR)
+    return attach(plan.drop("toll"), suppliers, ["supl_id"])
