@@ -49,9 +49,10 @@ def line_value(quantity: Column, price: Column) -> Column:
     """Quantity times unit price with all eleven decimals.
 
     The product of the declared types needs 39 digits, and Spark would give up its last decimal. One factor
-    is therefore narrowed by a digit that it does not use.
+    is therefore narrowed by a digit, unless both use all of theirs.
     """
-    return F.coalesce(quantity * price.try_cast(DecimalType(19, 6)), quantity.cast(DecimalType(17, 5)) * price)
+    narrowed = quantity * price.try_cast(DecimalType(19, 6)), quantity.try_cast(DecimalType(17, 5)) * price
+    return F.coalesce(*narrowed, (quantity * price).cast(DecimalType(38, 11)))
 
 
 def logistic(log_odds: Column) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,8 +14,11 @@ from dockscore.sources.scratch import Scratch
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 2000
-_MEMORY = 8
+# How many steps are mixed, how much the squared change may grow before a mix is undone, and the ridge that keeps
+# the weights of nearly parallel changes small.
+_MEMORY = 20
 _SETBACK = 4.0
+_RIDGE = 1e-5
 
 
 class NotConverged(RuntimeError):
@@ -26,55 +28,55 @@ class NotConverged(RuntimeError):
 def solve(
     suppliers: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: Callable[[float], float]
 ) -> DataFrame:
-    """Add to ``suppliers`` the ``value`` at which ``step`` asks for no further change.
+    """Move the starting ``value`` of ``suppliers`` to where ``step`` asks for no further change.
 
     ``step`` takes the suppliers with a trial ``value`` and adds the ``change`` that it would make to it, an
     ``error`` whose maximum bounds the distance of all values from the solution, and the ``magnitude`` of the
     result. The search ends when that bound is within ``tolerance`` of the smallest magnitude.
 
     Plain iteration crawls when suppliers are tightly coupled, so each trial is the mix of the last few steps
-    whose changes best cancel out (Anderson acceleration). Values never leave the cluster; only the few dozen
+    whose changes best cancel out (Anderson acceleration). Values never leave the cluster; only a few
     inner products of the changes do.
     """
     scratch = Scratch(suppliers.sparkSession)
     nothing = F.array().cast("array<double>")
-    trial = suppliers.withColumns({"value": F.lit(0.0), "stepped": nothing, "changes": nothing})
+    kept = [name for name in suppliers.columns if name != "value"]
+    trial = suppliers.withColumns({"stepped": nothing, "changes": nothing})
     remembered = {
         "stepped": F.slice(F.array_prepend("stepped", F.col("value") + F.col("change")), 1, _MEMORY),
         "changes": F.slice(F.array_prepend("changes", F.col("change")), 1, _MEMORY),
     }
-    cells = list(combinations_with_replacement(range(_MEMORY), 2))
-    inner_products = [F.sum(F.get("changes", i) * F.get("changes", j)) for i, j in cells]
+    newest_products = [F.sum(F.col("change") * F.get("changes", age)) for age in range(_MEMORY)]
 
-    depth, least_change = 0, np.inf
+    products, depth, least_change = np.zeros((_MEMORY, _MEMORY)), 0, np.inf
     for iteration in range(1, MAX_ITERATIONS + 1):
         state = scratch.keep(step(trial).withColumns(remembered))
         scratch.release(keep_last=1)
-        error, magnitude, *sums = state.agg(F.max("error"), F.min("magnitude"), *inner_products).first()
+        error, magnitude, *sums = state.agg(F.max("error"), F.min("magnitude"), *newest_products).first()
         log.info("iteration %d: error at most %s", iteration, error)
         if error is None or error <= tolerance(magnitude):
-            return state.select(*suppliers.columns, F.get("stepped", 0).alias("value"))
+            return state.select(*kept, F.get("stepped", 0).alias("value"))
 
-        products = np.zeros((_MEMORY, _MEMORY))
-        for (i, j), product in zip(cells, sums, strict=True):
-            products[i, j] = products[j, i] = product or 0.0
+        products = np.roll(products, 1, axis=(0, 1))
+        products[0, :] = products[:, 0] = [product or 0.0 for product in sums]
         if depth > 1 and products[0, 0] > _SETBACK * least_change:
             # The mix overshot: go back to the last plain step and start remembering afresh.
             weights, depth, least_change = [0.0, 1.0], 0, np.inf
         else:
             depth, least_change = min(depth + 1, _MEMORY), min(least_change, products[0, 0])
             weights = _cancelling_mix(products[:depth, :depth])
-        trial = state.select(*suppliers.columns, _mix("stepped", weights).alias("value"), "stepped", "changes")
+        trial = state.select(*kept, _mix("stepped", weights).alias("value"), "stepped", "changes")
     raise NotConverged(f"the error bound is still {error} after {MAX_ITERATIONS} iterations")
 
 
 def _cancelling_mix(products: np.ndarray) -> list[float]:
     """The weights, adding up to one, under which vectors with these inner products have the shortest sum."""
     lengths = np.sqrt(np.diag(products))
-    cosines = products / np.outer(lengths, lengths) + 1e-9 * np.eye(len(lengths))
+    cosines = products / np.outer(lengths, lengths) + _RIDGE * np.eye(len(lengths))
     weights = np.linalg.solve(cosines, 1 / lengths) / lengths
     return (weights / weights.sum()).tolist()
 
 
 def _mix(array: str, weights: list[float]) -> Column:
-    return sum(F.get(array, place) * weight for place, weight in enumerate(weights))
+    terms = F.transform(F.lit(weights), lambda weight, place: weight * F.get(array, place))
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -48,5 +48,6 @@ def adjusted_lead_times(deliveries: DataFrame, penalty: float) -> DataFrame:
         refitted = attach(pairs, items, ["item_id"]).groupBy("supl_id").agg(*supplier_fit)
         return trial.join(refitted, "supl_id").withColumns(update)
 
-    solved = solve(suppliers, step, lambda least: max(_RELATIVE_TOLERANCE * least, _LEAST_TOLERANCE_DAYS))
+    start = suppliers.withColumn("value", F.lit(0.0))
+    solved = solve(start, step, lambda least: max(_RELATIVE_TOLERANCE * least, _LEAST_TOLERANCE_DAYS))
     return solved.select(*suppliers.columns, (mean + effect).alias("adjusted_lead_days"))

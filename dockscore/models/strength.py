@@ -1,9 +1,10 @@
 """Bradley-Terry strengths of suppliers from their contests within items.
 
 Every two suppliers of an item have a contest, but the contests are never listed. Wins follow from ranks.
-Expected wins are a smooth function of the log strength, so each item's suppliers are spread onto a fixed grid
-of log strengths by cubic interpolation, and only grid points meet each other. That errs by about 1e-5 wins per
+Expected wins are a smooth function of the log strength, so the suppliers of a crowded item are spread onto a fixed
+grid of log strengths by cubic interpolation, and only grid points meet each other. That errs by about 1e-5 wins per
 contest, and since both sides are treated alike, the expected wins of a contest still add up to exactly one.
+An item with a handful of suppliers would get more grid points than it has suppliers, so they are its points.
 """
 
 from __future__ import annotations
@@ -14,17 +15,26 @@ from pyspark.sql.types import DecimalType
 
 from dockscore.functions.numbers import logistic, or_zero
 from dockscore.models.fixed_point import solve
-from dockscore.operators.joins import attach
+from dockscore.operators.joins import attach, stack
 from dockscore.operators.ordering import with_standing
 from dockscore.operators.selection import PAIR
 from dockscore.sources.scratch import materialize
 
+_CROWDED_FROM = 16
 _GRID_STEP = 0.25
 _LOG_TOLERANCE = 0.005
-# On the grid a supplier also meets itself, for half a win and a slope that is just above this.
+# A point also meets itself, for half a win and a slope that is just above this.
 _OWN_WINS, _OWN_SLOPE = 0.5, 0.2499
 _LEAST_SLOPE = 0.01
 
+# The four grid points around a position that lies the fraction t above the point below, with their Lagrange weights.
+_CUBIC_WEIGHTS = """stack(4,
+    below - 1, -t * (t - 1) * (t - 2) / 6,
+    below,     (t + 1) * (t - 1) * (t - 2) / 2,
+    below + 1, -(t + 1) * t * (t - 2) / 2,
+    below + 2, (t + 1) * t * (t - 1) / 6
+) AS (point, weight)"""
+
 
 def strength_ratings(cards: DataFrame, prior_contests: int) -> DataFrame:
     """Each supplier's contests, wins and strength; a tie is half a win.
@@ -44,7 +54,9 @@ def strength_ratings(cards: DataFrame, prior_contests: int) -> DataFrame:
         F.sum("contests").alias("contests"),
         (F.sum("half_wins").cast(DecimalType(20)) / 2).cast(DecimalType(20, 1)).alias("wins"),
     )
-    contested = entries.where(F.col("contests") > 0).select(*PAIR)
+    handfuls = entries.where(F.col("contests").between(1, _CROWDED_FROM - 1)).select(*PAIR)
+    crowds = entries.where(F.col("contests") >= _CROWDED_FROM).select(*PAIR)
+    has_crowds = not crowds.isEmpty()
 
     against_prior = logistic(F.col("value"))
     prior_slope = F.greatest(prior_contests * against_prior * (1 - against_prior), F.lit(_LEAST_SLOPE))
@@ -56,41 +68,38 @@ def strength_ratings(cards: DataFrame, prior_contests: int) -> DataFrame:
     }
 
     def step(ratings: DataFrame) -> DataFrame:
-        return ratings.join(_expected_wins(contested, ratings), "supl_id", "left").withColumns(newton_step)
-
-    solved = solve(records, step, lambda _: _LOG_TOLERANCE)
+        values = ratings.select("supl_id", "value")
+        met = _meet(attach(handfuls, values, ["supl_id"]).withColumn("mass", F.lit(1.0)))
+        if has_crowds:
+            met = stack(met, _meet_on_grid(attach(crowds, values, ["supl_id"])))
+        totals = met.groupBy("supl_id").agg(F.sum("expected").alias("expected"), F.sum("slope").alias("slope"))
+        return ratings.join(totals, "supl_id", "left").withColumns(newton_step)
+
+    won, lost = F.col("wins") + prior_contests / 2, F.col("contests") - F.col("wins") + prior_contests / 2
+    solved = solve(records.withColumn("value", F.log(won / lost)), step, lambda _: _LOG_TOLERANCE)
     return solved.select(*records.columns, F.exp("value").alias("strength"))
 
 
-def _expected_wins(entries: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per supplier, the wins ``expected`` under the log strengths in ``value``, and their ``slope`` in its own."""
-    spread = attach(entries, ratings.select("supl_id", "value"), ["supl_id"]).select(*PAIR, _grid_points("value"))
-    points = spread.groupBy("item_id", "point").agg(F.sum("weight").alias("mass"))
-    # An item has no more points than the grid, whatever its number of suppliers.
-    field = F.collect_list(F.struct("point", "mass")).over(Window.partitionBy("item_id"))
+def _meet(points: DataFrame) -> DataFrame:
+    """Add to each of an item's few points the wins ``expected`` at its log strength ``value``, and their ``slope``."""
 
-    def meet(total: Column, rival: Column) -> Column:
-        chance = logistic((F.col("point") - rival["point"]) * _GRID_STEP)
-        return F.array(total[0] + rival["mass"] * chance, total[1] + rival["mass"] * chance * (1 - chance))
+    def add(totals: Column, rival: Column) -> Column:
+        chance = logistic(F.col("value") - rival["value"])
+        return F.array(totals[0] + rival["mass"] * chance, totals[1] + rival["mass"] * chance * (1 - chance))
 
-    met = points.withColumn("field", field).select(
-        "item_id", "point", F.aggregate("field", F.lit([-_OWN_WINS, -_OWN_SLOPE]), meet).alias("totals")
+    return (
+        points.withColumn("field", F.collect_list(F.struct("value", "mass")).over(Window.partitionBy("item_id")))
+        .withColumn("totals", F.aggregate("field", F.lit([-_OWN_WINS, -_OWN_SLOPE]), add))
+        .select(*points.columns, F.col("totals")[0].alias("expected"), F.col("totals")[1].alias("slope"))
     )
-    expected, slope = (F.sum(F.col("weight") * F.col("totals")[place]) for place in range(2))
-    suppliers = attach(spread, met, ["item_id", "point"]).groupBy("supl_id")
-    return suppliers.agg(expected.alias("expected"), slope.alias("slope"))
-
-
-def _grid_points(value: str) -> Column:
-    """Four rows of ``point`` and ``weight``: the neighbouring grid points with their Lagrange weights."""
-    position = F.col(value) / _GRID_STEP
-    below = F.floor(position)
-    t = position - below
-    weights = {
-        -1: -t * (t - 1) * (t - 2) / 6,
-        0: (t + 1) * (t - 1) * (t - 2) / 2,
-        1: -(t + 1) * t * (t - 2) / 2,
-        2: (t + 1) * t * (t - 1) / 6,
-    }
-    points = [F.struct((below + at).alias("point"), weight.alias("weight")) for at, weight in weights.items()]
-    return F.inline(F.array(*points))
+
+
+def _meet_on_grid(entries: DataFrame) -> DataFrame:
+    """The parts of each supplier's ``expected`` wins and ``slope``, one from each grid point that it is spread onto."""
+    position = F.col("value") / _GRID_STEP
+    placed = entries.withColumns({"below": F.floor(position), "t": position - F.floor(position)})
+    spread = placed.selectExpr(*PAIR, _CUBIC_WEIGHTS)
+    points = spread.groupBy("item_id", "point").agg(F.sum("weight").alias("mass"))
+    met = _meet(points.withColumn("value", F.col("point") * _GRID_STEP))
+    parts = [(F.col("weight") * F.col(name)).alias(name) for name in ("expected", "slope")]
+    return attach(spread, met, ["item_id", "point"]).select("supl_id", *parts)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 from functools import reduce
 from itertools import batched
 from operator import or_
@@ -104,7 +104,7 @@ def score_change_explanation(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, days_before: int = 7
 ) -> DataFrame:
     """Split each pair's score change since the run ``days_before`` days ago into its causes."""
-    earlier = settings.but(as_of=settings.as_of - timedelta(days=days_before))
+    earlier = settings.days_earlier(days_before)
     windows = [ScoreWindow.as_known(earlier), ScoreWindow.recent(earlier), ScoreWindow.recent(settings)]
     scoring = ScoringSeries(open_tables(spark, source, settings), settings, windows)
     return explain_changes(scoring.latest_prices, scoring.deliveries, scoring.pass_rates, settings.lead_standard_days)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,8 @@ from dockscore.operators.joins import stack
 from dockscore.operators.price import price_scores
 from dockscore.operators.quality import quality_scores
 from dockscore.operators.selection import PAIR, of_items, with_family
-from dockscore.operators.windows import ScoreWindow
-from dockscore.plans.scoring import Scoring
+from dockscore.operators.windows import RUN, ScoreWindow
+from dockscore.plans.scoring import Scoring, ScoringSeries
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.sources.scratch import materialize, output_folder
 from dockscore.sources.stored import StoredTable
@@ -114,10 +113,15 @@ def scorecard_refresh_merge(
     tables = open_tables(spark, source, settings).require(*SNAPSHOT_TABLES)
     folder = output_folder(spark, output)
     card, journal = StoredTable(spark, f"{folder}/current_scorecard"), StoredTable(spark, f"{folder}/last_refresh")
-    if not card.exists:
-        earlier = settings.but(as_of=settings.as_of - timedelta(days=days_before))
-        card.replace(Scoring(tables, earlier, ScoreWindow.as_known(earlier)).card, earlier.describe())
-    compared = materialize(scorecard.compare_cards(card.read(), Scoring(tables, settings).card))
+    if card.exists:
+        new_card = Scoring(tables, settings).card
+    else:
+        earlier = settings.days_earlier(days_before)
+        windows = [ScoreWindow.as_known(earlier), ScoreWindow.recent(settings)]
+        both = materialize(ScoringSeries(tables, settings, windows).card)
+        old_card, new_card = (both.where(F.col(RUN) == run).drop(RUN) for run in range(len(windows)))
+        card.replace(old_card, earlier.describe())
+    compared = materialize(scorecard.compare_cards(card.read(), new_card))
     changed = compared.where(F.col("merge_action") != "unchanged")
     if journal.note != settings.describe() or not changed.isEmpty():
         journal.replace(compared, settings.describe())

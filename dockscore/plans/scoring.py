@@ -14,16 +14,15 @@ from dockscore.sources.tables import ErpTables, Source, open_tables
 
 
 class Scoring:
-    """The stages of a scorecard as lazy DataFrames, for one window: by default the look-back of the settings."""
+    """The stages of a scorecard as lazy DataFrames, over the look-back of the settings."""
 
     # Further keys of the stages before and after orders meet their receipts and lots their moves.
     _source_keys: Sequence[str] = ()
     _by: Sequence[str] = ()
 
-    def __init__(self, tables: ErpTables, settings: Settings = DEFAULTS, window: ScoreWindow | None = None):
+    def __init__(self, tables: ErpTables, settings: Settings = DEFAULTS):
         self.tables = tables
         self.settings = settings
-        self._window = window or ScoreWindow.recent(settings)
 
     @staticmethod
     def open(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Scoring:
@@ -31,11 +30,11 @@ class Scoring:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return self.tables.headers.where(self._window.holds_order())
+        return self.tables.headers.where(ScoreWindow.recent(self.settings).holds_order())
 
     @cached_property
     def log(self) -> DataFrame:
-        return self.tables.log.where(self._window.holds_entry())
+        return self.tables.log.where(ScoreWindow.recent(self.settings).holds_entry())
 
     @cached_property
     def items(self) -> DataFrame:

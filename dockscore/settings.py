@@ -65,6 +65,9 @@ class Settings:
         """The same settings with some values changed."""
         return replace(self, **changes)
 
+    def days_earlier(self, days: int) -> Settings:
+        return self.but(as_of=self.as_of - timedelta(days=days))
+
     @property
     def for_all_families(self) -> Settings:
         return self.but(family=None)

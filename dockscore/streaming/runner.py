@@ -27,7 +27,7 @@ class Feed:
     """Where a stream's rows come from and at what pace.
 
     With an ``inbox``, the job follows that folder of Parquet files. Without one, it replays the source's own
-    table in about ``batches`` batches. With an ``interval`` such as "5 minutes", it keeps running; without one,
+    table in at least ``batches`` batches. With an ``interval`` such as "5 minutes", it keeps running; without one,
     it takes what has arrived and ends, and the next start goes on from there.
     """
 
@@ -90,7 +90,7 @@ class StreamJob:
             path = self._once("replay.json", lambda: {"path": self._in_several_files(source, name)})["path"]
             table = self._spark.read.parquet(path)
             schema = table.schema
-            files_per_batch = files_per_batch or math.ceil(len(table.inputFiles()) / self._feed.batches)
+            files_per_batch = files_per_batch or max(len(table.inputFiles()) // self._feed.batches, 1)
         reader = self._spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

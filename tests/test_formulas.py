@@ -122,7 +122,8 @@ def test_ratio_is_rounded_only_once(spark):
 
 
 def test_line_value_keeps_every_decimal(spark):
-    rows = [tuple(decimals(pair)) for pair in ("0.00001 0.000001", "2.00001 99999999999999.000001")]
+    pairs = "0.00001 0.000001", "2.00001 99999999999999.000001", "9999999999999 99999999999999"
+    rows = [tuple(decimals(pair)) for pair in pairs]
     found = evaluate(spark, line_value, rows, "qty decimal(18,5), price decimal(20,6)")
     assert [Fraction(value) for value in found] == [Fraction(qty) * Fraction(price) for qty, price in rows]
 
