@@ -21,6 +21,10 @@ REVISION = ["poh_id", "poh_rev"]
 LINE = ["poh_id", "poh_rev", "pod_id"]
 LOT = ["item_id", "lot_label"]
 
+# Room for well over a million item ids.
+MAX_ITEM_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 24
+
 
 def dated(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is a valid business date, with that column turned into a date."""
@@ -87,14 +91,18 @@ def eligible_items(items: DataFrame, settings: Settings) -> DataFrame:
 
 
 def of_items(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of the given items.
-
-    Apply this after aggregating. Spark moves it down to the scan if the items are few enough to broadcast;
-    otherwise only the aggregated rows are shuffled by item.
-    """
+    """The rows of the given items. Apply it to aggregated rows: they may have to be shuffled by item."""
     return matching(rows, items.select("item_id"))
 
 
+def broadcast_ids(items: DataFrame) -> DataFrame | None:
+    """The items' ids, marked for broadcast; None if they measure too much or the session allows no broadcasts."""
+    if items.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return None
+    size = items.agg(F.sum(F.octet_length("item_id") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return F.broadcast(items.select("item_id")) if size <= MAX_ITEM_BROADCAST_BYTES else None
+
+
 def with_family(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Add the item's product ``family``, null for unknown items."""
     return attach(rows, items.select("item_id", product_family(F.col("xdesc")).alias("family")), ["item_id"], "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +46,7 @@ class Scoring:
 
     @cached_property
     def latest_prices(self) -> DataFrame:
-        return selection.of_items(price.latest_prices(self.order_lines, self._by), self.items)
+        return self._for_items(lambda it: price.latest_prices(it.order_lines))
 
     @cached_property
     def price_scores(self) -> DataFrame:
@@ -74,7 +74,7 @@ class Scoring:
 
     @cached_property
     def lead_scores(self) -> DataFrame:
-        return selection.of_items(lead_time.lead_scores(self.order_scores, self._by), self.items)
+        return self._for_items(lambda it: lead_time.lead_scores(it.order_scores, self._by))
 
     @cached_property
     def lot_receipts(self) -> DataFrame:
@@ -90,7 +90,7 @@ class Scoring:
 
     @cached_property
     def pass_rates(self) -> DataFrame:
-        return selection.of_items(quality.pass_rates(self.lots, self._by), self.items)
+        return self._for_items(lambda it: quality.pass_rates(it.lots, self._by))
 
     @cached_property
     def quality_scores(self) -> DataFrame:
@@ -108,6 +108,24 @@ class Scoring:
     def _price_and_lead(self) -> tuple[DataFrame, DataFrame]:
         return scorecard.price_part(self.price_scores, self._by), scorecard.lead_part(self.lead_scores, self._by)
 
+    def _for_items(self, stage: Callable[[Scoring], DataFrame]) -> DataFrame:
+        """A stage for the eligible items only.
+
+        Items are scored independently, so the others can be dropped at any point: right at the scans if the ids
+        are few enough to broadcast, and otherwise at the end, where the fewest rows must be shuffled by item.
+        """
+        return stage(self._narrowed) if self._narrowed else selection.of_items(stage(self), self.items)
+
+    @cached_property
+    def _narrowed(self) -> Scoring | None:
+        ids = selection.broadcast_ids(self.items)
+        if ids is None:
+            return None
+        return self._on(self.tables.transform(lambda rows: selection.of_items(rows, ids), "po_lines", "inventory_log"))
+
+    def _on(self, tables: ErpTables) -> Scoring:
+        return Scoring(tables, self.settings)
+
 
 class ScoringSeries(Scoring):
     """Several windows scored side by side; the scores and cards have the window's position in ``run``.
@@ -133,8 +151,8 @@ class ScoringSeries(Scoring):
 
     @cached_property
     def latest_prices(self) -> DataFrame:
-        lines = per_run(selection.of_items(self.order_lines, self.items), len(self._windows), RUNS)
-        return price.latest_prices(lines, self._by)
+        runs = len(self._windows)
+        return self._for_items(lambda it: price.latest_prices(per_run(it.order_lines, runs, RUNS), self._by))
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -145,3 +163,6 @@ class ScoringSeries(Scoring):
     @cached_property
     def lots(self) -> DataFrame:
         return per_run(quality.lots_across_runs(self.lot_receipts, self.lot_moves), len(self._windows), RUNS)
+
+    def _on(self, tables: ErpTables) -> Scoring:
+        return ScoringSeries(tables, self.settings, self._windows)

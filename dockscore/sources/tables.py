@@ -82,13 +82,16 @@ class ErpTables:
         """The same tables with some of them exchanged."""
         return ErpTables(lambda name: frames[name] if name in frames else self[name])
 
-    def folded(self) -> ErpTables:
-        """The tables as a database sees them that ignores letter case and trailing blanks."""
-        return ErpTables(lambda name: fold_ids(self[name]))
+    def transform(self, change: Callable[[DataFrame], DataFrame], *names: str) -> ErpTables:
+        """The same tables with ``change`` applied to the named ones, or to all if none is named."""
+        return ErpTables(lambda name: change(self[name]) if name in names or not names else self[name])
 
 
 def fold_ids(table: DataFrame) -> DataFrame:
-    """Fold a table's ids. A description keeps its blanks, because its family is cut off by position."""
+    """A table as a database sees it that ignores letter case and trailing blanks.
+
+    A description keeps its blanks, because its family is cut off by position.
+    """
     folds = dict.fromkeys(ID_COLUMNS, fold) | {"xdesc": ascii_upper}
     return table.withColumns({name: folds[name](F.col(name)) for name in table.columns if name in folds})
 
@@ -99,4 +102,4 @@ Source = str | ErpTables
 def open_tables(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> ErpTables:
     """The tables behind a job's ``source`` argument: a folder of Parquet tables, or tables already opened."""
     tables = source if isinstance(source, ErpTables) else ErpTables.from_folder(spark, source)
-    return tables.folded() if settings.ignore_case else tables
+    return tables.transform(fold_ids) if settings.ignore_case else tables

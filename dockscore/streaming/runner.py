@@ -85,13 +85,12 @@ class StreamJob:
 
     def follow(self, source: str, name: str) -> DataFrame:
         """The rows of table ``name`` as a stream."""
-        path, schema, files_per_batch = self._feed.inbox, SCHEMAS[name], self._feed.files_per_batch
-        if not path:
-            path = self._once("replay.json", lambda: {"path": self._in_several_files(source, name)})["path"]
-            table = self._spark.read.parquet(path)
-            schema = table.schema
-            files_per_batch = files_per_batch or max(len(table.inputFiles()) // self._feed.batches, 1)
-        reader = self._spark.readStream.schema(schema)
+        feed = self._feed
+        path = feed.inbox or self._once("replay.json", lambda: {"path": self._in_several_files(source, name)})["path"]
+        files = len(self._spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+        files_per_batch = feed.files_per_batch or (None if feed.inbox else max(files // feed.batches, 1))
+        # The columns of the files that are there are checked against the declared ones, and converted to them.
+        reader = self._spark.readStream.schema(self._spark.read.parquet(path).schema if files else SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         rows = conform(reader.parquet(path), name)

@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 
 from dockscore.jobs import JOBS
-from tests.compare import final_plan
+from dockscore.operators import selection
+from tests.compare import assert_same_rows, final_plan
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +39,15 @@ def test_scores_and_standards_share_scans(spark, sample, set_options, broadcast_
     assert broadcast_limit != "-1" or "Broadcast" not in plan
 
 
+def test_items_are_broadcast_to_the_scans_only_below_their_size_limit(spark, sample, set_options, monkeypatch):
+    set_options({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    few = JOBS["lead_time_report"](spark, sample)
+    monkeypatch.setattr(selection, "MAX_ITEM_BROADCAST_BYTES", 1000)
+    many = JOBS["lead_time_report"](spark, sample)
+    assert [final_plan(report).count("BroadcastHashJoin") for report in (few, many)] == [2, 0]
+    assert_same_rows(few, many)
+
+
 def test_filters_and_columns_reach_the_scans(spark, sample):
     wanted = {
         "inventory_log": ("GreaterThanOrEqual(tran_date,20240102)", "EqualTo(tran_type,"),

@@ -6,6 +6,7 @@ import pytest
 
 from dockscore import Settings
 from dockscore.jobs import JOBS
+from dockscore.sources.schemas import SchemaError
 from dockscore.streaming.returns import STATE_OPTIONS
 from dockscore.streaming.runner import Feed
 from tests.builders import write_table, write_tables
@@ -75,6 +76,12 @@ def test_a_replay_takes_several_batches_and_is_not_counted_twice(spark, hostile,
         job(spark, hostile, Settings(lookback_days=30), str(tmp_path))
 
 
+def test_files_that_lack_a_column_stop_the_stream_from_starting(spark, hostile, tmp_path):
+    spark.read.parquet(f"{hostile}/inventory_log.parquet").drop("qty").write.parquet(str(tmp_path / "inbox"))
+    with pytest.raises(SchemaError, match="qty is missing"):
+        JOBS["stream_log_landing"](spark, hostile, feed=Feed(inbox=str(tmp_path / "inbox")))
+
+
 def test_an_empty_inbox_gives_the_starting_state_and_leaves_the_session_alone(spark, hostile, tmp_path):
     prices = JOBS["stream_price_report"](spark, hostile, feed=Feed(inbox=str(tmp_path)))
     assert_matches_sql(prices.drop("price"), "price_report", hostile)
