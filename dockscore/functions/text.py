@@ -26,7 +26,8 @@ def product_family(description: Column) -> Column:
 
 def ascii_upper(text: Column) -> Column:
     """Upper case for ASCII letters only, so that neither length nor locale plays a part."""
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    # Nearly all ids are upper case already, and the test costs a fraction of the translation.
+    return F.when(text.rlike("[a-z]"), F.translate(text, ascii_lowercase, ascii_uppercase)).otherwise(text)
 
 
 def fold(text: Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 from dockscore.functions.numbers import or_zero
 from dockscore.operators import audits, lead_time, scorecard
@@ -21,16 +21,27 @@ from dockscore.sources.scratch import materialize, output_folder
 from dockscore.sources.stored import StoredTable
 from dockscore.sources.tables import SNAPSHOT_TABLES, Source, open_tables
 
-# The column of each table of a batch run that its control totals add up.
-CONTROL_COLUMNS = {
-    "latest_item_prices": "price",
-    "price_report": "price_score",
-    "po_receipt_track": "received_qty",
-    "lead_time_report": "lead_time_score",
-    "supplier_pass_rates": "pass_rate",
-    "quality_report": "pass_rate_score",
-    "scorecard_full": "total_score",
-    "scorecard_price_lead": "total_score",
+# The tables of a batch run with their declared columns. The control totals add up the last column of each.
+RUN_TABLES = {
+    "latest_item_prices": "supl_id string, item_id string, poh_id string, ord_date date, price decimal(12,3)",
+    "price_report": "item_id string, supl_id string, price_score decimal(12,3)",
+    "po_receipt_track": (
+        "poh_id string, ord_date date, supl_id string, item_id string, total_ordered bigint, total_received bigint, "
+        "avg_price decimal(20,6), received_date date, received_qty bigint"
+    ),
+    "lead_time_report": "supl_id string, item_id string, lead_time_score decimal(12,3)",
+    "supplier_pass_rates": (
+        "item_id string, supl_id string, inspected_qty decimal(38,5), passed_qty decimal(38,5), pass_rate decimal(10,5)"
+    ),
+    "quality_report": "item_id string, supl_id string, pass_rate_score decimal(10,5)",
+    "scorecard_full": (
+        "item_id string, supl_id string, price_score decimal(12,3), lead_time_score decimal(12,3), "
+        "pass_rate_score decimal(10,5), total_score decimal(18,7)"
+    ),
+    "scorecard_price_lead": (
+        "item_id string, supl_id string, price_score decimal(12,3), lead_time_score decimal(12,3), "
+        "total_score decimal(16,6)"
+    ),
 }
 
 
@@ -61,7 +72,8 @@ def scorecard_batch_run(
     written: dict[str, DataFrame] = {}
 
     def write(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        written[name] = StoredTable(spark, f"{folder}/{name}").ensure(build, run)
+        declared = StructType.fromDDL(RUN_TABLES[name])
+        written[name] = StoredTable(spark, f"{folder}/{name}").ensure(lambda: build().to(declared), run)
         return written[name]
 
     prices = write("latest_item_prices", lambda: scoring.latest_prices)
@@ -89,7 +101,7 @@ def _lead_part(track: DataFrame, scoring: Scoring) -> DataFrame:
 
 
 def _control_totals(name: str, table: DataFrame) -> DataFrame:
-    control = F.col(CONTROL_COLUMNS[name])
+    control = F.col(table.columns[-1])
     return table.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),

@@ -31,7 +31,7 @@ def test_batch_run_keeps_finished_tables(spark, hostile, output):
     assert not StoredTable(spark, f"{output}/scorecard_full").exists
 
     assert_matches_sql(publishing.scorecard_batch_run(spark, hostile, output=output), "scorecard_batch_run", hostile)
-    tables = {name: StoredTable(spark, f"{output}/{name}") for name in publishing.CONTROL_COLUMNS}
+    tables = {name: StoredTable(spark, f"{output}/{name}") for name in publishing.RUN_TABLES}
     assert {(table.version, table.note["as_of"]) for table in tables.values()} == {(1, "2024-04-01T00:00:00+00:00")}
     for name in set(tables) - {"lead_time_report", "quality_report"}:
         assert_matches_sql(tables[name].read(), name, hostile)
