@@ -25,15 +25,18 @@ class Results:
         self._spark, self._pool = spark, pool
         self._runs: dict[tuple[str, str], Future] = {}
 
-    def compute(self, runs: Iterable[tuple[str, str]]) -> None:
+    def start(self, runs: Iterable[tuple[str, str]]) -> None:
         """Run jobs side by side; on small tables a single one leaves most cores idle."""
         for run in runs:
             if run not in self._runs:
                 self._runs[run] = self._pool.submit(self._run, *run)
+
+    def compute(self, runs: Iterable[tuple[str, str]]) -> None:
+        self.start(runs)
         wait(self._runs.values())
 
     def __call__(self, job: str, folder: str) -> pa.Table:
-        self.compute([(job, folder)])
+        self.start([(job, folder)])
         return self._runs[job, folder].result()
 
     def _run(self, job: str, folder: str) -> pa.Table:

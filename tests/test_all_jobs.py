@@ -14,9 +14,9 @@ CASES += [("sample", job) for job in WITH_SQL if JOBS[job] in AREAS["scorecard"]
 
 
 @pytest.fixture(scope="module", autouse=True)
-def run_selected_jobs(request, results):
+def start_selected_jobs(request, results):
     cases = [test.callspec.params for test in request.session.items if test.module is request.module]
-    results.compute([(case["job"], request.getfixturevalue(case.get("tables", "empty"))) for case in cases])
+    results.start([(case["job"], request.getfixturevalue(case.get("tables", "empty"))) for case in cases])
 
 
 @pytest.mark.parametrize(("tables", "job"), CASES)
