@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockscore.functions.numbers import or_zero
@@ -23,6 +23,10 @@ _SAMPLED_AT_LIMIT = 50
 _SLICE = "_slice"
 
 
+def group_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(GROUP_LIMIT_OPTION, str(_DEFAULT_GROUP_LIMIT)))
+
+
 def greatest_by(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest when ``columns`` are compared in turn, nulls lowest.
 
@@ -42,7 +46,7 @@ def by_group_size(
     Group sizes are estimated from a sample. It only chooses the route; every row is processed.
     """
     rows = materialize(rows)
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_OPTION, str(_DEFAULT_GROUP_LIMIT)))
+    limit = group_limit(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     large = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count().where(F.col("count") > limit * fraction)
     if large.isEmpty():
