@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
-from dockscore.llm.frames import packed, salted_lookup, unpacked
+from dockscore.llm.frames import packed, unpacked
 from dockscore.llm.tasks import per_text
+from dockscore.operators.skew import salted_lookup
 from dockscore.sources.scratch import materialize
 
 _CLEANED = pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_dropped": pa.int64()})

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockscore.llm.arrays import hash_together, lowest_connected, mix, spread
-from dockscore.llm.frames import salted_lookup
 from dockscore.llm.shingles import SKETCH_SIZE, sketch_matrix
 from dockscore.llm.tasks import map_groups, supply_library
 from dockscore.operators.joins import stack
+from dockscore.operators.skew import salted_lookup
 from dockscore.sources.scratch import Scratch
 
 _LEVELS_PER_SHUFFLE = 4

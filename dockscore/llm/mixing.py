@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockscore.llm.frames import packed, salted_lookup, unpacked
+from dockscore.llm.frames import packed, unpacked
 from dockscore.operators.joins import attach
 from dockscore.operators.ordering import running_sum, with_preceding
+from dockscore.operators.skew import salted_lookup
 from dockscore.sources.scratch import Scratch, materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]

@@ -7,9 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockscore.llm.frames import salted_lookup
 from dockscore.llm.warc_source import read_warc, write_warc
 from dockscore.operators.joins import attach, stack
+from dockscore.operators.skew import salted_lookup
 from dockscore.sources.scratch import Scratch, materialize
 
 _PAGE_HEADER = "WARC-Page-ID"

@@ -8,7 +8,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockscore.llm.frames import packed, shuffle_partitions, unpacked
+from dockscore.llm.frames import packed, unpacked
+from dockscore.operators.skew import shuffle_partitions
 
 _SLICES_PER_TASK = 8
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from dockscore.llm.arrays import lowest_connected, run_bounds, spread
 from dockscore.llm.chosen_paths import ChosenPaths
-from dockscore.llm.frames import one_per_key, packed, salted_lookup, unpacked
+from dockscore.llm.frames import one_per_key, packed, unpacked
 from dockscore.llm.shingles import SKETCHED, shingle_sets, sketch_texts
 from dockscore.llm.tasks import map_groups, per_text
 from dockscore.operators.graph import with_component
+from dockscore.operators.skew import salted_lookup
 from dockscore.sources.scratch import Scratch, materialize
 
 _SHINGLES_PER_BLOCK = 500_000

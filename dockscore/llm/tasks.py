@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from dockscore.llm.arrays import run_bounds
-from dockscore.llm.frames import shuffle_partitions
+from dockscore.operators.skew import shuffle_partitions
 from dockscore.sources.files import file_system, hadoop_path
 from dockscore.sources.scratch import scratch_folder
 
