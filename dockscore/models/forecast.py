@@ -1,4 +1,4 @@
-"""Forecasting a pair's total score from its monthly cards, by ridge regression.
+"""Forecasting the change in a pair's total score from its monthly cards, by ridge regression.
 
 Price scores tend to stay where they are, while lead-time and quality scores fall back towards the pair's own
 average. The model learns these rates from each score's latest value and its mean so far.
@@ -7,18 +7,17 @@ average. The model learns these rates from each score's latest value and its mea
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockscore.functions.scores import TOTAL_OF_THREE, on_scale
+from dockscore.functions.scores import PAR_SCORE, TOTAL_OF_THREE, on_scale
 from dockscore.operators.scorecard import SCORES
 from dockscore.operators.selection import PAIR
 
 FEATURES = [*SCORES, *[f"mean_{score}" for score in SCORES]]
 _PENALTY = 0.02
-_MIN_EXAMPLES = 5 * len(FEATURES)
 
 
 def examples(cards: DataFrame, horizon_months: int) -> DataFrame:
@@ -36,18 +35,20 @@ def examples(cards: DataFrame, horizon_months: int) -> DataFrame:
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    """Learn ``actual_total``. With too short a history to learn from, the model expects no change."""
-    if training.count() < _MIN_EXAMPLES:
-        stages = [SQLTransformer(statement="SELECT *, CAST(last_total AS DOUBLE) AS prediction FROM __THIS__")]
-    else:
-        stages = [
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LinearRegression(labelCol="actual_total", regParam=_PENALTY, solver="normal"),
-        ]
-    return Pipeline(stages=stages).fit(training)
+    """Learn the change up to ``actual_total``.
+
+    One pair that stays at par is always among the examples, so without any history the model expects no change.
+    """
+    change = (F.col("actual_total") - F.col("last_total")).cast("double").alias("change")
+    steady = training.sparkSession.range(1).select(*[F.lit(float(PAR_SCORE))] * len(FEATURES), F.lit(0.0))
+    stages = [
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LinearRegression(labelCol="change", regParam=_PENALTY, solver="normal"),
+    ]
+    return Pipeline(stages=stages).fit(training.select(*FEATURES, change).union(steady))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``forecast_total``, on the score scale and with the decimals of a total score."""
-    forecast = F.round(on_scale("prediction"), TOTAL_OF_THREE.scale)
+    forecast = F.round(on_scale(F.col("last_total") + F.col("prediction")), TOTAL_OF_THREE.scale)
     return model.transform(rows).select(*rows.columns, forecast.alias("forecast_total"))

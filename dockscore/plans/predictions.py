@@ -98,7 +98,8 @@ def next_quarter_score_forecast(
     """Forecast each pair's total score some months ahead from its monthly cards.
 
     The forecast is made as of ``held_out_months`` ago, so that it can be checked against the latest card.
-    With 0 it looks ahead from the latest card.
+    With 0 it looks ahead from the latest card. The evaluation shows the ``training_rows``; if there were none,
+    the forecast is no change.
     """
     folder = f"{output_folder(spark, output)}/next_quarter_score_forecast"
     origin = shift_month(settings.as_of_day, -held_out_months)
@@ -106,7 +107,8 @@ def next_quarter_score_forecast(
     examples = materialize(forecast.examples(cards, horizon_months).where(F.col("as_of") <= origin))
     resolved = (F.col("as_of") <= shift_month(origin, -horizon_months)) & F.col("actual_total").isNotNull()
     model_path = f"{folder}/model/{uuid4().hex}"
-    forecast.fit(examples.where(resolved)).save(model_path)
+    training = examples.where(resolved)
+    forecast.fit(training).save(model_path)
 
     forecasts = forecast.predict(PipelineModel.load(model_path), examples.where(F.col("as_of") == origin))
     forecasts = StoredTable(spark, f"{folder}/predictions").replace(
@@ -118,7 +120,8 @@ def next_quarter_score_forecast(
         "no_change_error": F.col("last_total"),
         "mean_error": F.lit(forecasts.agg(F.avg("last_total")).first()[0]),
     }
-    _report(folder, absolute_errors(forecasts, "actual_total", **guesses))
+    errors = absolute_errors(forecasts, "actual_total", **guesses)
+    _report(folder, errors.withColumn("training_rows", F.lit(training.count()).cast("long")))
     return forecasts
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockscore import ErpTables, StoredTable
+from dockscore.models import forecast
 from dockscore.plans.predictions import lead_time_prediction, lot_failure_risk, next_quarter_score_forecast
 from tests.compare import records, run_sql
 
@@ -96,6 +97,15 @@ def test_score_forecast(spark, sample, tmp_path):
     assert keyed(again, "item_id", "supl_id", "forecast_total") == keyed(rows, "item_id", "supl_id", "forecast_total")
 
 
+@pytest.mark.parametrize(("size", "expected"), [(10, 7), (0, 9)])
+def test_the_forecast_learns_from_however_few_examples(spark, size, expected):
+    total = 1 + F.col("id") % 9
+    known = dict.fromkeys(forecast.FEATURES, total.cast("double")) | {"last_total": total}
+    halfway_to_par = spark.range(10).withColumns(known | {"actual_total": (total + 5) / 2})
+    predicted = forecast.predict(forecast.fit(halfway_to_par.limit(size)), halfway_to_par.where("last_total = 9"))
+    assert predicted.first().forecast_total == pytest.approx(expected, abs=0.02)
+
+
 def test_predictions_stay_in_range_on_hostile_tables(results, hostile):
     ranges = {
         "lead_time_prediction": ("predicted_days", 1e6),
