@@ -1,10 +1,9 @@
 """Bradley-Terry strengths of suppliers from their contests within items.
 
 Every two suppliers of an item have a contest, but the contests are never listed. Wins follow from ranks.
-Expected wins are a smooth function of the log strength, so the suppliers of a crowded item are spread onto a fixed
+Expected wins are a smooth function of the log strength, so the suppliers of an item are spread onto a fixed
 grid of log strengths by cubic interpolation, and only grid points meet each other. That errs by about 1e-5 wins per
 contest, and since both sides are treated alike, the expected wins of a contest still add up to exactly one.
-An item with a handful of suppliers would get more grid points than it has suppliers, so they are its points.
 """
 
 from __future__ import annotations
@@ -15,12 +14,11 @@ from pyspark.sql.types import DecimalType
 
 from dockscore.functions.numbers import logistic, or_zero
 from dockscore.models.fixed_point import solve
-from dockscore.operators.joins import attach, stack
+from dockscore.operators.joins import attach
 from dockscore.operators.ordering import with_standing
 from dockscore.operators.selection import PAIR
 from dockscore.sources.scratch import materialize
 
-_CROWDED_FROM = 16
 _GRID_STEP = 0.25
 _LOG_TOLERANCE = 0.005
 # A point also meets itself, for half a win and a slope that is just above this.
@@ -54,9 +52,7 @@ def strength_ratings(cards: DataFrame, prior_contests: int) -> DataFrame:
         F.sum("contests").alias("contests"),
         (F.sum("half_wins").cast(DecimalType(20)) / 2).cast(DecimalType(20, 1)).alias("wins"),
     )
-    handfuls = entries.where(F.col("contests").between(1, _CROWDED_FROM - 1)).select(*PAIR)
-    crowds = entries.where(F.col("contests") >= _CROWDED_FROM).select(*PAIR)
-    has_crowds = not crowds.isEmpty()
+    contested = entries.where(F.col("contests") > 0).select(*PAIR)
 
     against_prior = logistic(F.col("value"))
     prior_slope = F.greatest(prior_contests * against_prior * (1 - against_prior), F.lit(_LEAST_SLOPE))
@@ -68,10 +64,7 @@ def strength_ratings(cards: DataFrame, prior_contests: int) -> DataFrame:
     }
 
     def step(ratings: DataFrame) -> DataFrame:
-        values = ratings.select("supl_id", "value")
-        met = _meet(attach(handfuls, values, ["supl_id"]).withColumn("mass", F.lit(1.0)))
-        if has_crowds:
-            met = stack(met, _meet_on_grid(attach(crowds, values, ["supl_id"])))
+        met = _meet_on_grid(attach(contested, ratings.select("supl_id", "value"), ["supl_id"]))
         totals = met.groupBy("supl_id").agg(F.sum("expected").alias("expected"), F.sum("slope").alias("slope"))
         return ratings.join(totals, "supl_id", "left").withColumns(newton_step)
 
