@@ -9,24 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockscore.functions.numbers import or_zero
 from dockscore.operators.joins import attach, matching, without
+from dockscore.operators.skew import group_limit
 from dockscore.sources.scratch import materialize
 
-# The session option for the number of rows up to which a group may be handled by one task.
-GROUP_LIMIT_OPTION = "spark.dockscore.maxGroupRows"
-_DEFAULT_GROUP_LIMIT = 50_000
 _SAMPLED_AT_LIMIT = 50
 _SLICE = "_slice"
 
 
-def group_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(GROUP_LIMIT_OPTION, str(_DEFAULT_GROUP_LIMIT)))
-
-
 def greatest_by(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest when ``columns`` are compared in turn, nulls lowest.
 
@@ -43,15 +37,15 @@ def by_group_size(
 ) -> DataFrame:
     """Send each group through one of two equivalent steps: a cheap one, or one that can spread it over tasks.
 
-    Group sizes are estimated from a sample. It only chooses the route; every row is processed.
+    Group sizes are estimated from a sample. It only chooses the route; every row is processed. The rows are
+    written to scratch space only if some group is large, so that both routes can read them.
     """
-    rows = materialize(rows)
     limit = group_limit(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     large = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count().where(F.col("count") > limit * fraction)
     if large.isEmpty():
         return for_small(rows)
-    large = materialize(large.select(*keys))
+    rows, large = materialize(rows), materialize(large.select(*keys))
     return for_small(without(rows, large)).unionByName(for_large(matching(rows, large)))
 
 

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from dockscore.functions.dates import month_start
 from dockscore.functions.numbers import or_zero, sum_where
-from dockscore.operators.joins import attach, matching, stack
+from dockscore.operators.joins import attach, stack
 from dockscore.operators.ordering import by_group_size, greatest_by, previous_month
 from dockscore.operators.quantiles import medians, middle_places, order_statistics
 from dockscore.operators.selection import PAIR
 from dockscore.sources.scratch import materialize
 
-# The median sketch errs by at most a thousandth of the ranks. It holds doubles, which keep all six decimals
-# of a price only below a billion.
-_SKETCH_ACCURACY = 1000
-_LARGEST_SKETCHED_PRICE = 10**9
-
 
 def price_periods(purchases: DataFrame) -> DataFrame:
     """Per supplier and item, the gapless periods in which one price held. A day's last purchase sets its price."""
@@ -122,21 +117,13 @@ def price_index(purchases: DataFrame) -> DataFrame:
 
 
 def long_run_standards(purchases: DataFrame) -> DataFrame:
-    """A standard price per item from all its purchases, with the median taken from a sketch in the same pass."""
-    standards = materialize(
-        purchases.groupBy("item_id").agg(
-            F.count("*").alias("line_count"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            F.percentile_approx("price", 0.5, _SKETCH_ACCURACY).alias("median_price"),
-        )
+    """A standard price per item from all its purchases; of two middle prices, the lower is the median."""
+    standards = order_statistics(purchases, ["item_id"], "price", middle_places()).select(
+        "item_id",
+        F.col("size").alias("line_count"),
+        F.col("lowest").alias("min_price"),
+        F.col("highest").alias("max_price"),
+        F.col("lower_middle").alias("median_price"),
     )
-    too_large = F.col("max_price") >= _LARGEST_SKETCHED_PRICE
-    if not standards.where(too_large).isEmpty():
-        lines = matching(purchases, standards.where(too_large).select("item_id"))
-        exact = order_statistics(lines, ["item_id"], "price", middle_places())
-        standards = standards.where(~too_large).union(
-            exact.select("item_id", "size", "lowest", "highest", "lower_middle")
-        )
     standard_sum = F.col("min_price") + F.col("max_price") + F.col("median_price")
     return standards.withColumn("standard_price", standard_sum.cast("double") / 3)

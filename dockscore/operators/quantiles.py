@@ -1,4 +1,4 @@
-"""Exact medians and percentiles that never gather a group's rows in one task."""
+"""Exact medians and percentiles of groups that may be too large for one task."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from dockscore.functions.numbers import midpoint
 from dockscore.operators.joins import attach
+from dockscore.operators.ordering import running_sum, with_preceding
+from dockscore.operators.skew import salted_lookup
+from dockscore.sources.scratch import materialize
 
 _FINEST_STEP = 1e-6
 _BAND_WIDTH = 1 / 256
@@ -22,18 +25,26 @@ def _band(value: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number) / _FINEST_STEP) / _BAND_WIDTH)
 
 
-def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Column]) -> DataFrame:
+def order_statistics(
+    rows: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Column], coarse: bool = False
+) -> DataFrame:
     """Per key, the values at the given places of its sorted rows, counted from 1 with nulls first.
 
     A place is an expression over the group's ``size`` and its number of ``nulls``. The result has both, the
     ``lowest`` and ``highest`` value, and a column per place, null where the place lies outside the group.
 
     Equal values are counted rather than sorted. Counts per band of neighbouring values then show which bands
-    hold the wanted places, and only the distinct values of those bands are put in order.
+    hold the wanted places, and only the distinct values of those bands are put in order, a crowded band in slices
+    by many tasks. That takes scratch tables, which are spared if the values are ``coarse``: rounded so far, or so
+    few, that a band of 0.4% cannot hold many different ones.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies")).withColumn("_band", _band(F.col(value)))
+    counts = counts if coarse else materialize(counts)
     bands = counts.groupBy(*keys, "_band").agg(
-        F.sum("_copies").alias("_rows"), F.min(value).alias("_low"), F.max(value).alias("_high")
+        F.count("*").alias("_values"),
+        F.sum("_copies").alias("_rows"),
+        F.min(value).alias("_low"),
+        F.max(value).alias("_high"),
     )
     by_band = Window.partitionBy(*keys).orderBy("_band")
     group = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -49,14 +60,16 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, places: M
     offsets = {name: place - F.col("_before") for name, place in places.items()}
     wanted = located.where(reduce(or_, [offset.between(1, F.col("_rows")) for offset in offsets.values()]))
 
-    last = F.col("_last")
-    first = last - F.col("_copies") + 1
-    return (
-        attach(counts, wanted, [*keys, "_band"])
-        .repartition(*keys)
-        .withColumn("_last", F.sum("_copies").over(Window.partitionBy(*keys, "_band").orderBy(value)))
-        .groupBy(*keys, "size", "nulls", "lowest", "highest")
-        .agg(*[F.max(F.when(at.between(first, last), F.col(value))).alias(name) for name, at in offsets.items()])
+    band, copies, earlier = [*keys, "_band"], F.col("_copies"), F.col("_earlier")
+    if coarse:
+        so_far = F.sum(copies).over(Window.partitionBy(*band).orderBy(value))
+        ordered = attach(counts, wanted, band).repartition(*keys).withColumn("_earlier", so_far - copies)
+    else:
+        inside = materialize(salted_lookup(counts, materialize(wanted), band, "_values", F.col(value)))
+        ordered = with_preceding(inside, band, [value], _earlier=running_sum(copies))
+    found = {name: F.when(at.between(earlier + 1, earlier + copies), F.col(value)) for name, at in offsets.items()}
+    return ordered.groupBy(*keys, "size", "nulls", "lowest", "highest").agg(
+        *[F.max(column).alias(name) for name, column in found.items()]
     )
 
 
@@ -65,13 +78,13 @@ def middle_places() -> dict[str, Column]:
     return {"lower_middle": F.expr("(size + 1) div 2"), "upper_middle": F.expr("size div 2 + 1")}
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str, coarse: bool = False) -> DataFrame:
     """Per key: ``size``, ``lowest``, ``highest`` and the exact ``median`` of a decimal column.
 
     Nulls take the first places, and the median is the mean of the middle values that are not null.
     """
     median = midpoint(F.col("lower_middle"), F.col("upper_middle"))
-    statistics = order_statistics(rows, keys, value, middle_places())
+    statistics = order_statistics(rows, keys, value, middle_places(), coarse)
     return statistics.select(*keys, "size", "lowest", "highest", median.alias("median"))
 
 

@@ -13,7 +13,7 @@ from dockscore.operators.quantiles import medians
 
 def item_standards(pairs: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per item, the statistics of its suppliers' values and ``standard_sum``, exactly three times the standard."""
-    statistics = medians(pairs, [*by, "item_id"], value)
+    statistics = medians(pairs, [*by, "item_id"], value, coarse=True)
     return statistics.withColumn("standard_sum", F.col("lowest") + F.col("highest") + F.col("median"))
 
 

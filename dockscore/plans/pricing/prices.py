@@ -47,5 +47,5 @@ def supplier_price_index(spark: SparkSession, source: Source, settings: Settings
 
 
 def approx_price_standards(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """A long-run standard price per item from all its purchases, with an approximate median."""
+    """A long-run standard price per item from all its purchases; its median is one of its prices."""
     return price_history.long_run_standards(load_purchases(spark, source, settings))
