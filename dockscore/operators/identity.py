@@ -7,8 +7,8 @@ A name alone proves nothing, since unrelated firms share names. Ids are taken fo
 - differ by such a suffix, one has no name, and they deliver mostly the same items (``id_suffix_and_items``), or
 - go by the same name and deliver mostly the same items (``name_and_items``).
 
-Each id is compared with one anchor per block instead of with every member, and the links are then closed
-transitively, so the work stays linear however many ids share a name or an item.
+The links are closed transitively, so ids that are already connected need not be compared with each other. That keeps
+the work near linear however many ids share a name or an item, and the firms do not depend on the order of the ids.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from dockscore.functions.text import id_key, id_stem, name_key
 from dockscore.operators.graph import star_links, with_component
-from dockscore.operators.joins import attach, matching, stack
-from dockscore.operators.ordering import greatest_by
+from dockscore.operators.joins import attach, matching, stack, without
+from dockscore.operators.ordering import greatest_by, running_sum, with_preceding
 from dockscore.operators.selection import REVISION, is_receipt
 from dockscore.settings import Settings
 from dockscore.sources.scratch import materialize
@@ -77,16 +77,47 @@ def _links(profiles: DataFrame, ranges: DataFrame) -> DataFrame:
     named, key = profiles.where(F.col("name").isNotNull()), F.col("key")
     nameless_variants = profiles.where(F.col("name").isNull() & (F.col("stem") != key))
     also_from_stem = matching(attach(ranges, nameless_variants, ["key"]), ranges.toDF("stem", "item"))
-    also_from_namesake = star_links(attach(ranges, named, ["key"]), ["name_key", "item"], "key")
     found = {
         "retyped_id": profiles.where("is_retyped").select(key.alias("node"), key.alias("other")),
         "id_suffix_and_name": star_links(named, ["stem", "name_key"], "key").where(_is_proper()),
         "id_suffix_and_items": _overlapping(also_from_stem.select("key", "stem").toDF("node", "other"), profiles, 1),
-        "name_and_items": _overlapping(also_from_namesake, profiles, MIN_SHARED_ITEMS),
+        "name_and_items": _namesake_links(named, ranges),
     }
     return stack(*[links.withColumn("evidence", F.lit(evidence)) for evidence, links in found.items()])
 
 
+def _namesake_links(named: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Enough links to connect every two ids of one name that share enough items.
+
+    The ids with one name and one item form a block, and each is first compared with the block's widest range. Only
+    those that do not match it meet the block's other ids, and only where the item is ``telling`` for one of the two.
+    """
+    block = ["name_key", "item"]
+    eligible = named.where(F.col("items") >= MIN_SHARED_ITEMS).select("key", "name_key", "items")
+    shared_names = eligible.groupBy("name_key").count().where(F.col("count") > 1).select("name_key")
+    holdings = materialize(attach(ranges, matching(eligible, shared_names), ["key"]))
+    blocks = holdings.groupBy(*block).agg(F.count("*").alias("ids"), F.max(F.struct("items", "key")).alias("widest"))
+    members = materialize(attach(holdings, blocks, block).withColumnRenamed("key", "node"))
+
+    def confirmed(candidates: DataFrame) -> DataFrame:
+        pairs, held = candidates.select("node", "other").where(_is_proper()).distinct(), holdings.select("key", "item")
+        common = matching(attach(pairs, held.toDF("node", "item"), ["node"]), held.toDF("other", "item"))
+        return _overlapping(common, eligible, MIN_SHARED_ITEMS)
+
+    # A match shares at least half of the smaller range, and so at least one item of that range's rarer half.
+    by_rarity = with_preceding(members, ["node"], ["ids", "item"], rarer=running_sum(F.lit(1)))
+    telling = F.col("rarer") * 2 <= F.col("items")
+    members = materialize(by_rarity.withColumns({"telling": telling, "other": F.col("widest.key")}))
+    with_widest = materialize(confirmed(members))
+    unmatched = without(members, with_widest)
+
+    def meetings(narrower: DataFrame, wider: DataFrame) -> DataFrame:
+        others = wider.select(*block, F.col("node").alias("other"), F.col("items").alias("other_items"))
+        return attach(narrower.where("telling").drop("other"), others, block).where("items <= other_items")
+
+    return stack(with_widest, confirmed(stack(meetings(unmatched, members), meetings(members, unmatched))))
+
+
 def _is_proper() -> Column:
     return F.col("node") != F.col("other")
 

@@ -1,5 +1,9 @@
 """Matching supplier ids to firms. The firms are made up."""
 
+from itertools import combinations
+from random import Random
+from string import ascii_lowercase
+
 from dockscore import ErpTables, Scoring
 from dockscore.plans.sourcing.suppliers import supplier_identity_matching
 from tests.builders import header, line, receipt, write_tables
@@ -40,6 +44,27 @@ def test_ids_are_merged_only_on_good_evidence(spark, tmp_path):
     assert {row.firm_name for row in matches if row.firm_id == "AA1"} == {"Möller Optics, Inc."}
 
 
+def test_namesakes_are_joined_as_if_all_pairs_were_compared(spark, tmp_path):
+    random = Random(16)
+    ranges = {"AA1": ("Acme", set("abwxyz")), "BB1": ("Acme", set("abcd")), "CC1": ("Acme", set("abcd"))}
+    for number in range(100, 250):
+        items = random.sample(ascii_lowercase, random.choice([2, 3, 4, 5, 6, 7, 9]))
+        ranges[f"ZZ{number}"] = (f"Firm {'ABCDEFGHIJKL'[number % 12] * 3}", set(items))
+    firms = {supplier: {supplier} for supplier in ranges}
+    for (first, (name, ours)), (second, (other_name, theirs)) in combinations(ranges.items(), 2):
+        if name == other_name and len(ours & theirs) >= max(3, min(len(ours), len(theirs)) / 2):
+            joined = firms[first] | firms[second]
+            firms |= dict.fromkeys(joined, joined)
+    source = write_tables(
+        tmp_path,
+        po_headers=[header(f"PMS{who}", who, "20240101", supl_name=name) for who, (name, _) in ranges.items()],
+        po_lines=[line(f"PMS{who}", it, pod_id=ord(it)) for who, (_, items) in ranges.items() for it in items],
+    )
+    found = {row.supl_id: row.firm_id for row in supplier_identity_matching(spark, source).collect()}
+    assert found == {supplier: min(firm) for supplier, firm in firms.items()}
+    assert (found["AA1"], found["CC1"]) == ("AA1", "BB1") and 40 < len(set(found.values())) < 130
+
+
 def test_sample_firms_are_found_without_merging_namesakes(results, sample):
     results.compute([("supplier_identity_matching", sample), ("scorecard_by_firm", sample)])
     matches = records(results("supplier_identity_matching", sample))
