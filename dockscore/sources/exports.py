@@ -27,8 +27,14 @@ _REQUIRED_FIELDS = ("entry_id", "posted_at")
 
 
 def write_export_files(lines: DataFrame, folder: str, line_end: str = "\n") -> None:
-    """Lay a table of export lines out as text files, in one subfolder per export."""
-    named = lines.select(F.url_encode("file_name").alias("export"), "raw_line")
+    """Lay a table of export lines out as text files, in one subfolder per export.
+
+    The folder has a legible part of the export's name and a hash of all of it. An empty line goes before each line,
+    since a reader would drop a byte-order mark from whichever came first in a file.
+    """
+    legible = F.substring(F.regexp_replace("file_name", "[^A-Za-z0-9.]+", "_"), 1, 60)
+    export = F.concat_ws("-", legible, F.md5("file_name"))
+    named = lines.select(export.alias("export"), F.concat(F.lit(line_end), "raw_line"))
     named.write.partitionBy("export").text(folder, lineSep=line_end)
 
 

@@ -73,6 +73,15 @@ def test_a_line_break_inside_a_shipped_line_does_not_split_it(spark, tmp_path):
     assert [row.lot_comment for row in loaded.collect()] == ["two\nlines"]
 
 
+def test_neither_a_files_name_nor_a_lines_place_matters(spark, tmp_path):
+    texts = ["\ufeff" + export_line(entry_id="1"), "\ufeff" + export_line(entry_id="2"), export_line(entry_id="3")]
+    lines = [{"line_id": n, "file_name": "库存" * 100 + "/..", "raw_line": text} for n, text in enumerate(texts)]
+    loaded = log_export_load(spark, write_tables(tmp_path, log_export_lines=lines), str(tmp_path / "output"))
+    assert [row.entry_id for row in loaded.collect()] == [3]
+    rejected = StoredTable(spark, f"{tmp_path}/output/rejected_lines").read()
+    assert sorted(row.raw_line for row in rejected.collect()) == texts[:2]
+
+
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, hostile, tmp_path):
     source_validation(spark, hostile, output=str(tmp_path))
     source, clean = ErpTables.from_folder(spark, hostile), read_clean_tables(spark, str(tmp_path))
