@@ -6,11 +6,14 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from dockscore.functions.dates import month_start
-from dockscore.operators.joins import attach
-from dockscore.operators.ordering import running_sum, with_preceding
+from dockscore.functions.numbers import or_zero
+from dockscore.operators.joins import attach, stack
+from dockscore.operators.ordering import Running, running_sum, with_preceding
 from dockscore.operators.selection import PAIR, with_family
+from dockscore.operators.skew import salted_lookup
 from dockscore.sources.scratch import materialize
 
 # An item gets the first class whose percentage of all spend the items before it have not yet reached.
@@ -19,21 +22,30 @@ _SPEND_DECIMALS = 11
 
 
 def rollup(purchases: DataFrame, items: DataFrame) -> DataFrame:
-    """Spend and exact counts by family, supplier and month; ``depth`` is the number of levels grouped by."""
+    """Spend and exact counts by family, supplier and month; ``depth`` is the number of levels grouped by.
+
+    Lines are first added up per item, and orders counted per family, so only those totals are repeated for each
+    depth. An order has one supplier and one month, which makes its counts add up within a family.
+    """
     levels = ["family", "supl_id", "order_month"]
-    totals = (
-        with_family(purchases, items)
-        .withColumn("order_month", month_start("ord_date"))
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("spend").cast("double").alias("spend"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("poh_id").alias("order_count"),
-            F.count_distinct("item_id").alias("item_count"),
-        )
+    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    lines = materialize(purchases.select("poh_id", *PAIR, month_start("ord_date").alias("order_month"), "spend"))
+    families = materialize(with_family(lines.groupBy("item_id").count(), items))
+
+    def by_family(rows: DataFrame, spread_by: str) -> DataFrame:
+        return salted_lookup(rows, families, ["item_id"], "count", F.col(spread_by))
+
+    monthly = lines.groupBy(*PAIR, "order_month").agg(F.sum("spend").alias("spend"), F.count("*").alias("lines"))
+    sums = F.sum("spend").cast("double"), F.sum("lines"), F.count_distinct("item_id")
+    spent = by_family(monthly, "supl_id").rollup(*levels).agg(depth, *sums)
+    orders = by_family(lines, "poh_id").select(*levels, "poh_id").distinct().groupBy(*levels).count()
+    parts = stack(
+        spent.toDF(*levels, "depth", "spend", "line_count", "item_count"),
+        orders.rollup(*levels).agg(depth, F.sum("count").alias("order_count")).where(F.col("depth") > 0),
+        lines.groupBy(F.lit(0).alias("depth")).agg(F.count_distinct("poh_id").alias("order_count")),
     )
-    return totals.select("depth", *levels, "spend", "line_count", "order_count", "item_count")
+    figures = ["spend", "line_count", "order_count", "item_count"]
+    return parts.groupBy("depth", *levels).agg(*[F.max(name).alias(name) for name in figures])
 
 
 def spend_classes(purchases: DataFrame) -> DataFrame:
@@ -41,19 +53,26 @@ def spend_classes(purchases: DataFrame) -> DataFrame:
     items = materialize(purchases.groupBy("item_id").agg(F.sum("spend").alias("spend")))
     total = items.agg(F.sum("spend")).first()[0] or Decimal(0)
     spend, before = F.col("spend"), F.col("spend_before")
+    so_far = Running(spend, F.sum, lambda earlier, later: _add_spend(or_zero(earlier), or_zero(later)))
     ranked = with_preceding(
-        items, [], [spend.desc(), "item_id"], items_before=running_sum(F.lit(1)), spend_before=running_sum(spend)
+        items, [], [spend.desc(), "item_id"], items_before=running_sum(F.lit(1)), spend_before=so_far
     )
     classes = [F.when(before < _share_of(total, percent), name) for name, percent in SPEND_CLASSES.items()]
     return ranked.select(
         "item_id",
         spend.cast("double"),
         (F.col("items_before") + 1).alias("spend_rank"),
-        F.try_divide((before + spend).cast("double"), F.lit(total).cast("double")).alias("cumulative_share"),
+        F.try_divide(_add_spend(before, spend).cast("double"), F.lit(total).cast("double")).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("spend_class"),
     )
 
 
+def _add_spend(first: Column, second: Column) -> Column:
+    """Spark gives up a decimal to add two numbers of 38 digits, so they are narrowed unless they need them all."""
+    narrow, wide = DecimalType(37, _SPEND_DECIMALS), DecimalType(38, _SPEND_DECIMALS)
+    return F.coalesce(first.try_cast(narrow) + second.try_cast(narrow), (first + second).cast(wide))
+
+
 def _share_of(total: Decimal, percent: int) -> Decimal:
     """The least possible spend that is at least ``percent`` of ``total``; Spark would round such a product."""
     numerator, denominator = total.as_integer_ratio()
