@@ -13,6 +13,7 @@ from dockscore.functions.numbers import line_value
 from dockscore.functions.text import lot_label, product_family
 from dockscore.operators.joins import attach, matching
 from dockscore.operators.ordering import greatest_by
+from dockscore.operators.ranges import near_keys
 from dockscore.settings import Settings
 
 PAIR = ["item_id", "supl_id"]
@@ -155,6 +156,5 @@ def each_entry_once(log: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def entry_ids_near(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The stored entry ids within the range of the arriving ones; the range lets the scan skip older files."""
-    lowest, highest = arriving.agg(F.min("entry_id"), F.max("entry_id")).first()
-    return stored.where(F.col("entry_id").between(lowest, highest)).select("entry_id")
+    """The stored entry ids within the ranges of the arriving ones; the ranges let the scan skip other files."""
+    return stored.where(near_keys(arriving, "entry_id")).select("entry_id")

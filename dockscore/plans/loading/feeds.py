@@ -63,10 +63,10 @@ def scorecard_from_feeds(
 
 def _merge_changes(spark: SparkSession, tables: ErpTables, folder: str) -> DataFrame:
     changes = tables["po_line_changes"]
-    lines = StoredTable(spark, f"{folder}/po_lines")
+    lines = StoredTable(spark, f"{folder}/po_lines", order_by="poh_id")
     if not lines.exists:
         lines.replace(versioned(tables.lines))
-    versions = materialize(newer_versions(changes, lines.read()))
+    versions = materialize(newer_versions(changes, lines.look_up(changes.select(*LINE))))
     if not versions.isEmpty():
         lines.upsert(versions, versions.select(*LINE))
     return live_lines(lines.read())
@@ -84,7 +84,7 @@ def _load_exports(
     rejected = exports.rejected_lines(parsed)
     quarantine.append(rejected.join(quarantine.read(), "raw_line", "left_anti") if quarantine.exists else rejected)
     records = materialize(exports.accepted_records(parsed))
-    log.append(without(records, entry_ids_near(log.read(), records).distinct()))
+    log.append(without(records, entry_ids_near(log.read(), records).distinct()).sortWithinPartitions("entry_id"))
     return records, log.read()
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,11 +19,20 @@ class Folder:
         self._path = hadoop_path(spark, path)
         self._files = file_system(spark, path)
 
-    def record_names(self) -> list[str]:
+    def names(self) -> list[str]:
         if not self._files.exists(self._path):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if name.endswith(".json"))
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path.suffix(f"/{name}"))
+
+    def last_number(self, name_of: Callable[[int], str]) -> int:
+        """The last of the records that are numbered from 1 without gaps, or 0; found by bisection, not by listing."""
+        beyond = 1
+        while self.has(name_of(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self.has(name_of(number)))
 
     def read(self, name: str) -> dict:
         stream = self._files.open(self._path.suffix(f"/{name}"))

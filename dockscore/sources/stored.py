@@ -3,32 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockscore.operators.joins import matching, without
+from dockscore.operators.joins import attach, matching
+from dockscore.operators.ranges import near_keys
 from dockscore.sources.files import Folder
 
+_WRITES_PER_MERGE = 8
+
 
 class StoredTable:
-    """A Parquet table whose every change becomes visible at once or not at all.
+    """A Parquet table whose every change becomes visible at once or not at all, and costs what it holds.
+
+    A change writes its rows to a new folder under ``data``, and the keys that it takes back to one under ``stale``.
+    A numbered record under ``commits`` then lists the writes that make up the table, with the writer's ``note``.
+    Eight writes of like age are merged into one, through ``fold`` if their rows can be added up, so the list grows
+    only with the logarithm of the changes. Files are sorted by ``order_by``, which lets :meth:`look_up` skip most.
 
-    Spark writes each change to a new folder under ``data``. A numbered record under ``commits`` then lists the
-    paths that make up the table, with the writer's ``note``. Nothing is overwritten or removed, so a stopped job
-    leaves the earlier state readable, and a DataFrame keeps showing the state at which it was opened.
-    A table has one writer at a time.
+    Nothing is overwritten or removed, so a stopped job leaves the earlier state readable, and a DataFrame keeps
+    showing the state at which it was opened. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None):
-        self._spark = spark
-        self._data = f"{folder}/data"
-        self._partition_by = partition_by
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: str | None = None,
+        order_by: str | None = None,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._spark, self._folder = spark, folder
+        self._partition_by, self.order_by, self._fold = partition_by, order_by, fold
         self._commits = Folder(spark, f"{folder}/commits")
-        names = self._commits.record_names()
-        self._state = self._commits.read(names[-1]) if names else {"version": 0, "paths": [], "note": {}}
+        version = self._commits.last_number(_record_name)
+        self._state = self._commits.read(_record_name(version)) if version else {"version": 0, "writes": [], "note": {}}
 
     @property
     def version(self) -> int:
@@ -44,16 +56,17 @@ class StoredTable:
         """What the writer recorded with the latest change, such as its settings or its batch number."""
         return self._state["note"]
 
-    def read(self) -> DataFrame:
-        if not self.exists:
-            raise FileNotFoundError(f"no finished table in {self._data}")
-        schema = StructType.fromJson(self._state["schema"])
-        paths = [f"{self._data}/{path}" for path in self._state["paths"]]
-        return self._spark.read.schema(schema).option("basePath", self._data).parquet(*paths).select(*schema.names)
+    def read(self, in_range: Column | str = "true") -> DataFrame:
+        """The rows, or those that meet a condition on the columns by which rows are taken back."""
+        return self._live_rows(self._state["writes"], in_range)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``keys`` in all of its columns, which include ``order_by``."""
+        return matching(self.read(near_keys(keys, self.order_by)), keys.distinct())
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Publish ``rows`` as the whole table, and return them as read back."""
-        self._publish(rows, [], note)
+        self._commit([self._write(rows, None, level=None)], note)
         return self.read()
 
     def ensure(self, build: Callable[[], DataFrame], note: dict) -> DataFrame:
@@ -61,36 +74,65 @@ class StoredTable:
         return self.read() if self.exists and self.note == note else self.replace(build(), note)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
-        self._publish(rows, self._state["paths"], note)
-
-    def upsert(self, rows: DataFrame, stale: DataFrame, note: dict | None = None) -> None:
-        """Remove the rows whose key is in ``stale`` and add ``rows``. Files without such a key stay as they are."""
-        if not self.exists:
-            self._publish(rows, [], note)
-            return
-        current = self.read()
-        hits = matching(current.select(*stale.columns, "_metadata.file_path"), stale).select("file_path").distinct()
-        touched = {_relative(hit.file_path) for hit in hits.collect()}
-        if not touched:
-            self.append(rows.select(*current.columns), note)
-            return
-        reader = self._spark.read.schema(current.schema).option("basePath", self._data)
-        rewritten = reader.parquet(*[f"{self._data}/{path}" for path in sorted(touched)]).select(*current.columns)
-        untouched = sorted(set(map(_relative, current.inputFiles())) - touched)
-        self._publish(without(rewritten, stale).unionByName(rows), untouched, note)
-
-    def _publish(self, rows: DataFrame, kept_paths: list[str], note: dict | None) -> None:
-        path = f"write=w{uuid4().hex}"
-        rows.write.parquet(f"{self._data}/{path}", partitionBy=self._partition_by)
-        state = {
-            "version": self.version + 1,
-            "note": note or {},
-            "paths": [*kept_paths, path],
-            "schema": rows.schema.jsonValue(),
-        }
-        self._commits.create(f"{state['version']:012d}.json", state)
+        self.upsert(rows, None, note)
+
+    def upsert(self, rows: DataFrame, stale: DataFrame | None, note: dict | None = None) -> None:
+        """Take back the rows whose key is in ``stale``, which always has the same columns, and add ``rows``."""
+        writes = [*self._state["writes"], self._write(rows, stale if self.exists else None, level=0)]
+        while [it["level"] for it in writes[-_WRITES_PER_MERGE:]] == [writes[-1]["level"]] * _WRITES_PER_MERGE:
+            writes, merged = writes[:-_WRITES_PER_MERGE], writes[-_WRITES_PER_MERGE:]
+            taken_back = self._scan("stale", merged) if writes else None
+            keys = None if taken_back is None else taken_back.drop("write").distinct()
+            writes.append(self._write(self._fold(self._live_rows(merged)), keys, merged[0]["level"] + 1))
+        self._commit(writes, note)
+
+    def compact(self) -> list[str]:
+        """Rewrite the table as one write, which is read without a join, and list the folders it no longer needs.
+
+        They are the caller's to expire once no reader has an older state open.
+        """
+        self.replace(self._fold(self.read()), self.note)
+        folders = [Folder(self._spark, f"{self._folder}/{kind}") for kind in ("data", "stale")]
+        current = self._state["writes"][0]["path"]
+        return [f"{folder.path}/{name}" for folder in folders for name in folder.names() if name != current]
+
+    def _live_rows(self, writes: list[dict], in_range: Column | str = "true") -> DataFrame:
+        if not writes:
+            raise FileNotFoundError(f"no finished table in {self._folder}")
+        rows, stale = self._scan("data", writes).where(in_range), self._scan("stale", writes[1:])
+        if stale is None:
+            return rows.drop("write")
+        keys = stale.drop("write").columns
+        latest = stale.where(in_range).groupBy(*keys).agg(F.max("write").alias("_taken_back"))
+        marked = attach(rows, latest, keys, "left")
+        return marked.where(F.col("write") >= F.coalesce("_taken_back", "write")).drop("write", "_taken_back")
+
+    def _scan(self, kind: str, writes: list[dict]) -> DataFrame | None:
+        """The ``data`` or the ``stale`` keys of some writes, with the ``write``; its name sorts by age."""
+        root, present = f"{self._folder}/{kind}", [write for write in writes if kind in write]
+        if not present:
+            return None
+        schema = StructType.fromJson(present[-1][kind]).add("write", "string")
+        reader = self._spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*[f"{root}/{write['path']}" for write in present]).select(*schema.names)
+
+    def _write(self, rows: DataFrame, stale: DataFrame | None, level: int | None) -> dict:
+        """``level`` counts the merges behind a write; a whole table has none, and only ``compact`` rewrites it."""
+        write = {"path": f"write=v{self.version + 1:012d}-{uuid4().hex}", "level": level}
+        if self.order_by:
+            ranged = rows if level == 0 else rows.repartitionByRange(self.order_by, F.xxhash64(*rows.columns))
+            rows = ranged.sortWithinPartitions(*filter(None, [self._partition_by, self.order_by]))
+        for kind, content, partition_by in (("data", rows, self._partition_by), ("stale", stale, None)):
+            if content is not None:
+                content.write.parquet(f"{self._folder}/{kind}/{write['path']}", partitionBy=partition_by)
+                write[kind] = content.schema.jsonValue()
+        return write
+
+    def _commit(self, writes: list[dict], note: dict | None) -> None:
+        state = {"version": self.version + 1, "note": note or {}, "writes": writes}
+        self._commits.create(_record_name(state["version"]), state)
         self._state = state
 
 
-def _relative(file_url: str) -> str:
-    return unquote(file_url[file_url.rindex("/write=") + 1 :])
+def _record_name(version: int) -> str:
+    return f"{version:012d}.json"

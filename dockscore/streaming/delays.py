@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dockscore.functions.dates import MICROS_PER_HOUR, time_slot
 from dockscore.operators.joins import attach, stack
+from dockscore.operators.ranges import near_keys
 from dockscore.operators.selection import LOT, cut_label, is_dock_receipt, is_inspection_move, names_a_lot
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.streaming.runner import REPLAY, Batch, Feed, StreamJob
@@ -33,22 +34,24 @@ def stream_inspection_delays(
     log has passed its deadline.
     """
     job = StreamJob(spark, "stream_inspection_delays", settings, output, feed, deadline_hours=deadline_hours)
-    moves, alerts = job.table("move_slots"), job.table("alerts")
+    moves, alerts = job.table("move_slots", order_by="slot", fold=_per_slot), job.table("alerts", order_by="slot")
     deadline, micros, slot = deadline_hours * MICROS_PER_HOUR, F.unix_micros("posted_at"), F.col("slot")
 
     def apply(batch: Batch) -> None:
-        batch.append(moves, _move_slots(batch.rows.where("is_move")))
+        moved = _move_slots(batch.rows.where("is_move"))
+        batch.append(moves, moved)
         before = F.lit(alerts.note.get("clock")).cast("long")
-        # Only receipts from the slot before the batch, or before the old clock, can be served or fall due.
-        earliest_slot, clock = batch.rows.agg(
-            F.least(F.min(slot), time_slot(before, deadline)) - 1, F.greatest(F.max(micros), before)
-        ).first()
-        in_reach = slot >= earliest_slot
-        receipts = batch.rows.where("is_receipt").select(*ALERT_COLUMNS, slot)
-        reopened = alerts.read().where(in_reach).drop("is_raised") if alerts.exists else receipts.where(F.lit(False))
-        unserved = _unserved(stack(receipts, reopened).distinct(), moves.read().where(in_reach), deadline)
-        judged = unserved.withColumn("is_raised", micros + deadline < clock)
-        batch.upsert(alerts, judged, reopened.select("entry_id"), clock=clock)
+        clock = batch.rows.agg(F.greatest(F.max(micros), before)).first()[0]
+        is_due = micros + deadline < clock
+        waiting, stale = batch.rows.where("is_receipt").select(*ALERT_COLUMNS, slot), None
+        if alerts.exists:
+            # An alert changes only if a move of its lot came within reach, or if the clock has just passed it.
+            falling_due = alerts.read(slot >= time_slot(before, deadline) - 1).where(~F.col("is_raised") & is_due)
+            reopened = batch.keep(stack(alerts.look_up(moved.select(*LOT, slot)), falling_due).drop("is_raised"))
+            waiting = stack(waiting, reopened)
+            stale = waiting.select("entry_id", slot).distinct()
+        unserved = _unserved(waiting.distinct(), moves.read(near_keys(waiting, "slot")), deadline)
+        batch.upsert(alerts, unserved.withColumn("is_raised", is_due), stale, clock=clock)
 
     job.run(_dock_events(job.follow(source, "inventory_log"), settings, deadline), apply)
     return alerts.read().where("is_raised").select(*ALERT_COLUMNS)

@@ -20,7 +20,8 @@ def stream_log_landing(
     Returns control totals per month and transaction type; the quarantine has a null month.
     """
     job = StreamJob(spark, "stream_log_landing", settings, output, feed)
-    landed, quarantine = job.table("landed", partition_by="tran_month"), job.table("quarantine")
+    landed = job.table("landed", partition_by="tran_month", order_by="entry_id")
+    quarantine = job.table("quarantine", order_by="entry_id")
     day = business_date("tran_date")
 
     def apply(batch: Batch) -> None:

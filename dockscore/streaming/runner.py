@@ -13,7 +13,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockscore.operators.selection import entry_ids_near
 from dockscore.settings import Settings
 from dockscore.sources.files import Folder
 from dockscore.sources.schemas import SCHEMAS, conform
@@ -41,13 +40,20 @@ REPLAY = Feed()
 
 
 class Batch:
-    """One micro-batch. A table notes the last batch applied to it, so a batch that is run again skips it."""
+    """One micro-batch. A table notes the last batch applied to it, so a batch that is run again skips it.
+
+    A table must therefore be written only after all tables whose change is computed from its earlier state.
+    """
 
     def __init__(self, scratch: Scratch, rows: DataFrame, number: int):
         self.keep = scratch.keep
         self.rows = scratch.keep(rows)
         self.number = number
 
+    def stored(self, table: StoredTable, keys: DataFrame) -> list[DataFrame]:
+        """What the table holds under these keys, as parts to stack; it has none before its first batch."""
+        return [self.keep(table.look_up(keys))] if table.exists else []
+
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         if self._is_due(table):
             table.append(rows, {"batch": self.number})
@@ -56,7 +62,8 @@ class Batch:
         """Append each log entry once. The table itself remembers which it has, however long ago they came."""
         entries = rows.dropDuplicates(["entry_id"])
         if table.exists:
-            entries = entries.join(entry_ids_near(table.read(), rows), "entry_id", "left_anti")
+            known = table.look_up(rows.select(*dict.fromkeys(["entry_id", table.order_by])))
+            entries = entries.join(known, "entry_id", "left_anti")
         self.append(table, entries.select(*rows.columns))
 
     def upsert(self, table: StoredTable, rows: DataFrame, stale: DataFrame, **note: object) -> None:
@@ -79,8 +86,8 @@ class StreamJob:
         if started_under != settings.describe() | options:
             raise ValueError(f"{self._folder} holds a stream with other settings; name another output folder")
 
-    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        self._tables.append(StoredTable(self._spark, f"{self._folder}/{name}", partition_by))
+    def table(self, name: str, **layout) -> StoredTable:
+        self._tables.append(StoredTable(self._spark, f"{self._folder}/{name}", **layout))
         return self._tables[-1]
 
     def follow(self, source: str, name: str) -> DataFrame:
@@ -117,7 +124,7 @@ class StreamJob:
             handle(self._spark.createDataFrame([], stream.schema), -1)
 
     def _once(self, name: str, make: Callable[[], dict]) -> dict:
-        if name not in self._records.record_names():
+        if not self._records.has(name):
             self._records.create(name, make())
         return self._records.read(name)
 

@@ -1,18 +1,23 @@
 """The three reports, kept current batch by batch.
 
 They use the operators of the batch reports, and after each batch their ``scores`` table equals the report on
-the rows seen so far. A batch scores again only the pairs or items that it touches. The window stays that of
-the settings, and the tables that are not streamed are read once, at the first start.
+the rows seen so far. A batch looks up only the orders, lots or lines that it names, and scores again only the pairs
+or items that those belong to. The window stays that of the settings, and the tables that are not streamed are read
+once, at the first start.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from dockscore.operators import lead_time, price, quality
 from dockscore.operators.joins import matching, stack, without
 from dockscore.operators.line_changes import live_lines, newer_versions, versioned
+from dockscore.operators.ranges import near_keys
 from dockscore.operators.selection import (
     LINE,
     LOT,
@@ -28,6 +33,11 @@ from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.streaming.runner import REPLAY, Batch, Feed, StreamJob
 
+# Order scores are kept as decimals, so that taking one back from its pair's sum leaves no trace.
+_EXACT_SCORE = DecimalType(38, 18)
+_PAIR_SUMS = ["score_sum", "known_scores", "scored_orders"]
+_LOT_AMOUNTS = ["receipt_rows", *quality.MOVE_COUNTS, *quality.MOVE_SUMS]
+
 
 def stream_lead_time_report(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None, feed: Feed = REPLAY
@@ -35,21 +45,36 @@ def stream_lead_time_report(
     """Keep lead-time scores current as receipts arrive, withdrawing an order's score when a return comes."""
     scoring = Scoring.open(spark, source, settings)
     job = StreamJob(spark, "stream_lead_time_report", settings, output, feed)
-    totals = job.table("order_totals").ensure(lambda: of_items(scoring.order_totals, scoring.items), {})
-    tallies, scores = job.table("order_tallies"), job.table("scores")
+    stored_totals = job.table("order_totals", order_by="poh_id")
+    totals = stored_totals.ensure(lambda: of_items(scoring.order_totals, scoring.items), {})
     amounts = ["order_score", "return_rows"]
+    by_order = partial(_added_up, keys=lead_time.SCORED_ORDER, amounts=amounts)
+    tallies = job.table("order_tallies", order_by="poh_id", fold=by_order)
+    scores = job.table("scores", order_by="item_id")
 
     def apply(batch: Batch) -> None:
-        arrived = lead_time.order_tallies(lead_time.daily_deliveries(totals, batch.rows), settings.lead_standard_days)
-        arrived = batch.keep(arrived.select(*lead_time.SCORED_ORDER, *amounts))
-        batch.append(tallies, arrived)
+        deliveries = lead_time.daily_deliveries(totals.where(near_keys(batch.rows, "poh_id")), batch.rows)
+        arrived = lead_time.order_tallies(deliveries, settings.lead_standard_days)
+        arrived = batch.keep(by_order(arrived.withColumn("order_score", F.col("order_score").cast(_EXACT_SCORE))))
+        earlier = batch.stored(tallies, arrived.select(*lead_time.SCORED_ORDER))
+        corrections = [_pair_shares(by_order(stack(arrived, *earlier)), 1)]
+        corrections += [_pair_shares(by_order(part), -1) for part in earlier]
         touched = arrived.select(*PAIR).distinct()
-        orders = _added_up(matching(tallies.read(), touched), lead_time.SCORED_ORDER, amounts)
-        batch.upsert(scores, lead_time.lead_scores(lead_time.exclude_returned(orders)), touched)
+        sums = _added_up(stack(*corrections, *batch.stored(scores, touched)), ["supl_id", "item_id"], _PAIR_SUMS)
+        mean = F.try_divide(F.col("score_sum").cast("double"), "known_scores")
+        batch.upsert(scores, sums.where(F.col("scored_orders") > 0).withColumn("lead_time_score", mean), touched)
+        batch.append(tallies, arrived)
 
     log = job.follow(source, "inventory_log").where(ScoreWindow.recent(settings).holds_entry())
     job.run(lead_time.whole_unit_receipts(log, settings), apply)
-    return scores.read()
+    return scores.read().select("supl_id", "item_id", "lead_time_score", "scored_orders")
+
+
+def _pair_shares(orders: DataFrame, sign: int) -> DataFrame:
+    """What each order without a return adds to the sums of its pair, or with ``sign`` -1, takes from them."""
+    score = F.col("order_score")
+    shares = (score if sign > 0 else -score), score.isNotNull().cast("long") * sign, F.lit(sign).cast("long")
+    return lead_time.exclude_returned(orders).select(*PAIR, *shares).toDF(*PAIR, *_PAIR_SUMS)
 
 
 def stream_quality_report(
@@ -58,32 +83,35 @@ def stream_quality_report(
     """Keep pass rates and quality scores current as receipts and moves arrive in any order."""
     job = StreamJob(spark, "stream_quality_report", settings, output, feed)
     items = job.table("items").ensure(lambda: Scoring.open(spark, source, settings).items.select("item_id"), {})
-    tallies, scores = job.table("lot_tallies"), job.table("scores")
+    by_lot = partial(_added_up, keys=[*LOT, "supl_id", "is_receipt"], amounts=_LOT_AMOUNTS)
+    tallies = job.table("lot_tallies", order_by="lot_label", fold=by_lot)
+    scores = job.table("scores", order_by="item_id")
     kept = [*PAIR, *quality.MOVE_SUMS, "pass_rate", "pass_rate_score"]
 
     def apply(batch: Batch) -> None:
         arrived = stack(quality.lot_receipts(batch.rows, settings), quality.lot_moves(batch.rows, settings))
-        batch.append(tallies, of_items(arrived, items).withColumn("batch", F.lit(batch.number).cast("long")))
-        corrections = batch.keep(quality.pass_rates(_lot_corrections(tallies.read(), batch.number)))
+        arrived = batch.keep(by_lot(of_items(arrived, items).withColumn("is_receipt", F.isnotnull("receipt_rows"))))
+        lots = _lot_corrections(arrived, batch.stored(tallies, arrived.select(*LOT)))
+        corrections = batch.keep(quality.pass_rates(lots))
         touched = corrections.select("item_id").distinct()
-        totals = stack(corrections, matching(scores.read(), touched)) if scores.exists else corrections
+        totals = stack(corrections, *batch.stored(scores, touched))
         rates = quality.pass_rates(totals.withColumn("receipt_rows", F.lit(1)))
         batch.upsert(scores, quality.quality_scores(rates).select(*kept), touched)
+        batch.append(tallies, arrived)
 
     log = job.follow(source, "inventory_log").where(ScoreWindow.recent(settings).holds_entry() & names_a_lot(settings))
     job.run(log.select(*quality.LOG_COLUMNS), apply)
     return scores.read().select(*PAIR, "pass_rate", "pass_rate_score")
 
 
-def _lot_corrections(tallies: DataFrame, batch_number: int) -> DataFrame:
+def _lot_corrections(arrived: DataFrame, earlier: list[DataFrame]) -> DataFrame:
     """The lots that a batch touches: as they count now, and with negative weight as they counted before it.
 
     Quantities are exact decimals, so adding these to a pair's totals equals counting all its lots again.
     """
-    is_new, by = F.col("batch") == batch_number, ["sign"]
-    touched = matching(tallies, tallies.where(is_new).select(*LOT).distinct())
-    signed = touched.withColumn("sign", F.explode(F.when(is_new, F.lit([1])).otherwise(F.lit([1, -1]))))
-    is_receipt = F.col("receipt_rows").isNotNull()
+    by, is_receipt = ["sign"], F.col("is_receipt")
+    twice = [part.withColumn("sign", F.explode(F.lit([1, -1]))) for part in earlier]
+    signed = stack(arrived.withColumn("sign", F.lit(1)), *twice)
     receipts = _added_up(signed.where(is_receipt), [*by, *LOT, "supl_id"], ["receipt_rows"])
     moves = _added_up(signed.where(~is_receipt), [*by, *LOT], quality.MOVE_COUNTS + quality.MOVE_SUMS)
     return quality.inspected_lots(receipts, moves, by).withColumn("receipt_rows", F.col("receipt_rows") * F.col("sign"))
@@ -96,25 +124,32 @@ def stream_price_report(
     scoring = Scoring.open(spark, source, settings)
     job = StreamJob(spark, "stream_price_report", settings, output, feed)
     items = job.table("items").ensure(lambda: scoring.items.select("item_id"), {})
-    headers = job.table("headers").ensure(
+    headers = job.table("headers", order_by="poh_id").ensure(
         lambda: eligible_headers(scoring.headers, settings).select(*REVISION, "supl_id", "ord_date"), {}
     )
-    revisions = headers.select(*REVISION)
-    lines, scores = job.table("lines"), job.table("scores")
+    lines = job.table("lines", order_by="poh_id")
+    offers, scores = job.table("offers", order_by="item_id"), job.table("scores", order_by="item_id")
+
+    def as_offers(versions: DataFrame, their_headers: DataFrame) -> DataFrame:
+        return of_items(eligible_lines(live_lines(versions), settings), items).join(their_headers, REVISION)
+
     if not lines.exists:
-        lines.replace(matching(versioned(scoring.tables.lines), revisions))
+        lines.replace(matching(versioned(scoring.tables.lines), headers.select(*REVISION)))
+    if not offers.exists:
+        offers.replace(as_offers(lines.read(), headers))
 
     def apply(batch: Batch) -> None:
-        stored = lines.read()
-        versions = batch.keep(newer_versions(matching(batch.rows, revisions), stored))
-        changed = versions.select(*LINE)
+        their_headers = headers.where(near_keys(batch.rows, "poh_id"))
+        stored = batch.keep(lines.look_up(batch.rows.select(*LINE)))
+        versions = batch.keep(newer_versions(matching(batch.rows, their_headers.select(*REVISION)), stored))
+        changed, offered = versions.select(*LINE), batch.keep(as_offers(versions, their_headers))
         # A change can move a line to another item. The first batch scores all items.
-        affected = stack(versions, matching(stored, changed)).select("item_id").distinct()
+        withdrawn = matching(stored, changed).select("item_id", *LINE)
+        affected = stack(offered, withdrawn).select("item_id").distinct()
         touched = batch.keep(of_items(affected, items)) if scores.exists else items
-        current = live_lines(stack(without(stored, changed), versions))
-        prices = price.latest_prices(of_items(eligible_lines(current, settings), touched).join(headers, REVISION))
-        # The scores go first: if the batch is run again, the stored lines must still show what it changes.
+        prices = price.latest_prices(stack(without(offers.look_up(touched), changed), offered))
         batch.upsert(scores, price.price_scores(batch.keep(prices)).select(*PAIR, "price", "price_score"), touched)
+        batch.upsert(offers, offered, withdrawn)
         batch.upsert(lines, versions, changed)
 
     job.run(job.follow(source, "po_line_changes"), apply)

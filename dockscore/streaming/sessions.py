@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from dockscore.functions.dates import MICROS_PER_MINUTE, time_slot
 from dockscore.functions.numbers import QUANTITY_SUM
-from dockscore.operators.joins import attach, stack
+from dockscore.operators.joins import attach, matching, stack
+from dockscore.operators.ranges import any_of, key_ranges
 from dockscore.operators.selection import is_receipt
 from dockscore.settings import DEFAULTS, Settings
+from dockscore.sources.stored import StoredTable
 from dockscore.streaming.runner import REPLAY, Batch, Feed, StreamJob
 
 
@@ -30,42 +32,40 @@ def stream_delivery_sessions(
     A batch rebuilds only the deliveries within reach of its entries, which a late entry may join into one.
     """
     job = StreamJob(spark, "stream_delivery_sessions", settings, output, feed, gap_minutes=gap_minutes)
-    arrivals, deliveries = job.table("arrivals"), job.table("deliveries")
-    gap, micros = gap_minutes * MICROS_PER_MINUTE, F.col("micros")
+    arrivals, deliveries = job.table("arrivals", order_by="slot"), job.table("deliveries", order_by="started_at")
+    gap = gap_minutes * MICROS_PER_MINUTE
 
     def apply(batch: Batch) -> None:
         batch.append_new_entries(arrivals, batch.rows)
-        spans = _spans(batch.rows.select("supl_id", micros.alias("first"), micros.alias("last")))
-        stored = deliveries.read() if deliveries.exists else group_deliveries(batch.rows.where(F.lit(False)), gap)
-        reopened = _within_reach(stored, spans, gap)
-        reach = batch.keep(_spans(stack(spans, reopened)))
-        recent = arrivals.read().where(micros >= reach.agg(F.min("first")).first()[0])
-        affected = attach(recent, reach, ["supl_id"]).where(micros.between(F.col("first"), F.col("last")))
-        rebuilt = group_deliveries(affected.select(*recent.columns), gap)
-        batch.upsert(deliveries, rebuilt, reopened.select("supl_id", "started_at"))
+        slots, reopened = batch.rows.select("supl_id", "slot"), None
+        if deliveries.exists:
+            in_reach = batch.keep(_within_reach(deliveries, slots, gap))
+            slots = stack(slots, _by_slot(in_reach, gap).select(*slots.columns))
+            reopened = in_reach.select("supl_id", "started_at", "ended_at")
+        batch.upsert(deliveries, group_deliveries(batch.keep(arrivals.look_up(slots)), gap), reopened)
 
     receipts = (
         job.follow(source, "inventory_log")
         .where(is_receipt(settings) & (F.col("qty") > 0) & F.col("xvar_supl_id").isNotNull())
         .select("entry_id", "xvar_supl_id", "xvar_po_id", "qty", F.unix_micros("posted_at").alias("micros"))
         .withColumnRenamed("xvar_supl_id", "supl_id")
+        .withColumn("slot", time_slot(F.col("micros"), gap))
     )
     job.run(receipts, apply)
     return deliveries.read()
 
 
 def group_deliveries(receipts: DataFrame, gap: int) -> DataFrame:
-    """One row per delivery, from receipts that are timed in ``micros``."""
+    """One row per delivery, from receipts that have their time in ``micros`` and its ``slot``."""
     micros, first, last = F.col("micros"), F.col("first"), F.col("last")
-    slotted = receipts.withColumn("slot", time_slot(micros, gap))
-    slots = slotted.groupBy("supl_id", "slot").agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
+    slots = receipts.groupBy("supl_id", "slot").agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
     by_slot = Window.partitionBy("supl_id").orderBy("slot")
     opening = F.when(first - F.lag(last).over(by_slot) <= gap, None).otherwise(first)
     starts = slots.withColumn("opening", opening).select(
         "supl_id", "slot", F.timestamp_micros(F.max("opening").over(by_slot)).alias("started_at")
     )
     return (
-        attach(slotted, starts, ["supl_id", "slot"])
+        attach(receipts, starts, ["supl_id", "slot"])
         .groupBy("supl_id", "started_at")
         .agg(
             F.timestamp_micros(F.max(micros)).alias("ended_at"),
@@ -76,13 +76,17 @@ def group_deliveries(receipts: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _spans(times: DataFrame) -> DataFrame:
-    return times.groupBy("supl_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+def _by_slot(deliveries: DataFrame, gap: int, margin: int = 0) -> DataFrame:
+    """Each delivery once for every ``slot`` that it covers, and for ``margin`` more on either side."""
+    first, last = (time_slot(F.unix_micros(end), gap) for end in ("started_at", "ended_at"))
+    return deliveries.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
 
 
-def _within_reach(deliveries: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
-    """The deliveries that come within ``gap`` of their supplier's span, with their own ``first`` and ``last`` time."""
-    started, ended = F.unix_micros("started_at"), F.unix_micros("ended_at")
-    is_near = (ended >= F.col("first") - gap) & (started <= F.col("last") + gap)
-    near = attach(deliveries, spans, ["supl_id"]).where(is_near)
-    return near.select("supl_id", "started_at", started.alias("first"), ended.alias("last"))
+def _within_reach(deliveries: StoredTable, slots: DataFrame, gap: int) -> DataFrame:
+    """The deliveries that cover or adjoin one of their supplier's ``slots``."""
+    overlaps = any_of(
+        (F.col("ended_at") >= F.timestamp_micros(F.lit((low - 1) * gap)))
+        & (F.col("started_at") < F.timestamp_micros(F.lit((high + 2) * gap)))
+        for low, high in key_ranges(slots, "slot")
+    )
+    return matching(_by_slot(deliveries.read(overlaps), gap, margin=1), slots.distinct()).drop("slot").distinct()

@@ -96,4 +96,4 @@ def final_plan(result: DataFrame) -> str:
     result.collect()
     with redirect_stdout(StringIO()) as plan:
         result.explain()
-    return plan.getvalue().rpartition("== Initial Plan ==")[0]
+    return plan.getvalue().rsplit("== Initial Plan ==", 1)[0]

@@ -3,11 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dockscore import StoredTable
+from dockscore.operators.ranges import near_keys
 from dockscore.sources.scratch import Scratch, materialize, shared_folder
+from tests.compare import final_plan
 from tests.interruptions import stopped_before_publishing
 
 
@@ -35,12 +38,45 @@ def test_a_reader_keeps_the_state_that_it_opened(spark, tmp_path):
     assert ids(opened) == [0, 1]
 
 
-def test_an_upsert_rewrites_only_the_files_with_stale_keys(spark, tmp_path):
+def test_an_upsert_writes_only_its_own_rows_and_keys(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "a folder with 100% blanks"))
-    before = set(table.replace(spark.range(0, 40, 1, 4)).inputFiles())
-    table.upsert(spark.range(100, 101), stale=spark.range(12, 20))
-    assert ids(table.read()) == [*range(12), *range(20, 40), 100]
-    assert len(before & set(table.read().inputFiles())) == 3
+    table.replace(spark.range(4000).repartition(16))
+    before = set(tmp_path.rglob("*.parquet"))
+    table.upsert(spark.range(3990, 4010), stale=spark.range(0, 4000, 40).union(spark.range(3990, 4000)))
+    assert ids(table.read()) == [number for number in range(4010) if number % 40 or number == 4000]
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before) == 20 + 110
+
+
+def test_many_changes_leave_few_writes_and_compacting_leaves_one(spark, tmp_path):
+    def writes():
+        return {file.split("/")[-2] for file in StoredTable(spark, str(tmp_path)).read().inputFiles()}
+
+    table, expected = StoredTable(spark, str(tmp_path), order_by="id"), set(range(100))
+    table.replace(spark.range(100))
+    for turn in range(18):
+        added, removed = range(turn * 7, turn * 7 + 2), range(turn * 5, turn * 7 + 2)
+        table.upsert(*[spark.range(it.start, it.stop, 1, 1) for it in (added, removed)])
+        expected = expected - set(removed) | set(added)
+    assert (ids(table.read()), len(writes()), StoredTable(spark, str(tmp_path)).version) == (sorted(expected), 5, 19)
+    superseded = {Path(folder).name for folder in table.compact()}
+    assert ids(table.read()) == sorted(expected) and len(writes()) == 1 and len(superseded - writes()) == 21
+
+
+def test_merged_writes_are_folded(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), fold=lambda rows: rows.agg(F.sum("id").alias("id")))
+    for turn in range(9):
+        table.append(spark.range(turn, turn + 1, 1, 1))
+    assert ids(table.read()) == [8, 28]
+
+
+@pytest.mark.parametrize("key", ["id", "concat('PMS', 1000000 + id)"])
+def test_a_stray_old_key_does_not_widen_a_lookup(spark, tmp_path, key):
+    table = StoredTable(spark, str(tmp_path), order_by="key")
+    rows = table.replace(spark.range(200_000).selectExpr("id", f"IF(id = 5, NULL, {key}) AS key"))
+    wanted = materialize(rows.where("id IN (5, 17) OR (id > 197000 AND id % 2 = 0)").select("key"))
+    assert ids(table.look_up(wanted)) == [5, 17, *range(197_002, 200_000, 2)]
+    assert table.read(near_keys(wanted, "key")).count() < 3010
+    assert "PushedFilters: [Or(" in final_plan(table.look_up(wanted))
 
 
 def test_an_upsert_handles_null_keys_and_partitions(spark, tmp_path):

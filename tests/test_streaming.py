@@ -19,8 +19,8 @@ FOLLOWED = ("inventory_log", "po_line_changes")
 # Per stream: the table that it follows, and the last table and version that its second batch publishes.
 STREAMS = {
     "stream_log_landing": ("inventory_log", "quarantine", 2),
-    "stream_lead_time_report": ("inventory_log", "scores", 2),
-    "stream_quality_report": ("inventory_log", "scores", 2),
+    "stream_lead_time_report": ("inventory_log", "order_tallies", 2),
+    "stream_quality_report": ("inventory_log", "lot_tallies", 2),
     "stream_price_report": ("po_line_changes", "lines", 3),
     "stream_return_rates": ("inventory_log", "windows", 2),
     "stream_inspection_delays": ("inventory_log", "alerts", 2),
