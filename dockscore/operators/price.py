@@ -12,11 +12,15 @@ from dockscore.operators.ordering import greatest_by
 from dockscore.operators.standards import with_standard
 
 
+def latest_lines(order_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each supplier's newest line per item."""
+    return greatest_by(order_lines, [*by, "supl_id", "item_id"], ["ord_date", "poh_id", "poh_rev", "pod_id", "price"])
+
+
 def latest_prices(order_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each supplier's newest price per item, at three decimals. A missing price is not made up for by an older one."""
-    keys = [*by, "supl_id", "item_id"]
-    newest = greatest_by(order_lines, keys, ["ord_date", "poh_id", "poh_rev", "pod_id", "price"])
-    return newest.select(*keys, "poh_id", "ord_date", F.col("price").try_cast(PRICE).alias("price"))
+    price = F.col("price").try_cast(PRICE).alias("price")
+    return latest_lines(order_lines, by).select(*by, "supl_id", "item_id", "poh_id", "ord_date", price)
 
 
 def price_scores(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -63,8 +63,9 @@ def tag_runs(rows: DataFrame, conditions: Sequence[Column]) -> DataFrame:
     return rows.where(reduce(or_, conditions)).withColumn(RUNS, runs)
 
 
-def per_run(rows: DataFrame, run_count: int, *masks: str) -> DataFrame:
+def per_run(rows: DataFrame, *masks: str) -> DataFrame:
     """Repeat each row, numbered in ``run``, for every run that is set in all of its ``masks``."""
     runs = reduce(lambda a, b: a.bitwiseAND(b), map(F.col, masks))
-    repeated = rows.withColumn(RUN, F.explode(F.sequence(F.lit(0), F.lit(run_count - 1))))
+    lowest, highest = F.bit_count(runs.bitwiseXOR(runs - 1)) - 1, F.length(F.bin(runs)) - 1
+    repeated = rows.withColumn(RUN, F.explode(F.when(runs != 0, F.sequence(lowest, highest))))
     return repeated.where(F.bit_get(runs, RUN) == 1).drop(*masks)

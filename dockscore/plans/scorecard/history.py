@@ -19,7 +19,7 @@ from dockscore.operators.ordering import previous_month
 from dockscore.operators.scorecard import CARD_VALUES
 from dockscore.operators.selection import PAIR, of_items
 from dockscore.operators.windows import RUN, ScoreWindow
-from dockscore.plans.scoring import ScoringSeries
+from dockscore.plans.scoring import ScoringSeries, window_cards
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.sources.scratch import materialize, output_folder
 from dockscore.sources.stored import StoredTable
@@ -33,7 +33,7 @@ def month_starts(settings: Settings, months: int) -> list[date]:
 
 def monthly_cards(tables: ErpTables, settings: Settings, days: Sequence[date]) -> DataFrame:
     """The cards of the look-backs that end before each of ``days``, told apart by ``as_of``."""
-    cards = ScoringSeries(tables, settings, [ScoreWindow.ending(day, settings) for day in days]).card
+    cards = window_cards(tables, settings, [ScoreWindow.ending(day, settings) for day in days])
     return cards.select(F.get(F.lit(list(days)), RUN).alias("as_of"), *PAIR, *CARD_VALUES)
 
 
@@ -44,7 +44,7 @@ def scorecard_monthly_backfill(
     output: str | None = None,
     months: int = 10,
     rerun: tuple[date, ...] = (),
-    months_per_pass: int = 12,
+    months_per_pass: int = 6,
 ) -> DataFrame:
     """Fill the history of month-start cards, and show how each pair's total moved from month to month.
 
@@ -62,9 +62,9 @@ def scorecard_monthly_backfill(
     done = set(map(date.fromisoformat, history.note.get("months", [])))
     wanted = sorted(set(month_starts(settings, months)) - done | set(rerun))
     for days in batched(wanted, months_per_pass):
+        stale = spark.range(1).select(F.explode(F.lit(list(days))).alias("as_of")) if done & set(days) else None
         done.update(days)
         note = {"settings": rules, "months": sorted(map(date.isoformat, done))}
-        stale = spark.range(1).select(F.explode(F.lit(list(days))).alias("as_of"))
         history.upsert(monthly_cards(tables, settings, days).hint("rebalance", "as_of"), stale, note)
 
     change = F.col("total_score") - previous_month("total_score", PAIR, "as_of")
@@ -85,10 +85,11 @@ def score_restatements(
     missed = [now.holds_entry() & (F.col("posted_at") >= then.posted_before) for now, then in zip(restated, published)]
     affected = tables.log.where(reduce(or_, missed)).select("item_id").distinct()
     items = materialize(of_items(tables.items, affected))
-    cards = ScoringSeries(tables.replace(item_master=items), settings, published + restated).card
+    in_turn = [window for month in zip(published, restated) for window in month]
+    cards = window_cards(tables.replace(item_master=items), settings, in_turn)
 
-    was_published, total = F.col(RUN) < months, F.col("total_score")
-    pairs = cards.groupBy(F.get(F.lit(days), F.col(RUN) % months).alias("as_of"), *PAIR).agg(
+    was_published, total = F.col(RUN) % 2 == 0, F.col("total_score")
+    pairs = cards.groupBy(F.get(F.lit(days), F.shiftright(RUN, 1)).alias("as_of"), *PAIR).agg(
         F.when(F.bool_and(was_published), "removed")
         .when(F.bool_or(was_published), "changed")
         .otherwise("added")

@@ -6,9 +6,11 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockscore.operators import lead_time, price, quality, scorecard, selection
-from dockscore.operators.windows import RUN, RUNS, ScoreWindow, per_run, tag_runs
+from dockscore.operators.joins import stack
+from dockscore.operators.windows import MAX_RUNS, RUN, RUNS, ScoreWindow, per_run, tag_runs
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.sources.tables import ErpTables, Source, open_tables
 
@@ -40,6 +42,14 @@ class Scoring:
     def items(self) -> DataFrame:
         return selection.eligible_items(self.tables.items, self.settings)
 
+    @cached_property
+    def scored_entries(self) -> DataFrame:
+        """The receipts and moves that a score may read; of other items too if the ids are too many to broadcast."""
+        settings = self.settings
+        is_move = selection.is_inspection_move(settings) | selection.is_pass_move(settings)
+        counts = selection.is_receipt(settings) | (is_move & selection.names_a_lot(settings))
+        return (self._narrowed or self).log.where(counts)
+
     @cached_property
     def order_lines(self) -> DataFrame:
         return selection.order_lines(self.headers, self.tables.lines, self.settings)
@@ -151,18 +161,31 @@ class ScoringSeries(Scoring):
 
     @cached_property
     def latest_prices(self) -> DataFrame:
-        runs = len(self._windows)
-        return self._for_items(lambda it: price.latest_prices(per_run(it.order_lines, runs, RUNS), self._by))
+        def by_run(scoring: Scoring) -> DataFrame:
+            by_mask = price.latest_lines(scoring.order_lines, self._source_keys)
+            return price.latest_prices(per_run(by_mask, RUNS), self._by)
+
+        return self._for_items(by_run)
 
     @cached_property
     def deliveries(self) -> DataFrame:
         totals = self.order_totals.withColumnRenamed(RUNS, "order_runs")
         deliveries = lead_time.daily_deliveries(totals, self.receipts, self._source_keys)
-        return per_run(deliveries, len(self._windows), RUNS, "order_runs")
+        return per_run(deliveries, RUNS, "order_runs")
 
     @cached_property
     def lots(self) -> DataFrame:
-        return per_run(quality.lots_across_runs(self.lot_receipts, self.lot_moves), len(self._windows), RUNS)
+        return per_run(quality.lots_across_runs(self.lot_receipts, self.lot_moves), RUNS)
 
     def _on(self, tables: ErpTables) -> Scoring:
         return ScoringSeries(tables, self.settings, self._windows)
+
+
+def window_cards(tables: ErpTables, settings: Settings, windows: Sequence[ScoreWindow]) -> DataFrame:
+    """The cards of any number of windows, told apart by ``run``; a pass takes as many as fit into a mask."""
+
+    def cards_from(first: int) -> DataFrame:
+        series = ScoringSeries(tables, settings, windows[first : first + MAX_RUNS])
+        return series.card.withColumn(RUN, F.col(RUN) + first)
+
+    return stack(*map(cards_from, range(0, len(windows), MAX_RUNS)))

@@ -1,6 +1,7 @@
 """The steps that spread a large group over many tasks, against brute force on data with one dominant key."""
 
 from collections import defaultdict
+from decimal import Decimal
 from itertools import pairwise
 from random import Random
 
@@ -9,12 +10,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dockscore.jobs import JOBS
+from dockscore.operators import ordering
 from dockscore.operators.graph import with_component
 from dockscore.operators.ordering import running_max, running_sum, with_preceding
 from dockscore.operators.price import price_scores
-from dockscore.operators.quantiles import order_statistics
+from dockscore.operators.quantiles import medians, order_statistics
 from dockscore.operators.ranking import dominance
 from dockscore.operators.selection import of_items
+from dockscore.sources.scratch import materialize
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.hostile import hostile_tables
@@ -55,6 +58,20 @@ def test_order_statistics_equal_sorting(spark):
     assert {row.key: tuple(row[1:]) for row in order_statistics(rows, ["key"], "v", places).collect()} == expected
 
 
+def test_a_crowded_band_is_put_in_order_by_many_tasks(spark, set_options, monkeypatch):
+    set_options({"spark.dockscore.maxGroupRows": "50000"})
+    kept = []
+    monkeypatch.setattr(ordering, "materialize", lambda rows: kept.append(materialize(rows)) or kept[-1])
+    prices = spark.range(1_000_000).selectExpr("'A' AS key", "CAST(1000 + id * 0.000001 AS DECIMAL(20, 6)) AS price")
+    assert medians(prices, ["key"], "price").first().median == Decimal("1000.4999995")
+    assert kept[-1].groupBy("_slice").count().agg(F.max("count")).first()[0] < 200_000
+
+
+def test_more_windows_than_fit_into_one_pass(spark, hostile):
+    restatements = JOBS["score_restatements"](spark, hostile, months=33).where("as_of >= '2023-07-01'")
+    assert_matches_sql(restatements, "score_restatements", hostile)
+
+
 def test_dominance_equals_comparing_all_pairs(spark):
     random = Random(2)
     profiles = {(random.choice("abcdefg"), *[random.randrange(4) for _ in range(3)]) for _ in range(60)}
