@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import UTC, date, datetime
+from pathlib import Path
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from dockscore.jobs import AREAS, JOBS
 from dockscore.session import build_session
+from dockscore.sources.schemas import SourceTable
+from dockscore.sources.tables import ErpTables
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -25,13 +29,19 @@ def main(argv: Sequence[str] | None = None) -> None:
         options = job_options(JOBS[args.job], args.options)
     except ValueError as problem:
         parser.error(str(problem))
+    if args.mapping and JOBS[args.job] in AREAS["streaming"]:
+        parser.error("streams read their tables under the declared names only")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log = logging.getLogger("dockscore")
     log.setLevel(logging.INFO)
     if "settings" in options:
         log.info("running %s with as_of=%s", args.job, options["settings"].as_of.isoformat())
-    result = JOBS[args.job](build_session(args.master), args.source, **options)
+    spark, source = build_session(args.master), args.source
+    if args.mapping:
+        mapping = {table: SourceTable(**names) for table, names in json.loads(args.mapping.read_text("utf-8")).items()}
+        source = ErpTables.from_folder(spark, source, mapping=mapping)
+    result = JOBS[args.job](spark, source, **options)
     if args.result:
         result.write.format(args.format).option("header", True).option("escape", '"').save(args.result)
     else:
@@ -47,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("source", help="folder that holds <table>.parquet for each source table")
     run.add_argument("options", nargs="*", metavar="name=value", help="settings and job options, such as as_of=now")
+    run.add_argument("--mapping", type=Path, metavar="FILE", help="JSON with the ERP's own table and column names")
     run.add_argument("--result", metavar="FOLDER", help="write the result to this new folder instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"], help="of --result")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")

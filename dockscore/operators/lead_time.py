@@ -34,7 +34,6 @@ def whole_unit_receipts(log: DataFrame, settings: Settings, by: Sequence[str] =
     """Order receipts with their quantity cut to whole units, so a return of half a unit is no return."""
     return dated(order_receipts(log, settings), "tran_date").select(
         *by,
-        "entry_id",
         *ORDER_ITEM,
         F.col("tran_date").alias("received_date"),
         F.col("qty").cast("long").alias("received_qty"),

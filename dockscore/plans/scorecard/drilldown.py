@@ -45,7 +45,8 @@ def po_receipt_track(spark: SparkSession, source: Source, settings: Settings = D
 def receipt_lead_scores(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every receipt that counts towards a lead-time score, with its lead days and its own score."""
     scoring = Scoring.open(spark, source, settings)
-    return lead_time.receipt_scores(scoring.order_totals, scoring.receipts, settings.lead_standard_days)
+    receipts = lead_time.whole_unit_receipts(scoring.log, settings, ["entry_id"])
+    return lead_time.receipt_scores(scoring.order_totals, receipts, settings.lead_standard_days)
 
 
 def order_lead_scores(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

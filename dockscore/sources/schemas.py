@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Container, Mapping
+from types import MappingProxyType
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -72,26 +76,49 @@ SCHEMAS = {
     "log_export_lines": LOG_EXPORT_LINES,
 }
 
+# The columns that none of the three reports reads.
+NOT_IN_REPORTS = {
+    "po_headers": ("supl_name", "job_id", "loc_id"),
+    "po_lines": ("job_id", "loc_id"),
+    "inventory_log": ("entry_id", "posted_at", "rev_id", "job_id", "xvar_po_rev"),
+}
+
+
+class SourceTable(NamedTuple):
+    """What an ERP calls one of the tables, and by their declared names, the ``columns`` that it calls otherwise."""
+
+    name: str
+    columns: Mapping[str, str] = MappingProxyType({})
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column or holds it in a type that would change its meaning."""
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
-    """The declared columns of table ``name`` in their declared types; the error names every column at fault."""
+def conform(
+    table: DataFrame, name: str, source: SourceTable | None = None, left_out: Container[str] = ()
+) -> DataFrame:
+    """The declared columns of table ``name``, but for those ``left_out``, under their declared names and types.
+
+    The error lists every column at fault as the ``source`` calls it.
+    """
+    source = source or SourceTable(name)
+    if unknown := set(source.columns) - set(SCHEMAS[name].names):
+        raise SchemaError(f"{name} has no columns {', '.join(sorted(unknown))} to map")
     found = {field.name: field.dataType for field in table.schema}
+    wanted = [(source.columns.get(it.name, it.name), it) for it in SCHEMAS[name] if it.name not in left_out]
     problems = [
-        f"{field.name} is {found[field.name].simpleString()}, expected {field.dataType.simpleString()}"
-        if field.name in found
-        else f"{field.name} is missing"
-        for field in SCHEMAS[name]
-        if not _converts(found.get(field.name), field.dataType)
+        f"{own} is {found[own].simpleString()}, expected {field.dataType.simpleString()}"
+        if own in found
+        else f"{own} is missing"
+        for own, field in wanted
+        if not _converts(found.get(own), field.dataType)
     ]
     if problems:
-        raise SchemaError(f"{name}: {'; '.join(problems)}")
-    if table.schema.simpleString() == SCHEMAS[name].simpleString():
+        raise SchemaError(f"{source.name}: {'; '.join(problems)}")
+    if not source.columns and table.schema.simpleString() == SCHEMAS[name].simpleString():
         return table
-    return table.select(*[_convert(field, found[field.name]) for field in SCHEMAS[name]])
+    return table.select(*[_convert(own, field, found[own]) for own, field in wanted])
 
 
 def _converts(found: DataType | None, declared: DataType) -> bool:
@@ -103,8 +130,8 @@ def _converts(found: DataType | None, declared: DataType) -> bool:
     return found == declared or (declared == INSTANT and isinstance(found, TimestampNTZType))
 
 
-def _convert(field: StructField, found: DataType) -> Column:
-    value = F.col(field.name)
+def _convert(own: str, field: StructField, found: DataType) -> Column:
+    value = F.col(f"`{own.replace('`', '``')}`")
     if isinstance(found, TimestampNTZType):
         value = F.concat(value.cast("string"), F.lit("Z"))
     return value.cast(field.dataType).alias(field.name)

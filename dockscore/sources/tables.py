@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscore.functions.text import ascii_upper, fold
 from dockscore.settings import DEFAULTS, Settings
-from dockscore.sources.schemas import conform
+from dockscore.sources.schemas import NOT_IN_REPORTS, SCHEMAS, SchemaError, SourceTable, conform
+
+NameMapping = Mapping[str, SourceTable]
 
 SNAPSHOT_TABLES = ("po_headers", "po_lines", "inventory_log", "item_master")
 
@@ -32,30 +34,61 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     return f"{folder}/{name}.{file_format}"
 
 
+def fingerprint(spark: SparkSession, folder: str, names: Sequence[str]) -> str:
+    """A digest of the paths, sizes and times of the tables' files; none of them is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([table_path(folder, name) for name in names])
+    return "{}:{}".format(*files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 class ErpTables:
-    """The source tables. Each is opened and checked on first use, so a job needs only those it reads."""
+    """The source tables. Each is opened and checked on first use, so a job needs only those it reads.
+
+    By default, tables and columns have their declared names, and all columns must be there. With a ``mapping`` they
+    are read under an ERP's own names, and the columns that no report needs count only if the mapping lists them.
+    """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = open_table
+    def __init__(self, open_table: Callable[[str], DataFrame], reports_only: bool = False):
+        self._open_table, self._reports_only = open_table, reports_only
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> ErpTables:
+    def from_folder(
+        cls, spark: SparkSession, folder: str, file_format: str = "parquet", mapping: NameMapping | None = None
+    ) -> ErpTables:
         """Tables stored as ``<folder>/<name>.<format>``, a file or a folder, in a format with a schema."""
-        return cls(lambda name: spark.read.format(file_format).load(table_path(folder, name, file_format)))
+        return cls._mapped(lambda name: spark.read.load(table_path(folder, name, file_format), file_format), mapping)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, namespace: str | None = None) -> ErpTables:
+    def from_catalog(
+        cls, spark: SparkSession, namespace: str | None = None, mapping: NameMapping | None = None
+    ) -> ErpTables:
         """Tables or views of the session's catalogs, such as a JDBC catalog on the ERP's database."""
-        return cls(lambda name: spark.table(f"{namespace}.{name}" if namespace else name))
+        return cls._mapped(lambda name: spark.table(f"{namespace}.{name}" if namespace else name), mapping)
 
     @classmethod
-    def from_frames(cls, **frames: DataFrame) -> ErpTables:
-        return cls(frames.__getitem__)
+    def from_frames(cls, mapping: NameMapping | None = None, /, **frames: DataFrame) -> ErpTables:
+        return cls._mapped(frames.__getitem__, mapping)
+
+    @classmethod
+    def _mapped(cls, open_table: Callable[[str], DataFrame], mapping: NameMapping | None) -> ErpTables:
+        if mapping is None:
+            return cls(open_table)
+        if unknown := set(mapping) - set(SCHEMAS):
+            raise SchemaError(f"there are no tables {', '.join(sorted(unknown))} to map")
+
+        def under_declared_names(name: str) -> DataFrame:
+            source = mapping.get(name, SourceTable(name))
+            unlisted = set(NOT_IN_REPORTS.get(name, ())) - set(source.columns)
+            return conform(open_table(source.name), name, source, unlisted)
+
+        return cls(under_declared_names, reports_only=True)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = conform(self._open_table(name), name)
+            table = self._open_table(name)
+            absent = set(NOT_IN_REPORTS.get(name, ())) - set(table.columns) if self._reports_only else ()
+            self._opened[name] = conform(table, name, left_out=absent)
         return self._opened[name]
 
     @property
@@ -76,15 +109,16 @@ class ErpTables:
 
     def require(self, *names: str) -> ErpTables:
         """Just these tables, checked now, for a job that must fail before it writes anything."""
-        return ErpTables.from_frames(**{name: self[name] for name in names})
+        return ErpTables({name: self[name] for name in names}.__getitem__, self._reports_only)
 
     def replace(self, **frames: DataFrame) -> ErpTables:
         """The same tables with some of them exchanged."""
-        return ErpTables(lambda name: frames[name] if name in frames else self[name])
+        return ErpTables(lambda name: frames[name] if name in frames else self[name], self._reports_only)
 
     def transform(self, change: Callable[[DataFrame], DataFrame], *names: str) -> ErpTables:
         """The same tables with ``change`` applied to the named ones, or to all if none is named."""
-        return ErpTables(lambda name: change(self[name]) if name in names or not names else self[name])
+        chosen = names or SCHEMAS
+        return ErpTables(lambda name: change(self[name]) if name in chosen else self[name], self._reports_only)
 
 
 def fold_ids(table: DataFrame) -> DataFrame:
