@@ -13,6 +13,7 @@ from dockscore.operators.lead_time import scores_by_item_standard
 from dockscore.operators.selection import of_items
 from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings
+from dockscore.sources.history import read_history
 from dockscore.sources.scratch import output_folder
 from dockscore.sources.stored import StoredTable
 from dockscore.sources.tables import Source, open_tables
@@ -23,7 +24,7 @@ HISTORY_TABLE = "order_fulfilment"
 def load_deliveries(spark: SparkSession, source: Source, settings: Settings, history: str | None) -> DataFrame:
     """The delivery history, as stored in the folder ``history`` or freshly built."""
     if history:
-        return StoredTable(spark, f"{history}/{HISTORY_TABLE}").read()
+        return read_history(spark, f"{history}/{HISTORY_TABLE}", settings)
     tables = open_tables(spark, source, settings)
     return fulfilment.delivery_history(tables.headers, tables.lines, tables.log, settings)
 

@@ -14,6 +14,7 @@ from dockscore.operators import lots
 from dockscore.operators.selection import of_items
 from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings
+from dockscore.sources.history import read_history
 from dockscore.sources.scratch import output_folder
 from dockscore.sources.stored import StoredTable
 from dockscore.sources.tables import Source, open_tables
@@ -24,7 +25,7 @@ HISTORY_TABLE = "lot_outcomes"
 def load_lots(spark: SparkSession, source: Source, settings: Settings, history: str | None) -> DataFrame:
     """The lot history, as stored in the folder ``history`` or freshly built."""
     if history:
-        return StoredTable(spark, f"{history}/{HISTORY_TABLE}").read()
+        return read_history(spark, f"{history}/{HISTORY_TABLE}", settings)
     return lots.lot_history(open_tables(spark, source, settings).log, settings)
 
 

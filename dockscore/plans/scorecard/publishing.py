@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from dockscore.plans.scoring import Scoring, ScoringSeries
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.sources.scratch import materialize, output_folder
 from dockscore.sources.stored import StoredTable
-from dockscore.sources.tables import SNAPSHOT_TABLES, Source, open_tables
+from dockscore.sources.tables import SNAPSHOT_TABLES, Source, fingerprint, open_tables
 
 # The tables of a batch run with their declared columns. The control totals add up the last column of each.
 RUN_TABLES = {
@@ -55,11 +56,13 @@ def scorecard_batch_run(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     fail_on: tuple[str, ...] = (),
+    run_id: str | None = None,
 ) -> DataFrame:
     """Write the six intermediate tables and both cards, and return control totals of what was written.
 
-    Each table is built from the stored ones before it and records the run's source and settings. The same run
-    started again keeps the tables that are finished; any other run writes them all anew.
+    Each table is built from the stored ones before it and records the run's settings and a fingerprint of its
+    input files. The same run started again keeps the tables that are finished; any other run writes them all anew.
+    Tables that were opened by the caller have no fingerprint, and count as the same only under the same ``run_id``.
 
     A division by zero or an undefined rate gives a null score. To stop the run instead, name such findings of
     ``unreasonable_scores`` in ``fail_on``.
@@ -68,7 +71,8 @@ def scorecard_batch_run(
     if fail_on:
         _refuse_findings(scoring, fail_on)
     folder = output_folder(spark, output)
-    run = settings.describe() | {"source": source if isinstance(source, str) else None}
+    inputs = fingerprint(spark, source, SNAPSHOT_TABLES) if isinstance(source, str) else run_id or uuid4().hex
+    run = settings.describe() | {"inputs": inputs, "run_id": run_id}
     written: dict[str, DataFrame] = {}
 
     def write(name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from tests.builders import write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.hostile import hostile_tables
 from tests.interruptions import stopped_before_publishing
+from tests.ledger import Ledger
 
 
 @pytest.fixture
@@ -40,6 +41,24 @@ def test_batch_run_keeps_finished_tables(spark, hostile, output):
     assert {StoredTable(spark, f"{output}/{name}").version for name in tables} == {2}
 
 
+def test_batch_run_starts_anew_on_changed_input(spark, tmp_path, output):
+    def tracked(source, **options):
+        totals = publishing.scorecard_batch_run(spark, source, output=output, **options)
+        return totals.where("table_name = 'po_receipt_track'").first().row_count
+
+    ledger = Ledger()
+    ledger.scored()
+    folder = ledger.write(tmp_path / "source")
+    assert tracked(folder) == 1
+    ledger.scored()
+    assert tracked(ledger.write(tmp_path / "source")) == 2
+
+    tables = ErpTables.from_folder(spark, folder)
+    assert tracked(tables.replace(inventory_log=tables.log.limit(0)), run_id="monday") == 0
+    assert tracked(tables, run_id="monday") == 0
+    assert {StoredTable(spark, f"{output}/{name}").version for name in publishing.RUN_TABLES} == {3}
+
+
 def test_batch_run_fails_before_writing_on_a_mistyped_input(spark, hostile, tmp_path, output):
     tables = ErpTables.from_folder(spark, hostile)
     broken = tables.replace(inventory_log=tables.log.withColumn("qty", F.col("qty").cast("string")))
@@ -90,7 +109,7 @@ def test_backfill_continues_with_missing_months_and_reruns_one(spark, hostile, o
         return set(StoredTable(spark, f"{output}/scorecard_history").read().inputFiles())
 
     with stopped_before_publishing("scorecard_history", version=2):
-        scorecard_monthly_backfill(spark, hostile, output=output, months_per_pass=6)
+        scorecard_monthly_backfill(spark, hostile, output=output)
     first_pass = files()
     assert_matches_sql(scorecard_monthly_backfill(spark, hostile, output=output), "scorecard_monthly_backfill", hostile)
     complete = files()
@@ -98,7 +117,7 @@ def test_backfill_continues_with_missing_months_and_reruns_one(spark, hostile, o
 
     again = scorecard_monthly_backfill(spark, hostile, output=output, rerun=(date(2024, 2, 1),))
     assert_matches_sql(again, "scorecard_monthly_backfill", hostile)
-    assert {file.split("/")[-2] for file in complete ^ files()} == {"as_of=2024-02-01"}
+    assert {file.split("/")[-2] for file in complete ^ files() if "/data/" in file} == {"as_of=2024-02-01"}
     with pytest.raises(ValueError, match="other settings"):
         scorecard_monthly_backfill(spark, hostile, Settings(family="PEAR"), output)
 
@@ -131,3 +150,6 @@ def test_later_jobs_read_the_stored_histories(spark, hostile, empty, output):
     lot_outcomes(spark, hostile, output=output)
     for job in (overdue_order_aging, lot_failure_control_chart):
         assert_matches_sql(job(spark, empty, history=output), job.__name__, hostile)
+        job(spark, empty, Settings(as_of=datetime(2024, 5, 1), family=None), history=output)
+        with pytest.raises(ValueError, match="other settings: order_prefixes"):
+            job(spark, empty, Settings(order_prefixes=("SLV",)), history=output)
