@@ -16,6 +16,7 @@ AREAS = {
         reports.quality_report,
         reports.scorecard_full,
         reports.scorecard_price_lead,
+        reports.combined_reports,
         reports.scorecard_case_blind,
         reports.lead_standard_sweep,
         drilldown.recent_order_lines,
@@ -33,6 +34,7 @@ AREAS = {
         audit.unreasonable_scores,
         audit.unscored_receipts,
         audit.double_counting_impact,
+        audit.score_confidence,
         publishing.scorecard_batch_run,
         publishing.scorecard_refresh_merge,
         publishing.scorecard_all_families,

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockscore.models import bootstrap
 from dockscore.operators import audits
 from dockscore.operators.joins import without
 from dockscore.operators.receipts import DOUBLE_POSTING_SECONDS, double_postings
 from dockscore.operators.selection import of_current_revisions, of_items
 from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings
+from dockscore.sources.schemas import INVENTORY_LOG, NOT_IN_REPORTS
 from dockscore.sources.scratch import materialize
 from dockscore.sources.tables import Source
 
@@ -38,8 +41,26 @@ def double_counting_impact(spark: SparkSession, source: Source, settings: Settin
     reported = Scoring.open(spark, source, settings)
     tables = reported.tables
     keyed_again = materialize(double_postings(tables.log, settings, DOUBLE_POSTING_SECONDS).select("entry_id"))
+    unread = {name: F.lit(None).cast(INVENTORY_LOG[name].dataType) for name in NOT_IN_REPORTS["inventory_log"]}
+    entries = reported.scored_entries.withColumns(unread | {"entry_id": F.col("entry_id")}).distinct()
     counted_once = tables.replace(
         po_headers=of_current_revisions(tables.headers, tables.headers),
-        inventory_log=materialize(without(reported.log, keyed_again).distinct()),
+        inventory_log=materialize(without(entries, keyed_again)),
     )
     return audits.card_corrections(reported.card, Scoring(counted_once, settings).card)
+
+
+def score_confidence(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, replays: int = 500, seed: int = 0
+) -> DataFrame:
+    """How far each total rests on the luck of few orders and lots, and how surely a supplier is its item's best.
+
+    In each of the ``replays``, every supplier draws as many of its own orders and lots as it has, with replacement,
+    and the item is scored again. ``low_total`` and ``high_total`` are the 5% and 95% quantiles of the replayed
+    totals, and ``best_chance`` is the share of replays that the supplier wins, with ties shared.
+    """
+    scoring = Scoring.open(spark, source, settings)
+    card = materialize(scoring.card.where(F.col("total_score").isNotNull()))
+    items = card.select("item_id").distinct()
+    orders, lots = of_items(scoring.order_scores, items), of_items(scoring.lots, items)
+    return bootstrap.confidence(bootstrap.replayed_totals(card, orders, lots, replays, seed), replays)

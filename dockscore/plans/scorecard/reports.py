@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockscore.operators import scorecard
+from dockscore.operators.joins import stack
 from dockscore.operators.lead_time import standard_sweep
 from dockscore.operators.selection import PAIR, of_items
 from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings
-from dockscore.sources.tables import Source
+from dockscore.sources.scratch import materialize
+from dockscore.sources.tables import SNAPSHOT_TABLES, Source, open_tables
 
 
 def price_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,6 +40,29 @@ def scorecard_price_lead(spark: SparkSession, source: Source, settings: Settings
     return Scoring.open(spark, source, settings).price_lead_card
 
 
+def combined_reports(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The lead-time and quality reports and both cards in one table, with each score computed only once.
+
+    ``report`` tells them apart, and a score that a report lacks is null.
+    """
+    scoring = Scoring(open_tables(spark, source, settings).require(*SNAPSHOT_TABLES), settings)
+    price, lead, quality = map(materialize, (scoring.price_scores, scoring.lead_scores, scoring.quality_scores))
+    parts = scorecard.price_part(price), scorecard.lead_part(lead)
+    reports = {
+        "lead_time_report": lead,
+        "quality_report": quality,
+        "scorecard_full": scorecard.full_card(*parts, scorecard.quality_part(quality)),
+        "scorecard_price_lead": scorecard.price_lead_card(*parts),
+    }
+
+    def widened(name: str, report: DataFrame) -> DataFrame:
+        scores = {score: F.col(score) if score in report.columns else F.lit(None) for score in scorecard.CARD_VALUES}
+        doubles = [value.cast("double").alias(score) for score, value in scores.items()]
+        return report.select(F.lit(name).alias("report"), *PAIR, *doubles)
+
+    return stack(*[widened(name, report) for name, report in reports.items()])
+
+
 def scorecard_case_blind(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The full card with ids and codes matched whatever their letter case and trailing blanks."""
     return scorecard_full(spark, source, settings.but(ignore_case=True))
