@@ -61,6 +61,8 @@ def many_tasks(set_options) -> None:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A year of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
