@@ -58,9 +58,9 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def records(record_type: str, *columns: str) -> DataFrame:
-        scanned = read_warc(spark, folder, ["record_type", "headers", *columns])
+        scanned = read_warc(spark, folder, ["record_type", "headers", *columns], F.col("record_type") == record_type)
         page_id = F.col("headers")[_PAGE_HEADER.lower()].cast("long").alias("page_id")
-        return scanned.where(F.col("record_type") == record_type).select(page_id, "record_type", *columns)
+        return scanned.select(page_id, "record_type", *columns)
 
     measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
     responses = materialize(records("response", "record_id", "payload").withColumns(measures).drop("payload"))

@@ -59,18 +59,22 @@ _BATCH_BYTES = 4 << 20
 _DEFAULT_BYTES = 128 << 20
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, where: Column | str = "true", **options
+) -> DataFrame:
     """The records of a file, or of all ``.warc``, ``.wet`` and ``.wat`` files below a folder, gzipped or not.
 
-    Conditions on header columns are tested before a block is decoded, and no block is if ``columns`` has neither
-    ``http_head`` nor ``payload``. Spark remembers the conditions that it has pushed into a loaded DataFrame, so call
-    this anew for each query. Whole files are dealt to tasks of about ``partition_bytes``. A damaged file fails the
-    job, unless ``skip_damaged`` is true: then its records up to the damage are returned.
+    What ``where`` asks of header columns is tested before a block is decoded, and no block is decoded if ``columns``
+    has neither ``http_head`` nor ``payload``. Whole files are dealt to tasks of about ``partition_bytes``. A damaged
+    file fails the job, unless ``skip_damaged`` is true: then its records up to the damage are returned.
     """
     register_warc(spark)
     schema = from_arrow_schema(pa.schema({name: _COLUMNS[name] for name in columns or _COLUMNS}))
     options = {"min_partitions": spark.sparkContext.defaultParallelism} | options
-    return spark.read.format("warc").schema(schema).options(**options).load(qualified(spark, path))
+    records = spark.read.format("warc").schema(schema).options(**options).load(qualified(spark, path))
+    # Spark 4.1 applies the conditions last pushed into a Python source to every query on the same load. A condition
+    # that is always true and cannot be moved keeps later ones out, so the result is safe to use more than once.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = _DEFAULT_BYTES) -> None:
@@ -85,9 +89,10 @@ def write_warc(records: DataFrame, folder: str, file_bytes: int = _DEFAULT_BYTES
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Let the session use ``format("warc")``."""
+    """Let the session use ``format("warc")``. Spark looks the name up in the calling thread's active session."""
     supply_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcSource)
 
 
