@@ -119,3 +119,20 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_licenses,
+        near_duplicate_classes,
+        archived_pages,
+        document_perplexities,
+        source_mix,
+        pages_without_boilerplate,
+        embedding_neighbours,
+        document_shards,
+        document_grades,
+        benchmark_overlap,
+    )
+}

@@ -41,7 +41,7 @@ def supply_library(spark: SparkSession) -> None:
         with ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in root.rglob("*.py"):
                 archive.write(module, module.relative_to(root.parent))
-        path = qualified(spark, f"{scratch_folder(spark)}/{root.name}-workers.zip")
+        path = qualified(spark, f"{scratch_folder(spark)}/{root.name}-{uuid4().hex}.zip")
         stream = file_system(spark, path).create(hadoop_path(spark, path))
         try:
             stream.write(content.getvalue())
