@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 _FEATURES_PER_PASS = 300
+_ENTRIES_PER_STEP = 1 << 16
 _MOST_PASSES = 30
 _STEPS_PER_PASS = 150
 
@@ -19,10 +20,17 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     def times(self, weights: np.ndarray, height: int) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.features] * self.values, height).astype(float)
+        return self._product(self.features, weights, self.rows, height)
 
     def transposed_times(self, per_row: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(self.features, per_row[self.rows] * self.values, width).astype(float)
+        return self._product(self.rows, per_row, self.features, width)
+
+    def _product(self, sources: np.ndarray, vector: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+        sums = np.zeros(size)
+        for start in range(0, len(self.values), _ENTRIES_PER_STEP):
+            part = slice(start, start + _ENTRIES_PER_STEP)
+            np.add.at(sums, targets[part], vector.take(sources[part]) * self.values[part])
+        return sums
 
 
 def fit_ordinal(matrix: SparseRows, ranks: np.ndarray, width: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:

@@ -100,7 +100,8 @@ def fit_quality_model(
 
     grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     lists = examples["entries"].combine_chunks()
-    matrix = SparseRows(*[part.to_numpy() for part in (lists.value_parent_indices(), *lists.flatten().flatten())])
+    rows = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths())
+    matrix = SparseRows(rows, *[part.to_numpy() for part in lists.flatten().flatten()])
     weights, thresholds = fit_ordinal(matrix, ranks, _FEATURES, penalty)
     used = np.flatnonzero(weights)
     return QualityModel(grades.tolist(), thresholds.tolist(), used.tolist(), weights[used].tolist())
@@ -150,4 +151,4 @@ def _entries(texts: list[bytes]) -> pa.Array:
 def _first_examples(examples: DataFrame, max_entries: int) -> pa.Table:
     sizes = examples.select("draw", F.size("entries").alias("size")).toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_entries]
-    return (examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples).toArrow().sort_by("draw")
+    return (examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples).orderBy("draw").toArrow()
