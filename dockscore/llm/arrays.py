@@ -7,15 +7,19 @@ from itertools import pairwise
 
 import numpy as np
 
+_CACHED_VALUES = 1 << 14
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one. The constants are those of the SplitMix64 generator."""
     mixed = values.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> 30
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> 27
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> 31
+    for start in range(0, len(mixed), _CACHED_VALUES):
+        piece = mixed[start : start + _CACHED_VALUES]
+        piece ^= piece >> 30
+        piece *= np.uint64(0xBF58476D1CE4E5B9)
+        piece ^= piece >> 27
+        piece *= np.uint64(0x94D049BB133111EB)
+        piece ^= piece >> 31
     return mixed
 
 
@@ -45,9 +49,30 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """What a stable ``argsort`` gives for values that are not negative, several times faster.
+
+    Each value's leading bits are sorted with its place in the bits below; few are then left out of order.
+    """
+    values, bits = values.astype(np.uint64, copy=False), len(values).bit_length()
+    excess = max(0, int(values.max(initial=0)).bit_length() + bits - 64)
+    tagged = values >> excess << bits | np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & (2**bits - 1)).view(np.int64)
+    return order[np.argsort(values[order], kind="stable")] if excess else order
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct value, in order of value, and for every place which of those it repeats."""
+    order = sorting_order(values)
+    runs, repeats = run_bounds(values[order]), np.empty_like(order)
+    repeats[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    return order[runs[:-1]], repeats
+
+
 def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of some small numbers that are not negative, with the places that hold it, in order."""
-    order = np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
+    order = sorting_order(values)
     for start, stop in pairwise(run_bounds(values[order])):
         yield int(values[order[start]]), order[start:stop]
 
