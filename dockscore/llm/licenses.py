@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockscore.llm.arrays import bounds_of, hash_together, run_bounds
+from dockscore.llm.arrays import bounds_of, hash_together, run_bounds, sorting_order
 from dockscore.llm.frames import packed, unpacked
 from dockscore.llm.license_templates import Template, common_templates
 from dockscore.llm.tasks import per_text
@@ -28,7 +28,7 @@ _SPELLINGS = {
     b"sublicence": b"sublicense",
 }
 # In UTF-8: the Latin-1 signs, such as the no-break space, and the typographic quotes, dashes and symbols.
-_SIGNS = re.compile(rb"\xc2.", re.DOTALL), re.compile(rb"\xe2..", re.DOTALL)
+_LATIN_SIGNS, _TYPOGRAPHIC_SIGNS = re.compile(rb"\xc2[\x80-\xbf]"), re.compile(rb"\xe2[\x80-\xbf]{2}")
 
 
 def scan_licenses(
@@ -82,7 +82,7 @@ class _Catalogue:
 
     def _look_up(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each bigram, where it last occurred or -1, and its row in the matrix or 0."""
-        order = np.argsort(bigrams, kind="stable")
+        order = sorting_order(bigrams)
         ordered = bigrams[order]
         previous, rows = np.full(len(order), -1), np.zeros(len(order), np.int64)
         previous[order[1:]] = np.where(ordered[1:] == ordered[:-1], order[:-1], -1)
@@ -117,7 +117,7 @@ class _Catalogue:
 
 def _words_and_bigrams(texts: list[bytes]) -> tuple[Words, np.ndarray]:
     """The normalised words, and for each the hash of it and the next; 0 for the last word of a text."""
-    words = Words([_SIGNS[1].sub(b"   ", _SIGNS[0].sub(b"  ", text)) for text in texts], ALPHANUMERIC)
+    words = Words([_TYPOGRAPHIC_SIGNS.sub(b" ", _LATIN_SIGNS.sub(b" ", text)) for text in texts], ALPHANUMERIC)
     hashes = words.hashes()
     for variant, usual in Words([b" ".join(pair) for pair in _SPELLINGS.items()]).hashes().reshape(-1, 2):
         hashes[hashes == variant] = usual
