@@ -21,6 +21,7 @@ from dockscore.operators.graph import star_links, with_component
 from dockscore.operators.joins import attach, matching, stack, without
 from dockscore.operators.ordering import greatest_by, running_sum, with_preceding
 from dockscore.operators.selection import REVISION, is_receipt
+from dockscore.operators.skew import annotate
 from dockscore.settings import Settings
 from dockscore.sources.scratch import materialize
 
@@ -130,7 +131,8 @@ def _overlapping(shared_items: DataFrame, profiles: DataFrame, min_shared: int)
     return shared.where(F.col("count") * 2 >= F.least("node_items", "other_items")).select("node", "other")
 
 
-def under_firm_ids(table: DataFrame, column: str, matches: DataFrame) -> DataFrame:
-    """The table with each supplier id in ``column`` replaced by that of its firm."""
+def under_firm_ids(table: DataFrame, column: str, matches: DataFrame, spread_by: str) -> DataFrame:
+    """The table with each supplier id in ``column`` replaced by that of its firm; ``spread_by`` splits hot ids."""
     aliases = matches.where(F.col("supl_id") != F.col("firm_id")).select(F.col("supl_id").alias(column), "firm_id")
-    return attach(table, aliases, [column], "left").withColumn(column, F.coalesce("firm_id", column)).drop("firm_id")
+    known = annotate(table, aliases, column, F.col(spread_by))
+    return known.withColumn(column, F.coalesce("firm_id", column)).drop("firm_id")

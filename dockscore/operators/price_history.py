@@ -11,6 +11,7 @@ from dockscore.operators.joins import attach, stack
 from dockscore.operators.ordering import by_group_size, greatest_by, previous_month
 from dockscore.operators.quantiles import medians, middle_places, order_statistics
 from dockscore.operators.selection import PAIR
+from dockscore.operators.skew import salted_lookup
 from dockscore.sources.scratch import materialize
 
 
@@ -79,10 +80,9 @@ def price_outliers(purchases: DataFrame, min_purchases: int, deviations: int) ->
     centres = medians(lines, ["item_id"], "price").where(F.col("size") >= min_purchases)
     centre, deviation, distance = F.col("median_price"), F.col("median_deviation"), F.col("distance")
     far_reaching = F.greatest(F.col("highest") - F.col("median"), F.col("median") - F.col("lowest")) * 2
-    suspects = materialize(centres.where(far_reaching > F.col("median")).select("item_id", "median"))
-    measured = attach(lines, suspects.toDF("item_id", "median_price"), ["item_id"]).withColumn(
-        "distance", F.abs(F.col("price") - centre)
-    )
+    suspects = materialize(centres.where(far_reaching > F.col("median")).select("item_id", "size", "median"))
+    centred = salted_lookup(lines, suspects, ["item_id"], "size", F.col("poh_id")).drop("size")
+    measured = centred.toDF(*lines.columns, "median_price").withColumn("distance", F.abs(F.col("price") - centre))
     spreads = medians(measured, ["item_id"], "distance").select("item_id", F.col("median").alias("median_deviation"))
     return (
         attach(measured.where(distance * 2 > centre), spreads, ["item_id"])

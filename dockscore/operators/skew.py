@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscore.operators.joins import attach
+from dockscore.sources.scratch import materialize
 
 # The session option for the number of rows up to which a group may be handled by one task.
 GROUP_LIMIT_OPTION = "spark.dockscore.maxGroupRows"
@@ -39,3 +40,11 @@ def salted_lookup(
     dealt = attach(rows, hottest, keys, "left").withColumn("_salt", salt).drop("_salts")
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return attach(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def annotate(rows: DataFrame, notes: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """Add the ``notes`` that a few keys have to their rows. Hot keys are counted and salted, with a note or without."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("_key_rows"))
+    noted = attach(counts, notes.withColumn("_noted", F.lit(True)), [key], "left")
+    wanted = noted.where(F.col("_noted") | (F.col("_key_rows") > group_limit(rows.sparkSession))).drop("_noted")
+    return salted_lookup(rows, materialize(wanted), [key], "_key_rows", spread_by, "left").drop("_key_rows")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockscore.functions.dates import business_date
 from dockscore.operators.joins import attach, matching, without
 from dockscore.operators.selection import REVISION, is_inventory_line
+from dockscore.operators.skew import annotate
 from dockscore.settings import Settings
 from dockscore.sources.scratch import materialize
 
@@ -45,9 +46,9 @@ def check_headers(headers: DataFrame) -> Checked:
 
 def check_lines(lines: DataFrame, headers: DataFrame, items: DataFrame, settings: Settings) -> Checked:
     inventory, ordered, price = is_inventory_line(settings), F.col("ordered"), F.col("price")
-    marked = attach(lines, _dangling(lines, headers.select(*REVISION), "no_header"), REVISION, "left")
+    marked = _mark_unknown_items(lines, items, F.col("poh_id"))
     return _check(
-        attach(marked, _dangling(lines, items.select("item_id"), "unknown_item"), ["item_id"], "left"),
+        attach(marked, _dangling(lines, headers.select(*REVISION), "no_header"), REVISION, "left"),
         lines.columns,
         no_header=F.col("no_header"),
         unknown_item=inventory & F.col("unknown_item"),
@@ -58,7 +59,7 @@ def check_lines(lines: DataFrame, headers: DataFrame, items: DataFrame, settings
 
 def check_log(log: DataFrame, items: DataFrame) -> Checked:
     return _check(
-        attach(_mark_repeats(log), _dangling(log, items.select("item_id"), "unknown_item"), ["item_id"], "left"),
+        _mark_repeats(_mark_unknown_items(log, items, F.col("entry_id"))),
         log.columns,
         bad_date=business_date("tran_date").isNull(),
         unknown_item=F.col("unknown_item"),
@@ -81,6 +82,10 @@ def count_breaches(checked: Checked, table_name: str) -> DataFrame:
     return totals.select(F.lit(table_name).alias("table_name"), F.inline("counts"), "total_rows")
 
 
+def _mark_unknown_items(rows: DataFrame, items: DataFrame, spread_by: Column) -> DataFrame:
+    return annotate(rows, _dangling(rows, items.select("item_id"), "unknown_item"), "item_id", spread_by)
+
+
 def _dangling(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     """The keys that ``rows`` use and ``known`` lacks.
 

@@ -29,7 +29,7 @@ def scorecard_by_firm(spark: SparkSession, source: Source, settings: Settings =
     tables = open_tables(spark, source, settings)
     matches = materialize(match_suppliers(tables.headers, tables.lines, tables.log, settings).where("firm_ids > 1"))
     merged = tables.replace(
-        po_headers=under_firm_ids(tables.headers, "supl_id", matches),
-        inventory_log=under_firm_ids(tables.log, "xvar_supl_id", matches),
+        po_headers=under_firm_ids(tables.headers, "supl_id", matches, spread_by="poh_id"),
+        inventory_log=under_firm_ids(tables.log, "xvar_supl_id", matches, spread_by="entry_id"),
     )
     return Scoring(merged, settings).card
