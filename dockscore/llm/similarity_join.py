@@ -4,24 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockscore.llm.arrays import lowest_connected, run_bounds, spread
 from dockscore.llm.chosen_paths import ChosenPaths
+from dockscore.llm.exact_links import exact_links
 from dockscore.llm.frames import one_per_key, packed, unpacked
-from dockscore.llm.shingles import SKETCHED, shingle_sets, sketch_texts
-from dockscore.llm.tasks import map_groups, per_text
+from dockscore.llm.shingles import SKETCHED, sketch_texts
+from dockscore.llm.tasks import per_text
 from dockscore.operators.graph import with_component
 from dockscore.operators.skew import salted_lookup
 from dockscore.sources.scratch import Scratch, materialize
 
-_SHINGLES_PER_BLOCK = 500_000
-_COLUMNS_PER_PRODUCT = 4096
-_VERIFIED = pa.schema({"node": pa.int64(), "other": pa.int64(), "links": pa.int64()})
-
 
 def similarity_classes(
     docs: DataFrame,
@@ -40,8 +34,7 @@ def similarity_classes(
     that one is linked to, its copies included.
 
     Copies are searched for as one. The chosen-path search gathers the others into groups of candidates, and each
-    group is then checked exactly, ``block_size`` against ``block_size`` sets at a time. So no link is false, and no
-    list of pairs is ever made, though the time for a group of near copies grows with the square of its size.
+    group is then checked by :func:`exact_links`, so no link is false, and no list of pairs is ever made.
 
     A text without words, null included, is linked to nothing. Rows with a null key are left out. Rows with one key
     are one document, of whose texts a fixed one counts.
@@ -60,9 +53,7 @@ def similarity_classes(
 
     links = search.candidate_links(sketches, scratch)
     grouped = scratch.keep(with_component(originals.drop("digest"), "node", links, "group"))
-    tiles = _tiles(grouped, texts, width, block_size, scratch)
-    check = partial(_check_tile, threshold=search.threshold)
-    verified = scratch.keep(map_groups(tiles, ["group", "low", "high"], check, _VERIFIED))
+    verified = exact_links(grouped, texts, search.threshold, width, block_size, scratch)
 
     counted = originals.join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     classes = with_component(counted, "node", verified, "class_id").select("digest", "class_id", "copies", "links")
@@ -86,48 +77,3 @@ def drop_near_duplicates(
     others = similarity_classes(rows, search, **options).where(F.col("doc_id") != F.col("class_id"))
     single = one_per_key(rows.drop("text"), "doc_id", F.xxhash64(F.col("row")[text]))
     return unpacked(single.join(others, "doc_id", "left_anti"))
-
-
-def _tiles(grouped: DataFrame, texts: DataFrame, width: int, block_size: int, scratch: Scratch) -> DataFrame:
-    """Cut each group of candidates into blocks, and give each pair of blocks (``low``, ``high``) its shingle sets."""
-    needed = F.greatest(F.count("*") / block_size, F.least(F.sum("shingles") / _SHINGLES_PER_BLOCK, F.count("*")))
-    sizes = grouped.groupBy("group").agg(F.count("*").alias("size"), F.ceil(needed).alias("blocks"))
-    members = salted_lookup(grouped, scratch.keep(sizes.where(F.col("size") > 1)), ["group"], "size", F.col("node"))
-    shingle = per_text(texts.sparkSession, partial(shingle_sets, width=width), pa.binary())
-    sets = (
-        one_per_key(texts.join(scratch.keep(members), "node"), "node", F.xxhash64("text"))
-        .withColumns({"block": F.pmod(F.xxhash64("node"), "blocks"), "set": shingle(F.col("text"))})
-        .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    )
-    low, high = F.least("block", "against").alias("low"), F.greatest("block", "against").alias("high")
-    return sets.select("group", low, high, "block", "node", "copies", "set")
-
-
-def _check_tile(tile: dict[str, np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each set with a link in this tile: the lowest set it is connected to, and the documents it is linked to."""
-    tile = {name: values[np.argsort(tile["node"])] for name, values in tile.items()}
-    nodes, copies = tile["node"], tile["copies"]
-    sizes = np.array([len(shingles) // 8 for shingles in tile["set"]])
-    left, right = np.flatnonzero(tile["block"] == tile["low"]), np.flatnonzero(tile["block"] == tile["high"])
-    common = _common_shingles(np.frombuffer(b"".join(tile["set"]), np.uint64), sizes, left, right)
-    similar = common / (sizes[left, None] + sizes[right] - common) >= threshold
-    rows, columns = np.nonzero(np.triu(similar, 1) if tile["low"][0] == tile["high"][0] else similar)
-    left, right = left[rows], right[columns]
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    linked = links > 0
-    return nodes[linked], nodes[lowest_connected(len(nodes), left, right)[linked]], links[linked].astype(np.int64)
-
-
-def _common_shingles(shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The size of each intersection, as a product of membership matrices over the shingles that several sets have."""
-    order = np.argsort(shingles)
-    holders = np.diff(run_bounds(shingles[order]))
-    rows = np.repeat(np.arange(len(sizes)), sizes)[order][np.repeat(holders > 1, holders)]
-    columns, _ = spread(holders[holders > 1])
-    common = np.zeros((len(left), len(right)))
-    for first in range(0, np.count_nonzero(holders > 1), _COLUMNS_PER_PRODUCT):
-        start, stop = np.searchsorted(columns, [first, first + _COLUMNS_PER_PRODUCT])
-        holds = np.zeros((len(sizes), columns[stop - 1] - first + 1), np.float32)
-        holds[rows[start:stop], columns[start:stop] - first] = 1
-        common += holds[left] @ holds[right].T
-    return common
