@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from dockscore.llm.arrays import hash_together, places_by_value
+from dockscore.llm.arrays import distinct, hash_together, places_by_value
 from dockscore.llm.tasks import new_file
 
 _KEYS_PER_BUCKET = 16
@@ -41,10 +41,9 @@ class Shard(NamedTuple):
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The files ``<folder>/<shard>.arrow``, with ``height`` counts per 64-bit key; ``key % shards`` is its shard."""
+    """The files ``<folder>/<shard>.arrow``, with ``height`` counts per 64-bit key."""
 
     folder: str
-    shards: int
     height: int
     _open: dict[int, Shard] = field(default_factory=dict, init=False, repr=False, compare=False)
 
@@ -56,9 +55,9 @@ class HashArrays:
         """
         buckets = 2 << (len(keys) // (2 * _KEYS_PER_BUCKET)).bit_length()
         bucket, tails = _split(keys, buckets, np.dtype(tail))
-        _, examples, codes = np.unique(hash_together(counts), return_index=True, return_inverse=True)
+        examples, codes = distinct(hash_together(counts))
         starts = np.searchsorted(bucket, np.arange(buckets + 1)).astype(np.uint32)
-        arrays = Shard(starts, tails, codes.astype(np.min_scalar_type(len(examples))), counts[:, examples].ravel())
+        arrays = Shard(starts, tails, _narrowed(codes), _narrowed(counts[:, examples].ravel()))
         batch = pa.record_batch([pa.LargeListArray.from_arrays([0, len(it)], it) for it in arrays], Shard._fields)
         with new_file(self.folder, f"{shard}.arrow") as sink, pa.ipc.new_file(sink, batch.schema) as writer:
             writer.write(batch)
@@ -73,21 +72,19 @@ class HashArrays:
             self._open[shard] = arrays._replace(counts=arrays.counts.reshape(self.height, -1))
         return self._open[shard]
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per key, its :meth:`serials` number and its column of counts; all are 0 for an absent key."""
-        distinct, repeats = np.unique(keys, return_inverse=True)
-        serials, counts = np.zeros(len(distinct), np.int64), np.zeros((self.height, len(distinct)), np.int64)
-        for number, wanted in places_by_value(distinct % self.shards):
+    def find(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        """A column of counts for each key, looked up in its shard; all are 0 for an absent key."""
+        firsts, repeats = distinct(keys)
+        keys, counts = keys[firsts], np.zeros((self.height, len(firsts)), np.int64)
+        for number, wanted in places_by_value(shards[firsts]):
             shard = self.shard(number)
-            positions = shard.positions(distinct[wanted])
-            wanted, positions = wanted[positions >= 0], positions[positions >= 0]
-            serials[wanted] = self.serials(number, positions)
-            counts[:, wanted] = shard.counts[:, shard.codes[positions]]
-        return serials[repeats], counts.take(repeats, axis=1)
-
-    def serials(self, shard: int, positions: np.ndarray) -> np.ndarray:
-        """Small positive numbers that tell the stored keys apart."""
-        return positions * self.shards + shard + 1
+            positions = shard.positions(keys[wanted])
+            counts[:, wanted[positions >= 0]] = shard.counts.take(shard.codes[positions[positions >= 0]], axis=1)
+        return counts.take(repeats, axis=1)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
 def _split(keys: np.ndarray, buckets: int, tail: np.dtype) -> tuple[np.ndarray, np.ndarray]:

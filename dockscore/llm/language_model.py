@@ -36,7 +36,8 @@ from dockscore.sources.scratch import scratch_folder
 # The session option for the size up to which a model outside a mounted folder is copied to every executor.
 COPY_LIMIT_OPTION = "spark.dockscore.maxModelCopyBytes"
 _DEFAULT_COPY_LIMIT = 50 << 30
-_START, _UNKNOWN = 0, -1
+# The number of the mark before a text; it is odd like that of every frequent word. An unknown word has 0.
+_START = 1
 _COUNTS_PER_GRAM = 5
 _ENTRIES_PER_TABLE = 100_000
 # The discounts for counts of 1, 2 and more where the texts are too few or too odd to estimate them.
@@ -79,8 +80,7 @@ class LanguageModel:
         probability = np.full(len(at), 1 / (self.words + 1))
         context = self.empty_context
         for order, discounts in enumerate(self.discounts, 1):
-            shifted = (np.roll(sequence, back) for back in reversed(range(order)))
-            _, found = counts.mapped[order].find(hash_together(shifted))
+            found = counts.find(order, [np.roll(sequence, back) for back in reversed(range(order))])
             count, (total, *continuations) = found[0, at], context
             kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
             freed = sum(discount * number for discount, number in zip(discounts, continuations, strict=True))
@@ -107,8 +107,8 @@ def train_language_model(
 
     Words are counted first, which gives each a small number. The longest n-grams are counted next, and each order
     then yields the counts of the one below. There is a shard per ``shard_bytes`` of text, and the task that builds
-    one needs some twenty times that in memory. N-grams are dealt out by their own hash after each task has added
-    up its share, so a frequent word or passage loads no shard more than another.
+    one needs some twenty times that in memory. Each task adds up its own n-grams before they are shuffled, and
+    those around a frequent word are dealt over all shards, so that no word or passage overloads one.
     """
     if order < 1 or fan_out < 2:
         raise ValueError("order must be at least 1 and fan_out at least 2")
@@ -121,7 +121,7 @@ def train_language_model(
     counts = _Counts(f"{folder}/arrays-{uuid4().hex}", shards, order, fan_out)
 
     word_blocks = texts.mapInArrow(counts.send_words, BLOCKS)
-    counts.tally(1).receive(word_blocks, counts.store_words, 1).collect()
+    counts.tally(1).receive(word_blocks, partial(counts.store_words, shard_bytes // 64), 1).collect()
     counts.bring_to_workers(spark, [0])
     blocks = texts.mapInArrow(counts.send_grams, BLOCKS)
     for width in range(order, 0, -1):
@@ -168,8 +168,8 @@ class _Counts:
         return Tally(width, self.shards, self.fan_out)
 
     def height(self, level: int) -> int:
-        """Neither the vocabulary nor the longest n-grams serve as contexts."""
-        return _COUNTS_PER_GRAM if 0 < level < self.order else 1
+        """A word has its count and its number, and the longest n-grams are never contexts."""
+        return {0: 2, self.order: 1}.get(level, _COUNTS_PER_GRAM)
 
     def bring_to_workers(self, spark: SparkSession, levels: Iterable[int]) -> None:
         """Only local paths can be mapped. A mounted folder is one; from any other store Spark copies the arrays."""
@@ -182,12 +182,14 @@ class _Counts:
             spark.sparkContext.addFile(self._path(level), recursive=True)
 
     @cached_property
-    def mapped(self) -> list[HashArrays]:
+    def _mapped(self) -> list[HashArrays]:
         def local(path: str) -> str:
             return path.removeprefix("file:") if path.startswith("file:") else SparkFiles.get(basename(path))
 
-        levels = range(self.order + 1)
-        return [HashArrays(local(self._path(level)), self.shards, self.height(level)) for level in levels]
+        return [HashArrays(local(self._path(level)), self.height(level)) for level in range(self.order + 1)]
+
+    def find(self, level: int, ids: list[np.ndarray]) -> np.ndarray:
+        return self._mapped[level].find(*self.tally(len(ids)).locate(ids))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The texts as one sequence of word numbers, each text after start marks that fill its first context.
@@ -195,10 +197,10 @@ class _Counts:
         Also returns each token's place in it and its count in training, and each text's number of tokens.
         """
         hashes, sizes = _token_hashes(texts)
-        numbers, (seen,) = self.mapped[0].find(hash_together([hashes]))
+        seen, numbers = self.find(0, [hashes])
         at = np.arange(len(hashes)) + (self.order - 1) * np.repeat(np.arange(1, len(texts) + 1), sizes)
         sequence = np.full(at[-1] + 1, _START)
-        sequence[at] = np.where(seen > 0, numbers, _UNKNOWN)
+        sequence[at] = numbers
         return sequence, at, seen, sizes
 
     def send_words(self, batches: Batches) -> Batches:
@@ -212,8 +214,12 @@ class _Counts:
 
         return self.tally(self.order).send(grams(texts) for batch in batches for texts in text_chunks(batch["text"]))
 
-    def store_words(self, shard: int, totals: np.ndarray) -> Batches:
-        self._store(0, shard, totals[:1], totals[1:], np.uint64)
+    def store_words(self, frequent: int, shard: int, totals: np.ndarray) -> Batches:
+        """Commoner words get smaller numbers, which pack better; those above a ``frequent`` count get odd ones."""
+        seen = totals[1]
+        ranks = np.argsort(np.argsort(-seen, kind="stable"))
+        numbers = 2 * (ranks * self.shards + shard + 1) + (seen > frequent)
+        self._store(0, shard, totals[:1], np.array([seen, numbers]), np.uint64)
         return []
 
     def store_grams(self, width: int, shard: int, totals: np.ndarray) -> Batches:
@@ -230,7 +236,7 @@ class _Counts:
         return f"{self.folder}/{basename(self.folder)}-{level}"
 
     def _store(self, level: int, shard: int, ids: np.ndarray, counts: np.ndarray, tail: type) -> None:
-        HashArrays(self._path(level), self.shards, len(counts)).write(shard, hash_together(ids), counts, tail)
+        HashArrays(self._path(level), len(counts)).write(shard, hash_together(ids), counts, tail)
         own = counts[0]
         spectrum = _Spectrum(*(int(it.sum()) for it in (own, own > 0, own == 1, own == 2, own == 3, own == 4)))
         with new_file(f"{self.folder}/spectra", f"{level}-{shard}.json") as sink:

@@ -6,7 +6,7 @@ task adds up what it has, and sends each destination one row that holds many n-g
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -14,10 +14,11 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockscore.llm.arrays import hash_together, places_by_value, run_bounds
+from dockscore.llm.arrays import hash_together, mix, places_by_value, run_bounds, sorting_order
 
 BLOCKS = "target int, block binary"
 _BLOCKS = pa.schema({"target": pa.int32(), "block": pa.binary()})
@@ -38,21 +39,29 @@ class Tally:
     shards: int
     fan_out: int = 1024
 
-    def keys(self, table: np.ndarray) -> np.ndarray:
-        return hash_together(table[: self.width])
+    def locate(self, ids: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The key and the shard of each entry.
+
+        An entry goes where its last id but one leads. Entries that share their beginning or their end thus meet, and
+        what they pass on is added up before it is shuffled. An odd id is too frequent for one shard to take all its
+        entries, and those go by their own key.
+        """
+        keys = hash_together(ids)
+        lead = np.where(ids[-2] & 1, keys, ids[-2].view(np.uint64)) if len(ids) > 1 else keys
+        return keys, (mix(lead) >> 32) * self.shards >> 32
 
     def send(self, tables: Iterable[np.ndarray], hop: int = 0) -> Iterator[pa.RecordBatch]:
-        """Within a task: turn tables into rows of :data:`BLOCKS`."""
-        stride = self._strides()[hop]
-        for held in _bounded(tables):
+        """Within a task: turn tables into rows of :data:`BLOCKS`. A retry sends each entry to the same target."""
+        stride, task = self._strides()[hop], TaskContext.get().partitionId()
+        for held in _bounded(tables, _HELD_VALUES):
             table = self._add_up(held)
-            table = table.take(np.argsort(table[0]), axis=1)
-            keys = self.keys(table)
+            _, shards = self.locate(table[: self.width])
+            order = sorting_order(table[_stepped_row(self.width)])
             blocks = []
-            for number, places in places_by_value(keys % self.shards // stride):
+            for number, places in places_by_value(shards[order] // stride):
                 first = number * stride
-                target = first + int(keys[places].sum()) % min(stride, self.shards - first)
-                blocks.append({"target": target, "block": _pack(table.take(places, axis=1))})
+                target = first + task % min(stride, self.shards - first)
+                blocks.append({"target": target, "block": _pack(table.take(order[places], axis=1), self.width)})
             yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
     def receive(self, blocks: DataFrame, finish: Callable[[int, np.ndarray], Batches], height: int) -> DataFrame:
@@ -63,7 +72,7 @@ class Tally:
         def finish_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
             for shard, rows in groupby(_rows(batches), lambda row: row[0]):
                 totals = np.zeros((self.width + height, 0), np.int64)
-                for held in _bounded(_unpack(block) for _, block in rows if block):
+                for held in _bounded((_unpack(block, self.width) for _, block in rows if block), 2 * _HELD_VALUES):
                     held.append(totals)
                     totals = self._add_up(held)
                 yield from finish(shard, totals)
@@ -72,7 +81,7 @@ class Tally:
         return blocks.union(every_shard).repartitionById(self.shards, "target").mapInArrow(finish_shards, BLOCKS)
 
     def _relay(self, hop: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-        return self.send((_unpack(block) for _, block in _rows(batches)), hop)
+        return self.send((_unpack(block, self.width) for _, block in _rows(batches)), hop)
 
     def _strides(self) -> list[int]:
         """For each hop, how many neighbouring shards it takes for one destination."""
@@ -85,12 +94,12 @@ class Tally:
         """One entry per key, in key order. The list is emptied to free its memory."""
         table = np.hstack(tables)
         tables.clear()
-        keys = self.keys(table)
-        order = np.argsort(keys)
+        keys = hash_together(table[: self.width])
+        order = sorting_order(keys)
         starts = run_bounds(keys[order])[:-1]
+        firsts = order[starts]
         for place, values in enumerate(table):
-            is_id = place < self.width
-            values[: len(starts)] = values[order[starts]] if is_id else np.add.reduceat(values[order], starts)
+            values[: len(starts)] = values[firsts] if place < self.width else np.add.reduceat(values[order], starts)
         return table[:, : len(starts)]
 
 
@@ -99,21 +108,26 @@ def _rows(batches: Batches) -> Iterator[tuple[int, bytes]]:
         yield from zip(batch["target"].to_pylist(), batch["block"].to_pylist(), strict=True)
 
 
-def _bounded(tables: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+def _bounded(tables: Iterable[np.ndarray], values: int) -> Iterator[list[np.ndarray]]:
     held, size = [], 0
     for table in tables:
         held.append(table)
         size += table.size
-        if size >= _HELD_VALUES:
+        if size >= values:
             yield held
             held, size = [], 0
     if held:
         yield held
 
 
-def _pack(table: np.ndarray) -> bytes:
-    """Compress each byte position on its own, since small numbers leave most empty; the first ids go as steps."""
-    table[0, 1:] = np.diff(table[0])
+def _stepped_row(ids: int) -> int:
+    """The ids by which a block is sorted, and which are therefore sent as differences."""
+    return max(ids - 2, 0)
+
+
+def _pack(table: np.ndarray, ids: int) -> bytes:
+    """Compress each byte position on its own, since small numbers leave most of them empty."""
+    table[_stepped_row(ids), 1:] = np.diff(table[_stepped_row(ids)])
     widths = [max(1, (int(largest).bit_length() + 7) // 8) for largest in table.view(np.uint64).max(axis=1)]
     compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * table.shape[1])
     parts = [bytes([len(widths), *widths])]
@@ -123,11 +137,11 @@ def _pack(table: np.ndarray) -> bytes:
     return b"".join([*parts, compressor.flush()])
 
 
-def _unpack(block: bytes) -> np.ndarray:
+def _unpack(block: bytes, ids: int) -> np.ndarray:
     widths, body = block[1 : block[0] + 1], block[block[0] + 1 :]
     planes = np.frombuffer(zstandard.decompress(body), np.uint8).reshape(sum(widths), -1)
     table = np.zeros((len(widths), planes.shape[1]), np.int64)
     for values, own in zip(table, np.split(planes, np.cumsum(list(widths))[:-1]), strict=True):
         values.view(np.uint8).reshape(-1, 8).T[: len(own)] = own
-    table[0] = np.cumsum(table[0])
+    table[_stepped_row(ids)] = np.cumsum(table[_stepped_row(ids)])
     return table
