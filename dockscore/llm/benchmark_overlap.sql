@@ -24,7 +24,8 @@ ahead AS (
 occurrences AS (
     SELECT doc_id, item_id, place, width FROM ahead JOIN windows ON words = passage WHERE width = 10
     UNION ALL
-    SELECT doc_id, item_id, place, width FROM ahead JOIN windows USING (word) WHERE width < 10 AND words[1:width] = passage
+    SELECT doc_id, item_id, place, width FROM ahead JOIN windows USING (word)
+    WHERE width < 10 AND words[1:width] = passage
 ),
 found AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids

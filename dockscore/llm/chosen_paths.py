@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockscore.llm.arrays import hash_together, lowest_connected, mix, spread
+from dockscore.llm.frames import hashed
 from dockscore.llm.shingles import SKETCH_SIZE, sketch_matrix
 from dockscore.llm.tasks import map_groups, supply_library
 from dockscore.operators.joins import stack
@@ -84,7 +85,7 @@ class ChosenPaths:
                 depth += _LEVELS_PER_SHUFFLE
             depths += runs * [depth]
         distinct = stack(*buckets).distinct().select(F.xxhash64("nodes").alias("bucket"), F.explode("nodes"))
-        members = distinct.toDF("bucket", "node").join(sketches, "node")
+        members = hashed(distinct.toDF("bucket", "node")).join(sketches, "node")
         return stack(map_groups(members, ["bucket"], self._brute_force, _LINKS), *links)
 
     def _split(
@@ -104,10 +105,10 @@ class ChosenPaths:
         small = shared.where(is_small).groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
 
         large = shared.where(~is_small).drop("size")
-        profiles = scratch.keep(self._profiles(large.join(sketches, "node")))
+        profiles = scratch.keep(self._profiles(hashed(large).join(sketches, "node")))
         judged = salted_lookup(large, profiles, ["path"], "size", F.col("node"))
         mixed = judged.where(~F.col("alike")).groupBy("node").agg(F.collect_list("path").alias("paths"))
-        rest = None if profiles.where(~F.col("alike")).isEmpty() else mixed.join(sketches, "node")
+        rest = None if profiles.where(~F.col("alike")).isEmpty() else hashed(mixed).join(sketches, "node")
         return small.select("nodes"), judged.where("alike").select("node", "other"), rest
 
     def _profiles(self, members: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockscore.llm.arrays import lowest_connected, run_bounds, sorting_order, spread
-from dockscore.llm.frames import one_per_key
+from dockscore.llm.frames import hashed, one_per_key
 from dockscore.llm.shingles import shingle_sets
 from dockscore.llm.tasks import map_groups, per_text
 from dockscore.operators.skew import salted_lookup
@@ -75,7 +75,7 @@ def _marked_sets(
     sizes = grouped.groupBy("group").agg(F.count("*").alias("size"), _blocks(F.lit(True), block_size).alias("blocks"))
     members = salted_lookup(grouped, scratch.keep(sizes.where(F.col("size") > 1)), ["group"], "size", F.col("node"))
     shingle = per_text(texts.sparkSession, partial(shingle_sets, width=width), pa.binary())
-    own_texts = one_per_key(texts.join(scratch.keep(members), "node"), "node", F.xxhash64("text"))
+    own_texts = one_per_key(texts.join(hashed(scratch.keep(members)), "node"), "node", F.xxhash64("text"))
     sets = scratch.keep(own_texts.withColumn("set", shingle(F.col("text"))).drop("text"))
 
     one_block = sets.where((F.col("blocks") > 1) & (F.pmod(F.xxhash64("node"), "blocks") == 0))

@@ -32,6 +32,11 @@ def one_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
     return unpacked(keyed.withColumn("place", place).where(F.col("place") == 1), **{key: F.col("key")})
 
 
+def hashed(narrow: DataFrame) -> DataFrame:
+    """Join by a hash table of this side per shuffle partition, so that the wide side is never sorted."""
+    return narrow.hint("shuffle_hash")
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """The ``size`` rows whose distinct keys hash lowest: a uniform sample that no partitioning changes."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2.0**53

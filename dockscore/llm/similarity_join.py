@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockscore.llm.chosen_paths import ChosenPaths
 from dockscore.llm.exact_links import exact_links
-from dockscore.llm.frames import one_per_key, packed, unpacked
+from dockscore.llm.frames import hashed, one_per_key, packed, unpacked
 from dockscore.llm.shingles import SKETCHED, sketch_texts
 from dockscore.llm.tasks import per_text
 from dockscore.operators.graph import with_component
@@ -49,7 +49,7 @@ def similarity_classes(
         .groupBy("digest", "shingles")
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
-    sketches = scratch.keep(sketched.join(originals, "node", "left_semi").select("node", "sketch"))
+    sketches = scratch.keep(sketched.join(hashed(originals), "node", "left_semi").select("node", "sketch"))
 
     links = search.candidate_links(sketches, scratch)
     grouped = scratch.keep(with_component(originals.drop("digest"), "node", links, "group"))

@@ -21,7 +21,7 @@ from dockscore.llm.frames import bounded_sample, one_per_key
 from dockscore.llm.tasks import map_groups, supply_library
 from dockscore.operators.joins import stack
 from dockscore.sources.files import Folder
-from dockscore.sources.scratch import Scratch, materialize, scratch_folder
+from dockscore.sources.scratch import Scratch, scratch_folder
 
 _KMEANS_STEPS = 10
 _SAMPLE_PER_LIST = 16
