@@ -16,7 +16,7 @@ from dockscore.functions.scores import PAR_SCORE, TOTAL_OF_THREE, on_scale
 from dockscore.operators.scorecard import SCORES
 from dockscore.operators.selection import PAIR
 
-FEATURES = [*SCORES, *[f"mean_{score}" for score in SCORES]]
+FEATURES = ["last_total", *SCORES, *[f"mean_{score}" for score in SCORES]]
 _PENALTY = 0.02
 
 
