@@ -31,6 +31,7 @@ _SOFTWARE_NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
     "EPL-2.0": ("Eclipse Public License 2.0",),
     "ISC": ("ISC License",),
     "MIT": ("MIT License",),
@@ -41,6 +42,7 @@ _GNU_LICENSES = {
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
 }
@@ -48,6 +50,32 @@ _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the {} of the "
     "License, or (at your option) any later version."
 )
+# The versions of the GNU licence for manuals, and the notice that it recommends.
+_MANUAL_VERSIONS = ("1.1", "1.2", "1.3")
+_MANUAL_NOTICE = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the {} or any later "
+    "version published by the Free Software Foundation; with no Invariant Sections, no Front-Cover Texts, and no "
+    "Back-Cover Texts."
+)
+# The headings of the long licences, by which a copy of the whole text is known: the name, and the date after it.
+_HEADINGS = {
+    "AGPL-3.0": ("GNU Affero General Public License Version 3", "19 November 2007"),
+    "Apache-2.0": ("Apache License Version 2.0", "January 2004 http://www.apache.org/licenses/"),
+    "BSL-1.0": ("Boost Software License - Version 1.0", "August 17th, 2003"),
+    "CC0-1.0": ("CC0 1.0 Universal", ""),
+    "EPL-1.0": ("Eclipse Public License - v 1.0", ""),
+    "EPL-2.0": ("Eclipse Public License - v 2.0", ""),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3", "3 November 2008"),
+    "GPL-1.0": ("GNU General Public License Version 1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License Version 2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License Version 3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License Version 2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License Version 2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License Version 3", "29 June 2007"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1", ""),
+    "MPL-2.0": ("Mozilla Public License Version 2.0", ""),
+}
 # The Creative Commons licences by their short and long names, and their versions.
 _COMMONS_TERMS = {
     "BY": "Attribution",
@@ -61,11 +89,15 @@ _COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 
 def common_templates() -> list[Template]:
-    """The short licence texts, file headers and one-sentence notices that are met most often."""
+    """The short licence texts, headings of long ones, file headers and one-sentence notices that are met most often."""
     templates = [
         *templates_in(files(__package__) / "license_texts"),
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "All rights reserved"),
+        *[Template(spdx, f"{name} {date}", name) for spdx, (name, date) in _HEADINGS.items()],
     ]
+    for version in _MANUAL_VERSIONS:
+        name = f"GNU Free Documentation License, Version {version}"
+        templates.append(Template(f"GFDL-{version}", _MANUAL_NOTICE.format(name), name))
     for spdx, (title, version) in _GNU_LICENSES.items():
         name = f"{title} as published by the Free Software Foundation, either version {version}"
         templates.append(Template(spdx, _GNU_HEADER.format(name), name))

@@ -56,6 +56,19 @@ def test_licences_are_found_inside_long_documents(spark):
     assert unknown["license"] is None
 
 
+def test_a_long_licence_is_known_by_its_heading(spark):
+    terms = " ".join(prose(Random(3), 2000))
+    headings = {
+        "LGPL-3.0": "   GNU LESSER GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007",
+        "GPL-3.0": "   GNU GENERAL PUBLIC LICENSE\r\n      Version 3, 29 June 2007",
+        "MPL-1.1": "MOZILLA PUBLIC LICENSE\nVersion 1.1",
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal",
+        None: "We talked at length about the Mozilla Public License Version 1.1 and why few still use it.",
+    }
+    found = ordered(scan_licenses(documents(spark, [f"{heading}\n\n{terms}" for heading in headings.values()])))
+    assert [row["license"] for row in found] == list(headings)
+
+
 def test_odd_rows(spark):
     twins = [Template("B", "free for all"), Template("A", "Free, for all!"), Template("C", "")]
     docs = documents(spark, [*ODD_TEXTS, "free for all"])
