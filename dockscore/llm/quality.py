@@ -21,6 +21,9 @@ from dockscore.sources.scratch import Scratch
 
 _FEATURES = 1 << 20
 _STEM_BYTES = 5
+# The share of a text's words at which a word counts in full, and what a shape counts that all of its words have.
+_FULL_SHARE = 0.01
+_SHAPE_WEIGHT = 16
 _ENTRIES = pa.list_(pa.struct({"feature": pa.int32(), "value": pa.float32()}))
 # A word's shape has "u" for capitals, "l" for other letters and "d" for digits; punctuation stands for itself.
 _SHAPES = bytes.maketrans(
@@ -78,7 +81,7 @@ def fit_quality_model(
     *,
     max_examples: int = 20_000,
     max_entries: int = 6_000_000,
-    penalty: float = 1.0,
+    penalty: float = 0.3,
     seed: int = 0,
     key: str = "doc_id",
     text: str = "text",
@@ -110,13 +113,17 @@ def fit_quality_model(
 def text_features(texts: list[bytes]) -> SparseRows:
     """Hashed features of what texts say and of how they look.
 
-    A word or the stem of one counts once per text, so that a few telling words weigh as much in a long text as in
-    a short one. The shapes of words, and words that repeat the one before, count by their share of the text.
+    A word, or the stem of a longer one, counts by the square root of its share of the text, and in full from a
+    hundredth on. A few telling words thus mark a text, while a long text is not marked by the many rare words that
+    it holds by chance. The shapes of words, and words that repeat the one before, count by their plain share.
     """
     words = Words(texts, ALPHANUMERIC)
     owners = np.repeat(np.arange(len(texts)), words.counts)
-    hashes = words.hashes()
-    rows, features, _ = _counted(np.tile(owners, 2), np.concatenate([hashes, words.hashes(_STEM_BYTES)]))
+    hashes, longer = words.hashes(), words.ends - words.starts > _STEM_BYTES
+    rows, features, uses = _counted(
+        np.concatenate([owners, owners[longer]]), np.concatenate([hashes, words.hashes(_STEM_BYTES)[longer]])
+    )
+    strengths = np.sqrt(np.minimum(uses / words.counts[rows] / _FULL_SHARE, 1))
 
     shapes = Words([_shape(text) for text in texts])
     repeats = owners[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])]
@@ -125,7 +132,7 @@ def text_features(texts: list[bytes]) -> SparseRows:
         mix(np.concatenate([shapes.hashes(), np.zeros(len(repeats), np.uint64)])),
     )
     shares = counts / np.maximum(shapes.counts, words.counts)[look_rows]
-    values = np.concatenate([np.ones(len(rows)), 4 * shares], dtype=np.float32)
+    values = np.concatenate([strengths, _SHAPE_WEIGHT * shares], dtype=np.float32)
     return SparseRows(np.concatenate([rows, look_rows]), np.concatenate([features, looks]), values)
 
 

@@ -41,6 +41,19 @@ def test_held_out_grades(spark, tmp_path):
     assert kept.columns == docs.columns and kept.count() == pytest.approx(sum(it >= 3 for it in stars), abs=3)
 
 
+def test_a_stray_rude_word_does_not_mark_a_long_text(spark):
+    random = Random(16)
+
+    def made_up_text(stars: int) -> str:
+        length = random.randrange(1500, 3000)
+        return " ".join(prose(random, length) + ["dolt"] * (1 if stars == 5 else length // 50))
+
+    stars = random.choices([3, 5], k=120)
+    docs = documents(spark, map(made_up_text, stars))
+    model = fit_quality_model(docs, table(spark, RATINGS, enumerate(stars[:60])), F.col("stars"))
+    assert [row["keep"] for row in ordered(model.grade(docs, min_grade=5))] == [it == 5 for it in stars]
+
+
 def test_the_sample_is_bounded(spark):
     docs, ratings = documents(spark, ["a b"] * 60), table(spark, RATINGS, [(n, n) for n in range(60)])
     assert len(fit_quality_model(docs, ratings, F.col("stars"), max_examples=7).grades) == 7
