@@ -11,26 +11,33 @@ _CACHED_VALUES = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one. The constants are those of the SplitMix64 generator."""
-    mixed = values.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)
-    for start in range(0, len(mixed), _CACHED_VALUES):
-        piece = mixed[start : start + _CACHED_VALUES]
-        piece ^= piece >> 30
-        piece *= np.uint64(0xBF58476D1CE4E5B9)
-        piece ^= piece >> 27
-        piece *= np.uint64(0x94D049BB133111EB)
-        piece ^= piece >> 31
-    return mixed
+    """Scramble 64-bit values one to one."""
+    return hash_together([values])
 
 
 def hash_together(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One hash per place of equally long arrays; the order of the arrays matters."""
-    hashes = np.uint64(0)
+    columns = iter(columns)
+    hashes = _scramble(next(columns).astype(np.uint64))
     for column in columns:
-        hashes = mix(hashes ^ column.astype(np.uint64, copy=False))
+        hashes ^= column.view(np.uint64) if column.dtype == np.int64 else column.astype(np.uint64, copy=False)
+        _scramble(hashes)
     return hashes
 
 
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """In place, in pieces that stay in the cache. The constants are those of the SplitMix64 generator."""
+    for start in range(0, len(values), _CACHED_VALUES):
+        piece = values[start : start + _CACHED_VALUES]
+        piece += np.uint64(0x9E3779B97F4A7C15)
+        piece ^= piece >> 30
+        piece *= np.uint64(0xBF58476D1CE4E5B9)
+        piece ^= piece >> 27
+        piece *= np.uint64(0x94D049BB133111EB)
+        piece ^= piece >> 31
+    return values
+
+
 def bounds_of(lengths: Iterable[int]) -> np.ndarray:
     """Where sequences of these lengths begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -49,31 +56,50 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def run_sums(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The sum of whole numbers within each run; for many short runs this is faster than ``reduceat``."""
+    return np.diff(np.cumsum(values, dtype=np.int64).take(runs[1:] - 1), prepend=0)
+
+
 def sorting_order(values: np.ndarray) -> np.ndarray:
-    """What a stable ``argsort`` gives for values that are not negative, several times faster.
+    """What a stable ``argsort`` gives for values that are not negative, several times faster."""
+    return _sorted(values)[0]
+
+
+def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`sorting_order`, and the :func:`run_bounds` of the values in that order."""
+    order, ordered = _sorted(values)
+    return order, run_bounds(ordered)
+
 
-    Each value's leading bits are sorted with its place in the bits below; few are then left out of order.
-    """
+def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's leading bits are sorted with its place in the bits below; few, if any, are then out of order."""
     values, bits = values.astype(np.uint64, copy=False), len(values).bit_length()
     excess = max(0, int(values.max(initial=0)).bit_length() + bits - 64)
-    tagged = values >> excess << bits | np.arange(len(values), dtype=np.uint64)
+    tagged = values >> excess
+    tagged <<= bits
+    tagged |= np.arange(len(values), dtype=np.uint64)
     tagged.sort()
     order = (tagged & (2**bits - 1)).view(np.int64)
-    return order[np.argsort(values[order], kind="stable")] if excess else order
+    ordered = values.take(order) if excess else tagged >> bits
+    if (ordered[1:] >= ordered[:-1]).all():
+        return order, ordered
+    mended = np.argsort(ordered, kind="stable")
+    return order[mended], ordered[mended]
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first place of each distinct value, in order of value, and for every place which of those it repeats."""
-    order = sorting_order(values)
-    runs, repeats = run_bounds(values[order]), np.empty_like(order)
+    order, runs = equal_runs(values)
+    repeats = np.empty_like(order)
     repeats[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
     return order[runs[:-1]], repeats
 
 
 def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of some small numbers that are not negative, with the places that hold it, in order."""
-    order = sorting_order(values)
-    for start, stop in pairwise(run_bounds(values[order])):
+    order, runs = equal_runs(values)
+    for start, stop in pairwise(runs):
         yield int(values[order[start]]), order[start:stop]
 
 

@@ -75,12 +75,14 @@ class HashArrays:
     def find(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """A column of counts for each key, looked up in its shard; all are 0 for an absent key."""
         firsts, repeats = distinct(keys)
-        keys, counts = keys[firsts], np.zeros((self.height, len(firsts)), np.int64)
+        # A key's counts lie side by side while they are moved about, which costs one cache miss instead of several.
+        keys, counts = keys[firsts], np.zeros((len(firsts), self.height), np.int64)
         for number, wanted in places_by_value(shards[firsts]):
             shard = self.shard(number)
             positions = shard.positions(keys[wanted])
-            counts[:, wanted[positions >= 0]] = shard.counts.take(shard.codes[positions[positions >= 0]], axis=1)
-        return counts.take(repeats, axis=1)
+            present = np.flatnonzero(positions >= 0)
+            counts[wanted[present]] = shard.counts.take(shard.codes[positions[present]], axis=1).T
+        return counts.take(repeats, axis=0).T
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockscore.llm.arrays import bounds_of, hash_together
+from dockscore.llm.arrays import bounds_of, equal_runs, hash_together, run_sums, sorting_order
 from dockscore.llm.frames import with_fields
 from dockscore.llm.hash_arrays import HashArrays
 from dockscore.llm.tallies import BLOCKS, Batches, Tally
@@ -39,7 +39,7 @@ _DEFAULT_COPY_LIMIT = 50 << 30
 # The number of the mark before a text; it is odd like that of every frequent word. An unknown word has 0.
 _START = 1
 _COUNTS_PER_GRAM = 5
-_ENTRIES_PER_TABLE = 100_000
+_ENTRIES_PER_TABLE = 300_000
 # The discounts for counts of 1, 2 and more where the texts are too few or too odd to estimate them.
 _PLAIN_DISCOUNTS = [0.5, 1.0, 1.5]
 _SCORES = pa.struct(
@@ -77,19 +77,19 @@ class LanguageModel:
 
     def _scores(self, counts: _Counts, texts: list[bytes]) -> pa.Array:
         sequence, at, seen, sizes = counts.encode(texts)
-        probability = np.full(len(at), 1 / (self.words + 1))
+        probability = np.full(len(sequence), 1 / (self.words + 1))
         context = self.empty_context
         for order, discounts in enumerate(self.discounts, 1):
             found = counts.find(order, [np.roll(sequence, back) for back in reversed(range(order))])
-            count, (total, *continuations) = found[0, at], context
+            count, (total, *continuations) = found[0], context
             kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
             freed = sum(discount * number for discount, number in zip(discounts, continuations, strict=True))
             probability = np.where(total > 0, (kept + freed * probability) / np.maximum(total, 1), probability)
-            context = found[1:].take(at - 1, axis=1)
+            context = [np.roll(row, 1) for row in found[1:]]
         base = (seen + 0.5) / (self.tokens + 0.5 * (self.words + 1))
         known, base_score, score = (
             np.add.reduceat(values, bounds_of(sizes)[:-1])
-            for values in (np.sign(seen), np.log10(base), np.log10(probability))
+            for values in (np.sign(seen), np.log10(base), np.log10(probability[at]))
         )
         return pa.StructArray.from_arrays([sizes, known, base_score, score, 10 ** (-score / sizes)], fields=_SCORES)
 
@@ -224,7 +224,7 @@ class _Counts:
 
     def store_grams(self, width: int, shard: int, totals: np.ndarray) -> Batches:
         self._store(width, shard, totals[:width], totals[width:], np.uint32)
-        return self.tally(width - 1).send(_shorter_grams(totals, width)) if width > 1 else []
+        return self.tally(width - 1).dispatch(_shorter_grams(totals, width)) if width > 1 else []
 
     def spectra(self, spark: SparkSession) -> list[_Spectrum]:
         schema = ", ".join(f"`{name}` long" for name in ("level", *_Spectrum._fields))
@@ -250,10 +250,16 @@ def _token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shorter_grams(totals: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """What each n-gram that occurs adds to the counts of its context, and of itself without its first word."""
-    for start in range(0, totals.shape[1], _ENTRIES_PER_TABLE):
-        part = totals[: width + 1, start : start + _ENTRIES_PER_TABLE]
-        *ids, count = part.compress(part[-1] > 0, axis=1)
-        zero = np.zeros_like(count)
-        yield np.array([*ids[:-1], zero, count, count == 1, count == 2, count > 2])
-        yield np.array([*ids[1:], zero + 1, zero, zero, zero, zero])
+    """What the n-grams that occur add to the counts of their contexts, and of themselves without their first word.
+
+    They are taken in the order of their last word but one, so that those with the same shorter form are added up.
+    """
+    occurring = np.flatnonzero(totals[width])
+    occurring = occurring[sorting_order(totals[width - 2, occurring])]
+    for start in range(0, len(occurring), _ENTRIES_PER_TABLE):
+        part = totals[: width + 1].take(occurring[start : start + _ENTRIES_PER_TABLE], axis=1)
+        contexts_and_ends = np.hstack([part[: width - 1], part[1:width]])
+        order, runs = equal_runs(hash_together(contexts_and_ends))
+        count = np.concatenate([part[width], np.zeros_like(part[width])]).take(order)
+        sums = [run_sums(added, runs) for added in (count == 0, count, count == 1, count == 2, count > 2)]
+        yield np.vstack([contexts_and_ends.take(order[runs[:-1]], axis=1), *sums])

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockscore.llm.arrays import hash_together, mix, places_by_value, run_bounds, sorting_order
+from dockscore.llm.arrays import equal_runs, hash_together, mix, places_by_value, run_sums, sorting_order
 
 BLOCKS = "target int, block binary"
 _BLOCKS = pa.schema({"target": pa.int32(), "block": pa.binary()})
@@ -51,10 +51,14 @@ class Tally:
         return keys, (mix(lead) >> 32) * self.shards >> 32
 
     def send(self, tables: Iterable[np.ndarray], hop: int = 0) -> Iterator[pa.RecordBatch]:
+        """Within a task: add up tables, and :meth:`dispatch` the sums."""
+        return self.dispatch(map(self._add_up, _bounded(tables, _HELD_VALUES)), hop)
+
+    def dispatch(self, tables: Iterable[np.ndarray], hop: int = 0) -> Iterator[pa.RecordBatch]:
         """Within a task: turn tables into rows of :data:`BLOCKS`. A retry sends each entry to the same target."""
         stride, task = self._strides()[hop], TaskContext.get().partitionId()
-        for held in _bounded(tables, _HELD_VALUES):
-            table = self._add_up(held)
+        # NumPy would copy a table that is not contiguous once for every destination.
+        for table in map(np.ascontiguousarray, tables):
             _, shards = self.locate(table[: self.width])
             order = sorting_order(table[_stepped_row(self.width)])
             blocks = []
@@ -94,13 +98,12 @@ class Tally:
         """One entry per key, in key order. The list is emptied to free its memory."""
         table = np.hstack(tables)
         tables.clear()
-        keys = hash_together(table[: self.width])
-        order = sorting_order(keys)
-        starts = run_bounds(keys[order])[:-1]
-        firsts = order[starts]
-        for place, values in enumerate(table):
-            values[: len(starts)] = values[firsts] if place < self.width else np.add.reduceat(values[order], starts)
-        return table[:, : len(starts)]
+        order, runs = equal_runs(hash_together(table[: self.width]))
+        totals = np.empty((len(table), len(runs) - 1), np.int64)
+        table[: self.width].take(order[runs[:-1]], axis=1, out=totals[: self.width], mode="clip")
+        for place in range(self.width, len(table)):
+            totals[place] = run_sums(table[place].take(order), runs)
+        return totals
 
 
 def _rows(batches: Batches) -> Iterator[tuple[int, bytes]]:
@@ -142,6 +145,7 @@ def _unpack(block: bytes, ids: int) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(body), np.uint8).reshape(sum(widths), -1)
     table = np.zeros((len(widths), planes.shape[1]), np.int64)
     for values, own in zip(table, np.split(planes, np.cumsum(list(widths))[:-1]), strict=True):
-        values.view(np.uint8).reshape(-1, 8).T[: len(own)] = own
+        for position, plane in enumerate(own):
+            values.view(np.uint8)[position::8] = plane
     table[_stepped_row(ids)] = np.cumsum(table[_stepped_row(ids)])
     return table
