@@ -57,7 +57,7 @@ _MANUAL_NOTICE = (
     "version published by the Free Software Foundation; with no Invariant Sections, no Front-Cover Texts, and no "
     "Back-Cover Texts."
 )
-# The headings of the long licences, by which a copy of the whole text is known: the name, and the date after it.
+# The headings of the long licences, which also mark a copy that is cut short: the name, and the date after it.
 _HEADINGS = {
     "AGPL-3.0": ("GNU Affero General Public License Version 3", "19 November 2007"),
     "Apache-2.0": ("Apache License Version 2.0", "January 2004 http://www.apache.org/licenses/"),
@@ -89,9 +89,10 @@ _COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 
 def common_templates() -> list[Template]:
-    """The short licence texts, headings of long ones, file headers and one-sentence notices that are met most often."""
+    """The whole licence texts, headings of long ones, file headers and one-sentence notices that are met most often."""
     templates = [
         *templates_in(files(__package__) / "license_texts"),
+        *templates_in(files(__package__) / "license_texts" / "long"),
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "All rights reserved"),
         *[Template(spdx, f"{name} {date}", name) for spdx, (name, date) in _HEADINGS.items()],
     ]

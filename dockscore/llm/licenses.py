@@ -17,6 +17,8 @@ from dockscore.llm.tasks import per_text
 from dockscore.llm.words import ALPHANUMERIC, Words
 
 _MATCHES = pa.list_(pa.struct({"license": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
+# From this many bigrams on, a template spans paragraphs, and still matches a passage with a further notice in it.
+_LONG_BIGRAMS = 100
 # Spellings that count as the same word.
 _SPELLINGS = {
     b"acknowledgement": b"acknowledgment",
@@ -38,6 +40,7 @@ def scan_licenses(
 
     A licence is seldom a whole document, so each sentence, line and paragraph is compared too, as is each stretch of
     lines that mostly use the templates' wording. Case, punctuation, line breaks and British spellings are ignored.
+    A whole licence is also found where nothing sets it off, and its match leaves out the text before and after it.
     A match has the ``license`` of its closest template, its ``dice`` of at least ``min_dice``, and its character
     offsets ``start`` and ``end``. Where passages overlap, the one that shares more bigrams with its template stays.
     Ties between templates go to the first identifier in code point order, and ties between matches to the earlier.
@@ -66,19 +69,30 @@ class _Catalogue:
         self._holds = np.zeros((len(self._bigrams), len(sets)), bool)
         for column, bigrams in enumerate(sets):
             self._holds[np.searchsorted(self._bigrams, bigrams), column] = True
+        self._first_long = int(np.searchsorted(self._sizes, _LONG_BIGRAMS))
+        self._in_short = self._holds[:, : self._first_long].any(axis=1)
+        in_order = (_words_and_bigrams([template.text.encode()])[1] for template in ordered)
+        self._sequences = [np.searchsorted(self._bigrams, bigrams) for bigrams in in_order]
 
     def scan(self, texts: list[bytes]) -> pa.Array:
         words, bigrams = _words_and_bigrams(texts)
         previous, rows = self._look_up(bigrams)
-        passages = {
-            passage for units in _divisions(words, rows > 0) for passage in self._promising(units, previous, rows > 0)
-        }
-        found = []
+        divisions = _divisions(words, [self._in_short[rows], rows > 0])
+        passages = {passage for units in divisions for passage in self._promising(units, previous, rows > 0)}
+
+        def closest_to(first: int, stop: int) -> tuple[int, float, int] | None:
+            return self._closest(rows[first + np.flatnonzero(previous[first : stop - 1] < first)])
+
+        found, placed = [], np.zeros(len(rows), bool)
+        for first, stop in set(self._long_passages(words, previous, rows)):
+            if closest := closest_to(first, stop):
+                found.append((*closest, first, stop))
+                placed[first:stop] = True
         for first, stop in passages:
-            fresh = first + np.flatnonzero(previous[first : stop - 1] < first)
-            if closest := self._closest(rows[fresh]):
+            # A wider passage around a licence that is already placed would only hide its neighbours.
+            if (closest := closest_to(first, stop)) and (closest[2] < self._first_long or not placed[first:stop].any()):
                 found.append((*closest, first, stop))
-        return _best_apart(words, found)
+        return _best_apart(words, [(shared, dice, self._licenses[it], *span) for shared, dice, it, *span in found])
 
     def _look_up(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each bigram, where it last occurred or -1, and its row in the matrix or 0."""
@@ -104,15 +118,52 @@ class _Catalogue:
         promising = (low < high) & (2 * shared / np.maximum(size + shared, 1) >= self._min_dice)
         return zip(units[:-1][promising].tolist(), units[1:][promising].tolist(), strict=True)
 
-    def _closest(self, rows: np.ndarray) -> tuple[int, float, str] | None:
-        """The bigrams shared with the closest template, the coefficient and the licence, if it is close enough."""
+    def _long_passages(self, words: Words, previous: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The stretches of about a long template's length that hold enough of its bigrams to reach ``min_dice``."""
+        needed = self._sizes[self._first_long :] * self._min_dice / (2 - self._min_dice) * (1 - 1e-9)
+        known = (rows > 0) & (previous < np.repeat(words.bounds[:-1], words.counts))
+        for text in np.flatnonzero(np.diff(bounds_of(known)[words.bounds]) >= needed.min(initial=np.inf)):
+            start, end = words.bounds[text : text + 2].tolist()
+            held = self._holds[rows[start:end][known[start:end]], self._first_long :].sum(axis=0)
+            for number in np.flatnonzero(held >= needed):
+                column = self._first_long + number
+                length, earlier = len(self._sequences[column]), previous[start:end] - start
+                shared = _shared_ahead(rows[start:end], earlier, self._sequences[column][:-1])
+                # The opening counts twice, or the end of one copy and the beginning of the next could pass for one.
+                merit = shared + _shared_ahead(rows[start:end], earlier, self._sequences[column][: length // 4])
+                firsts = np.flatnonzero(shared >= needed[number])
+                for first in firsts[np.argsort(-merit[firsts], kind="stable")].tolist():
+                    if shared[first]:
+                        # A copy with words put in runs on past the template's length.
+                        reach = min(start + first + length + length // 10, end)
+                        passage = self._trimmed(start + first, reach, column, previous, rows)
+                        shared[max(first - length // 2, 0) : passage[1] - start] = 0
+                        yield passage
+
+    def _trimmed(self, first: int, stop: int, column: int, previous: np.ndarray, rows: np.ndarray) -> tuple[int, int]:
+        """The passage without the words at its end, then at its beginning, that lower its coefficient."""
+
+        def best_length(fresh: np.ndarray, held: np.ndarray) -> int:
+            best = np.argmax(np.cumsum(fresh & held) / (np.cumsum(fresh) + self._sizes[column])) + 1
+            # A licence may begin or end with words that it repeats, which leave the coefficient as it is.
+            return int(best + np.argmin(np.append(held[best:], False)))
+
+        earlier, held = previous[first : stop - 1] - first, self._holds[rows[first : stop - 1], column]
+        length = best_length(earlier < 0, held)
+        earlier, held, stop = earlier[:length], held[:length], first + length + 1
+        last = np.ones(length, bool)
+        last[earlier[earlier >= 0]] = False
+        return stop - 1 - best_length(last[::-1], held[::-1]), stop
+
+    def _closest(self, rows: np.ndarray) -> tuple[int, float, int] | None:
+        """The bigrams shared with the closest template, the coefficient and its column, if it is close enough."""
         low, high = self._size_bounds(len(rows))
         shared = self._holds[rows, low:high].sum(axis=0)
         dice = 2 * shared / (len(rows) + self._sizes[low:high])
         held = set(self._bigrams[rows].tolist())
         close = [it for it in np.flatnonzero(dice >= self._min_dice) if self._names[low + it] <= held]
         best = min(close, key=lambda it: (-dice[it], self._licenses[low + it]), default=None)
-        return None if best is None else (int(shared[best]), float(dice[best]), self._licenses[low + best])
+        return None if best is None else (int(shared[best]), float(dice[best]), int(low + best))
 
 
 def _words_and_bigrams(texts: list[bytes]) -> tuple[Words, np.ndarray]:
@@ -130,8 +181,19 @@ def _bigram_set(text: str) -> np.ndarray:
     return np.unique(_words_and_bigrams([text.encode()])[1][:-1])
 
 
-def _divisions(words: Words, known: np.ndarray) -> Iterator[np.ndarray]:
-    """The word numbers that bound the texts, their paragraphs, lines and sentences, and their licence-like parts."""
+def _shared_ahead(rows: np.ndarray, previous: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each word, how many distinct bigrams ``wanted`` shares with an equally long stretch from there on."""
+    places, size = np.flatnonzero(np.isin(rows, wanted)), len(rows)
+    since = np.maximum(np.maximum(previous[places], places - len(wanted)) + 1, 0)
+    return np.cumsum(np.bincount(since, minlength=size + 1) - np.bincount(places + 1, minlength=size + 1))[:-1]
+
+
+def _divisions(words: Words, wordings: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """The word numbers that bound the texts, their paragraphs, lines and sentences, and their licence-like parts.
+
+    Each of the ``wordings`` marks the bigrams of some templates. Long ones hold so much everyday English that their
+    wording alone would join a file header to the lines around it.
+    """
     text = np.repeat(np.arange(len(words.counts)), words.counts)
     line = _marks_before(words, words.data == ord("\n"))
     lines = run_bounds(line)
@@ -139,8 +201,9 @@ def _divisions(words: Words, known: np.ndarray) -> Iterator[np.ndarray]:
     yield run_bounds(text, np.cumsum(np.diff(line, prepend=0) > 1))
     yield lines
     yield run_bounds(line + _marks_before(words, (words.data[:-1] == ord(".")) & (words.data[1:] == ord(" "))))
-    worded_alike = 2 * np.diff(bounds_of(known | np.roll(known, 1))[lines]) >= np.diff(lines)
-    yield run_bounds(text, np.repeat(worded_alike, np.diff(lines)))
+    for known in wordings:
+        worded_alike = 2 * np.diff(bounds_of(known | np.roll(known, 1))[lines]) >= np.diff(lines)
+        yield run_bounds(text, np.repeat(worded_alike, np.diff(lines)))
 
 
 def _marks_before(words: Words, marked: np.ndarray) -> np.ndarray:

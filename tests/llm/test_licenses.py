@@ -1,5 +1,5 @@
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import pytest
@@ -9,6 +9,10 @@ from dockscore.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, ordered, prose
 
 FULL_TEXTS = {template.license: template.text for template in common_templates() if not template.name}
+LONG_LICENSES = (
+    "AGPL-3.0 Apache-2.0 BSL-1.0 CC0-1.0 EPL-1.0 EPL-2.0 GFDL-1.2 GFDL-1.3 "
+    "GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0"
+).split()
 
 
 def dice(first: str, second: str) -> float:
@@ -69,6 +73,42 @@ def test_a_long_licence_is_known_by_its_heading(spark):
     assert [row["license"] for row in found] == list(headings)
 
 
+@pytest.mark.parametrize(
+    "copy",
+    [
+        pytest.param(lambda text: " ".join(text.split()), id="no line breaks"),
+        pytest.param(lambda text: text.split("\n", 3)[3], id="no title"),
+        pytest.param(lambda text: " ".join(text.split()[20:]).split("END OF TERMS")[0], id="bare terms"),
+    ],
+)
+def test_a_long_licence_is_known_by_its_body(spark, copy):
+    found = ordered(scan_licenses(documents(spark, [copy(FULL_TEXTS[spdx]) for spdx in LONG_LICENSES])))
+    assert [[it["license"] for it in row["license_matches"]] for row in found] == [[spdx] for spdx in LONG_LICENSES]
+
+
+def test_long_licences_side_by_side_in_one_line_are_both_found(spark):
+    filler = " ".join(prose(Random(4), 3000))
+    bodies = {spdx: " ".join(re.findall(r"[^\W_]+", FULL_TEXTS[spdx])) for spdx in LONG_LICENSES}
+    pairs = list(product([spdx for spdx, body in bodies.items() if body.count(" ") > 1000], repeat=2))
+    texts = [f"{filler} {bodies[first]} w1 {bodies[second]} {filler}" for first, second in pairs]
+    for pair, text, row in zip(pairs, texts, ordered(scan_licenses(documents(spark, texts))), strict=True):
+        matches = [(it["license"], it["dice"], text[it["start"] : it["end"]]) for it in row["license_matches"]]
+        assert matches == [(spdx, 1, bodies[spdx]) for spdx in pair]
+
+
+def test_a_long_licence_does_not_hide_its_neighbour(spark):
+    pairs = [("LGPL-3.0", "GPL-3.0"), ("Apache-2.0", "MIT"), ("ISC", "GPL-2.0"), ("MIT", "BSL-1.0")]
+    texts = ["\n\n".join(" ".join(FULL_TEXTS[spdx].split()) for spdx in pair) for pair in pairs]
+    found = ordered(scan_licenses(documents(spark, texts)))
+    assert [tuple(it["license"] for it in row["license_matches"]) for row in found] == pairs
+
+
+def test_the_halves_of_two_licences_do_not_pass_for_one(spark):
+    altered = FULL_TEXTS["BSD-3-Clause"].replace("COPYRIGHT HOLDER", "AUTHOR")
+    (row,) = ordered(scan_licenses(documents(spark, [f"{FULL_TEXTS['BSD-2-Clause']}\n{altered}"])))
+    assert [it["license"] for it in row["license_matches"]] == ["BSD-2-Clause", "BSD-3-Clause"]
+
+
 def test_odd_rows(spark):
     twins = [Template("B", "free for all"), Template("A", "Free, for all!"), Template("C", "")]
     docs = documents(spark, [*ODD_TEXTS, "free for all"])
