@@ -81,7 +81,7 @@ def fit_quality_model(
     *,
     max_examples: int = 20_000,
     max_entries: int = 6_000_000,
-    penalty: float = 1.0,
+    penalty: float = 0.1,
     seed: int = 0,
     key: str = "doc_id",
     text: str = "text",

@@ -54,6 +54,16 @@ def test_a_stray_rude_word_does_not_mark_a_long_text(spark):
     assert [row["keep"] for row in ordered(model.grade(docs, min_grade=5))] == [it == 5 for it in stars]
 
 
+def test_rude_words_that_were_rated_only_once_are_learned(spark):
+    # Made-up texts: the same plain words, and in the rude ones an invented insult each.
+    random, plain = Random(18), " ".join(f"w{number}" for number in range(30))
+    insults = [f"x{number}" for number in range(20)]
+    docs = documents(spark, [f"{plain} {word}" for word in [*insults, *random.choices(plain.split()[:-1], k=80)]])
+    model = fit_quality_model(docs, table(spark, RATINGS, enumerate([3] * 20 + [5] * 80)), F.col("stars"))
+    unseen = documents(spark, [f"{word} {plain}" for word in [*insults, "w7"]])
+    assert [row["keep"] for row in ordered(model.grade(unseen, min_grade=5))] == [False] * 20 + [True]
+
+
 def test_the_sample_is_bounded(spark):
     docs, ratings = documents(spark, ["a b"] * 60), table(spark, RATINGS, [(n, n) for n in range(60)])
     assert len(fit_quality_model(docs, ratings, F.col("stars"), max_examples=7).grades) == 7
