@@ -23,7 +23,7 @@ def host_of(url: Column) -> Column:
 
 
 def drop_boilerplate(
-    pages: DataFrame, site: Column, *, max_share: float = 0.02, min_pages: int = 3, text: str = "text"
+    pages: DataFrame, site: Column, *, max_share: float = 0.01, min_pages: int = 3, text: str = "text"
 ) -> DataFrame:
     """Take out of each text the lines that stand on more than ``max_share`` of the pages of its ``site``.
 

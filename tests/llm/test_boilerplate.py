@@ -38,6 +38,13 @@ def test_the_share_must_be_exceeded_on_the_lines_own_site(spark):
     assert [row["text"] for row in found] == ["three\nthree"] * 3 + [""] + [None] * 6 + ["four"]
 
 
+def test_rotating_ads_go_from_a_large_site(spark):
+    # Made-up pages: each ad stands on a sixtieth of them, and each story is told on five.
+    rows = [(number, "a", f"ad {number % 60}\nstory {number // 5}") for number in range(1200)]
+    found = ordered(drop_boilerplate(table(spark, PAGES, rows), F.col("host")))
+    assert [row["text"] for row in found] == [f"story {number // 5}" for number in range(1200)]
+
+
 def test_hosts(spark):
     hosts = {
         "HTTPS://me:x@WWW.Example.org.:8080/a?b=//c": "example.org",
