@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from collections.abc import Sequence
+from itertools import pairwise
 from math import ceil
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockscore.llm.arrays import bounds_of, run_bounds
+from dockscore.llm.arrays import bounds_of, run_bounds, spread
+from dockscore.llm.automaton import Automaton
 from dockscore.llm.frames import packed, unpacked
 from dockscore.llm.tasks import per_text
 from dockscore.llm.words import ALPHANUMERIC, Words
@@ -30,7 +31,7 @@ def find_contamination(
     text: str = "text",
     item_key: str = "item_id",
     item_texts: Sequence[str] = ("text",),
-    max_automaton_bytes: int = 1 << 19,
+    max_automaton_bytes: int = 12 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``spans``: how much of each text is in the benchmark, and where.
 
@@ -40,8 +41,9 @@ def find_contamination(
     stretches of hit words, as word numbers and as character offsets in the original text, from 0 with the end left
     out. ``item_ids`` are the items found, as sorted strings.
 
-    One automaton takes about ``max_automaton_bytes`` of benchmark text, and some 400 times that in a worker's
-    memory. A larger benchmark is searched for in parts, one scan each, with the same result.
+    One automaton takes about ``max_automaton_bytes`` of benchmark text, and some 20 times that in a worker's
+    memory. A larger benchmark is searched for in parts, with the same result: each part costs a scan of the documents,
+    and each after the first a copy of them in scratch space.
 
     A null text has no words, on either side. Benchmark rows with the same id are one item; a null id is "".
     """
@@ -74,38 +76,37 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "tex
 
 
 class _Matcher:
-    """The automaton of all windows; each leads to its number of words and to the items that hold it."""
-
-    def __init__(self, items: Iterable[tuple[str, bytes]], window: int):
-        holders: dict[str, set[str]] = {}
-        for item_id, text in items:
-            for pattern in _windows(bytes(text), window):
-                holders.setdefault(pattern, set()).add(item_id)
-        self._items = [tuple(ids) for ids in holders.values()]
-        self._lengths = np.array([pattern.count(" ") - 1 for pattern in holders], np.int64)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(holders):
-            self._automaton.add_word(pattern, number)
-        self._automaton.make_automaton()
+    """The automaton of all windows, and for each of its final states the items that hold that window."""
+
+    def __init__(self, items: Sequence[tuple[str, bytes]], window: int):
+        words = Words([bytes(text) for _, text in items], ALPHANUMERIC)
+        self._vocabulary = _spellings(words).unique()
+        self._item_ids, item_of_text = np.unique(np.array([it for it, _ in items], object), return_inverse=True)
+        widths = np.clip(words.counts, 1, window)
+        texts, offsets = spread(words.counts - widths + 1)
+        self._automaton = Automaton(self._numbers(words), words.bounds[texts] + offsets, widths[texts])
+        self._holders = np.unique(self._automaton.finals * len(self._item_ids) + item_of_text[texts])
 
     def scan(self, texts: list[bytes]) -> pa.Array:
         words = Words(texts, ALPHANUMERIC)
-        normal, blanks = _normalised(words)
-        ranges = pairwise(blanks[words.bounds].tolist()) if self._items else []
-        matches = (
-            (start + end, number)
-            for start, stop in ranges
-            for end, number in self._automaton.iter(normal[start : stop + 1])
-        )
-        ends, numbers = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-        stops = np.searchsorted(blanks, ends)
-        item_ids = [
-            sorted({item for number in set(numbers[start:stop].tolist()) for item in self._items[number]})
-            for start, stop in pairwise(np.searchsorted(stops, words.bounds, "right"))
-        ]
-        spans = _hit_spans(words, stops - self._lengths[numbers], stops)
+        # A 0 after each text keeps occurrences from running on into the next.
+        places, lengths, states = self._automaton.find(np.insert(self._numbers(words), words.bounds[1:], 0))
+        bounds = np.searchsorted(places, words.bounds + np.arange(len(texts) + 1))
+        stops = places + 1 - spread(np.diff(bounds))[0]
+        item_ids = [self._items_with(states[start:stop]) if start < stop else [] for start, stop in pairwise(bounds)]
+        spans = _hit_spans(words, stops - lengths, stops)
         return pa.StructArray.from_arrays([words.counts, pa.array(item_ids, _FOUND[1].type), spans], fields=_FOUND)
 
+    def _numbers(self, words: Words) -> np.ndarray:
+        """Each word's number from 1, or 0 if no item has it."""
+        return pc.index_in(_spellings(words), self._vocabulary).fill_null(-1).to_numpy() + 1
+
+    def _items_with(self, states: np.ndarray) -> list[str]:
+        lowest = np.unique(states) * len(self._item_ids)
+        starts, stops = np.searchsorted(self._holders, [lowest, lowest + len(self._item_ids)])
+        state, offset = spread(stops - starts)
+        return self._item_ids[np.unique(self._holders[starts[state] + offset] - lowest[state])].tolist()
+
 
 def _search(items: DataFrame, text: Column, window: int) -> Column:
     spark = items.sparkSession
@@ -114,20 +115,10 @@ def _search(items: DataFrame, text: Column, window: int) -> Column:
     return per_text(spark, lambda texts: matcher.value.scan(texts), _FOUND)(text)
 
 
-def _normalised(words: Words) -> tuple[str, np.ndarray]:
-    """All words between single blanks, one character per byte, and the places of the blanks."""
-    kept = np.frombuffer(ALPHANUMERIC, bool)[words.data]
-    kept[0] = kept[words.ends] = True
-    normal, blanks = words.data[kept], bounds_of(words.ends - words.starts + 1)
-    normal[blanks] = ord(" ")
-    return normal.tobytes().decode("latin-1"), blanks
-
-
-def _windows(text: bytes, window: int) -> Iterator[str]:
-    """The windows with a blank at both ends, so that only whole words match."""
-    normal, blanks = _normalised(Words([text], ALPHANUMERIC))
-    width = max(1, min(window, len(blanks) - 1))
-    return (normal[start : stop + 1] for start, stop in zip(blanks, blanks[width:], strict=False))
+def _spellings(words: Words) -> pa.Array:
+    letters = words.data[np.frombuffer(ALPHANUMERIC, bool)[words.data]]
+    buffers = [None, pa.py_buffer(bounds_of(words.ends - words.starts)), pa.py_buffer(letters)]
+    return pa.Array.from_buffers(pa.large_binary(), len(words.starts), buffers)
 
 
 def _hit_spans(words: Words, firsts: np.ndarray, stops: np.ndarray) -> pa.Array:

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 
 from dockscore.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, ordered, table
+from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, ordered, prose, table
 
 ITEMS = "item_id long, text string"
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -54,5 +54,17 @@ def test_questions_and_answers_are_searched_for_apart(spark):
     assert kept.columns == docs.columns and [row["doc_id"] for row in ordered(kept)] == sorted([1, 2, 3, 4, 6] * 2)
 
 
+def test_a_benchmark_of_megabytes_takes_one_scan_and_no_copy(spark, tmp_path):
+    random = Random(17)
+    items = [prose(random, 100) for _ in range(5000)]
+    benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    quotes = [(number, " ".join(["so", *items[number][30:55], "on"])) for number in range(0, 5000, 100)]
+    table(spark, "doc_id long, text string", quotes).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    found = find_contamination(docs, benchmark)
+    assert [(row["n_hit"], row["item_ids"]) for row in ordered(found)] == [(25, [str(number)]) for number, _ in quotes]
+    assert sorted(found.inputFiles()) == sorted(docs.inputFiles())
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert drop_contaminated(documents(spark, ODD_TEXTS), table(spark, ITEMS, [])).count() == len(ODD_TEXTS)
