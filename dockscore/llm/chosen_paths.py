@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from dockscore.llm.arrays import hash_together, lowest_connected, mix, spread
 from dockscore.llm.frames import hashed
 from dockscore.llm.shingles import SKETCH_SIZE, sketch_matrix
-from dockscore.llm.tasks import map_groups, supply_library
+from dockscore.llm.tasks import map_groups
 from dockscore.operators.joins import stack
 from dockscore.operators.skew import salted_lookup
 from dockscore.sources.scratch import Scratch
+from dockscore.sources.workers import supply_library
 
 _LEVELS_PER_SHUFFLE = 4
 _USUAL_DEPTH = 2 * _LEVELS_PER_SHUFFLE

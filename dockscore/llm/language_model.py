@@ -28,10 +28,11 @@ from dockscore.llm.arrays import bounds_of, equal_runs, hash_together, run_sums,
 from dockscore.llm.frames import with_fields
 from dockscore.llm.hash_arrays import HashArrays
 from dockscore.llm.tallies import BLOCKS, Batches, Tally
-from dockscore.llm.tasks import new_file, per_text, qualified, supply_library, text_chunks
+from dockscore.llm.tasks import new_file, per_text, text_chunks
 from dockscore.llm.words import Words
 from dockscore.sources.files import Folder, file_system, hadoop_path
 from dockscore.sources.scratch import scratch_folder
+from dockscore.sources.workers import qualified, supply_library
 
 # The session option for the size up to which a model outside a mounted folder is copied to every executor.
 COPY_LIMIT_OPTION = "spark.dockscore.maxModelCopyBytes"

@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
-from threading import Lock
 from urllib.parse import urlsplit
 from uuid import uuid4
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -23,37 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from dockscore.llm.arrays import run_bounds
 from dockscore.operators.skew import shuffle_partitions
-from dockscore.sources.files import file_system, hadoop_path
-from dockscore.sources.scratch import scratch_folder
+from dockscore.sources.workers import supply_library
 
 _ROWS_PER_RESULT = 50_000
-_supplied_contexts: WeakSet = WeakSet()
-_supplying = Lock()
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Make the library importable in the session's Python workers, unless it came as an archive itself."""
-    root = Path(__file__).parents[1]
-    with _supplying:
-        if spark.sparkContext in _supplied_contexts or not root.is_dir():
-            return
-        content = BytesIO()
-        with ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in root.rglob("*.py"):
-                archive.write(module, module.relative_to(root.parent))
-        path = qualified(spark, f"{scratch_folder(spark)}/{root.name}-{uuid4().hex}.zip")
-        stream = file_system(spark, path).create(hadoop_path(spark, path))
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
-        spark.sparkContext.addPyFile(path)
-        _supplied_contexts.add(spark.sparkContext)
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and the root that Spark would assume for it."""
-    return file_system(spark, path).makeQualified(hadoop_path(spark, path)).toString()
 
 
 def open_store(path: str) -> tuple[FileSystem, str]:

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from dockscore.llm.arrays import bounds_of, places_by_value, spread
 from dockscore.llm.dimension_scan import Nearest, surviving_pairs, unit_rows
 from dockscore.llm.frames import bounded_sample, one_per_key
-from dockscore.llm.tasks import map_groups, supply_library
+from dockscore.llm.tasks import map_groups
 from dockscore.operators.joins import stack
 from dockscore.sources.files import Folder
 from dockscore.sources.scratch import Scratch, scratch_folder
+from dockscore.sources.workers import supply_library
 
 _KMEANS_STEPS = 10
 _SAMPLE_PER_LIST = 16

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from dockscore.llm.tasks import open_store, qualified, supply_library
+from dockscore.llm.tasks import open_store
 from dockscore.llm.warc_records import RecordReader, WarcError, encode_record, split_http
+from dockscore.sources.workers import qualified, supply_library
 
 # The columns that stand for a header, with the header's name in the standard.
 _HEADER_COLUMNS = {

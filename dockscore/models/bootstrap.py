@@ -1,39 +1,152 @@
-"""Replaying a scorecard on orders and lots that are drawn again with replacement."""
+"""Replaying a scorecard on orders and lots that are drawn again with replacement.
+
+A pair's replays lie side by side in arrays. A table with a row for each would be hundreds of times the size of the
+card in every shuffle, yet compress so well that Spark would take it for small enough to broadcast.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from dockscore.functions.scores import TOTAL_OF_THREE, mean_score
+from dockscore.functions.numbers import QUANTITY, or_zero
+from dockscore.functions.scores import LEAD_SCORE, PASS_RATE, PRICE_SCORE, TOTAL_OF_THREE
+from dockscore.models import replays as arrays
 from dockscore.operators import lead_time, quality, scorecard
-from dockscore.operators.joins import attach
+from dockscore.operators.joins import attach, matching, stack, without
 from dockscore.operators.selection import PAIR
-from dockscore.operators.skew import salted_lookup, shuffle_partitions
+from dockscore.operators.skew import group_limit, salted_lookup, shuffle_partitions
 from dockscore.sources.scratch import materialize
+from dockscore.sources.workers import supply_library
 
 _URN_ROWS = 2000
 _TAIL_PERCENT = 5
 _BY = ["replay"]
+# So many numbers in an array count as one row towards the limit on a group.
+_NUMBERS_PER_ROW = 20
+# A pair has up to three parts: its row of the card, its orders and its lots.
+_CARD, _ORDERS, _LOTS = range(3)
+_DRAWN = "item_id string, supl_id string, part int, price long, total long, width int, drawn array<double>"
+_TOTALS = "item_id string, supl_id string, total long, extremes array<long>, wins double"
 
 
 def replayed_totals(card: DataFrame, orders: DataFrame, lots: DataFrame, replays: int, seed: int) -> DataFrame:
-    """For each pair of ``card`` and each ``replay``, the ``replayed`` total; where that is null, the card's own.
+    """For each pair of ``card`` and each block of replays, its ``wins`` and the ``extremes`` of its replayed totals.
+
+    Those are the lowest and highest ones, as many as the quantiles need, in units of their last decimal. A null
+    total counts as the card's own. ``orders`` and ``lots`` must include the items' other suppliers, since those move
+    the standard pass rate.
 
-    ``orders`` and ``lots`` must include the items' other suppliers, since those move the standard pass rate.
+    An ordinary item is drawn and scored in one go, as one block. The pairs of a large item are drawn by any task,
+    and then meet in blocks that have fewer replays the more suppliers there are.
     """
     if replays < 1:
         raise ValueError("replays must be at least 1")
-    lead = lead_time.lead_scores(redraw(orders, "poh_id", ["order_score"], replays, seed), _BY)
-    rates = quality.pass_rates(redraw(lots, "lot_label", ["receipt_rows", *quality.MOVE_SUMS], replays, seed), _BY)
-    graded = quality.quality_scores(materialize(rates.drop(*quality.MOVE_SUMS)), _BY)
-    parts = scorecard.lead_part(lead, _BY).join(scorecard.quality_part(graded, _BY), [*_BY, *PAIR])
-    total = mean_score([F.col(score) for score in scorecard.SCORES], TOTAL_OF_THREE)
-    scored = attach(parts, card.select(*PAIR, "price_score", "total_score"), PAIR)
-    return materialize(scored.select(*_BY, *PAIR, "total_score", F.coalesce(total, "total_score").alias("replayed")))
+    spark = card.sparkSession
+    supply_library(spark)
+    tasks, limit = shuffle_partitions(spark), group_limit(spark) * _NUMBERS_PER_ROW
+    draw, score = partial(_draw, replays=replays), partial(_score, tail=_tail(replays))
+    listed = card.select(
+        *PAIR,
+        F.lit(_CARD).alias("part"),
+        _units(F.col("price_score"), PRICE_SCORE).cast("long").alias("price"),
+        _units(F.col("total_score"), TOTAL_OF_THREE).cast("long").alias("total"),
+    )
+    parts = materialize(stack(listed, _order_parts(orders, replays, seed), _lot_parts(lots, replays, seed)))
+    sizes = parts.groupBy("item_id").agg(
+        F.sum(replays + or_zero(F.array_size("held"))).alias("numbers"),
+        F.least(F.ceil(limit / F.count("*")), F.lit(replays)).cast("int").alias("width"),
+    )
+    large = materialize(sizes.where(F.col("numbers") > limit).drop("numbers"))
+    batches = max(tasks, ceil(sizes.agg(or_zero(F.sum("numbers"))).first()[0] / limit))
+    routed, width = attach(parts, large, ["item_id"], "left"), F.col("width")
+    in_one_go = (
+        routed.where(width.isNull())
+        .withColumn("batch", F.pmod(F.xxhash64("item_id"), F.lit(batches)))
+        .repartition(tasks, "batch")
+        .groupBy("batch")
+        .applyInArrow(lambda batch: score(draw(batch)), _TOTALS)
+    )
+    in_blocks = (
+        routed.where(width.isNotNull())
+        .repartition(tasks, *PAIR, "part")
+        .mapInArrow(lambda chunks: (it for chunk in chunks for it in draw(pa.table(chunk)).to_batches()), _DRAWN)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.lit(replays), width)))
+        .withColumn("drawn", F.slice("drawn", F.col("first"), width))
+        .groupBy("item_id", "first")
+        .applyInArrow(lambda block: score(block), _TOTALS)
+    )
+    return in_one_go.unionByName(in_blocks)
+
+
+def _units(value: Column, kind: DecimalType) -> Column:
+    return value * 10**kind.scale
+
+
+def _urn_id(key: str, number: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.lit(key), *PAIR, number)
+
+
+def _tail(replays: int) -> int:
+    return ceil(replays * _TAIL_PERCENT / 100)
+
+
+def _order_parts(orders: DataFrame, replays: int, seed: int) -> DataFrame:
+    def scores(many: DataFrame) -> DataFrame:
+        lead = lead_time.lead_scores(redraw(many, "poh_id", ["order_score"], replays, seed), _BY)
+        return scorecard.lead_part(lead, _BY).withColumn("value", _units(F.col("lead_time_score"), LEAD_SCORE))
+
+    parts = _parts(orders, "poh_id", ["order_score"], lambda it: [it["order_score"]], F.lit(False), scores, seed)
+    return parts.withColumn("part", F.lit(_ORDERS))
+
+
+def _lot_parts(lots: DataFrame, replays: int, seed: int) -> DataFrame:
+    values = ["receipt_rows", *quality.MOVE_SUMS]
+
+    def rates(many: DataFrame) -> DataFrame:
+        found = quality.pass_rates(redraw(many, "lot_label", values, replays, seed), _BY)
+        return found.withColumn("value", _units(F.col("pass_rate"), PASS_RATE))
+
+    def amounts(lot: Column) -> list[Column]:
+        return [_units(lot[name], QUANTITY).cast("double") * lot["receipt_rows"] for name in quality.MOVE_SUMS]
+
+    largest = F.max(F.greatest(*map(F.abs, quality.MOVE_SUMS)).cast("double") * F.col("receipt_rows"))
+    too_wide = largest * F.count("*") > arrays.MAX_QUANTITY
+    return _parts(lots, "lot_label", values, amounts, too_wide, rates, seed).withColumn("part", F.lit(_LOTS))
+
+
+def _parts(
+    rows: DataFrame,
+    key: str,
+    values: Sequence[str],
+    amounts: Callable[[Column], list[Column]],
+    too_wide: Column,
+    replay: Callable[[DataFrame], DataFrame],
+    seed: int,
+) -> DataFrame:
+    """Per pair, its ``urn`` and the ``amounts`` of the rows ``held`` in it, for a task to draw from.
+
+    A pair that needs several urns, or whose sums may be ``too_wide`` for 64 bits, goes through ``replay`` instead
+    and comes with its ``value`` in each replay already ``drawn``.
+    """
+    rows = materialize(rows.select(*PAIR, key, *values))
+    sized = rows.groupBy(*PAIR).agg(((F.count("*") > _URN_ROWS) | too_wide).alias("large"))
+    large = materialize(sized.where("large").select(*PAIR))
+    held = F.transform(F.sort_array(F.collect_list(F.struct(*values))), lambda row: F.array(*amounts(row)))
+    urn = F.xxhash64(_urn_id(key, F.lit(0).cast("long"), seed))
+    urns = without(rows, large).groupBy(*PAIR).agg(F.flatten(held).alias("held")).withColumn("urn", urn)
+    if large.isEmpty():
+        return urns.withColumn("drawn", F.lit(None).cast("array<double>"))
+    in_turn = F.sort_array(F.collect_list(F.struct(*_BY, F.col("value").cast("double").alias("value"))))
+    return stack(urns, replay(matching(rows, large)).groupBy(*PAIR).agg(in_turn["value"].alias("drawn")))
 
 
 def redraw(rows: DataFrame, key: str, values: Sequence[str], replays: int, seed: int) -> DataFrame:
@@ -46,7 +159,7 @@ def redraw(rows: DataFrame, key: str, values: Sequence[str], replays: int, seed:
     sized = salted_lookup(rows, rows.groupBy(*PAIR).count(), PAIR, "count", F.col(key))
     urn = F.pmod(F.xxhash64(F.lit(seed), key), F.ceil(F.col("count") / _URN_ROWS))
     urns = (
-        sized.withColumn("urn", F.xxhash64(F.lit(seed), F.lit(key), *PAIR, urn))
+        sized.withColumn("urn", _urn_id(key, urn, seed))
         .repartition(shuffle_partitions(rows.sparkSession), "urn")
         .groupBy(*PAIR, "urn")
         .agg(F.sort_array(F.collect_list(F.struct(*values))).alias("held"))
@@ -58,20 +171,58 @@ def redraw(rows: DataFrame, key: str, values: Sequence[str], replays: int, seed:
     return draws.select(*_BY, *PAIR, *[drawn[name].alias(name) for name in values])
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def _draw(parts: pa.Table, replays: int) -> pa.Table:
+    """Within a task: fill in ``drawn``, the lead-time scores of orders and the pass rates of lots."""
+    measures = {_ORDERS: arrays.lead_scores, _LOTS: arrays.pass_rates}
+    drawn = np.zeros((len(parts), replays))
+    columns = parts["part"].to_pylist(), parts["urn"].to_pylist(), parts["held"], parts["drawn"]
+    for row, part, urn, held, ready in zip(drawn, *columns, strict=True):
+        if ready.is_valid:
+            row[:] = ready.values.to_numpy(zero_copy_only=False)
+        elif held.is_valid:
+            row[:] = measures[part](urn, held.values.to_numpy(zero_copy_only=False), replays)
+    return parts.select([*PAIR, "part", "price", "total", "width"]).append_column("drawn", _lists(drawn))
+
+
+def _score(parts: pa.Table, tail: int) -> pa.Table:
+    """Within a task: score whole items in the replays that their parts have ``drawn``."""
+    parts = parts.sort_by([(name, "ascending") for name in (*PAIR, "part")])
+    item, part = parts["item_id"].to_numpy(), parts["part"].to_numpy()
+    scores = np.array(parts["drawn"].combine_chunks().flatten()).reshape(len(parts), -1)
+    price, total = (parts[name].fill_null(0).to_numpy()[:, None] for name in ("price", "total"))
+    totals, wins = np.zeros(scores.shape, np.int64), np.zeros(len(parts))
+    for start, end in pairwise([0, *np.flatnonzero(item[1:] != item[:-1]) + 1, len(parts)]):
+        pairs, lots = (start + np.flatnonzero(part[start:end] == it) for it in (_CARD, _LOTS))
+        if len(pairs):
+            scores[lots] = arrays.quality_scores(scores[lots])
+            # A pair of the card has both orders and lots, in the two rows after its own.
+            totals[pairs] = arrays.totals(price[pairs], scores[pairs + _ORDERS], scores[pairs + _LOTS], total[pairs])
+            best = totals[pairs] == totals[pairs].max(0)
+            wins[pairs] = (best / best.sum(0)).sum(1)
+    listed = part == _CARD
+    extremes = np.delete(np.sort(totals[listed]), slice(tail, -tail), 1)
+    found = parts.select([*PAIR, "total"]).filter(listed)
+    return found.append_column("extremes", _lists(extremes)).append_column("wins", pa.array(wins[listed]))
+
+
 def confidence(totals: DataFrame, replays: int) -> DataFrame:
     """Per pair, the outer quantiles of its replayed totals and its share of the replays' first places."""
-    contest = [*_BY, "item_id"]
-    levels = totals.groupBy(*contest, "replayed").count()
-    best = levels.groupBy(*contest).agg(F.max("replayed").alias("best"), F.max_by("count", "replayed").alias("tied"))
-    won = F.when(F.col("replayed") == F.col("best"), 1 / F.col("tied")).otherwise(0).cast("decimal(18,17)")
-    pairs = attach(totals, best, contest).groupBy(*PAIR, "total_score").agg(
-        F.sort_array(F.collect_list("replayed")).alias("ordered"), F.sum(won).alias("wins")
+
+    def as_total(units: Column) -> Column:
+        return (units.cast(DecimalType(TOTAL_OF_THREE.precision)) / 10**TOTAL_OF_THREE.scale).cast(TOTAL_OF_THREE)
+
+    pairs = totals.groupBy(*PAIR, "total").agg(
+        F.sort_array(F.flatten(F.collect_list("extremes"))).alias("ordered"),
+        F.sum(F.col("wins").cast("decimal(28,17)")).alias("wins"),
     )
-    tail = ceil(replays * _TAIL_PERCENT / 100)
     return pairs.select(
         *PAIR,
-        "total_score",
-        F.element_at("ordered", tail).alias("low_total"),
-        F.element_at("ordered", -tail).alias("high_total"),
+        as_total(F.col("total")).alias("total_score"),
+        as_total(F.element_at("ordered", _tail(replays))).alias("low_total"),
+        as_total(F.element_at("ordered", -_tail(replays))).alias("high_total"),
         (F.col("wins").cast("double") / replays).alias("best_chance"),
     )

@@ -1,11 +1,20 @@
 """The bootstrap of the scorecard, against distributions that can be worked out by hand."""
 
+from decimal import Decimal
+from random import Random
+
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dockscore.models.bootstrap import redraw
+from dockscore.functions.scores import TOTAL_OF_THREE, mean_score
+from dockscore.models.bootstrap import confidence, redraw, replayed_totals
+from dockscore.operators import lead_time, quality, scorecard
+from dockscore.operators.selection import PAIR
+from dockscore.sources.scratch import materialize
 from tests.compare import assert_same_rows, records, run_sql
 from tests.ledger import Ledger
+from tests.traffic import traffic
 
 
 def test_quantiles_and_chances(results, tmp_path):
@@ -47,3 +56,44 @@ def test_a_large_pair_is_drawn_in_parts_with_the_right_spread(spark, many_tasks)
     assert (fewest, most) == (6000, 6000) and mean == pytest.approx(2999.5, abs=5)
     assert deviation == pytest.approx((6000 / 12) ** 0.5, rel=0.15)
     assert_same_rows(means(1), means(5))
+
+
+def made_up_card(spark, quantities):
+    """A card with its orders and lots; an item's nameless supplier has those too, but is not on the card."""
+    random = Random(5)
+    pairs = [(f"I{item}", name) for item in range(40) for name in ["A", None, "B", "C", "D"][: 1 + item % 5]]
+    card = [(*pair, Decimal(random.choice([0, 5, 5, 7])), Decimal("4.1234567")) for pair in pairs if pair[1]]
+    keys = [(*pair, str(number)) for pair in pairs for number in range(random.randint(1, 4))]
+    orders = [(*key, random.choice([None, 0.0, 10.0, 10.0, 7.0005, 10 / 3, -2.5, 1.5e9])) for key in keys]
+    lots = [(*key, random.randint(1, 3), *random.choices(quantities, k=2)) for key in keys]
+    tables = [
+        (card, "price_score decimal(12,3), total_score decimal(18,7)"),
+        (orders, "poh_id string, order_score double"),
+        (lots, "lot_label string, receipt_rows long, inspected_qty decimal(28,5), passed_qty decimal(28,5)"),
+    ]
+    return [spark.createDataFrame(rows, f"item_id string, supl_id string, {columns}") for rows, columns in tables]
+
+
+def test_no_row_per_pair_and_replay_is_shuffled_or_written(spark):
+    card, orders, lots = made_up_card(spark, [Decimal(80), Decimal(100)])
+    with traffic(spark) as seen:
+        pairs = len(confidence(replayed_totals(card, orders, lots, 500, 0), 500).collect())
+    assert pairs == card.count() and 0 < seen["shuffled"] + seen["written"] < 100 * pairs
+
+
+def test_replays_in_arrays_equal_scoring_the_drawn_rows(spark, set_options):
+    quantities = [None, *map(Decimal, ["0", "-30", "0.00001", "64", "99.5", "100", "100", "100", "3e7", "9e12"])]
+    (card, orders, lots), by = made_up_card(spark, quantities), ["replay"]
+    lead = lead_time.lead_scores(redraw(orders, "poh_id", ["order_score"], 45, 3), by)
+    rates = quality.pass_rates(redraw(lots, "lot_label", ["receipt_rows", *quality.MOVE_SUMS], 45, 3), by)
+    graded = scorecard.quality_part(quality.quality_scores(materialize(rates), by), by)
+    total = F.coalesce(mean_score([*map(F.col, scorecard.SCORES)], TOTAL_OF_THREE), "total_score")
+    scored = scorecard.lead_part(lead, by).join(graded, [*by, *PAIR]).join(card, PAIR).withColumn("total", total)
+    contest = Window.partitionBy("replay", "item_id")
+    ranked = materialize(scored).withColumn("best", (F.col("total") == F.max("total").over(contest)).cast("int"))
+    shared = ranked.withColumn("won", F.col("best") / F.sum("best").over(contest))
+    ordered = F.sort_array(F.collect_list("total"))
+    expected = shared.groupBy(*PAIR, "total_score").agg(ordered[2], ordered[42], F.avg("won")).toArrow()
+    for group_rows in ("50000", "12"):
+        set_options({"spark.dockscore.maxGroupRows": group_rows})
+        assert_same_rows(confidence(replayed_totals(card, orders, lots, 45, 3), 45), expected)
