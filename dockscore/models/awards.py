@@ -5,13 +5,17 @@ that rises while it is wanted beyond its capacity, and each item wants to tilt i
 suppliers with the best score less toll. Suppliers accept only what they have room for, so every plan on the way
 meets all limits. By duality, any tolls put a ceiling on the best possible total, and the search ends when the
 plan is proven to be close enough to it.
+
+The pairs stay cached where they are, partitioned by item, and a step exchanges only one row per supplier. They are
+shuffled in every step only if the suppliers are too many to broadcast, or those of one item too many for a task.
 """
 
 from __future__ import annotations
 
 import logging
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockscore.functions.numbers import QUANTITY_TOTAL, clamp, or_zero
@@ -19,7 +23,8 @@ from dockscore.functions.scores import TOTAL_OF_THREE, on_scale
 from dockscore.models.fixed_point import MAX_ITERATIONS, NotConverged
 from dockscore.operators.joins import attach
 from dockscore.operators.selection import PAIR
-from dockscore.sources.scratch import Scratch
+from dockscore.operators.skew import group_limit
+from dockscore.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +37,10 @@ _DAMPING, _LONGEST_MOVE = 0.8, 1.0
 # Tolls aim to leave a share of each capacity free, because suppliers that are quite full cannot swap items.
 # That reserve shrinks whenever it accounts for much of the remaining gap.
 _START_RESERVE, _RESERVE_SHRINK, _RESERVE_SHARE_OF_GAP = 0.04, 0.6, 0.5
+# Writing the pairs out now and then keeps short what Spark has to plan, and to redo for a lost executor.
+_STEPS_PER_WRITE = 6
+_PAIRS_PER_TASK = 200_000
+_MAX_SUPPLIER_BROADCAST_BYTES, _SUPPLIER_ROW_BYTES = 32 * 2**20, 40
 
 
 def award_offers(cards: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -50,58 +59,88 @@ def award_plan(offers: DataFrame, capacity_factor: float, max_gap: float) -> Dat
         raise ValueError("capacity_factor must exceed 1")
     scratch = Scratch(offers.sparkSession)
     past, zero = F.col("past_qty").cast("double"), F.lit(0.0)
-    start = {"past": past, "awarded": past, "wanted": past, "accepted": zero, "toll": zero}
-    plan, ceiling = scratch.keep(offers.withColumns(start)), float("inf")
-    reserve = min(_START_RESERVE, (1 - 1 / capacity_factor) / 2)
+    plan = scratch.keep(offers.withColumns({"awarded": past, "wanted": past, "accepted": zero, "toll": zero}))
+    tasks = _tasks_for_whole_items(plan)
+    reserve, ceiling = min(_START_RESERVE, (1 - 1 / capacity_factor) / 2), float("inf")
     measures = [
         or_zero(F.sum(F.col("awarded") * F.col("score"))),
         or_zero(F.sum(F.col("past") * F.col("best_net"))),
         or_zero(F.sum(F.col("past") * F.col("toll"))) * capacity_factor,
     ]
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        plan = scratch.keep(_items_move(plan))
-        scratch.release(keep_last=1)
-        total, best_net, tolls = plan.agg(*measures).first()
-        ceiling = min(ceiling, best_net + tolls)
-        log.info("iteration %d: total %g, at most %g possible", iteration, total, ceiling)
-        if total >= (1 - max_gap) * ceiling:
-            return plan.select(*offers.columns, F.col("awarded").alias("awarded_qty"))
-        plan = _suppliers_respond(plan, capacity_factor, reserve)
-        if reserve * tolls > _RESERVE_SHARE_OF_GAP * (best_net + tolls - total):
-            reserve *= _RESERVE_SHRINK
+    cached, written = [], True
+    try:
+        for iteration in range(1, MAX_ITERATIONS + 1):
+            if tasks and written:
+                plan = plan.repartition(tasks, "item_id")
+            plan = _items_move(plan.withColumn("past", past), in_place=bool(tasks)).persist()
+            cached.append(plan)
+            total, best_net, tolls = plan.agg(*measures).first()
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+            ceiling = min(ceiling, best_net + tolls)
+            log.info("iteration %d: total %g, at most %g possible", iteration, total, ceiling)
+            if total >= (1 - max_gap) * ceiling:
+                return materialize(plan.select(*offers.columns, F.col("awarded").alias("awarded_qty")))
+            suppliers = scratch.keep(_suppliers_respond(plan, capacity_factor, reserve))
+            pairs = plan.select(*offers.columns, "awarded", "wanted")
+            plan = attach(pairs, F.broadcast(suppliers) if tasks else suppliers, ["supl_id"])
+            if written := not tasks or iteration % _STEPS_PER_WRITE == 0:
+                plan = scratch.keep(plan)
+                scratch.release(keep_last=1)
+            if reserve * tolls > _RESERVE_SHARE_OF_GAP * (best_net + tolls - total):
+                reserve *= _RESERVE_SHRINK
+    finally:
+        for rows in cached:
+            rows.unpersist()
+        scratch.release()
     raise NotConverged(f"the plan reaches {total} of at most {ceiling} after {MAX_ITERATIONS} iterations")
 
 
-def _items_move(plan: DataFrame) -> DataFrame:
+def _tasks_for_whole_items(plan: DataFrame) -> int | None:
+    """Over how many tasks to deal the items; None if one is too large or the suppliers cannot be broadcast."""
+    spark = plan.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return None
+    pairs, most = plan.groupBy("item_id").count().agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
+    row_bytes = F.octet_length(F.col("supl_id").cast("string")) + _SUPPLIER_ROW_BYTES
+    size = plan.select("supl_id").distinct().agg(or_zero(F.sum(row_bytes))).first()[0]
+    fits = most <= group_limit(spark) and size <= _MAX_SUPPLIER_BROADCAST_BYTES
+    return max(2, ceil(pairs / _PAIRS_PER_TASK)) if fits else None
+
+
+def _items_move(plan: DataFrame, in_place: bool) -> DataFrame:
     """Shift what was accepted away from the suppliers that each item wants less, and say what it wants next."""
     awarded, wanted, net = F.col("awarded"), F.col("wanted"), F.col("score") - F.col("toll")
     gain = F.col("accepted") * F.greatest(wanted - awarded, F.lit(0.0))
     spare = F.greatest(awarded - wanted, F.lit(0.0))
     tilt, foothold = F.exp(net / _TILT_POINTS), _FOOTHOLD * F.col("past")
-    given_up = F.least(or_zero(F.try_divide(F.sum(gain), F.sum(spare))), F.lit(1.0))
-    items = plan.groupBy("item_id").agg(
-        given_up.alias("given_up"),
-        (F.sum((awarded + gain + foothold) * tilt) - given_up * F.sum(spare * tilt)).alias("all_tilted"),
-        F.sum("past").alias("demand"),
-        F.max(net).alias("best_net"),
-    )
-    moved = awarded + gain - spare * F.col("given_up")
-    share = (moved + foothold) * tilt / F.col("all_tilted")
-    return (
-        attach(plan.drop("best_net"), items, ["item_id"])
-        .withColumns({"awarded": moved, "share": share, "wanted": share * F.col("demand")})
-        .drop("accepted", "given_up", "all_tilted", "demand")
-    )
+    per_item = {
+        "gains": F.sum(gain),
+        "spares": F.sum(spare),
+        "tilted": F.sum((awarded + gain + foothold) * tilt),
+        "tilted_spares": F.sum(spare * tilt),
+        "demand": F.sum("past"),
+        "best_net": F.max(net),
+    }
+    if in_place:
+        summed = plan.withColumns({name: it.over(Window.partitionBy("item_id")) for name, it in per_item.items()})
+    else:
+        items = plan.groupBy("item_id").agg(*[it.alias(name) for name, it in per_item.items()])
+        summed = attach(plan, items, ["item_id"])
+    given_up = F.least(or_zero(F.try_divide("gains", "spares")), F.lit(1.0))
+    moved = awarded + gain - spare * given_up
+    share = (moved + foothold) * tilt / (F.col("tilted") - given_up * F.col("tilted_spares"))
+    stepped = summed.withColumns({"awarded": moved, "share": share, "wanted": share * F.col("demand")})
+    return stepped.select(*plan.drop("accepted").columns, "share", "best_net")
 
 
 def _suppliers_respond(plan: DataFrame, capacity_factor: float, reserve: float) -> DataFrame:
-    """Set the share of the wanted increases that each supplier has room for, and adjust its toll."""
+    """Per supplier, the share of the wanted increases that it has room for, and its adjusted toll."""
     awarded, wanted = F.col("awarded"), F.col("wanted")
     capacity = F.sum("past") * capacity_factor
     room = F.try_divide(capacity - F.sum(awarded), F.sum(F.greatest(wanted - awarded, F.lit(0.0))))
     sensitivity = F.greatest(F.sum(wanted * (1 - F.col("share"))), capacity * 1e-12) / _TILT_POINTS
     move = clamp(_DAMPING * (F.sum(wanted) - capacity * (1 - reserve)) / sensitivity, -_LONGEST_MOVE, _LONGEST_MOVE)
-    suppliers = plan.groupBy("supl_id").agg(
+    return plan.groupBy("supl_id").agg(
         clamp(or_zero(room), 0, 1).alias("accepted"), F.greatest(F.max("toll") + move, F.lit(0.0)).alias("toll")
     )
-    return attach(plan.drop("toll"), suppliers, ["supl_id"])

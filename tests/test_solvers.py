@@ -12,6 +12,7 @@ from dockscore.models.segments import segment_suppliers
 from dockscore.models.strength import strength_ratings
 from dockscore.operators.scorecard import SCORES
 from tests.compare import assert_same_rows, records, run_sql
+from tests.traffic import traffic
 
 SOLVERS = ["supplier_strength_ratings", "supplier_lead_effects", "order_award_plan", "supplier_segments"]
 
@@ -131,6 +132,22 @@ def test_award_plan_when_every_item_wants_the_same_suppliers(spark):
     assert_good_plan(records(award_plan(spark.createDataFrame(offers, schema), 1.25, 0.01)))
 
 
+def test_award_steps_leave_the_pairs_in_place_and_give_the_same_plan(spark, set_options, caplog):
+    random = Random(6)
+    rows = [
+        (item, supplier, supplier / 6 + 3 * random.random(), Decimal(random.choice([1, 30, 900])))
+        for item in range(1000)
+        for supplier in random.sample(range(9), 3)
+    ]
+    offers = spark.createDataFrame(rows, "item_id int, supl_id int, score double, past_qty decimal(38,5)")
+    with caplog.at_level("INFO", "dockscore.models.awards"), traffic(spark) as seen:
+        in_place = award_plan(offers, 1.25, 0.01)
+    steps = len(caplog.records)
+    assert steps > 6 and 0 < seen["shuffled"] + seen["written"] < (4 + steps / 2) * len(rows)
+    set_options({"spark.dockscore.maxGroupRows": "2"})
+    assert_same_rows(in_place, award_plan(offers, 1.25, 0.01))
+
+
 def test_segments_are_a_settled_k_means_grouping(results, folder):
     found = results("supplier_segments", folder).sort_by("supl_id")
     columns = ["supl_id", *SCORES]
