@@ -38,14 +38,15 @@ def by_group_size(
     """Send each group through one of two equivalent steps: a cheap one, or one that can spread it over tasks.
 
     Group sizes are estimated from a sample. It only chooses the route; every row is processed. The rows are
-    written to scratch space only if some group is large, so that both routes can read them.
+    computed once, into scratch space, where the sample and both routes read them.
     """
     limit = group_limit(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    rows = materialize(rows)
     large = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count().where(F.col("count") > limit * fraction)
     if large.isEmpty():
         return for_small(rows)
-    rows, large = materialize(rows), materialize(large.select(*keys))
+    large = materialize(large.select(*keys))
     return for_small(without(rows, large)).unionByName(for_large(matching(rows, large)))
 
 

@@ -65,7 +65,7 @@ def order_statistics(
         so_far = F.sum(copies).over(Window.partitionBy(*band).orderBy(value))
         ordered = attach(counts, wanted, band).repartition(*keys).withColumn("_earlier", so_far - copies)
     else:
-        inside = materialize(salted_lookup(counts, materialize(wanted), band, "_values", F.col(value)))
+        inside = salted_lookup(counts, materialize(wanted), band, "_values", F.col(value))
         ordered = with_preceding(inside, band, [value], _earlier=running_sum(copies))
     found = {name: F.when(at.between(earlier + 1, earlier + copies), F.col(value)) for name, at in offsets.items()}
     return ordered.groupBy(*keys, "size", "nulls", "lowest", "highest").agg(

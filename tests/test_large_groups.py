@@ -41,6 +41,16 @@ def test_running_totals_equal_a_window(spark, keys, size):
     )
 
 
+@pytest.mark.parametrize("groups", [2, 60])
+def test_running_totals_compute_their_input_once(spark, groups):
+    computed = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(range(60), 2).map(lambda turn: computed.add(1) or (turn % groups, turn))
+    rows = spark.createDataFrame(counted, "key int, turn int")
+    found = with_preceding(rows, ["key"], ["turn"], before=running_sum(F.lit(1))).collect()
+    assert {row.turn: row.before for row in found} == {turn: turn // groups for turn in range(60)}
+    assert computed.value == 60
+
+
 def test_order_statistics_equal_sorting(spark):
     random, groups = Random(1), defaultdict(list)
     for _ in range(3000):
