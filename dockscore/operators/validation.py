@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockscore.functions.dates import business_date
-from dockscore.operators.joins import attach, matching, without
+from dockscore.operators.joins import attach, stack
 from dockscore.operators.selection import REVISION, is_inventory_line
 from dockscore.operators.skew import annotate
 from dockscore.settings import Settings
@@ -20,6 +20,7 @@ MAX_SUPPLIER_ID_LENGTH = 6
 MAX_ITEM_ID_LENGTH = 20
 
 _COPIES_PER_CHUNK = 10_000
+_IDS_PER_TASK = 500_000
 
 
 class Checked(NamedTuple):
@@ -59,7 +60,7 @@ def check_lines(lines: DataFrame, headers: DataFrame, items: DataFrame, settings
 
 def check_log(log: DataFrame, items: DataFrame) -> Checked:
     return _check(
-        _mark_repeats(_mark_unknown_items(log, items, F.col("entry_id"))),
+        _mark_repeats(_mark_unknown_items(log, items, F.col("entry_id")), _resent_ids(log)),
         log.columns,
         bad_date=business_date("tran_date").isNull(),
         unknown_item=F.col("unknown_item"),
@@ -90,25 +91,45 @@ def _dangling(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     """The keys that ``rows`` use and ``known`` lacks.
 
     They are found from the key columns alone and are usually few, in which case Spark broadcasts them and the
-    table's whole rows are not shuffled.
+    table's whole rows are not shuffled. ``known`` itself is never broadcast: ids compress so well that millions of
+    them would pass for a small table, and every task would hold them all.
     """
-    return materialize(without(rows.select(*known.columns).distinct(), known).withColumn(flag, F.lit(True)))
+    keys = known.columns
+    both = stack(rows.select(*keys).distinct().withColumn(flag, F.lit(True)), known.withColumn(flag, F.lit(False)))
+    dealt = both.repartition(_tasks_for(rows, known), *keys)
+    return materialize(dealt.groupBy(*keys).agg(F.bool_and(flag).alias(flag)).where(flag))
 
 
-def _mark_repeats(log: DataFrame) -> DataFrame:
-    """Add ``repeated``, true for every copy of an entry but one.
+def _tasks_for(*tables: DataFrame) -> int:
+    """Enough tasks that each holds a bounded number of the tables' ids."""
+    rows = sum(table.count() for table in tables)
+    return max(tables[0].sparkSession.sparkContext.defaultParallelism, rows // _IDS_PER_TASK + 1)
+
+
+def _resent_ids(log: DataFrame) -> DataFrame:
+    """The entry ids that occur more than once.
+
+    Nearly all ids differ, so counting before the shuffle would save nothing and hold every id of an input split in
+    memory. They are first dealt over as many tasks as their number needs; the copies of one id take one counter.
+    """
+    counts = log.select("entry_id").repartition(_tasks_for(log), "entry_id").groupBy("entry_id").count()
+    return counts.where(F.col("count") > 1).select("entry_id")
+
+
+def _mark_repeats(log: DataFrame, resent: DataFrame) -> DataFrame:
+    """Add ``repeated``, true for every copy of a ``resent`` entry but one.
 
     Copies cannot be told apart, so they are counted and then laid out again, in chunks that any task can take.
     """
-    resent = materialize(log.groupBy("entry_id").count().where(F.col("count") > 1).select("entry_id"))
+    marked = attach(log, materialize(resent.withColumn("resent", F.lit(True))), ["entry_id"], "left")
     chunk, copies = F.col("chunk"), F.col("count")
     chunks = (
-        matching(log, resent)
+        marked.where(F.col("resent").isNotNull())
         .groupBy(*log.columns)
         .count()
         .withColumn("chunk", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
         .repartition(log.sparkSession.sparkContext.defaultParallelism, "entry_id", "chunk")
     )
     laid_out = chunks.withColumn("copy", F.explode(F.sequence(chunk, F.least(chunk + _COPIES_PER_CHUNK - 1, copies))))
-    single = without(log, resent).withColumn("repeated", F.lit(False))
+    single = marked.where(F.col("resent").isNull()).drop("resent").withColumn("repeated", F.lit(False))
     return single.unionByName(laid_out.select(*log.columns, (F.col("copy") > 1).alias("repeated")))

@@ -9,7 +9,7 @@ from dockscore.operators import validation
 from dockscore.operators.joins import stack
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.sources.scratch import output_folder
-from dockscore.sources.stored import StoredTable
+from dockscore.sources.stored import StoredTable, unsorted_writes
 from dockscore.sources.tables import SNAPSHOT_TABLES, ErpTables, Source, open_tables
 
 
@@ -32,7 +32,8 @@ def source_validation(
     part = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantine")
     counts = []
     for name, checked in checks.items():
-        written = _validated(spark, folder, name).replace(checked.rows.withColumn("part", part))
+        with unsorted_writes(spark, partitions=2):
+            written = _validated(spark, folder, name).replace(checked.rows.withColumn("part", part))
         counts.append(validation.count_breaches(validation.Checked(written, checked.rules), name))
     return stack(*counts)
 

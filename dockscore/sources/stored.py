@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from dockscore.operators.ranges import near_keys
 from dockscore.sources.files import Folder
 
 _WRITES_PER_MERGE = 8
+_OPEN_FILES_OPTION = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class StoredTable:
@@ -134,5 +136,20 @@ class StoredTable:
         self._state = state
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let each task stream its rows into a few ``partitions`` side by side, instead of sorting them all first.
+
+    Spark has this only as an option of the session, and goes back to sorting once that many files are open.
+    """
+    before = spark.conf.get(_OPEN_FILES_OPTION)
+    spark.conf.set(_OPEN_FILES_OPTION, max(int(before), partitions + 1))
+    try:
+        yield
+    finally:
+        if int(before) <= partitions:
+            spark.conf.set(_OPEN_FILES_OPTION, before)
+
+
 def _record_name(version: int) -> str:
     return f"{version:012d}.json"

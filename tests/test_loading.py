@@ -6,13 +6,16 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from dockscore import ErpTables, StoredTable
+from dockscore.operators import validation
 from dockscore.plans.loading.feeds import log_export_load
 from dockscore.plans.loading.validation import read_clean_tables, read_quarantine, source_validation
+from dockscore.settings import DEFAULTS
 from dockscore.sources.exports import HEADER_LINE
 from dockscore.sources.schemas import INVENTORY_LOG
 from dockscore.sources.tables import SNAPSHOT_TABLES
-from tests.builders import entry, item, write_tables
-from tests.compare import assert_matches_sql, assert_same_rows, records
+from tests.builders import entry, header, item, line, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows, final_plan, records
+from tests.traffic import traffic
 
 
 def export_line(**fields):
@@ -104,3 +107,23 @@ def test_one_of_very_many_copies_stays_clean(spark, tmp_path):
         "bad_date unknown_item no_quantity": 1,
         "bad_date unknown_item no_quantity repeated": 1,
     }
+
+
+def test_no_task_holds_a_whole_split_of_the_log(spark, tmp_path):
+    folder = write_tables(tmp_path, inventory_log=[entry(12, "20240101", "A", 1)], item_master=[item("A")])
+    tables, option = ErpTables.from_folder(spark, folder), "spark.sql.maxConcurrentOutputFileWriters"
+    one_split = spark.range(0, 2_000_000, 1, 1).select((F.col("id") % 1_999_000).alias("entry_id"))
+    log, before = one_split.crossJoin(F.broadcast(tables.log.drop("entry_id"))), spark.conf.get(option)
+    with traffic(spark) as seen:
+        broken = source_validation(spark, tables.replace(inventory_log=log)).where("bad_rows > 0").collect()
+    assert broken == [("inventory_log", "repeated", 1000, 2_000_000)]
+    assert 0 < seen["task_bytes"] < 250e6 and spark.conf.get(option) == before
+
+
+def test_the_keys_of_all_headers_are_not_sent_to_every_task(spark, tmp_path, monkeypatch):
+    rows = {"po_headers": [header("PMS1", "S", "20240101")], "po_lines": [line("PMS1", "A"), line("PMS2", "A")]}
+    tables, kept = ErpTables.from_folder(spark, write_tables(tmp_path, item_master=[item("A")], **rows)), []
+    monkeypatch.setattr(validation, "materialize", lambda keys: kept.append(keys) or keys)
+    checked = validation.check_lines(tables.lines, tables.headers, tables.items, DEFAULTS)
+    assert dict(checked.rows.select("poh_id", "broken_rules").collect()) == {"PMS1": [], "PMS2": ["no_header"]}
+    assert kept and all("Broadcast" not in final_plan(keys) for keys in kept)
