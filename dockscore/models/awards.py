@@ -6,7 +6,7 @@ suppliers with the best score less toll. Suppliers accept only what they have ro
 meets all limits. By duality, any tolls put a ceiling on the best possible total, and the search ends when the
 plan is proven to be close enough to it.
 
-The pairs stay cached where they are, partitioned by item, and a step exchanges only one row per supplier. They are
+The pairs stay cached where they are, partitioned by item, and in a step each task sends one row per supplier. They are
 shuffled in every step only if the suppliers are too many to broadcast, or those of one item too many for a task.
 """
 
@@ -39,6 +39,8 @@ _DAMPING, _LONGEST_MOVE = 0.8, 1.0
 _START_RESERVE, _RESERVE_SHRINK, _RESERVE_SHARE_OF_GAP = 0.04, 0.6, 0.5
 # Writing the pairs out now and then keeps short what Spark has to plan, and to redo for a lost executor.
 _STEPS_PER_WRITE = 6
+# The tight ceiling costs a further pass over the pairs in each step, which a search this short is spared.
+_SHORT_SEARCH_STEPS = 24
 _PAIRS_PER_TASK = 200_000
 _MAX_SUPPLIER_BROADCAST_BYTES, _SUPPLIER_ROW_BYTES = 32 * 2**20, 40
 
@@ -59,7 +61,8 @@ def award_plan(offers: DataFrame, capacity_factor: float, max_gap: float) -> Dat
         raise ValueError("capacity_factor must exceed 1")
     scratch = Scratch(offers.sparkSession)
     past, zero = F.col("past_qty").cast("double"), F.lit(0.0)
-    plan = scratch.keep(offers.withColumns({"awarded": past, "wanted": past, "accepted": zero, "toll": zero}))
+    start = {"awarded": past, "wanted": past, "accepted": zero, "toll": zero, "capacity": F.lit(float("inf"))}
+    plan = scratch.keep(offers.withColumns(start))
     tasks = _tasks_for_whole_items(plan)
     reserve, ceiling = min(_START_RESERVE, (1 - 1 / capacity_factor) / 2), float("inf")
     measures = [
@@ -78,6 +81,8 @@ def award_plan(offers: DataFrame, capacity_factor: float, max_gap: float) -> Dat
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             ceiling = min(ceiling, best_net + tolls)
+            if iteration >= _SHORT_SEARCH_STEPS:
+                ceiling = min(ceiling, _best_net_within_capacity(plan) + tolls)
             log.info("iteration %d: total %g, at most %g possible", iteration, total, ceiling)
             if total >= (1 - max_gap) * ceiling:
                 return materialize(plan.select(*offers.columns, F.col("awarded").alias("awarded_qty")))
@@ -121,6 +126,7 @@ def _items_move(plan: DataFrame, in_place: bool) -> DataFrame:
         "tilted_spares": F.sum(spare * tilt),
         "demand": F.sum("past"),
         "best_net": F.max(net),
+        "awarded_net": F.sum(awarded * net),
     }
     if in_place:
         summed = plan.withColumns({name: it.over(Window.partitionBy("item_id")) for name, it in per_item.items()})
@@ -131,16 +137,33 @@ def _items_move(plan: DataFrame, in_place: bool) -> DataFrame:
     moved = awarded + gain - spare * given_up
     share = (moved + foothold) * tilt / (F.col("tilted") - given_up * F.col("tilted_spares"))
     stepped = summed.withColumns({"awarded": moved, "share": share, "wanted": share * F.col("demand")})
-    return stepped.select(*plan.drop("accepted").columns, "share", "best_net")
+    mean_net = F.try_divide("awarded_net", "demand").alias("mean_net")
+    return stepped.select(*plan.drop("accepted").columns, "share", "best_net", mean_net)
+
+
+def _best_net_within_capacity(plan: DataFrame) -> float:
+    """A ceiling on the total of score less toll that allows for how little a small supplier can deliver.
+
+    The plain ceiling gives an item's whole demand to its best supplier, however small, so it waits until every
+    toll of a large item has settled at once, and that takes the longer the more suppliers it has. But no plan
+    gets more from an item than its demand at any one level, here ``mean_net``, plus each supplier's whole
+    capacity times its lead over that level.
+    """
+    demand, lead = F.sum("past"), F.greatest(F.col("score") - F.col("toll") - F.col("mean_net"), F.lit(0.0))
+    limited = demand * F.max("mean_net") + F.sum(F.col("capacity") * lead)
+    items = plan.groupBy("item_id").agg(F.least(demand * F.max("best_net"), limited).alias("most"))
+    return items.agg(or_zero(F.sum("most"))).first()[0]
 
 
 def _suppliers_respond(plan: DataFrame, capacity_factor: float, reserve: float) -> DataFrame:
-    """Per supplier, the share of the wanted increases that it has room for, and its adjusted toll."""
+    """Per supplier, the share of the wanted increases that it has room for, its adjusted toll and its capacity."""
     awarded, wanted = F.col("awarded"), F.col("wanted")
     capacity = F.sum("past") * capacity_factor
     room = F.try_divide(capacity - F.sum(awarded), F.sum(F.greatest(wanted - awarded, F.lit(0.0))))
     sensitivity = F.greatest(F.sum(wanted * (1 - F.col("share"))), capacity * 1e-12) / _TILT_POINTS
     move = clamp(_DAMPING * (F.sum(wanted) - capacity * (1 - reserve)) / sensitivity, -_LONGEST_MOVE, _LONGEST_MOVE)
     return plan.groupBy("supl_id").agg(
-        clamp(or_zero(room), 0, 1).alias("accepted"), F.greatest(F.max("toll") + move, F.lit(0.0)).alias("toll")
+        clamp(or_zero(room), 0, 1).alias("accepted"),
+        F.greatest(F.max("toll") + move, F.lit(0.0)).alias("toll"),
+        capacity.alias("capacity"),
     )

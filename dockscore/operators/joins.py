@@ -18,6 +18,9 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Words of 64 bits. With seven million keys in them, a tenth of the rows without a partner still pass.
+_SIEVE_WORDS = 2**20
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Put the columns of ``per_key``, which has one row per key or a bounded few, beside each of ``rows``."""
@@ -40,6 +43,27 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return attach(rows, keys, keys.columns, "left_anti")
 
 
+def possibly_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a join with ``other`` the shuffle of most rows that have no partner there; the keys must be of one type.
+
+    The hashes of the other side's keys are broadcast as a bitmap of bounded size, so no row with a partner is lost.
+    All rows stay if Spark can broadcast ``other`` itself, if they are smaller than a full bitmap, or if the session
+    allows no broadcasts.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit < 0 or _estimated_bytes(rows) <= 8 * _SIEVE_WORDS or _estimated_bytes(other) <= limit:
+        return rows
+    digest = F.xxhash64(*keys)
+    word, bit = F.pmod(digest, F.lit(_SIEVE_WORDS)), F.shiftrightunsigned(digest, 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = other.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """The rows of all parts, with null in the columns that a part lacks."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

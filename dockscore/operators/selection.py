@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from dockscore.functions.dates import business_date
 from dockscore.functions.numbers import line_value
 from dockscore.functions.text import lot_label, product_family
-from dockscore.operators.joins import attach, matching
+from dockscore.operators.joins import attach, matching, possibly_matching
 from dockscore.operators.ordering import greatest_by
 from dockscore.operators.ranges import near_keys
+from dockscore.operators.windows import ScoreWindow
 from dockscore.settings import Settings
 
 PAIR = ["item_id", "supl_id"]
@@ -67,6 +68,11 @@ def eligible_lines(lines: DataFrame, settings: Settings) -> DataFrame:
     return lines.where(counts & F.col("item_id").isNotNull()).select(*LINE, "item_id", "ordered", "received", "price")
 
 
+def possibly_recent_lines(headers: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
+    """All lines of the revisions dated within the look-back, and some older ones, which the caller must drop."""
+    return possibly_matching(lines, headers.where(ScoreWindow.recent(settings).holds_order()), REVISION)
+
+
 def order_lines(headers: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
     """The eligible lines of eligible headers, each with its supplier and order date."""
     return eligible_lines(lines, settings).join(eligible_headers(headers, settings), REVISION)

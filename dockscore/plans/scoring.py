@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscore.operators import lead_time, price, quality, scorecard, selection
-from dockscore.operators.joins import stack
+from dockscore.operators.joins import possibly_matching, stack
 from dockscore.operators.windows import MAX_RUNS, RUN, RUNS, ScoreWindow, per_run, tag_runs
 from dockscore.settings import DEFAULTS, Settings
 from dockscore.sources.tables import ErpTables, Source, open_tables
@@ -52,7 +52,8 @@ class Scoring:
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return selection.order_lines(self.headers, self.tables.lines, self.settings)
+        lines = possibly_matching(self.tables.lines, self.headers, selection.REVISION)
+        return selection.order_lines(self.headers, lines, self.settings)
 
     @cached_property
     def latest_prices(self) -> DataFrame:

@@ -9,7 +9,7 @@ from dockscore.models.lead_effects import adjusted_lead_times
 from dockscore.models.segments import segment_suppliers
 from dockscore.models.strength import strength_ratings
 from dockscore.operators import ranking
-from dockscore.operators.selection import purchases, with_family
+from dockscore.operators.selection import possibly_recent_lines, purchases, with_family
 from dockscore.plans.delivery.fulfilment import load_deliveries
 from dockscore.plans.scoring import Scoring
 from dockscore.settings import DEFAULTS, Settings
@@ -23,7 +23,8 @@ def rated_cards(tables: ErpTables, settings: Settings) -> DataFrame:
 
 
 def _supplier_cards(tables: ErpTables, settings: Settings) -> DataFrame:
-    recent = purchases(tables.headers, tables.lines, settings).where(F.col("ord_date") >= settings.first_day)
+    lines = possibly_recent_lines(tables.headers, tables.lines, settings)
+    recent = purchases(tables.headers, lines, settings).where(F.col("ord_date") >= settings.first_day)
     return ranking.supplier_cards(rated_cards(tables, settings), recent)
 
 

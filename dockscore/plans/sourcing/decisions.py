@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockscore.models.awards import award_offers, award_plan
 from dockscore.operators import ranking
-from dockscore.operators.selection import current_order_lines
+from dockscore.operators.selection import current_order_lines, possibly_recent_lines
 from dockscore.plans.scoring import Scoring
 from dockscore.plans.sourcing.comparisons import rated_cards
 from dockscore.settings import DEFAULTS, Settings
@@ -16,7 +16,8 @@ from dockscore.sources.tables import ErpTables, Source, open_tables
 
 
 def _recent_order_lines(tables: ErpTables, settings: Settings) -> DataFrame:
-    return current_order_lines(tables.headers, tables.lines, settings).where(F.col("ord_date") >= settings.first_day)
+    lines = possibly_recent_lines(tables.headers, tables.lines, settings)
+    return current_order_lines(tables.headers, lines, settings).where(F.col("ord_date") >= settings.first_day)
 
 
 def sourcing_savings(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,10 +4,18 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockscore.jobs import JOBS
 from dockscore.operators import selection
+from dockscore.plans.scoring import Scoring
+from dockscore.plans.sourcing.decisions import _recent_order_lines
+from dockscore.settings import DEFAULTS
+from dockscore.sources.schemas import SCHEMAS
+from dockscore.sources.tables import ErpTables
+from tests.builders import header, line
 from tests.compare import assert_same_rows, final_plan
+from tests.traffic import traffic
 
 
 @pytest.fixture(autouse=True)
@@ -48,6 +56,30 @@ def test_items_are_broadcast_to_the_scans_only_below_their_size_limit(spark, sam
     assert_same_rows(few, many)
 
 
+@pytest.mark.parametrize(
+    "recent_lines", [lambda *given: Scoring(*given).order_lines, _recent_order_lines], ids=["scored", "on_order"]
+)
+def test_lines_of_old_orders_are_dropped_before_the_shuffle(spark, set_options, recent_lines):
+    def table(name, size, row):
+        columns = [F.lit(row.get(it.name)).cast(it.dataType).alias(it.name) for it in SCHEMAS[name]]
+        return spark.range(size).select(*columns)
+
+    # Every header comes twice, one order has no number, and a tenth of the orders are recent.
+    order = F.col("id") % 2000
+    poh_id = F.concat(F.lit("PMS"), F.nullif(order, F.lit(0)))
+    ord_date = F.when(order % 10 == 0, "20240102").otherwise("20240101")
+    tables = ErpTables.from_frames(
+        po_headers=table("po_headers", 4000, header(poh_id, "S1", ord_date)),
+        po_lines=table("po_lines", 200_000, line(poh_id, "A1", pod_id=F.col("id"))),
+    )
+    set_options({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    with traffic(spark) as seen:
+        found = recent_lines(tables, DEFAULTS).toArrow()
+    assert found.num_rows >= 19_900 and 0 < seen["shuffled"] < 40_000
+    set_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(found, recent_lines(tables, DEFAULTS))
+
+
 def test_filters_and_columns_reach_the_scans(spark, sample):
     wanted = {
         "inventory_log": ("GreaterThanOrEqual(tran_date,20240102)", "EqualTo(tran_type,"),

@@ -148,6 +148,22 @@ def test_award_steps_leave_the_pairs_in_place_and_give_the_same_plan(spark, set_
     assert_same_rows(in_place, award_plan(offers, 1.25, 0.01))
 
 
+def test_many_small_suppliers_of_a_large_item_do_not_prolong_the_award_search(spark, caplog):
+    random = Random(3)
+    large = [(0, supplier, 4 + 0.6 * supplier, Decimal(15_000)) for supplier in range(6)]
+    small = [
+        (item, supplier, 3 + 5 * random.random(), Decimal(random.choice([1, 3, 10])))
+        for supplier in range(6, 150)
+        for item in (0, *random.sample(range(1, 150), 2))
+    ]
+    offers = spark.createDataFrame(large + small, "item_id int, supl_id int, score double, past_qty decimal(38,5)")
+    with caplog.at_level("INFO", "dockscore.models.awards"):
+        plan = records(award_plan(offers, 1.25, 0.01))
+    steps, _, ceiling = caplog.records[-1].args
+    assert steps < 30 and ceiling >= best_total(plan)
+    assert_good_plan(plan)
+
+
 def test_segments_are_a_settled_k_means_grouping(results, folder):
     found = results("supplier_segments", folder).sort_by("supl_id")
     columns = ["supl_id", *SCORES]
