stream_log_landing: stop rescanning a batch for each table

Symptom: Every batch after the first was read nine times, four of them only to find the few entries for the quarantine.
Evidence: On a log of 4.0 million entries the job read 33,779,109 rows in 32 scans and 69 stages; each quarantine scan of a 1,250,000-row batch kept under 3,800 rows.
Fix: Keep the batch divided into dated and undated entries, and measure how coarse its id ranges must be during that write, so each table scans only its own rows and a look-up needs one pass less.
Effect: at 1 GB of input CPU 1725 -> 1442 s, shuffle 3.44 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.78 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7247 -> 6760 s, shuffle 20.68 -> 20.68 GB, spill 14.17 -> 14.69 GB, read 26.65 -> 16.61 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1762 -> 1498 s, shuffle 3.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.63 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -13,26 +13,37 @@ from pyspark.sql.types import StringType
 _ABOUT_RANGES = 64
 
 
-def key_ranges(rows: DataFrame, key: str) -> list[tuple]:
+def key_ranges(rows: DataFrame, key: str, grain: int | None = None) -> list[tuple]:
     """A bounded list of closed ranges that cover all values of a text or whole-number column, nulls aside.
 
     Keys are grouped by as many leading characters or bits as keep the groups few. A stray old key thus gets a range
-    of its own instead of stretching that of the recent ones.
+    of its own instead of stretching that of the recent ones. Finding that ``grain`` takes a scan of its own unless
+    the caller has it already; it decides only how many ranges there are, and any grain covers all keys.
     """
     value, known = F.col(key), rows.where(F.col(key).isNotNull())
+    if grain is None:
+        grain = known.agg(key_grain(rows, key)).first()[0]
+    groups = known.groupBy(_groupings(rows, key)[grain])
+    return sorted(row[1:] for row in groups.agg(F.min(value), F.max(value)).collect())
+
+
+def key_grain(rows: DataFrame, key: str) -> Column:
+    """An aggregate that gives the number of the finest grouping under which the keys form few groups."""
+    counts = [F.approx_count_distinct(grouping, 0.2) for grouping in _groupings(rows, key)]
+    return F.coalesce(*[F.when(count <= _ABOUT_RANGES, grain) for grain, count in enumerate(counts)])
+
+
+def _groupings(rows: DataFrame, key: str) -> list[Column]:
+    value = F.col(key)
     if isinstance(rows.schema[key].dataType, StringType):
-        groupings = [F.substring(value, 1, length) for length in (64, 32, 24, *range(20, -1, -1))]
-    else:
-        groupings = [F.shiftright(value.cast("long"), bits) for bits in range(0, 64, 3)]
-    counts = known.agg(*[F.approx_count_distinct(grouping, 0.2) for grouping in groupings]).first()
-    finest = next(grouping for grouping, count in zip(groupings, counts, strict=True) if count <= _ABOUT_RANGES)
-    return sorted(row[1:] for row in known.groupBy(finest).agg(F.min(value), F.max(value)).collect())
+        return [F.substring(value, 1, length) for length in (64, 32, 24, *range(20, -1, -1))]
+    return [F.shiftright(value.cast("long"), bits) for bits in range(0, 64, 3)]
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def near_keys(rows: DataFrame, key: str) -> Column:
+def near_keys(rows: DataFrame, key: str, grain: int | None = None) -> Column:
     """A condition that Parquet statistics can answer, and that holds for every ``key`` of ``rows``."""
-    return any_of(F.col(key).between(low, high) for low, high in key_ranges(rows, key)) | F.col(key).isNull()
+    return any_of(F.col(key).between(low, high) for low, high in key_ranges(rows, key, grain)) | F.col(key).isNull()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +47,14 @@ class Scratch:
         self._spark = spark
         self._folders: list[str] = []
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Compute ``rows`` once, into a new scratch table.
 
         This cuts the lineage in a way that survives the loss of executors, and gives the optimizer the true
-        size of the rows when it chooses how to join them.
+        size of the rows when it chooses how to join them. Columns in ``partition_by`` come last.
         """
         self._folders.append(scratch_folder(self._spark))
-        rows.write.mode("append").parquet(self._folders[-1])
+        rows.write.mode("append").parquet(self._folders[-1], partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(self._folders[-1])
 
     def release(self, keep_last: int = 0) -> None:

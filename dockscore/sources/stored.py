@@ -62,9 +62,12 @@ class StoredTable:
         """The rows, or those that meet a condition on the columns by which rows are taken back."""
         return self._live_rows(self._state["writes"], in_range)
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``keys`` in all of its columns, which include ``order_by``."""
-        return matching(self.read(near_keys(keys, self.order_by)), keys.distinct())
+    def look_up(self, keys: DataFrame, grain: int | None = None) -> DataFrame:
+        """The rows that agree with some row of ``keys`` in all of its columns, which include ``order_by``.
+
+        Passing the ``key_grain`` of that column spares a scan of the keys.
+        """
+        return matching(self.read(near_keys(keys, self.order_by, grain)), keys.distinct())
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Publish ``rows`` as the whole table, and return them as read back."""

@@ -22,11 +22,13 @@ def stream_log_landing(
     job = StreamJob(spark, "stream_log_landing", settings, output, feed)
     landed = job.table("landed", partition_by="tran_month", order_by="entry_id")
     quarantine = job.table("quarantine", order_by="entry_id")
-    day = business_date("tran_date")
+    day, is_dated = business_date("tran_date"), F.col("is_dated")
 
     def apply(batch: Batch) -> None:
-        batch.append_new_entries(landed, batch.rows.where(day.isNotNull()).withColumn("tran_month", month_start(day)))
-        batch.append_new_entries(quarantine, batch.rows.where(day.isNull()))
+        marked = batch.arriving.withColumns({"tran_month": month_start(day), "is_dated": day.isNotNull()})
+        entries, grain = batch.divide(marked, ["is_dated"], "entry_id")
+        batch.append_new_entries(landed, entries.where(is_dated).drop("is_dated"), grain)
+        batch.append_new_entries(quarantine, entries.where(~is_dated).drop("is_dated", "tran_month"), grain)
 
     job.run(job.follow(source, "inventory_log"), apply)
     return (

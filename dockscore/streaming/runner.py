@@ -9,15 +9,17 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from dockscore.operators.ranges import key_grain
 from dockscore.settings import Settings
 from dockscore.sources.files import Folder
 from dockscore.sources.schemas import SCHEMAS, conform
 from dockscore.sources.scratch import Scratch, output_folder
-from dockscore.sources.stored import StoredTable
+from dockscore.sources.stored import StoredTable, unsorted_writes
 from dockscore.sources.tables import fold_ids, table_path
 
 
@@ -43,13 +45,30 @@ class Batch:
     """One micro-batch. A table notes the last batch applied to it, so a batch that is run again skips it.
 
     A table must therefore be written only after all tables whose change is computed from its earlier state.
+
+    Each use of the ``arriving`` rows reads the source again, so a job takes ``rows`` or keeps them by :meth:`divide`.
     """
 
     def __init__(self, scratch: Scratch, rows: DataFrame, number: int):
         self.keep = scratch.keep
-        self.rows = scratch.keep(rows)
+        self.arriving = rows
         self.number = number
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.keep(self.arriving)
+
+    def divide(self, rows: DataFrame, flags: list[str], key: str) -> tuple[DataFrame, int]:
+        """Keep ``rows`` so that a filter on the boolean columns ``flags`` reads only the rows that pass it.
+
+        Returns them with the grain of ``key`` for look-ups, which is measured in the same pass.
+        """
+        seen = Observation()
+        # A flag is true, false or null.
+        with unsorted_writes(rows.sparkSession, partitions=3 ** len(flags)):
+            kept = self.keep(rows.observe(seen, key_grain(rows, key).alias("grain")), flags)
+        return kept, seen.get["grain"]
+
     def stored(self, table: StoredTable, keys: DataFrame) -> list[DataFrame]:
         """What the table holds under these keys, as parts to stack; it has none before its first batch."""
         return [self.keep(table.look_up(keys))] if table.exists else []
@@ -58,11 +77,11 @@ class Batch:
         if self._is_due(table):
             table.append(rows, {"batch": self.number})
 
-    def append_new_entries(self, table: StoredTable, rows: DataFrame) -> None:
+    def append_new_entries(self, table: StoredTable, rows: DataFrame, grain: int | None = None) -> None:
         """Append each log entry once. The table itself remembers which it has, however long ago they came."""
         entries = rows.dropDuplicates(["entry_id"])
         if table.exists:
-            known = table.look_up(rows.select(*dict.fromkeys(["entry_id", table.order_by])))
+            known = table.look_up(rows.select(*dict.fromkeys(["entry_id", table.order_by])), grain)
             entries = entries.join(known, "entry_id", "left_anti")
         self.append(table, entries.select(*rows.columns))
 

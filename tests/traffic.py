@@ -1,9 +1,9 @@
-"""What Spark shuffles, writes and holds in memory while a piece of code runs."""
+"""What Spark reads, shuffles, writes and holds in memory while a piece of code runs."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -25,3 +25,14 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
     for stage in (store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)):
         seen.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
         seen["task_bytes"] = max(seen["task_bytes"], stage.peakExecutionMemory() // max(1, stage.numTasks()))
+
+
+def rows_read(spark: SparkSession, run: Callable[[], object]) -> int:
+    """The rows that all scans return during ``run``, including those of streams, which have their own job group."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    run()
+    context.listenerBus().waitUntilEmpty()
+    tracker, jobs = spark.sparkContext.statusTracker(), range(first, context.dagScheduler().nextJobId())
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(number)}
+    return sum(context.statusStore().lastStageAttempt(number).inputRecords() for number in numbers)
