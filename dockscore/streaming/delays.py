stream_inspection_delays: let each step read only the rows it needs

Symptom: Every batch after the first was read ten times, its move slots were computed three times, and every receipt was stored as a key to take back, which later reads of the alerts had to join.
Evidence: On a log of 4.0 million entries the job read 38,863,217 rows in 62 scans and 107 stages, shuffled 363 MB, and stored 720,949 such keys for 148,571 alerts.
Fix: Keep only receipts and moves, each apart, and take the clock and the coarseness of the slot ranges from that same pass; look for stored alerts and take them back only up to the earlier clock, as none can be later.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1260 -> 1150 s, shuffle 5.34 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.34 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 245 -> 245 MB; at 6 GB of input CPU 4533 -> 3967 s, shuffle 31.49 -> 29.82 GB, spill 0.00 -> 0.00 GB, read 21.19 -> 13.84 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1422 -> 1255 s, shuffle 5.66 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.62 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 247 -> 247 MB.

@@ -7,7 +7,7 @@ slot, and receipts are never paired with moves, however many share a label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dockscore.functions.dates import MICROS_PER_HOUR, time_slot
@@ -38,19 +38,23 @@ def stream_inspection_delays(
     deadline, micros, slot = deadline_hours * MICROS_PER_HOUR, F.unix_micros("posted_at"), F.col("slot")
 
     def apply(batch: Batch) -> None:
-        moved = _move_slots(batch.rows.where("is_move"))
-        batch.append(moves, moved)
-        before = F.lit(alerts.note.get("clock")).cast("long")
-        clock = batch.rows.agg(F.greatest(F.max(micros), before)).first()[0]
+        before, seen = F.lit(alerts.note.get("clock")).cast("long"), Observation()
+        timed = batch.arriving.observe(seen, F.greatest(F.max(micros), before).alias("clock"))
+        events, grain = batch.divide(timed.where("is_receipt OR is_move"), ["is_receipt", "is_move"], "slot")
+        clock, new_moves = seen.get["clock"], events.where("is_move")
+        batch.append(moves, _move_slots(new_moves))
         is_due = micros + deadline < clock
-        waiting, stale = batch.rows.where("is_receipt").select(*ALERT_COLUMNS, slot), None
+        waiting, stale = events.where("is_receipt").select(*ALERT_COLUMNS, slot), None
         if alerts.exists:
+            # No stored alert is later than the earlier clock, so there is none to find or take back beyond its slot.
+            last_slot = time_slot(before, deadline)
             # An alert changes only if a move of its lot came within reach, or if the clock has just passed it.
-            falling_due = alerts.read(slot >= time_slot(before, deadline) - 1).where(~F.col("is_raised") & is_due)
-            reopened = batch.keep(stack(alerts.look_up(moved.select(*LOT, slot)), falling_due).drop("is_raised"))
+            in_reach = _move_slots(new_moves.where(slot <= last_slot + 1)).select(*LOT, slot)
+            falling_due = alerts.read(slot >= last_slot - 1).where(~F.col("is_raised") & is_due)
+            reopened = batch.keep(stack(alerts.look_up(in_reach, grain), falling_due).drop("is_raised"))
             waiting = stack(waiting, reopened)
-            stale = waiting.select("entry_id", slot).distinct()
-        unserved = _unserved(waiting.distinct(), moves.read(near_keys(waiting, "slot")), deadline)
+            stale = waiting.where((slot <= last_slot) | slot.isNull()).select("entry_id", slot).distinct()
+        unserved = _unserved(waiting.distinct(), moves.read(near_keys(waiting, "slot", grain)), deadline)
         batch.upsert(alerts, unserved.withColumn("is_raised", is_due), stale, clock=clock)
 
     job.run(_dock_events(job.follow(source, "inventory_log"), settings, deadline), apply)

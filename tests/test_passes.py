@@ -1,12 +1,13 @@
 """How often the streams and the daily run read their rows, and what they make of odd ones. All rows are made up."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from dockscore import StoredTable
 from dockscore.sources.schemas import INVENTORY_LOG
+from dockscore.streaming.delays import stream_inspection_delays
 from dockscore.streaming.landing import stream_log_landing
 from dockscore.streaming.runner import Feed
-from tests.builders import entry, write_table
+from tests.builders import entry, inspect, receipt, write_table
 from tests.traffic import rows_read
 
 
@@ -18,6 +19,19 @@ def run_stream(spark, job, folder, *batches):
     return result
 
 
+def at_hour(hour, row):
+    """The entry as posted so many hours after the start of a 72-hour slot, or without a time."""
+    return row | {"posted_at": None if hour is None else datetime(2024, 2, 2, tzinfo=UTC) + timedelta(hours=hour)}
+
+
+def received(hour, lot, **other):
+    return at_hour(hour, receipt("20240202", "A", 1, lot, None, "PO1", **other))
+
+
+def moved(hour, lot):
+    return at_hour(hour, inspect("20240202", "A", 1, lot))
+
+
 def test_landing_does_not_scan_dated_entries_for_the_quarantine(spark, tmp_path):
     batches = [[entry(12, "20240201" if number else "never", "A", 1) for number in range(1000)] for _ in range(2)]
     # Two passes over the first batch, and two more over the second to look up its ids.
@@ -38,3 +52,31 @@ def test_landing_keeps_an_id_once_per_table_whatever_a_batch_lacks(spark, tmp_pa
     for table, added in (("landed", ["tran_month"]), ("quarantine", [])):
         stored = StoredTable(spark, f"{tmp_path}/stream_log_landing/{table}")
         assert stored.read().columns == INVENTORY_LOG.names + added
+
+
+def test_delays_read_entries_that_only_move_the_clock_once(spark, tmp_path):
+    def batch(hour):
+        others = [at_hour(hour + 80, entry(30, "20240202", "A", 1)) for _ in range(1000)]
+        return [received(hour, "RCV1"), received(hour, "RCV2"), moved(hour, "RCV2"), *others]
+
+    def run():
+        assert run_stream(spark, stream_inspection_delays, tmp_path, batch(0), batch(200)).count() == 2
+
+    assert 2000 <= rows_read(spark, run) < 2100
+    assert spark.read.parquet(f"{tmp_path}/stream_inspection_delays/alerts/stale").isEmpty()
+
+
+def test_alerts_at_the_edge_of_the_clock_are_lifted_and_never_doubled(spark, tmp_path):
+    timeless, resent, relabelled = received(None, "RCV0"), received(71, "RCV1"), received(71, "RCV4")
+    batches = (
+        [timeless],
+        [timeless, resent, relabelled, received(71, "RCV2"), received(71, "RCV3"), received(-500, "RCV6")],
+        [resent, resent, relabelled | {"lot_comment": "RCV2"}, moved(143, "RCV2")],
+        [timeless, moved(None, "RCV0"), moved(-428, "RCV6"), moved(144, "RCV3"), received(100, None)],
+        [received(150, "RCV5")],
+        [at_hour(300, entry(None, None, None, None))],
+    )
+    raised = run_stream(spark, stream_inspection_delays, tmp_path, *batches)
+    assert sorted(row.lot_label for row in raised.collect()) == ["RCV1", "RCV3", "RCV5"]
+    stored = StoredTable(spark, f"{tmp_path}/stream_inspection_delays/alerts").read()
+    assert sorted(row.lot_label for row in stored.collect()) == ["RCV0", "RCV1", "RCV3", "RCV5"]
