@@ -57,7 +57,7 @@ def scorecard_from_feeds(
     folder = output_folder(spark, output)
     _, log = _load_exports(spark, tables, folder, export_folder)
     current = tables.replace(inventory_log=log, po_lines=_merge_changes(spark, tables, folder))
-    card = Scoring.open(spark, current, settings).card
+    card = Scoring.open(spark, current, settings).read_once().card
     return StoredTable(spark, f"{folder}/daily_scorecard").replace(card, settings.describe())
 
 

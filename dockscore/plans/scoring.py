@@ -12,6 +12,9 @@ from dockscore.operators import lead_time, price, quality, scorecard, selection
 from dockscore.operators.joins import possibly_matching, stack
 from dockscore.operators.windows import MAX_RUNS, RUN, RUNS, ScoreWindow, per_run, tag_runs
 from dockscore.settings import DEFAULTS, Settings
+from dockscore.sources.schemas import NOT_IN_REPORTS
+from dockscore.sources.scratch import Scratch
+from dockscore.sources.stored import unsorted_writes
 from dockscore.sources.tables import ErpTables, Source, open_tables
 
 
@@ -30,6 +33,19 @@ class Scoring:
     def open(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Scoring:
         return Scoring(open_tables(spark, source, settings), settings)
 
+    def read_once(self) -> Scoring:
+        """Scan the log and the lines now, once each, and from then on compute the scores from scratch tables.
+
+        Otherwise a card scans the log three times and joins the lines to their headers twice. Only the rows and
+        columns that the scores read are kept, receipts apart from moves.
+        """
+        source, spark = self._narrowed or self, self.items.sparkSession
+        scratch = Scratch(spark)
+        with unsorted_writes(spark, partitions=2):
+            source.log = scratch.keep(self.scored_entries.drop(*NOT_IN_REPORTS["inventory_log"]), ["tran_type"])
+        source.order_lines = scratch.keep(source.order_lines.drop("po_status", *NOT_IN_REPORTS["po_headers"]))
+        return self
+
     @cached_property
     def headers(self) -> DataFrame:
         return self.tables.headers.where(ScoreWindow.recent(self.settings).holds_order())

@@ -2,12 +2,16 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from dockscore import StoredTable
+import pytest
+
+from dockscore import Scoring, StoredTable
+from dockscore.plans.loading.feeds import scorecard_from_feeds
 from dockscore.sources.schemas import INVENTORY_LOG
 from dockscore.streaming.delays import stream_inspection_delays
 from dockscore.streaming.landing import stream_log_landing
 from dockscore.streaming.runner import Feed
-from tests.builders import entry, inspect, receipt, write_table
+from tests.builders import accept, entry, header, inspect, item, line, receipt, write_table, write_tables
+from tests.compare import assert_matches_sql
 from tests.traffic import rows_read
 
 
@@ -80,3 +84,28 @@ def test_alerts_at_the_edge_of_the_clock_are_lifted_and_never_doubled(spark, tmp
     assert sorted(row.lot_label for row in raised.collect()) == ["RCV1", "RCV3", "RCV5"]
     stored = StoredTable(spark, f"{tmp_path}/stream_inspection_delays/alerts").read()
     assert sorted(row.lot_label for row in stored.collect()) == ["RCV0", "RCV1", "RCV3", "RCV5"]
+
+
+def test_the_daily_card_scans_the_stored_log_and_lines_once(spark, tmp_path):
+    def lot(item_id):
+        arrival = receipt("20240219", item_id, 100, "RCV1", "S", "PMS1")
+        return [arrival, inspect("20240219", item_id, 100, "RCV1"), accept("20240220", item_id, 90, "RCV1")]
+
+    log = [row for item_id in ["A", *["unscored"] * 999] for row in lot(item_id)]
+    lines = [line("PMS1", "unscored" if number else "A", pod_id=number) for number in range(1000)]
+    headers = [header("PMS1", "S", "20240201")]
+    source = write_tables(tmp_path, item_master=[item("A")], po_headers=headers, po_lines=lines, inventory_log=log)
+
+    def run():
+        assert scorecard_from_feeds(spark, source, output=str(tmp_path / "output")).count() == 1
+
+    run()
+    assert 4000 <= rows_read(spark, run) < 4100
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("tables", ["hostile", "empty"])
+def test_reading_once_leaves_the_card_as_it_is(spark, request, set_options, tables, broadcast_limit):
+    set_options({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    source = request.getfixturevalue(tables)
+    assert_matches_sql(Scoring.open(spark, source).read_once().card, "scorecard_full", source)
